@@ -48,14 +48,15 @@ def per_timeframe(
     timeframes do not multiply what is shuffled. Every group gets a row for every timeframe,
     including those in which it has no rows.
     """
-    slices = []
-    for timeframe in timeframes:
-        inside = within(timeframe)
-        values = (measure(inside).alias(name) for name, measure in measures.items())
-        slices.append(F.struct(F.lit(timeframe.label).alias("timeframe"), *values))
-    wide = rows.groupBy("league_id", *keys).agg(F.array(*slices).alias("slices"))
-    long = wide.select("league_id", *keys, F.inline("slices"))
-    return long.select("league_id", "timeframe", *keys, *measures)
+    conditions = [within(timeframe) for timeframe in timeframes]
+    side_by_side = rows.groupBy("league_id", *keys).agg(
+        *(F.array(*map(measure, conditions)).alias(name) for name, measure in measures.items())
+    )
+    labels = F.posexplode(F.lit([timeframe.label for timeframe in timeframes]))
+    picked = (F.col(name)[F.col("position")].alias(name) for name in measures)
+    return side_by_side.select("*", labels.alias("position", "timeframe")).select(
+        "league_id", "timeframe", *keys, *picked
+    )
 
 
 def _year_bucket(column: str) -> Column:

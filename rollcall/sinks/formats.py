@@ -1,5 +1,6 @@
 """The file formats of published datasets, with options under which every value reads back."""
 
+import uuid
 from dataclasses import dataclass, field
 
 DATE_FORMAT = "MM/dd/yyyy"
@@ -28,9 +29,11 @@ FORMATS = {
         read={
             **_CSV,
             "multiLine": "true",
+            # The parser would otherwise take NUL for an escape character.
+            "charToEscapeQuoteEscaping": '"',
             # A bare empty field always reads as null. So would "", which stands for empty text,
-            # unless some other marker is named.
-            "nullValue": "\x00null\x00",
+            # unless a marker is named that no file holds.
+            "nullValue": uuid.uuid4().hex,
         },
     ),
 }
