@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.analytics.seats import seats
-from rollcall.operators.sizing import by_league_size
+from rollcall.operators.skew import by_league_size, join_lookup, with_group_totals
 from rollcall.schemas import GAME_KEY, PLAYER_KEY
 from rollcall.storage import materialize
 
@@ -63,8 +63,8 @@ def _circles_by_stars(rows: DataFrame) -> DataFrame:
     This is the alternating method of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). It needs few passes even on long chains, and never adds to the links.
     """
-    hubs = rows.groupBy("game").agg(F.min("player").alias("hub"))
-    seated = materialize(rows.join(hubs, "game").select(*PLAYER_KEY, "hub").distinct())
+    at_tables = with_group_totals(rows, GAME_KEY, hub=F.min("player"))
+    seated = materialize(at_tables.select(*PLAYER_KEY, "hub").distinct())
     links = seated.where(F.col("hub") < F.col("player"))
     while not _all_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))
@@ -74,26 +74,21 @@ def _circles_by_stars(rows: DataFrame) -> DataFrame:
         .join(links, PLAYER_KEY, "left")
         .select(*PLAYER_KEY, F.coalesce("hub", "player").alias("circle"))
     )
-    sizes = circles.groupBy("league_id", "circle").agg(F.count("*").alias("circle_size"))
-    return circles.join(sizes, ["league_id", "circle"]).select(*circles.columns, "circle_size")
-
-
-def _first_hubs(links: DataFrame) -> DataFrame:
-    return links.groupBy(*PLAYER_KEY).agg(F.min("hub").alias("first_hub"))
+    return with_group_totals(circles, ["league_id", "circle"], circle_size=F.count("*"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move every link on from its hub to that hub's own first hub."""
-    onward = _first_hubs(links).withColumnRenamed("player", "hub")
-    moved = links.join(onward, ["league_id", "hub"], "left")
+    onward = links.groupBy(*PLAYER_KEY).agg(F.min("hub")).toDF("league_id", "hub", "first_hub")
+    moved = join_lookup(links, onward, ["league_id", "hub"], "left")
     return moved.select(*PLAYER_KEY, F.coalesce("first_hub", "hub").alias("hub")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Keep each player's link to their first hub, and link their other hubs to that one too."""
     source = F.when(F.col("hub") == F.col("first_hub"), F.col("player")).otherwise(F.col("hub"))
-    joined = links.join(_first_hubs(links), PLAYER_KEY)
-    return joined.select("league_id", source.alias("player"), F.col("first_hub").alias("hub")).distinct()
+    moved = with_group_totals(links, PLAYER_KEY, first_hub=F.min("hub"))
+    return moved.select("league_id", source, "first_hub").toDF(*links.columns).distinct()
 
 
 def _all_stars(links: DataFrame) -> bool:

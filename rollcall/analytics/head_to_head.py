@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.analytics.seats import seats
-from rollcall.operators.sizing import by_league_size
+from rollcall.operators.skew import by_league_size, join_lookup
 from rollcall.schemas import GAME_KEY
+from rollcall.storage import materialize
 
 # A league with up to this many seats is counted in one task, after a single shuffle.
 SMALL_LEAGUE = 200_000
@@ -24,12 +25,12 @@ def head_to_head(
     """
 
     def in_one_task(rows: DataFrame) -> DataFrame:
-        return _meetings(rows.drop("game").repartition("league_id").withColumn("tiles", F.lit(1)))
+        return _meetings(rows.repartition("league_id").withColumn("tiles", F.lit(1)))
 
     def spread_out(rows: DataFrame) -> DataFrame:
-        sizes = rows.groupBy("game").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-        crowded = sizes.where(F.col("tiles") > 1)
-        return _meetings(rows.join(crowded, "game", "left").fillna({"tiles": 1}))
+        sizes = rows.groupBy(*GAME_KEY).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+        crowded = materialize(sizes.where(F.col("tiles") > 1))
+        return _meetings(join_lookup(rows, crowded, GAME_KEY, "left").fillna({"tiles": 1}))
 
     return by_league_size(seats(ledger), small_league, in_one_task, spread_out)
 

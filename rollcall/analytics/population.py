@@ -46,12 +46,13 @@ def attendance_by_distance(
     band = F.floor(F.max_by("distance_miles", "member_id") / band_miles) * band_miles
     bands = members.groupBy(*PLAYER_KEY).agg(band.cast("int").alias("band_miles"))
     visits = (
-        venue_zone(ledger.where(held()), venue_lists)
-        .groupBy(*PLAYER_KEY, "zone")
+        ledger.where(held())
+        .groupBy(*PLAYER_KEY, "venue")
         .agg(F.count("*").alias("listed"), F.count_if(played()).alias("attended"))
     )
     return (
-        visits.join(bands, PLAYER_KEY, "left")
+        venue_zone(visits, venue_lists)
+        .join(bands, PLAYER_KEY, "left")
         .groupBy("band_miles", "zone")
         .agg(F.sum("listed").alias("listed_count"), F.sum("attended").alias("attendance_count"))
         .withColumn("attendance_rate", F.col("attendance_count") / F.col("listed_count"))

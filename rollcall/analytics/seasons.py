@@ -2,20 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.config import DEFAULTS, Settings
 from rollcall.functions.dates import season_of, within
 from rollcall.functions.participation import ate, held, no_reply, played
 from rollcall.operators.ranking import with_place
+from rollcall.operators.skew import join_lookup
 from rollcall.schemas import NIGHT_KEY, PLAYER_KEY
 
 SEASON_KEY = ["league_id", "season"]
 
-# The rollup's levels, by how many of league, season and venue are rolled up.
-_GRAINS = ["venue", "season", "league", "all"]
-
 
 def season_attendance(ledger: DataFrame, season_start: date = DEFAULTS.season_start) -> DataFrame:
     """Games, meals, unanswered invitations and the last game per season and listed player.
@@ -58,15 +56,14 @@ def season_champions(
     wins = games.where(held() & F.col("winner").isNotNull()).select(*NIGHT_KEY, "winner").distinct()
     winners = (
         wins.withColumn("season", season_of(season_start))
-        .where(F.col("league_id").isNotNull() & F.col("season").isNotNull())
         .groupBy(*SEASON_KEY, "winner")
         .agg(F.count("*").alias("win_count"))
     )
     from_the_top = Window.partitionBy(*SEASON_KEY).orderBy(F.desc("win_count"))
     rank = F.sum("count").over(from_the_top) - F.col("count") + 1
     ranks = winners.groupBy(*SEASON_KEY, "win_count").count().withColumn("win_rank", rank)
-    podium = ranks.where(F.col("win_rank") <= top)
-    return winners.join(podium, [*SEASON_KEY, "win_count"]).select(*winners.columns, "win_rank")
+    podium = ranks.where(F.col("win_rank") <= top).drop("count")
+    return join_lookup(winners, podium, [*SEASON_KEY, "win_count"])
 
 
 def player_retention(ledger: DataFrame, season_start: date = DEFAULTS.season_start) -> DataFrame:
@@ -89,32 +86,37 @@ def season_venue_rollup(ledger: DataFrame, season_start: date = DEFAULTS.season_
     """Held nights, attendance, meals and players by venue, by season, by league and in all.
 
     Nights and players are counted distinctly at every ``grain``. Each is reduced to its finest
-    grain first, so the rollup multiplies those rows and not the ledger's.
+    grain first, so the rollup multiplies those rows and not the ledger's. Both belong to a single
+    league, so the overall row is the sum of the leagues' rows.
     """
     rows = ledger.where(held()).withColumn("season", season_of(season_start))
     finest = [*SEASON_KEY, "venue"]
-    grain = F.lit(_GRAINS)[F.bit_count(F.grouping_id())].alias("grain")
-
-    def rolled_up(reduced: DataFrame, member: str) -> GroupedData:
-        return reduced.withColumn("member", F.struct("league_id", member)).rollup(*finest)
-
-    nights = rolled_up(rows.select(*finest, "game_date").distinct(), "game_date").agg(
-        grain, F.count_distinct("member").alias("game_count")
+    levels = [finest, SEASON_KEY, ["league_id"]]
+    grain = F.lit(["venue", "season", "league"])[F.bit_count(F.grouping_id())].alias("grain")
+    nights = (
+        rows.select(*finest, "game_date")
+        .distinct()
+        .groupingSets(levels, *finest)
+        .agg(grain, F.count_distinct("game_date").alias("game_count"))
     )
-    per_player = (
+    players = (
         rows.where(played())
         .groupBy(*finest, "player")
         .agg(F.count("*").alias("games"), F.count_if(ate()).alias("meals"))
+        .groupingSets(levels, *finest)
+        .agg(
+            grain,
+            F.sum("games").alias("attendance_count"),
+            F.sum("meals").alias("eat_count"),
+            F.count_distinct("player").alias("player_count"),
+        )
     )
-    players = rolled_up(per_player, "player").agg(
-        grain,
-        F.sum("games").alias("attendance_count"),
-        F.sum("meals").alias("eat_count"),
-        F.count_distinct("member").alias("player_count"),
-    )
+    parts = nights.unionByName(players, allowMissingColumns=True)
+    counts_in = F.when(F.col("grain") == "league", F.lit(["league", "all"])).otherwise(F.array("grain"))
     counts = ["game_count", "attendance_count", "eat_count", "player_count"]
     return (
-        nights.unionByName(players, allowMissingColumns=True)
+        parts.withColumn("grain", F.explode(counts_in))
+        .withColumn("league_id", F.when(F.col("grain") != "all", F.col("league_id")))
         .groupBy("grain", *finest)
         .agg(*(F.zeroifnull(F.sum(count)).alias(count) for count in counts))
     )

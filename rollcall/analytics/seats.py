@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.participation import is_winner, played
+from rollcall.operators.skew import with_group_totals
 from rollcall.schemas import GAME_KEY, LEDGER_KEY, NIGHT_KEY
 
 # The winner of a rated game sits in it, and in no other game that night.
@@ -11,22 +12,15 @@ RATED_GAME_KEY = [*NIGHT_KEY, "winner"]
 
 
 def seats(ledger: DataFrame) -> DataFrame:
-    """One row per player and game played.
+    """One row per player and game played."""
+    return ledger.where(played()).select(*GAME_KEY, "player")
 
-    ``game`` repeats the game's key as a struct, on which a join takes null parts as equal.
-    """
-    return ledger.where(played()).select(*GAME_KEY, "player", F.struct(*GAME_KEY).alias("game"))
 
-
-def rated_seats(ledger: DataFrame) -> DataFrame:
+def rated_seats(rows: DataFrame) -> DataFrame:
     """The seats of games that say something about skill: two or more played and one of them won."""
-    contested = seats(ledger).where(F.col("winner").isNotNull())
-    fields = contested.groupBy(*GAME_KEY).agg(
-        F.count("*").alias("field_size"), F.bool_or(is_winner()).alias("winner_played")
-    )
-    rated = fields.where(F.col("winner_played") & (F.col("field_size") > 1)).select(
-        F.struct(*GAME_KEY).alias("game"), "field_size"
-    )
-    return contested.join(rated, "game").select(
-        *LEDGER_KEY, "winner", "field_size", is_winner().alias("won")
+    contested = rows.where(F.col("winner").isNotNull()).withColumn("won", is_winner())
+    fields = with_group_totals(
+        contested, GAME_KEY, field_size=F.count("*"), winner_played=F.max("won")
     )
+    rated = fields.where(F.col("winner_played") & (F.col("field_size") > 1))
+    return rated.select(*LEDGER_KEY, "winner", "field_size", "won")

@@ -14,6 +14,7 @@ from rollcall.jobs.reporting import write_reports
 from rollcall.operators.aliases import rename, resolve_aliases
 from rollcall.operators.audits import check_unique, missing_weeks
 from rollcall.operators.batches import stage_archives
+from rollcall.operators.skew import join_lookup
 from rollcall.operators.staging import ledger_build
 from rollcall.operators.verdicts import first_violation
 from rollcall.reports.report_set import report_set
@@ -66,7 +67,7 @@ def load_and_report(
     """
     with new_release(archives.sparkSession, output) as release:
         ledger = _write_ledger(release, archives, venue_lists, aliases, settings)
-        loaded_members = members.join(ledger.select("league_id").distinct(), "league_id")
+        loaded_members = join_lookup(members, ledger.select("league_id").distinct(), ["league_id"])
         reports = report_set(ledger, leagues, venue_lists, loaded_members, settings)
         write_reports(release, reports, file_format)
         if with_workbooks:

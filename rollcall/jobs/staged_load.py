@@ -8,6 +8,7 @@ from rollcall.config import DEFAULTS, Settings
 from rollcall.operators.aliases import key_collisions, rename, resolve_aliases
 from rollcall.operators.audits import field_faults
 from rollcall.operators.merging import latest_per_key, merge_ledger
+from rollcall.operators.skew import join_lookup
 from rollcall.operators.staging import distinct_lines, ledger_build
 from rollcall.operators.verdicts import file_reasons, league_quality, repeated_lines
 from rollcall.schemas import LEDGER_COLUMNS
@@ -104,7 +105,7 @@ def rename_ledger(ledger: DataFrame, aliases: DataFrame, output: str) -> Release
 
 
 def _without_files(rows: DataFrame, faults: DataFrame) -> DataFrame:
-    return rows.join(faults.select("file_id").distinct(), "file_id", "left_anti")
+    return join_lookup(rows, faults.select("file_id").distinct(), ["file_id"], "left_anti")
 
 
 def _quarantine(headers: DataFrame, roster: DataFrame, faults: DataFrame) -> dict[str, DataFrame]:
@@ -112,7 +113,8 @@ def _quarantine(headers: DataFrame, roster: DataFrame, faults: DataFrame) -> dic
     files = headers.join(file_reasons(faults), "file_id", "left")
     verdicts = files.select("file_id", "reasons", F.lit(True).alias("has_header"))
     reasons = F.when(F.col("has_header"), F.col("reasons")).otherwise(F.lit(["no_header"]))
-    lines = roster.join(verdicts, "file_id", "left").select(*roster.columns, reasons.alias("reasons"))
+    judged = join_lookup(roster, verdicts, ["file_id"], "left")
+    lines = judged.select(*roster.columns, reasons.alias("reasons"))
     return {
         "quarantined_headers": files.where(F.col("reasons").isNotNull()),
         "quarantined_roster": lines.where(F.col("reasons").isNotNull()).distinct(),

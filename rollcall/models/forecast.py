@@ -34,7 +34,10 @@ def attendance_forecast(ledger: DataFrame, season_start: date = DEFAULTS.season_
 
 
 def _history(ledger: DataFrame) -> DataFrame:
-    """Each row of a held game with features that use only the player's earlier rows and the venue."""
+    """Each row of a held game, with features from its venue and the player's earlier rows.
+
+    Features are kept to one decimal, so they have a bounded number of combinations.
+    """
     by_date = Window.partitionBy(*PLAYER_KEY).orderBy("game_date")
     earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
     came = F.col("attended").cast("int")
@@ -54,29 +57,31 @@ def _history(ledger: DataFrame) -> DataFrame:
             "came_lately": F.avg(came).over(by_date.rowsBetween(-_RECENT_GAMES, -1)),
         }
     ).withColumn("baseline", (F.col("came") + 1) / (F.col("listed") + 2))
-    departures = (
-        F.zeroifnull(F.col(name) - F.col("baseline")).alias(name)
-        for name in ("came_last", "came_before_last", "came_lately")
-    )
-    return counted.select(
-        *_KNOWN,
-        log_odds(F.col("baseline")).alias("habit"),
-        *departures,
-        (F.col("unanswered") / (F.col("listed") + 2)).alias("silence"),
-        (1 / (F.col("listed") + 1)).alias("newness"),
-        F.col("hosts").cast("double"),
-    )
+    features = {
+        "habit": log_odds(F.col("baseline")),
+        "last": F.col("came_last") - 0.5,
+        "before_last": F.col("came_before_last") - 0.5,
+        "trend": F.col("came_lately") - F.col("baseline"),
+        "silence": F.col("unanswered") / (F.col("listed") + 2),
+        "newness": 1 / (F.col("listed") + 1),
+        "hosts": F.col("hosts").cast("double"),
+    }
+    coarse = (F.zeroifnull(F.rint(value * 10) / 10).alias(name) for name, value in features.items())
+    return counted.select(*_KNOWN, *coarse)
 
 
 def _fit(training: DataFrame) -> Column:
-    """The fitted probability as a column expression, so that scoring needs no model object."""
-    rows, attended = training.agg(F.count("*"), F.count_if("attended")).first()
-    if rows < MIN_TRAINING_ROWS or attended in (0, rows):
-        return F.col("baseline")
+    """The fitted probability as a column expression, so that scoring needs no model object.
+
+    Equal rows become one weighted example, so the ledger is read once and not in every iteration.
+    """
     features = training.drop(*_KNOWN).columns
-    examples = VectorAssembler(inputCols=features, outputCol="features").transform(
-        training.withColumn("label", F.col("attended").cast("double"))
-    )
-    model = LogisticRegression(regParam=1 / rows, tol=1e-4, maxIter=30).fit(examples)
+    label = F.col("attended").cast("double").alias("label")
+    examples = materialize(training.groupBy(*features, label).count())
+    rows, outcomes = examples.agg(F.zeroifnull(F.sum("count")), F.count_distinct("label")).first()
+    if rows < MIN_TRAINING_ROWS or outcomes < 2:
+        return F.col("baseline")
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
+    model = LogisticRegression(weightCol="count", regParam=1 / rows, tol=1e-4).fit(vectors)
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

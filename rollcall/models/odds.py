@@ -10,18 +10,21 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.analytics.seats import RATED_GAME_KEY, rated_seats
+from rollcall.analytics.seats import RATED_GAME_KEY, rated_seats, seats
 from rollcall.config import DEFAULTS, Timeframe
 from rollcall.functions.dates import within
+from rollcall.operators.skew import with_group_totals
 from rollcall.schemas import LEDGER_KEY, PLAYER_KEY
 from rollcall.storage import materialize
 
 # From trusting a record almost at once to treating every game as pure luck.
-PRIORS = (0.25, 0.5, 1, 1.5, 2, 3, 4, 6, 8, 12, 16, 32, 64, 256, 4096)
+PRIORS = (0.5, 1, 2, 4, 8, 16, 64, 4096)
 
 # Fewer training games than this say less than the baseline does, which is then used instead.
 MIN_TRAINING_GAMES = 50
 
+_RECORD = ["games", "wins", "lucky_wins"]
+
 
 def winner_odds(ledger: DataFrame, season_start: date = DEFAULTS.season_start) -> DataFrame:
     """``p_win`` for every seat of a rated game from ``season_start`` on; it sums to 1 per game.
@@ -34,7 +37,7 @@ def winner_odds(ledger: DataFrame, season_start: date = DEFAULTS.season_start) -
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     records = materialize(
-        rated_seats(ledger).withColumns(
+        rated_seats(seats(ledger)).withColumns(
             {
                 "games": F.count("*").over(earlier),
                 "wins": F.count_if("won").over(earlier),
@@ -44,12 +47,10 @@ def winner_odds(ledger: DataFrame, season_start: date = DEFAULTS.season_start) -
     )
     in_season = within(Timeframe("odds", season_start))
     weights = {"baseline": _baseline(), "p_win": _fit(records.where(~in_season))}
-    season = records.where(in_season)
-    fields = season.groupBy(*RATED_GAME_KEY).agg(
-        *(F.sum(weight).alias(f"{name}_total") for name, weight in weights.items())
-    )
-    shares = ((weight / F.col(f"{name}_total")).alias(name) for name, weight in weights.items())
-    return season.join(fields, RATED_GAME_KEY).select(*LEDGER_KEY, "won", *shares)
+    totals = {name: F.sum(weight) for name, weight in weights.items()}
+    season = with_group_totals(records.where(in_season), RATED_GAME_KEY, **totals)
+    shares = ((weight / F.col(name)).alias(name) for name, weight in weights.items())
+    return season.select(*LEDGER_KEY, "won", *shares)
 
 
 def _baseline() -> Column:
@@ -60,11 +61,11 @@ def _fit(training: DataFrame) -> Column:
     """The form under which the training games' winners are most likely, found in one pass."""
     forms = [_baseline()]
     forms += [(F.col("wins") + prior) / (F.col("lucky_wins") + prior) for prior in PRIORS]
+    # Each game keeps its winner's record under the same names, so a form there is the winner's.
     games = training.groupBy(*RATED_GAME_KEY).agg(
-        *(
-            F.log(F.sum(form) / F.sum(F.when(F.col("won"), form))).alias(f"loss_{number}")
-            for number, form in enumerate(forms)
-        )
+        F.array(*map(F.sum, forms)).alias("field_forms"),
+        *(F.max(F.when(F.col("won"), F.col(name))).alias(name) for name in _RECORD),
     )
-    count, *losses = games.agg(F.count("*"), *map(F.sum, games.drop(*RATED_GAME_KEY).columns)).first()
+    surprises = (F.log(F.col("field_forms")[number] / form) for number, form in enumerate(forms))
+    count, *losses = games.agg(F.count("*"), *map(F.sum, surprises)).first()
     return forms[losses.index(min(losses))] if count >= MIN_TRAINING_GAMES else _baseline()

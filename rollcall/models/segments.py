@@ -27,24 +27,31 @@ def player_segments(ledger: DataFrame, tolerance: float = 0.005, max_steps: int
         for name, state in zip(RATES, [played(), no_reply(), ate()])
     )
     players = materialize(ledger.where(held()).groupBy(*PLAYER_KEY).agg(*rates))
-    total, attends, eats = players.agg(F.count("*"), F.avg("attend_rate"), F.avg("eat_rate")).first()
-    segment = 2 * (F.col("attend_rate") > attends).cast("int") + (F.col("eat_rate") > eats).cast("int")
-    centres, _ = _step(players, segment, segment)
+    # Rates are ratios of small counts, so there are far fewer points than players.
+    points = materialize(players.groupBy(*RATES).count())
+    total, attends, eats = points.agg(F.sum("count"), _mean("attend_rate"), _mean("eat_rate")).first()
+    regular, hungry = F.col("attend_rate") > attends, F.col("eat_rate") > eats
+    segment = 2 * regular.cast("int") + hungry.cast("int")
+    centres, _ = _step(points, segment, segment)
     for _ in range(max_steps if total else 0):
         nearest = _nearest(centres)
-        centres, moved = _step(players, segment, nearest)
+        centres, moved = _step(points, segment, nearest)
         if moved <= tolerance * total:
             break
         segment = nearest
     return players.withColumn("segment", segment)
 
 
-def _step(players: DataFrame, before: Column, after: Column) -> tuple[dict[int, list[float]], int]:
-    """The centres of the segments ``after``, and how many players were elsewhere ``before``."""
-    assigned = players.withColumns({"before": before, "segment": after})
+def _mean(rate: str) -> Column:
+    return F.sum(F.col(rate) * F.col("count")) / F.sum("count")
+
+
+def _step(points: DataFrame, before: Column, after: Column) -> tuple[dict[int, list[float]], int]:
+    """The centres of the four segments ``after``, and how many players were elsewhere ``before``."""
+    assigned = points.withColumns({"before": before, "segment": after})
+    moved = F.when(F.col("before") != F.col("segment"), F.col("count")).otherwise(0)
     segments = assigned.groupBy("segment").agg(
-        F.array(*map(F.avg, RATES)).alias("centre"),
-        F.count_if(F.col("before") != F.col("segment")).alias("moved"),
+        F.array(*map(_mean, RATES)).alias("centre"), F.sum(moved).alias("moved")
     )
     rows = segments.collect()
     return {row.segment: row.centre for row in rows}, sum(row.moved for row in rows)

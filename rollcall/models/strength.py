@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.analytics.seats import RATED_GAME_KEY, rated_seats
-from rollcall.operators.sizing import by_league_size
+from rollcall.analytics.seats import RATED_GAME_KEY, rated_seats, seats
+from rollcall.operators.skew import by_league_size, join_lookup
 from rollcall.schemas import PLAYER_KEY
 from rollcall.storage import materialize
 
@@ -33,7 +33,7 @@ def player_strength(
         return _fit_in_memory(league, steps)
 
     return by_league_size(
-        materialize(rated_seats(ledger).drop("field_size")),
+        materialize(rated_seats(seats(ledger)).drop("field_size")),
         small_league,
         small=lambda rows: rows.groupBy("league_id").applyInArrow(fit_league, _RATINGS),
         large=lambda rows: _fit_by_joins(rows, steps),
@@ -41,18 +41,33 @@ def player_strength(
 
 
 def _fit_by_joins(rows: DataFrame, steps: int) -> DataFrame:
-    record = [F.count("*").alias("rated_games"), F.count_if("won").alias("rated_wins")]
+    """Take each step as two joins and two sums, on numbers that stand in for games and players."""
+    players = _numbered(
+        rows.groupBy(*PLAYER_KEY).agg(
+            F.count("*").alias("rated_games"), F.count_if("won").alias("rated_wins")
+        ),
+        "player_no",
+    )
+    games = _numbered(rows.where("won").select(*RATED_GAME_KEY), "game_no")
+    numbered = rows.join(players, PLAYER_KEY).join(games, RATED_GAME_KEY)
+    seated = materialize(numbered.select("player_no", "game_no", "won"))
+
     updated = (1 + F.count_if("won")) / (1 + F.sum(1 / F.col("field_strength")))
-    ratings = rows.groupBy(*PLAYER_KEY).agg(*record, F.lit(1.0).alias("strength"))
+    ratings = players.select("player_no", F.lit(1.0).alias("strength"))
     for _ in range(steps):
         fields = (
-            rows.join(ratings, PLAYER_KEY)
-            .groupBy(*RATED_GAME_KEY)
+            seated.join(ratings, "player_no")
+            .groupBy("game_no")
             .agg(F.sum("strength").alias("field_strength"))
         )
-        faced = rows.join(fields, RATED_GAME_KEY)
-        ratings = materialize(faced.groupBy(*PLAYER_KEY).agg(*record, updated.alias("strength")))
-    return ratings
+        faced = join_lookup(seated, fields, ["game_no"])
+        ratings = materialize(faced.groupBy("player_no").agg(updated.alias("strength")))
+    return players.join(ratings, "player_no").drop("player_no")
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Unique numbers are only stable once they are stored."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
 def _fit_in_memory(league: pa.Table, steps: int) -> pa.Table:

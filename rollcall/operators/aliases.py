@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.operators.sizing import by_league_size
+from rollcall.operators.skew import by_league_size
 from rollcall.schemas import LEDGER_KEY
 from rollcall.storage import materialize
 

@@ -45,11 +45,11 @@ FAULT_COLUMNS = ["league_id", "file_id", "file_name", "row_no", "rule", "bad_val
 def header_conditions(headers: DataFrame, weekday: int = DEFAULTS.weekday) -> dict[str, Column]:
     """For each header rule, whether a header breaks it.
 
-    The venue rule reads the ``listed`` column that :func:`flag_listed` adds.
+    The venue rule reads the ``venue_listed`` column that :func:`flag_listed` adds.
     """
     day = header_date(headers)
     return {
-        "venue": F.col("venue").isNotNull() & ~F.col("listed"),
+        "venue": F.col("venue").isNotNull() & ~F.col("venue_listed"),
         "date": day.isNull(),
         "weekday": F.weekday(day) != weekday,
         "game_on": parse_flag("game_on").isNull(),

@@ -28,7 +28,10 @@ def merge_ledger(ledger: DataFrame, changes: DataFrame) -> DataFrame:
     The ledger is only ever matched against the changes' keys, not outer-joined, so it is not
     shuffled as long as those keys are few enough to broadcast.
     """
+    # Keys are never null. Saying so up front leaves both joins the same input, and one shuffle.
     stored = ledger.select(*LEDGER_COLUMNS, "loaded_at")
+    for column in LEDGER_KEY:
+        stored = stored.where(F.col(column).isNotNull())
     keys = changes.select(*LEDGER_KEY)
     untouched = stored.join(keys, LEDGER_KEY, "left_anti").withColumn("outcome", F.lit("unchanged"))
     replaced = stored.join(keys, LEDGER_KEY, "left_semi").select(

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.sizing import fits_one_task
+from rollcall.operators.skew import join_lookup
 from rollcall.storage import materialize
 
 
@@ -38,13 +39,13 @@ def _place_in_slices(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    ).withColumn("_group", F.struct(*group))
-    so_far = Window.partitionBy("_group").orderBy("_slice")
-    rows_before = F.sum("_rows").over(so_far) - F.col("_rows")
+    )
+    piece = [*group, "_slice"]
+    rows_before = F.sum("_rows").over(Window.partitionBy(*group).orderBy("_slice")) - F.col("_rows")
     offsets = (
-        sliced.groupBy("_group", "_slice")
+        sliced.groupBy(*piece)
         .agg(F.count("*").alias("_rows"), F.min("_serial").alias("_first"))
-        .select("_group", "_slice", (rows_before - F.col("_first") + 1).alias("_offset"))
+        .select(*piece, (rows_before - F.col("_first") + 1).alias("_offset"))
     )
     place = F.col("_serial") + F.col("_offset")
-    return sliced.join(offsets, ["_group", "_slice"]).select(*rows.columns, place.alias(name))
+    return join_lookup(sliced, offsets, piece).select(*rows.columns, place.alias(name))

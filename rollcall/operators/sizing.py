@@ -1,22 +1,16 @@
 """Size checks by which operators choose between a one-task and a spread-out method."""
 
-from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from rollcall.storage import materialize
 
 # Session setting: stored input up to this many bytes is small enough for a single task.
 SINGLE_TASK_BYTES_SETTING = "spark.rollcall.singleTaskBytes"
-SINGLE_TASK_BYTES = 128 * 2**20
+SINGLE_TASK_BYTES = 32 * 2**20
 
 # What Spark reports as the size of a source that it knows nothing about.
 _UNKNOWN_BYTES = 2**63 - 1
 
-Method = Callable[[DataFrame], DataFrame]
-
 
 def input_bytes(frame: DataFrame) -> int | None:
     """The stored size of all that a frame reads, or None if it is unknown. Runs no job."""
@@ -41,18 +35,3 @@ def spread(frame: DataFrame, *keys: str, bytes_per_task: int = 16 * 2**20) -> Da
     else:
         tasks = ceil(size / bytes_per_task)
     return frame.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
-
-
-def by_league_size(rows: DataFrame, limit: int, small: Method, large: Method) -> DataFrame:
-    """Apply ``small`` to the leagues with at most ``limit`` rows and ``large`` to the others.
-
-    Both methods must compute the same thing. ``small`` may hold a league in one task, which
-    saves shuffles; ``large`` must not, and is only called if there is such a league. ``rows`` is
-    read more than once, so it should be a stored table or a filter of one.
-    """
-    sizes = rows.groupBy("league_id").count()
-    oversized = materialize(sizes.where(F.col("count") > limit).select("league_id"))
-    if oversized.isEmpty():
-        return small(rows)
-    from_small = small(rows.join(oversized, "league_id", "left_anti"))
-    return from_small.unionByName(large(rows.join(oversized, "league_id", "left_semi")))

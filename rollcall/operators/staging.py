@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.dates import parse_date
 from rollcall.functions.text import YES, parse_flag, strip_name
 from rollcall.operators.sheets import ROSTER_COLUMNS
-from rollcall.schemas import LINE_KEY
+from rollcall.schemas import LEDGER_COLUMNS, LINE_KEY
 
 # The row number that stands for a sheet's header.
 HEADER_ROW = 0
@@ -70,16 +70,11 @@ def ledger_build(headers: DataFrame, roster: DataFrame, *carried: str) -> DataFr
         clean_winner().alias("winner"),
         *carried,
     )
-    stamped = distinct_lines(roster).join(games, "file_id")
-    return stamped.select(
+    lines = roster.select(
         *LINE_KEY,
-        "league_id",
-        "game_date",
-        "venue",
-        "game_on",
         strip_name("player").alias("player"),
         parse_flag("attend").alias("attend"),
         parse_flag("eat").alias("eat"),
-        "winner",
-        *carried,
     )
+    # Copies are dropped after the join, whose partitioning by file then serves both.
+    return lines.join(games, "file_id").select(*LINE_KEY, *LEDGER_COLUMNS, *carried).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.config import DEFAULTS, Timeframes
 from rollcall.functions.participation import ate, declined, held, is_winner, no_reply, played
 from rollcall.operators.timeframes import per_timeframe
-from rollcall.schemas import NIGHT_KEY
+from rollcall.schemas import NIGHT_KEY, PLAYER_KEY
 
 
 def player_totals(ledger: DataFrame, timeframes: Timeframes = DEFAULTS.timeframes) -> DataFrame:
@@ -31,6 +31,12 @@ def player_totals(ledger: DataFrame, timeframes: Timeframes = DEFAULTS.timeframe
     )
 
 
+def player_nights(ledger: DataFrame) -> DataFrame:
+    """The ``nights`` on which each player played, as an array no longer than the calendar."""
+    nights = F.collect_list("game_date").alias("nights")
+    return ledger.where(played()).groupBy(*PLAYER_KEY).agg(nights)
+
+
 def game_summary(ledger: DataFrame) -> DataFrame:
     """One row per game, held or cancelled, with its replies and meals."""
     attend = F.col("attend")

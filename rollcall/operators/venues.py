@@ -3,23 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.operators.skew import join_lookup
+
 ALLOWED = "allowed"
 INSIDE = "inside"
 OUTSIDE = "outside"
 
 
 def flag_listed(rows: DataFrame, venue_lists: DataFrame, list_name: str) -> DataFrame:
-    """Add ``listed``: whether the row's venue is on its league's list of that name.
+    """Add ``venue_listed``: whether the row's venue is on its league's list of that name.
 
     A null venue is on no list, and repeated or null entries change nothing.
     """
-    entries = venue_lists.where(F.col("list_name") == list_name).select("league_id", "venue")
-    marked = entries.distinct().withColumn("listed", F.lit(True))
-    joined = rows.join(marked, ["league_id", "venue"], "left")
-    return joined.select(*rows.columns, F.col("listed").isNotNull().alias("listed"))
+    key = ["league_id", "venue"]
+    entries = venue_lists.where(F.col("list_name") == list_name).select(*key).dropna().distinct()
+    joined = join_lookup(rows, entries.withColumn("venue_listed", F.lit(True)), key, "left")
+    return joined.select(*rows.columns, F.col("venue_listed").isNotNull().alias("venue_listed"))
 
 
 def venue_zone(rows: DataFrame, venue_lists: DataFrame) -> DataFrame:
     """Add ``zone``: outside for a venue on the league's outside list, inside for any other."""
-    zone = F.when(F.col("listed"), OUTSIDE).otherwise(INSIDE)
+    zone = F.when(F.col("venue_listed"), OUTSIDE).otherwise(INSIDE)
     return flag_listed(rows, venue_lists, OUTSIDE).select(*rows.columns, zone.alias("zone"))

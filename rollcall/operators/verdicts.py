@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.audits import FAULT_COLUMNS, FIELD_RULES, RULES
+from rollcall.operators.skew import with_group_totals
 from rollcall.operators.staging import HEADER_ROW
 from rollcall.schemas import LEDGER_KEY, NIGHT_KEY
 
@@ -56,17 +57,11 @@ def repeated_lines(rows: DataFrame, *scope: str) -> DataFrame:
     """A ``duplicate`` fault for every typed row whose ledger key an earlier row holds too.
 
     Rows are ordered by file name, file and row. Further key columns in ``scope`` narrow the
-    comparison, for example to one file. Each key's first row is found by an aggregate, not a
-    window, so a key that is repeated very often is not gathered in one task.
+    comparison, for example to one file.
     """
-    key = [*LEDGER_KEY, *scope]
     position = F.struct("file_name", "file_id", "row_no")
-    contested = (
-        rows.groupBy(*key)
-        .agg(F.min(position).alias("first"), F.count("*").alias("claims"))
-        .where(F.col("claims") > 1)
-    )
-    later = rows.join(contested, key).where(position > F.col("first"))
+    claims = with_group_totals(rows, [*LEDGER_KEY, *scope], first=F.min(position))
+    later = claims.where(position > F.col("first"))
     described = later.withColumns({"rule": F.lit("duplicate"), "bad_value": F.col("player")})
     return described.select(*FAULT_COLUMNS)
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from rollcall.config import DEFAULTS, Settings
 from rollcall.functions.participation import ate, no_reply, played
-from rollcall.operators.totals import game_summary, player_totals
+from rollcall.operators.totals import game_summary, player_nights, player_totals
 from rollcall.operators.venues import INSIDE, OUTSIDE
 from rollcall.plans.common import TAGGED_LEDGER_SQL, TIMEFRAMES_SQL
 from rollcall.reports import exposure, leaderboards, recency, shares
@@ -184,8 +184,8 @@ def _beside_anchor_sql(anchor: str) -> str:
 def co_attendance(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Leaderboard of exposure to the league's first anchor player."""
     ledger, leagues = read_tables(spark, tables, "game_ledger", "leagues")
-    weight = settings.first_anchor_weight
-    return exposure.co_attendance(ledger, leagues, "first_anchor", weight, settings.timeframes)
+    nights, weight = player_nights(ledger), settings.first_anchor_weight
+    return exposure.co_attendance(nights, leagues, "first_anchor", weight, settings.timeframes)
 
 
 CO_ATTENDANCE_SQL = _board_sql(
@@ -198,8 +198,8 @@ def co_attendance_second(
 ) -> DataFrame:
     """Leaderboard of exposure to the league's second anchor player."""
     ledger, leagues = read_tables(spark, tables, "game_ledger", "leagues")
-    weight = settings.second_anchor_weight
-    return exposure.co_attendance(ledger, leagues, "second_anchor", weight, settings.timeframes)
+    nights, weight = player_nights(ledger), settings.second_anchor_weight
+    return exposure.co_attendance(nights, leagues, "second_anchor", weight, settings.timeframes)
 
 
 CO_ATTENDANCE_SECOND_SQL = _board_sql(

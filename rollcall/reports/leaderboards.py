@@ -13,6 +13,7 @@ from rollcall.functions.participation import held
 from rollcall.functions.ratios import percentage
 from rollcall.functions.text import duration_label
 from rollcall.operators.ranking import leaderboard
+from rollcall.operators.skew import with_group_totals
 from rollcall.operators.timeframes import per_timeframe
 from rollcall.operators.totals import night_totals
 from rollcall.operators.venues import venue_zone
@@ -96,9 +97,8 @@ def avg_players_by_venue(
 
     ``games`` must be a game summary. Nights on which nobody played are left out of the mean.
     """
-    hosted = games.where(held())
-    turnouts = hosted.groupBy(*NIGHT_KEY).agg(F.sum("yes_count").alias("turnout"))
-    nights = hosted.select(*NIGHT_KEY, "venue").distinct().join(turnouts, NIGHT_KEY)
+    hosted = games.where(held()).groupBy(*NIGHT_KEY, "venue").agg(F.sum("yes_count").alias("seated"))
+    nights = with_group_totals(hosted, NIGHT_KEY, turnout=F.sum("seated"))
     means = per_timeframe(
         nights.where(F.col("turnout") > 0),
         ["venue"],

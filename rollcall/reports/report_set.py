@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from rollcall.concurrency import run_together
 from rollcall.config import DEFAULTS, Settings
-from rollcall.operators.totals import game_summary, player_totals
+from rollcall.operators.totals import game_summary, player_nights, player_totals
 from rollcall.operators.venues import INSIDE, OUTSIDE
 from rollcall.reports import attributes, export, exposure, leaderboards, recency, shares
 from rollcall.storage import materialize
@@ -19,13 +19,14 @@ def report_set(
 ) -> dict[str, DataFrame]:
     """All 22 reports by name, in the order in which they are presented.
 
-    The ledger is reduced once per player and once per game. Only the export and the three
-    exposure reports read it again.
+    The reports share three stored reductions of the ledger. Only the export and the venue
+    exposure read the ledger itself.
     """
     spans = settings.timeframes
-    totals, games = run_together(
+    totals, nights, games = run_together(
         ledger.sparkSession,
         lambda: materialize(player_totals(ledger, spans).where("listed_count > 0")),
+        lambda: materialize(player_nights(ledger)),
         lambda: materialize(game_summary(ledger)),
     )
     builders = {
@@ -53,13 +54,13 @@ def report_set(
         "attribute_group_totals": lambda: attributes.attribute_group_totals(members),
         "eat_count": lambda: leaderboards.eat_count(totals),
         "co_attendance": lambda: exposure.co_attendance(
-            ledger, leagues, "first_anchor", settings.first_anchor_weight, spans
+            nights, leagues, "first_anchor", settings.first_anchor_weight, spans
         ),
         "venue_exposure": lambda: exposure.venue_exposure(
             ledger, leagues, settings.venue_weight, spans
         ),
         "co_attendance_second": lambda: exposure.co_attendance(
-            ledger, leagues, "second_anchor", settings.second_anchor_weight, spans
+            nights, leagues, "second_anchor", settings.second_anchor_weight, spans
         ),
     }
     # Placing the rows of a large report runs jobs, so the reports are built side by side.

@@ -12,6 +12,8 @@ COMMON_OPTIONS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A report set has several hundred stages, and each batch of a stream repeats the last one's.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -32,6 +34,11 @@ def local_session(
         "spark.sql.shuffle.partitions": str(cores),
         # Ledger rows compress to a few bytes each, so even a small file is worth splitting.
         "spark.sql.files.openCostInBytes": "256k",
+        # The default manager starts helper processes for every state file on a local disk.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
     return cluster_session({**local, **(options or {})})

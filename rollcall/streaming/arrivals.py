@@ -1,6 +1,7 @@
 """Folders in which rows arrive as Parquet files, and backfills of stored tables through them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -10,8 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rollcall.concurrency import run_together
+from rollcall.operators.sizing import input_bytes
 from rollcall.storage import Location
 
+_MIN_STATE_PARTITIONS = 4
+_BYTES_PER_STATE_PARTITION = 2 * 2**20
+
 
 def read_arrivals(
     spark: SparkSession, inbox: str, schema: StructType | str, max_files: int | None = None
@@ -51,7 +56,35 @@ def backfill(
             for inbox, table in inboxes.items()
         )
         run_together(spark, *deliveries)
-        start_job(*streams).awaitTermination()
+        with _sized_for(tables):
+            job = start_job(*streams)
+        job.awaitTermination()
+
+
+@contextmanager
+def _sized_for(tables: Sequence[DataFrame]) -> Iterator[None]:
+    """Adjust the session's settings for as long as it takes a stream to start and copy them.
+
+    Every partition of state writes files in every batch, so a short history gets fewer partitions
+    than the session would give it. Expired state is left for the next delivery to clear.
+    """
+    settings, sizes = tables[0].sparkSession.conf, [input_bytes(table) for table in tables]
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    if None not in sizes:
+        needed = max(_MIN_STATE_PARTITIONS, sum(sizes) // _BYTES_PER_STATE_PARTITION)
+        partitions = min(partitions, needed)
+    changes = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    before = {name: settings.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            settings.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            settings.set(name, value)
 
 
 def _cuts(tables: Sequence[DataFrame], time_column: str, batches: int) -> list[int]:
