@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.participation import cancelled, held, played
+from rollcall.operators.aliases import rename
 from rollcall.operators.totals import game_summary
+from rollcall.operators.venues import OUTSIDE
 from rollcall.schemas import LEDGER_KEY, NIGHT_KEY, PLAYER_KEY
 from rollcall.storage import materialize
 
+_ANCHORS = ["first_anchor", "second_anchor"]
+
 
 def ledger_consistency_audit(ledger: DataFrame) -> DataFrame:
     """One row per night and ``finding``.
@@ -62,6 +66,34 @@ def alias_candidates(ledger: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def settings_audit(
+    ledger: DataFrame, leagues: DataFrame, venue_lists: DataFrame, lookup: DataFrame
+) -> DataFrame:
+    """Names in a league's settings that cannot do what they are there for, by ``finding``.
+
+    ``never_seen``: the ledger has no such player or venue, even after renaming by ``lookup``.
+    ``renamed``: an alias changes the name, so its rows will not match once they are loaded.
+    Either leaves a report empty or a venue in the wrong zone without any error.
+    """
+    named = leagues.unpivot("league_id", [*_ANCHORS, "featured_venue"], "setting", "name")
+    outside = venue_lists.where(F.col("list_name") == OUTSIDE).select(
+        "league_id", F.lit("outside_venue").alias("setting"), F.col("venue").alias("name")
+    )
+    settings = named.unionByName(outside).dropna().distinct()
+
+    role = F.when(F.col("setting").isin(_ANCHORS), "player").otherwise("venue")
+    stored = ledger.unpivot("league_id", ["player", "venue"], "role", "name").distinct()
+    spellings = rename(stored.withColumn("stored", F.col("name")), lookup, ["name"]).select(
+        "league_id", "role", F.explode(F.array("stored", "name")).alias("name")
+    )
+    unseen = settings.withColumn("role", role).join(spellings, spellings.columns, "left_anti")
+    changed = lookup.where(F.col("old_name") != F.col("final_name"))
+    renamed = settings.join(changed.withColumnRenamed("old_name", "name"), ["league_id", "name"])
+    return unseen.select(*settings.columns, F.lit("never_seen").alias("finding")).union(
+        renamed.select(*settings.columns, F.lit("renamed"))
+    )
+
+
 def _absent_winners(ledger: DataFrame, games: DataFrame) -> DataFrame:
     """The nights with a winner who played in none of that night's games."""
     suspects = games.where(held() & F.col("winner").isNotNull() & ~F.col("winner_attended")).select(

@@ -112,7 +112,7 @@ def season_venue_rollup(ledger: DataFrame, season_start: date = DEFAULTS.season_
         )
     )
     parts = nights.unionByName(players, allowMissingColumns=True)
-    counts_in = F.when(F.col("grain") == "league", F.lit(["league", "all"])).otherwise(F.array("grain"))
+    counts_in = F.array_compact(F.array("grain", F.when(F.col("grain") == "league", "all")))
     counts = ["game_count", "attendance_count", "eat_count", "player_count"]
     return (
         parts.withColumn("grain", F.explode(counts_in))

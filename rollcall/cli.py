@@ -26,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the query that the arguments name and show its first rows."""
     queries = named_queries()
     parser = _parser(queries)
-    given = {name: value for name, value in vars(parser.parse_args(argv)).items() if value is not None}
+    given = vars(parser.parse_args(argv))
     name, output = given["query"], given.get("output")
     accepted = inspect.signature(queries[name]).parameters
     for parameter, flag in _QUERY_OPTIONS.items():
@@ -46,11 +46,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser(queries: Mapping[str, Callable]) -> argparse.ArgumentParser:
-    summaries = (f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in queries.items())
+    summaries = (f"  {name}\n      {inspect.getdoc(query)}" for name, query in queries.items())
     parser = argparse.ArgumentParser(
         prog="rollcall",
         description=__doc__,
         epilog="\n".join(["queries:", *summaries]),
+        argument_default=argparse.SUPPRESS,
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     add = parser.add_argument
@@ -63,7 +64,6 @@ def _parser(queries: Mapping[str, Callable]) -> argparse.ArgumentParser:
         "--workbooks",
         dest="with_workbooks",
         action="store_true",
-        default=None,
         help="also write a spreadsheet file per league",
     )
     add(

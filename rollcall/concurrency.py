@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,7 +20,10 @@ def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """
     pool = ThreadPoolExecutor(MAX_JOBS)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

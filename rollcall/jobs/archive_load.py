@@ -20,9 +20,10 @@ from rollcall.operators.verdicts import first_violation
 from rollcall.reports.report_set import report_set
 from rollcall.schemas import LEDGER_COLUMNS
 from rollcall.sinks.releases import Draft, Release, new_release
-from rollcall.storage import materialize
+from rollcall.storage import materialize, temporary_steps
 
 
+@temporary_steps()
 def validate_archives(
     archives: DataFrame, venue_lists: DataFrame, output: str, settings: Settings = DEFAULTS
 ) -> Release:
@@ -37,6 +38,7 @@ def validate_archives(
     return release
 
 
+@temporary_steps()
 def load_archives(
     archives: DataFrame,
     venue_lists: DataFrame,
@@ -50,6 +52,7 @@ def load_archives(
     return release
 
 
+@temporary_steps()
 def load_and_report(
     archives: DataFrame,
     venue_lists: DataFrame,

@@ -7,34 +7,34 @@ from rollcall.operators.sizing import spread
 from rollcall.sinks.releases import Release, new_release
 from rollcall.sources.archives import expand_archives
 from rollcall.sources.workbooks import is_workbook_name, scan_workbooks
-from rollcall.storage import materialize
 
 
 def extract_members(archives: DataFrame, output: str) -> Release:
     """Publish ``members``, the files in all archives with their bytes, and ``quarantine``."""
-    unpacked = materialize(expand_archives(archives))
-    members = unpacked.where(F.col("error").isNull()).drop("error")
-    described = members.withColumns(
+    source = ["archive_id", "league_id", "archive_name"]
+    unpacked = expand_archives(archives).withColumns(
         {"size_bytes": F.length("file_bytes").cast("long"), "sha256": F.sha2("file_bytes", 256)}
     )
-    unreadable = unpacked.select("archive_id", "league_id", "archive_name", "error")
     with new_release(archives.sparkSession, output) as release:
-        release.write_all({"members": described, "quarantine": unreadable.dropna(subset="error")})
+        release.write_split(
+            unpacked,
+            F.when(F.col("error").isNull(), "members").otherwise("quarantine"),
+            members=[*source, "member_no", "member_name", "size_bytes", "sha256", "file_bytes"],
+            quarantine=[*source, "error"],
+        )
     return release
 
 
 def extract_cells(workbooks: DataFrame, output: str) -> Release:
-    """Publish ``cells``, those of the first sheet of every ``*.xlsx`` upload, and ``quarantine``."""
-    identity = ["workbook_id", "league_id"]
-    files = workbooks.where(is_workbook_name()).select(*identity, "file_name", "file_bytes")
-    scanned = materialize(scan_workbooks(spread(files, "workbook_id")))
-    cells = scanned.select(*identity, "row_no", "col_no", "kind", "cell_value")
-    unreadable = scanned.select(*identity, "file_name", "error")
+    """Publish ``cells``, those of the first sheet of each ``*.xlsx`` upload, and ``quarantine``."""
+    source = ["workbook_id", "league_id"]
+    files = workbooks.where(is_workbook_name()).select(*source, "file_name", "file_bytes")
+    scanned = scan_workbooks(spread(files, "workbook_id")).dropna("all", subset=["error", "row_no"])
     with new_release(workbooks.sparkSession, output) as release:
-        release.write_all(
-            {
-                "cells": cells.where(F.col("row_no").isNotNull()),
-                "quarantine": unreadable.where(F.col("error").isNotNull()),
-            }
+        release.write_split(
+            scanned,
+            F.when(F.col("error").isNull(), "cells").otherwise("quarantine"),
+            cells=[*source, "row_no", "col_no", "kind", "cell_value"],
+            quarantine=[*source, "file_name", "error"],
         )
     return release

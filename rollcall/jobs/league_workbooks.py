@@ -10,6 +10,7 @@ from rollcall.operators.ranking import with_place
 from rollcall.sinks.releases import Draft, Release, new_release
 from rollcall.sinks.spreadsheets import Sheet, write_spreadsheets
 from rollcall.sources.xlsx import MAX_ROWS
+from rollcall.storage import temporary_steps
 
 PLACES_PER_VOLUME = 100_000
 
@@ -35,6 +36,7 @@ SHEET_TITLES = {
 }
 
 
+@temporary_steps()
 def publish_workbooks(
     reports: Mapping[str, DataFrame],
     output: str,

@@ -13,7 +13,7 @@ from rollcall.operators.staging import distinct_lines, ledger_build
 from rollcall.operators.verdicts import file_reasons, league_quality, repeated_lines
 from rollcall.schemas import LEDGER_COLUMNS
 from rollcall.sinks.releases import Release, latest_release, new_release
-from rollcall.storage import materialize
+from rollcall.storage import materialize, temporary_steps
 
 
 def audit_batch(
@@ -30,6 +30,7 @@ def audit_batch(
     return release
 
 
+@temporary_steps()
 def load_batch(
     headers: DataFrame,
     roster: DataFrame,
@@ -64,6 +65,7 @@ def load_batch(
     return release
 
 
+@temporary_steps()
 def upsert_batch(
     ledger: DataFrame,
     headers: DataFrame,
@@ -89,6 +91,7 @@ def upsert_batch(
     return release
 
 
+@temporary_steps()
 def rename_ledger(ledger: DataFrame, aliases: DataFrame, output: str) -> Release:
     """Publish the renamed ``ledger`` and the ``collisions`` of keys that renaming has merged.
 

@@ -9,7 +9,7 @@ from rollcall.functions.participation import held, played
 from rollcall.operators.timeframes import per_timeframe
 from rollcall.schemas import LEDGER_KEY, NIGHT_KEY
 from rollcall.sinks.releases import Release, new_release
-from rollcall.storage import materialize
+from rollcall.storage import materialize, temporary_steps
 
 STANDING_KEY = ["league_id", "timeframe", "player"]
 COUNTS = ["attendance_count", "win_count"]
@@ -22,6 +22,7 @@ def latest_load(ledger: DataFrame) -> int:
     return ledger.agg(F.unix_micros(F.max("loaded_at"))).first()[0] or 0
 
 
+@temporary_steps()
 def refresh_standings(
     ledger: DataFrame,
     output: str,
@@ -53,9 +54,10 @@ def refresh_standings(
         gains = _gains(new_rows, new_wins, timeframes)
         before = gains.limit(0) if since is None else release.read("standings")
         changes = release.write("changes", _changes(before, gains))
+        updated = changes.select(*STANDING_KEY, *COUNTS)
         run_together(
             spark,
-            lambda: release.upsert("standings", changes.select(*STANDING_KEY, *COUNTS), STANDING_KEY),
+            lambda: release.upsert("standings", updated, STANDING_KEY),
             lambda: release.append("counted_wins", new_wins),
         )
         release.marks["loaded_through"] = through if since is None else max(since, through)

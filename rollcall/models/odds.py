@@ -20,8 +20,8 @@ from rollcall.storage import materialize
 # From trusting a record almost at once to treating every game as pure luck.
 PRIORS = (0.5, 1, 2, 4, 8, 16, 64, 4096)
 
-# Fewer training games than this say less than the baseline does, which is then used instead.
-MIN_TRAINING_GAMES = 50
+# A prior replaces the baseline only if it raises the log-likelihood by more than chance would.
+MIN_EVIDENCE = 2.0
 
 _RECORD = ["games", "wins", "lucky_wins"]
 
@@ -67,5 +67,6 @@ def _fit(training: DataFrame) -> Column:
         *(F.max(F.when(F.col("won"), F.col(name))).alias(name) for name in _RECORD),
     )
     surprises = (F.log(F.col("field_forms")[number] / form) for number, form in enumerate(forms))
-    count, *losses = games.agg(F.count("*"), *map(F.sum, surprises)).first()
-    return forms[losses.index(min(losses))] if count >= MIN_TRAINING_GAMES else _baseline()
+    losses = list(games.agg(*(F.zeroifnull(F.sum(surprise)) for surprise in surprises)).first())
+    losses[0] -= MIN_EVIDENCE
+    return forms[losses.index(min(losses))]

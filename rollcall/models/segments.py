@@ -29,7 +29,8 @@ def player_segments(ledger: DataFrame, tolerance: float = 0.005, max_steps: int
     players = materialize(ledger.where(held()).groupBy(*PLAYER_KEY).agg(*rates))
     # Rates are ratios of small counts, so there are far fewer points than players.
     points = materialize(players.groupBy(*RATES).count())
-    total, attends, eats = points.agg(F.sum("count"), _mean("attend_rate"), _mean("eat_rate")).first()
+    overall = points.agg(F.sum("count"), _mean("attend_rate"), _mean("eat_rate"))
+    total, attends, eats = overall.first()
     regular, hungry = F.col("attend_rate") > attends, F.col("eat_rate") > eats
     segment = 2 * regular.cast("int") + hungry.cast("int")
     centres, _ = _step(points, segment, segment)
@@ -47,7 +48,7 @@ def _mean(rate: str) -> Column:
 
 
 def _step(points: DataFrame, before: Column, after: Column) -> tuple[dict[int, list[float]], int]:
-    """The centres of the four segments ``after``, and how many players were elsewhere ``before``."""
+    """The four centres of ``after``, and how many players were elsewhere ``before``."""
     assigned = points.withColumns({"before": before, "segment": after})
     moved = F.when(F.col("before") != F.col("segment"), F.col("count")).otherwise(0)
     segments = assigned.groupBy("segment").agg(

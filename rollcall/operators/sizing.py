@@ -4,6 +4,8 @@ from math import ceil
 
 from pyspark.sql import DataFrame
 
+from rollcall.storage import materialize
+
 # Session setting: stored input up to this many bytes is small enough for a single task.
 SINGLE_TASK_BYTES_SETTING = "spark.rollcall.singleTaskBytes"
 SINGLE_TASK_BYTES = 32 * 2**20
@@ -26,6 +28,11 @@ def fits_one_task(frame: DataFrame) -> bool:
     return size is not None and size <= limit
 
 
+def reusable(frame: DataFrame) -> DataFrame:
+    """Store a frame that is read repeatedly, unless its input is small enough to read again."""
+    return frame if fits_one_task(frame) else materialize(frame)
+
+
 def spread(frame: DataFrame, *keys: str, bytes_per_task: int = 16 * 2**20) -> DataFrame:
     """Partition by ``keys`` ahead of work that costs much per byte, using at least every core."""
     spark = frame.sparkSession

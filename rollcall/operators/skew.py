@@ -5,8 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.operators.sizing import fits_one_task
-from rollcall.storage import materialize
+from rollcall.operators.sizing import fits_one_task, reusable
 
 Method = Callable[[DataFrame], DataFrame]
 
@@ -29,7 +28,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     """Give every row the named aggregates of its group.
 
     A window gathers each group in one task, so it is used only where the whole input is known to be
-    that small. Otherwise groups are aggregated in parts and joined back, which reads ``rows`` twice.
+    that small. Otherwise groups are aggregated in parts and joined back, reading ``rows`` twice.
     """
     if fits_one_task(rows):
         group = Window.partitionBy(*keys)
@@ -46,7 +45,7 @@ def by_league_size(rows: DataFrame, limit: int, small: Method, large: Method) ->
     read more than once, so it should be a stored table or a filter of one.
     """
     sizes = rows.groupBy("league_id").count()
-    oversized = materialize(sizes.where(F.col("count") > limit).select("league_id"))
+    oversized = reusable(sizes.where(F.col("count") > limit).select("league_id"))
     if oversized.isEmpty():
         return small(rows)
     from_small = small(rows.join(oversized, "league_id", "left_anti"))

@@ -76,5 +76,4 @@ def ledger_build(headers: DataFrame, roster: DataFrame, *carried: str) -> DataFr
         parse_flag("attend").alias("attend"),
         parse_flag("eat").alias("eat"),
     )
-    # Copies are dropped after the join, whose partitioning by file then serves both.
-    return lines.join(games, "file_id").select(*LINE_KEY, *LEDGER_COLUMNS, *carried).distinct()
+    return lines.distinct().join(games, "file_id").select(*LINE_KEY, *LEDGER_COLUMNS, *carried)

@@ -246,3 +246,28 @@ WHERE (c.n > r.n OR (c.n = r.n AND c.player < r.player)) AND NOT list_has_any(r.
           OR substr(r.player, i + 1) = substr(c.player, i + 2))
         FOR i IN range(length(r.player) + 1)])
 """
+
+
+def settings_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Anchors, featured and outside venues that never occur or that an alias renames."""
+    return consistency.settings_audit(
+        *read_tables(spark, tables, "game_ledger", "leagues", "venue_lists"),
+        resolve_aliases(read_table(spark, tables, "name_aliases")),
+    )
+
+
+SETTINGS_AUDIT_SQL = f"""
+WITH lookup AS ({ALIAS_RESOLUTION_SQL}),
+settings AS (
+  SELECT league_id, unnest(['first_anchor', 'second_anchor', 'featured_venue']) AS setting,
+         unnest([first_anchor, second_anchor, featured_venue]) AS name FROM leagues
+  UNION SELECT league_id, 'outside_venue', venue FROM venue_lists WHERE list_name = 'outside'),
+seen AS (
+  SELECT DISTINCT league_id, unnest(['%anchor', '%anchor', '%venue', '%venue']) AS fits,
+         unnest([player, {renamed_sql("player")}, venue, {renamed_sql("venue")}]) AS name
+  FROM game_ledger r)
+SELECT *, 'never_seen' AS finding FROM settings r WHERE name IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM seen s WHERE s.league_id = r.league_id AND s.name = r.name AND setting LIKE fits)
+UNION ALL
+SELECT *, 'renamed' FROM settings r WHERE name <> {renamed_sql("name")}
+"""

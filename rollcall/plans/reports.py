@@ -7,6 +7,7 @@ from rollcall.functions.participation import ate, no_reply, played
 from rollcall.operators.totals import game_summary, player_nights, player_totals
 from rollcall.operators.venues import INSIDE, OUTSIDE
 from rollcall.plans.common import TAGGED_LEDGER_SQL, TIMEFRAMES_SQL
+from rollcall.plans.preparation import TAG_TIMEFRAMES_SQL
 from rollcall.reports import exposure, leaderboards, recency, shares
 from rollcall.sources.tables import read_table, read_tables
 
@@ -33,6 +34,20 @@ def attendance_count(spark: SparkSession, tables: str, settings: Settings = DEFA
 ATTENDANCE_COUNT_SQL = _board_sql("player", "attendance_count", "count(*)", "attend")
 
 
+def period_attendance(spark: SparkSession, tables: str) -> DataFrame:
+    """Leaderboard of games played in each custom report period."""
+    ledger, periods = read_tables(spark, tables, "game_ledger", "report_periods")
+    return leaderboards.period_attendance(ledger, periods)
+
+
+PERIOD_ATTENDANCE_SQL = f"""
+SELECT *, row_number() OVER (
+         PARTITION BY league_id, period_id ORDER BY attendance_count DESC, player) AS place
+FROM (SELECT league_id, period_id, timeframe, player, count(*) AS attendance_count
+      FROM ({TAG_TIMEFRAMES_SQL}) WHERE game_on AND attend GROUP BY ALL)
+"""
+
+
 def no_reply_count(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Leaderboard of invitations left unanswered."""
     return leaderboards.no_reply_count(_totals(spark, tables, no_reply(), settings))

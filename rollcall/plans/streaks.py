@@ -43,7 +43,8 @@ WIN_STREAKS_SQL = f"SELECT * EXCLUDE (wins) FROM ({runs_sql(_STAGED_WINS_SQL)})
 
 def win_streaks_strict(spark: SparkSession, tables: str) -> DataFrame:
     """Runs of two or more wins in the ledger, where a skipped week ends the run."""
-    return streaks.win_streaks(read_table(spark, tables, "game_ledger"), max_gap_days=7).drop("wins")
+    ledger = read_table(spark, tables, "game_ledger")
+    return streaks.win_streaks(ledger, max_gap_days=7).drop("wins")
 
 
 WIN_STREAKS_STRICT_SQL = f"""

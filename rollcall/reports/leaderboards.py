@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.config import DEFAULTS, Timeframes
-from rollcall.functions.participation import held
+from rollcall.functions.participation import held, played
 from rollcall.functions.ratios import percentage
 from rollcall.functions.text import duration_label
-from rollcall.operators.ranking import leaderboard
+from rollcall.operators.ranking import leaderboard, with_place
 from rollcall.operators.skew import with_group_totals
-from rollcall.operators.timeframes import per_timeframe
+from rollcall.operators.timeframes import per_timeframe, tag_periods
 from rollcall.operators.totals import night_totals
 from rollcall.operators.venues import venue_zone
 from rollcall.schemas import GAME_KEY, NIGHT_KEY
@@ -27,6 +27,16 @@ def attendance_count(totals: DataFrame) -> DataFrame:
     return _player_board(totals, "attendance_count")
 
 
+def period_attendance(ledger: DataFrame, periods: DataFrame) -> DataFrame:
+    """Players by games played in each period of a table of custom timeframes."""
+    board = ["league_id", "period_id"]
+    plays = tag_periods(ledger.where(played()), periods)
+    counted = plays.groupBy(*board, "timeframe", "player").agg(
+        F.count("*").alias("attendance_count")
+    )
+    return with_place(counted, board, [F.desc("attendance_count"), "player"])
+
+
 def no_reply_count(totals: DataFrame) -> DataFrame:
     """Players by held games whose invitation they left unanswered."""
     return _player_board(totals, "no_reply_count")
@@ -97,7 +107,8 @@ def avg_players_by_venue(
 
     ``games`` must be a game summary. Nights on which nobody played are left out of the mean.
     """
-    hosted = games.where(held()).groupBy(*NIGHT_KEY, "venue").agg(F.sum("yes_count").alias("seated"))
+    seated = F.sum("yes_count").alias("seated")
+    hosted = games.where(held()).groupBy(*NIGHT_KEY, "venue").agg(seated)
     nights = with_group_totals(hosted, NIGHT_KEY, turnout=F.sum("seated"))
     means = per_timeframe(
         nights.where(F.col("turnout") > 0),

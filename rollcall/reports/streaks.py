@@ -31,7 +31,8 @@ def win_streaks(wins: DataFrame, max_gap_days: int | None = None) -> DataFrame:
     nights = _with_runs(night_winners(wins), max_gap_days)
     by_date = Window.partitionBy("league_id").orderBy("game_date")
     # The winner who continues a run may share the night with others, one of whom starts the next.
-    continued = nights.withColumn("start_date", F.lag("start_date").over(by_date)).where("continues")
+    run_so_far = F.lag("start_date").over(by_date)
+    continued = nights.withColumn("start_date", run_so_far).where("continues")
     return continued.groupBy("league_id", F.col("first_winner").alias("winner"), "start_date").agg(
         F.max("game_date").alias("end_date"), (F.count("*") + 1).alias("wins")
     )

@@ -10,6 +10,8 @@ COMMON_OPTIONS = {
     # One league can hold a third of all rows: split its join partitions even where the
     # aggregate that follows then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Datasets are split into a few folders at most, which needs no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A report set has several hundred stages, and each batch of a stream repeats the last one's.
@@ -39,6 +41,8 @@ def local_session(
             "org.apache.spark.sql.execution.streaming.checkpointing"
             ".FileSystemBasedCheckpointFileManager"
         ),
+        # Lets the batches of a stream, which run in sessions of their own, share generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     return cluster_session({**local, **(options or {})})

@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -112,6 +112,18 @@ class Draft(Release):
         steps = (partial(self.write, name, rows) for name, rows in datasets.items())
         return run_together(self.output.spark, *steps)
 
+    def write_split(self, rows: DataFrame, goes_to: Column, **columns: Sequence[str]) -> None:
+        """Deal rows out to several datasets in one pass.
+
+        ``goes_to`` gives each row's dataset, and the keywords say which columns each one shows.
+        """
+        label = "_or_".join(columns)
+        stored = self._store(label, rows.withColumn("dataset", goes_to), partition_by=["dataset"])
+        for name, shown in columns.items():
+            part = f"{stored.parts[0]}/dataset={name}"
+            (self.output / part).make_folder()
+            self.datasets[name] = Dataset("parquet", rows.select(*shown).schema.jsonValue(), [part])
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a dataset."""
         return self.upsert(name, rows, key=[])

@@ -104,4 +104,5 @@ def _members(content: bytes, max_member_bytes: int) -> Iterator[dict]:
         yield {"error": f"{type(error).__name__}: {error}"}
         return
     for number, entry in enumerate(files, start=1):
-        yield {"member_no": number, "member_name": entry.filename, "file_bytes": archive.read(entry)}
+        unpacked = archive.read(entry)
+        yield {"member_no": number, "member_name": entry.filename, "file_bytes": unpacked}

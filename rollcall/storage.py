@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_job_steps: ContextVar[list["OwnFolder"] | None] = ContextVar("job_steps", default=None)
+
 
 class Location:
     """A file or folder on any file system that Spark can read."""
@@ -101,10 +106,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and continue from that table.
 
     Unlike a cache, the table survives the loss of executors, cuts the lineage and has a known
-    size, by which Spark chooses its joins. It is removed when the application ends.
+    size, by which Spark chooses its joins. It is removed at the end of the surrounding
+    :func:`temporary_steps`, or else when the application ends.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "step")
     frame.write.parquet(folder.uri)
-    folder.remove_at_exit()
+    if (steps := _job_steps.get()) is not None:
+        steps.append(folder)
+    else:
+        folder.remove_at_exit()
     return spark.read.schema(frame.schema).parquet(folder.uri)
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Remove the tables that a block or decorated job materializes as soon as it ends."""
+    steps: list[OwnFolder] = []
+    token = _job_steps.set(steps)
+    try:
+        yield
+    finally:
+        _job_steps.reset(token)
+        for folder in steps:
+            folder.remove()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rollcall.sinks.releases import Draft, latest_release, new_release
+from rollcall.storage import temporary_steps
 
 
 def resumable_writer(stream: DataFrame, output: str, interval: str | None) -> DataStreamWriter:
@@ -15,7 +16,9 @@ def resumable_writer(stream: DataFrame, output: str, interval: str | None) -> Da
     arrived and stops, which suits a scheduled job.
     """
     writer = stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 def publish_batches(
@@ -36,8 +39,9 @@ def publish_batches(
             # Spark only saves the state of a batch that is read to its end.
             batch.write.format("noop").mode("append").save()
             return
-        with new_release(spark, output, carry_over=True) as release:
+        with temporary_steps(), new_release(spark, output, carry_over=True) as release:
             apply(release, batch)
             release.marks["batch_id"] = batch_id
 
-    return resumable_writer(stream, output, interval).outputMode("update").foreachBatch(publish).start()
+    writer = resumable_writer(stream, output, interval)
+    return writer.outputMode("update").foreachBatch(publish).start()

@@ -55,9 +55,11 @@ def paired_lines(
     """Each roster line once, with its header if that came at most ``max_hours_apart`` from it.
 
     Rows leave the state once nothing can match them any more. For that, each stream may run out
-    of ``received_at`` order by no more than ``lateness``.
+    of ``received_at`` order by no more than ``lateness``. State is spread by file, not by league,
+    so one key holds no more than the lines of one sheet.
     """
-    sheets = headers.withColumnRenamed("received_at", "header_at").withWatermark("header_at", lateness)
+    sheets = headers.withColumnRenamed("received_at", "header_at")
+    sheets = sheets.withWatermark("header_at", lateness)
     lines = roster.withWatermark("received_at", lateness).dropDuplicates([*LINE_KEY, "received_at"])
     apart = F.expr(f"INTERVAL {max_hours_apart:d} HOURS")
     close = F.col("received_at").between(F.col("header_at") - apart, F.col("header_at") + apart)

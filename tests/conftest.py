@@ -53,8 +53,23 @@ def output(tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark):
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_large(configure):
     """Have operators treat any input as too large for a single task."""
-    spark.conf.set(SINGLE_TASK_BYTES_SETTING, "-1")
-    yield
-    spark.conf.unset(SINGLE_TASK_BYTES_SETTING)
+    configure(SINGLE_TASK_BYTES_SETTING, "-1")

@@ -12,7 +12,7 @@ from tests.support.workbooks import weekly_workbook, zipped
 
 LEAGUES = [1, 2, 3, -4, 2**40]
 
-# Near misses of each other, quoting hazards, and pairs that UTF-16 and code points sort differently.
+# Near misses, quoting hazards, and pairs that UTF-16 and code points sort differently.
 NAMES = [
     *["Ann", "ann", "Anne", "An", "Ann ", "Änn", "O'Hara", 'Bo "B", Jr\\', "<&>"],
     *["～", "\U0001f3b2", "x" * 255, "two\nlines"],
@@ -159,9 +159,9 @@ def sheet(dice, day):
 
 
 def archives(dice):
+    ignored = [("old/", b""), ("old/week.xlsx", b"junk"), ("WEEK.XLSX", b"junk"), ("é.txt", b"")]
     for league in range(10, 40):
         weeks = [(f"{day}.xlsx", sheet(dice, day)) for day in dice.sample(THURSDAYS, 3)]
-        ignored = [("old/", b""), ("old/week.xlsx", b"junk"), ("WEEK.XLSX", b"junk"), ("é.txt", b"")]
         repeated = dice.mostly([[]], [weeks[:1], weeks[2:], [(weeks[2][0], weeks[0][1])]], 0.2)
         for half, members in enumerate([weeks[:2] + ignored, weeks[2:] + repeated]):
             content = zipped(members, dice.choice([zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED]))

@@ -45,6 +45,11 @@ def table_rows(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def table_tuples(folder, name):
+    """A stored table in the form that :func:`arrow_table` takes."""
+    return [tuple(row.values()) for row in table_rows(folder, name)]
+
+
 def run_sql(folder, sql):
     """The result of DuckDB SQL over the tables of a folder, as an Arrow table."""
     with duckdb.connect() as database:

@@ -17,7 +17,7 @@ from rollcall.sources.archives import expand_archives
 from rollcall.sources.folders import read_archive_folder
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, in_order, rows_of
-from tests.support.tables import frame, table_rows, write_tables
+from tests.support.tables import frame, table_rows, table_tuples, write_tables
 from tests.support.workbooks import weekly_workbook, zipped
 
 THURSDAY = date(2018, 9, 13)
@@ -30,7 +30,8 @@ def week(number, *players):
 
 
 def expand(spark, content, **options):
-    return expand_archives(frame(spark, "zip_archives", [(1, 1, "a.zip", None, content)]), **options)
+    archives = frame(spark, "zip_archives", [(1, 1, "a.zip", None, content)])
+    return expand_archives(archives, **options)
 
 
 def test_members_and_quarantine(spark, tables, output):
@@ -101,7 +102,7 @@ def test_ledger_holds_the_sound_leagues(spark, tables, output, tmp_path):
 
 def test_whole_run_publishes_every_report_of_the_sound_leagues(spark, tables, output, tmp_path):
     _, ledger, _ = brute_force.load_archives(tables)
-    given = {name: [tuple(row.values()) for row in table_rows(tables, name)] for name in TABLE_SCHEMAS}
+    given = {name: table_tuples(tables, name) for name in TABLE_SCHEMAS}
     leagues = {row[0] for row in ledger}
     members = [row for row in given["member_profiles"] if row[1] in leagues]
     loaded = write_tables(

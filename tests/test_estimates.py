@@ -1,6 +1,7 @@
 """Sketches against exact answers, and models against data that they were not trained on."""
 
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pytest
@@ -69,7 +70,7 @@ def test_quantiles_are_within_one_point_of_their_rank(spark, tables):
       WHERE game_on GROUP BY timeframe, league_id, player) GROUP BY ALL"""
     exact = {timeframe: np.array(rates) for timeframe, rates in arrow_rows(run_sql(tables, sql))}
     estimates = rows_of(seasons.approx_attendance_quantiles(spark, tables))
-    assert [row[:2] for row in estimates] == [(t, p) for t in exact for p in (10, 25, 50, 75, 90, 99)]
+    assert [row[:2] for row in estimates] == list(product(exact, [10, 25, 50, 75, 90, 99]))
     for timeframe, percentile, player_count, rate in estimates:
         rates = exact[timeframe]
         assert player_count == len(rates)
@@ -128,10 +129,12 @@ def test_predictions_do_not_see_their_own_or_later_results(spark, stored, model,
             for name, sql in rewritten.items()
         }
     )
-    before, after = (
-        {row[:3]: row[3] for row in rows_of(that_night, *LEDGER_KEY, chance)}
-        for that_night in (model(rows).where("game_date = '2019-01-10'") for rows in (ledger, changed))
-    )
+
+    def that_night(rows):
+        predicted = model(rows).where("game_date = '2019-01-10'")
+        return {row[:3]: row[3] for row in rows_of(predicted, *LEDGER_KEY, chance)}
+
+    before, after = that_night(ledger), that_night(changed)
     assert before
     assert {key: after[key] for key in before} == pytest.approx(before, abs=1e-6)
 

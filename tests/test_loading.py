@@ -89,7 +89,8 @@ def test_stopped_merge_leaves_the_earlier_ledger_and_a_restart_completes_it(
     assert rows_of(stored.drop("outcome", "loaded_at")) == earlier
 
     both = write_tables(tmp_path / "both", **next_batch | {"game_ledger": earlier})
-    assert_matches_sql(loading.ledger_upsert(spark, staged, output), both, loading.LEDGER_UPSERT_SQL)
+    merged = loading.ledger_upsert(spark, staged, output)
+    assert_matches_sql(merged, both, loading.LEDGER_UPSERT_SQL)
 
 
 def test_refreshed_standings_equal_those_of_the_whole_ledger(spark, tables, output):

@@ -9,9 +9,10 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from rollcall.concurrency import run_together
 from rollcall.sinks import releases
 from rollcall.sinks.releases import latest_release, new_release
-from rollcall.storage import SHARED_FOLDER_SETTING, materialize, shared_folder
+from rollcall.storage import SHARED_FOLDER_SETTING, materialize, shared_folder, temporary_steps
 from tests.support.compare import in_order, rows_of
 from tests.support.stops import stopped
 
@@ -84,7 +85,7 @@ def test_any_text_survives_csv(spark, output):
     pieces = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "\x00", "#", "﻿", "é\U0001f3b2", "null"]
     texts = [None, *map("".join, product(pieces, repeat=3))]
     rows = [(text, date(2018, 9, 3), Decimal("0.5"), text, text) for text in texts]
-    table = spark.createDataFrame(rows, "a STRING, day DATE, miles DECIMAL(5,1), b STRING, c STRING")
+    table = spark.createDataFrame(rows, "a STRING, b DATE, c DECIMAL(5,1), d STRING, e STRING")
     with new_release(spark, output) as release:
         assert rows_of(release.write("table", table, "csv")) == in_order(rows)
 
@@ -97,6 +98,18 @@ def test_steps_are_stored_in_the_folder_that_the_session_names(spark, tmp_path):
     assert stored.count() == 3
 
 
+def test_a_job_removes_its_own_steps_only(spark):
+    def exists(table):
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    outside = materialize(spark.range(1))
+    with temporary_steps():
+        inside = [materialize(outside), *run_together(spark, lambda: materialize(outside))]
+        assert all(map(exists, inside))
+    assert not any(map(exists, inside))
+    assert exists(outside)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

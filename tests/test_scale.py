@@ -14,13 +14,17 @@ from rollcall.analytics.head_to_head import head_to_head
 from rollcall.models.strength import player_strength
 from rollcall.operators.ranking import with_place
 from rollcall.operators.sizing import fits_one_task
+from rollcall.operators.skew import with_group_totals
 from rollcall.plans import models, players
 from rollcall.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.tables import frame
 from tests.test_named_queries import QUERIES, SQL
 
-RANKED = [name for name, sql in SQL.items() if "AS place" in sql]
+SIZE_DEPENDENT = [
+    *(name for name, sql in SQL.items() if "AS place" in sql),
+    *["staged_load_quarantine", "alias_resolution", "player_strength"],
+]
 PYTHON_STEPS = {"duplicate_workbooks", "player_circles", "player_strength"}
 
 
@@ -31,8 +35,8 @@ def plan_of(result):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", RANKED)
-def test_places_are_the_same_when_numbered_in_slices(spark, odd, name):
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_results_are_the_same_without_windows_over_whole_groups(spark, odd, name):
     assert_matches_sql(QUERIES[name](spark, odd), odd, SQL[name])
 
 
@@ -45,6 +49,23 @@ def test_one_large_group_is_numbered_by_several_tasks(spark):
     assert placed.where(F.col("place") == size - F.col("id")).count() == size
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_group_is_split_when_its_totals_are_joined_back(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "32")
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    league = F.when(F.col("id") % 3 > 0, F.col("id")).alias("league_id")
+    rows = spark.range(300_000).select(league, F.xxhash64("id").alias("player"))
+
+    totals = with_group_totals(rows, ["league_id"], size=F.count("*"))
+    summary = totals.groupBy("size").agg(F.count("*"), F.max("player"))
+
+    assert sorted(row[:2] for row in summary.collect()) == [(1, 200_000), (100_000, 100_000)]
+    assert "skew=true" in plan_of(summary)
+
+
 def test_input_of_unknown_size_is_not_taken_to_be_small(spark, odd):
     ledger = read_table(spark, odd, "game_ledger")
     unknown = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "league_id BIGINT")
@@ -93,5 +114,6 @@ def test_plan_has_no_step_that_cannot_scale(spark, stored, name):
 def test_leaderboard_filters_and_prunes_in_the_scan(spark, stored):
     plan = plan_of(QUERIES["attendance_count"](spark, stored))
     (scanned,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
-    assert re.findall(r"(\w+):", scanned) == ["league_id", "game_date", "game_on", "player", "attend"]
+    columns = re.findall(r"(\w+):", scanned)
+    assert columns == ["league_id", "game_date", "game_on", "player", "attend"]
     assert "EqualTo(game_on,true), EqualTo(attend,true)" in plan

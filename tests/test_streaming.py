@@ -18,7 +18,7 @@ from rollcall.streaming.uploads import ingest_workbooks, uploaded_ledger
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, in_order, rows_of
 from tests.support.stops import stopped
-from tests.support.tables import arrow_table, frame, table_rows
+from tests.support.tables import arrow_table, frame, table_tuples
 from tests.support.workbooks import weekly_workbook
 
 THURSDAY = date(2018, 9, 13)
@@ -39,7 +39,7 @@ class Inbox:
 
 def run_shuffled_with_stops(inbox, tables, start_job):
     """Deliver a table in random thirds, stopping the job before and after it publishes."""
-    rows = [tuple(row.values()) for row in table_rows(tables, inbox.table)]
+    rows = table_tuples(tables, inbox.table)
     random.Random(3).shuffle(rows)
     inbox.deliver(rows[0::3])
     with stopped(after_publishing=True):
