@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.participation import cancelled, held, played
 from rollcall.operators.aliases import rename
+from rollcall.operators.sizing import reusable
 from rollcall.operators.totals import game_summary
 from rollcall.operators.venues import OUTSIDE
 from rollcall.schemas import LEDGER_KEY, NIGHT_KEY, PLAYER_KEY
@@ -75,6 +76,7 @@ def settings_audit(
     ``renamed``: an alias changes the name, so its rows will not match once they are loaded.
     Either leaves a report empty or a venue in the wrong zone without any error.
     """
+    lookup = reusable(lookup)
     named = leagues.unpivot("league_id", [*_ANCHORS, "featured_venue"], "setting", "name")
     outside = venue_lists.where(F.col("list_name") == OUTSIDE).select(
         "league_id", F.lit("outside_venue").alias("setting"), F.col("venue").alias("name")

@@ -8,8 +8,8 @@ from rollcall.operators.skew import by_league_size, join_lookup
 from rollcall.schemas import GAME_KEY
 from rollcall.storage import materialize
 
-# A league with up to this many seats is counted in one task, after a single shuffle.
-SMALL_LEAGUE = 200_000
+# A league with up to this many seats and meetings is counted in one task, after a single shuffle.
+SMALL_LEAGUE = 1_000_000
 
 # A game is split into tiles of about this many players.
 TILE_SIZE = 256
@@ -32,7 +32,10 @@ def head_to_head(
         crowded = materialize(sizes.where(F.col("tiles") > 1))
         return _meetings(join_lookup(rows, crowded, GAME_KEY, "left").fillna({"tiles": 1}))
 
-    return by_league_size(seats(ledger), small_league, in_one_task, spread_out)
+    seated = seats(ledger)
+    games = seated.groupBy(*GAME_KEY).agg(F.count("*").alias("n"))
+    work = games.groupBy("league_id").agg(F.sum(F.col("n") * (F.col("n") + 1) / 2).alias("count"))
+    return by_league_size(seated, small_league, in_one_task, spread_out, sizes=work)
 
 
 def _meetings(rows: DataFrame) -> DataFrame:

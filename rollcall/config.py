@@ -1,8 +1,8 @@
 """Settings that apply to all leagues. Names and lists that differ by league are tables."""
 
 import calendar
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
 
 CURRENT_YEAR = "Current Year"
@@ -33,6 +33,8 @@ class Settings:
         first_anchor_weight: Exposure per night played with a league's first anchor.
         venue_weight: Exposure per game played at a league's featured venue.
         second_anchor_weight: Exposure per night played with a league's second anchor.
+        captions: For an exposure report of the report set, by its name, words to show before
+            and after the number.
         reject_missing_weeks: Whether a week without a sheet rejects a league's archives
             instead of being a warning.
         custom_timeframes: Timeframes to report on in place of the standard three.
@@ -44,6 +46,7 @@ class Settings:
     first_anchor_weight: int = 3
     venue_weight: int = 2
     second_anchor_weight: int = 5
+    captions: Mapping[str, tuple[str, str]] = field(default_factory=dict)
     reject_missing_weeks: bool = False
     custom_timeframes: tuple[Timeframe, ...] = ()
 

@@ -4,6 +4,8 @@ A league is loaded whole or not at all, and one league's fault never holds up an
 rebuilds from all archives, which is how late ones are picked up.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from rollcall.schemas import LEDGER_COLUMNS
 from rollcall.sinks.releases import Draft, Release, new_release
 from rollcall.storage import materialize, temporary_steps
 
+_log = logging.getLogger(__name__)
+
 
 @temporary_steps()
 def validate_archives(
@@ -72,7 +76,7 @@ def load_and_report(
         ledger = _write_ledger(release, archives, venue_lists, aliases, settings)
         loaded_members = join_lookup(members, ledger.select("league_id").distinct(), ["league_id"])
         reports = report_set(ledger, leagues, venue_lists, loaded_members, settings)
-        write_reports(release, reports, file_format)
+        write_reports(release, reports, settings.timeframes, file_format)
         if with_workbooks:
             stored = {name: release.read(name) for name in reports}
             write_workbooks(release, stored, settings.timeframes)
@@ -100,6 +104,8 @@ def _write_ledger(
         gaps if settings.reject_missing_weeks else None,
     )
     rejected = release.write("rejected_leagues", reasons).select("league_id")
+    if count := rejected.count():
+        _log.info("leagues rejected: %d; the dataset rejected_leagues says why", count)
     release.write_all(
         {
             "ledger": rows.join(rejected, "league_id", "left_anti").select(*LEDGER_COLUMNS),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.config import DEFAULTS, Timeframes
 from rollcall.operators.ranking import with_place
+from rollcall.operators.timeframes import timeframe_position
 from rollcall.sinks.releases import Draft, Release, new_release
 from rollcall.sinks.spreadsheets import Sheet, write_spreadsheets
 from rollcall.sources.xlsx import MAX_ROWS
@@ -14,6 +15,7 @@ from rollcall.storage import temporary_steps
 
 PLACES_PER_VOLUME = 100_000
 
+# Sheets that are not simply named after their report.
 SHEET_TITLES = {
     "raw_export": "Raw Data",
     "attendance_count": "Attendance",
@@ -57,10 +59,9 @@ def write_workbooks(
     places_per_volume: int = PLACES_PER_VOLUME,
 ) -> None:
     """Add the files and their table of contents to a release."""
-    labels = [timeframe.label for timeframe in timeframes]
-    sheets = [_sheet(name, report, labels) for name, report in reports.items()]
+    sheets = [_sheet(name, report, timeframes) for name, report in reports.items()]
     release.marks["workbook_folder"] = f"data/{release.run.name}/xlsx"
-    places = min(places_per_volume, (MAX_ROWS - 1) // len(labels))
+    places = min(places_per_volume, (MAX_ROWS - 1) // len(timeframes))
     release.write("workbooks", write_spreadsheets(sheets, workbook_folder(release), places))
 
 
@@ -69,16 +70,14 @@ def workbook_folder(release: Release) -> str:
     return f"{release.output.uri}/{release.marks['workbook_folder']}"
 
 
-def _sheet(name: str, report: DataFrame, labels: list[str]) -> Sheet:
+def _sheet(name: str, report: DataFrame, timeframes: Timeframes) -> Sheet:
     """A report as a sheet without its id columns, with a section for each timeframe."""
     headings = {column: _title(column) for column in report.columns if not column.endswith("_id")}
-    has_timeframes = "timeframe" in report.columns
+    rows = report.withColumn("section", timeframe_position(report, timeframes))
     if "place" not in report.columns:
-        group = ["league_id", "timeframe"] if has_timeframes else ["league_id"]
-        report = with_place(report, group, report.drop(*group).columns)
-    section = F.array_position(F.lit(labels), F.col("timeframe")) if has_timeframes else F.lit(1)
-    title = SHEET_TITLES.get(name, _title(name))
-    return Sheet(title, report.withColumn("section", section), headings)
+        order = [column for column in headings if column != "timeframe"]
+        rows = with_place(rows, ["league_id", "section"], order)
+    return Sheet(SHEET_TITLES.get(name, _title(name)), rows, headings)
 
 
 def _title(name: str) -> str:

@@ -10,6 +10,8 @@ from rollcall.storage import materialize
 SINGLE_TASK_BYTES_SETTING = "spark.rollcall.singleTaskBytes"
 SINGLE_TASK_BYTES = 32 * 2**20
 
+_COSTLY_BYTES_PER_TASK = 16 * 2**20
+
 # What Spark reports as the size of a source that it knows nothing about.
 _UNKNOWN_BYTES = 2**63 - 1
 
@@ -33,12 +35,18 @@ def reusable(frame: DataFrame) -> DataFrame:
     return frame if fits_one_task(frame) else materialize(frame)
 
 
-def spread(frame: DataFrame, *keys: str, bytes_per_task: int = 16 * 2**20) -> DataFrame:
-    """Partition by ``keys`` ahead of work that costs much per byte, using at least every core."""
-    spark = frame.sparkSession
-    size = input_bytes(frame)
-    if size is None:
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    else:
-        tasks = ceil(size / bytes_per_task)
-    return frame.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+def task_count(bytes_per_task: int, fewest: int, *frames: DataFrame) -> int:
+    """How many tasks the frames' input is worth, from ``fewest`` to the session's usual number."""
+    usual = int(frames[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = [input_bytes(frame) for frame in frames]
+    worth = usual if None in sizes else ceil(sum(sizes) / bytes_per_task)
+    return max(fewest, min(worth, usual))
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` ahead of work that costs much per byte, using at least every core.
+
+    Left to itself, Spark would merge the partitions by their size in bytes.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(task_count(_COSTLY_BYTES_PER_TASK, cores, frame), *keys)

@@ -37,14 +37,18 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return join_lookup(rows, groups, keys)
 
 
-def by_league_size(rows: DataFrame, limit: int, small: Method, large: Method) -> DataFrame:
-    """Apply ``small`` to the leagues with at most ``limit`` rows and ``large`` to the others.
+def by_league_size(
+    rows: DataFrame, limit: int, small: Method, large: Method, sizes: DataFrame | None = None
+) -> DataFrame:
+    """Apply ``small`` to the leagues whose size is at most ``limit`` and ``large`` to the others.
 
     Both methods must compute the same thing. ``small`` may hold a league in one task, which
-    saves shuffles; ``large`` must not, and is only called if there is such a league. ``rows`` is
-    read more than once, so it should be a stored table or a filter of one.
+    saves shuffles; ``large`` must not, and is only called if there is such a league. A league's
+    size is its number of rows, or its ``count`` in ``sizes``. ``rows`` is read more than once, so
+    it should be a stored table or a filter of one.
     """
-    sizes = rows.groupBy("league_id").count()
+    if sizes is None:
+        sizes = rows.groupBy("league_id").count()
     oversized = reusable(sizes.where(F.col("count") > limit).select("league_id"))
     if oversized.isEmpty():
         return small(rows)

@@ -21,6 +21,14 @@ def tag_timeframes(rows: DataFrame, timeframes: Timeframes = DEFAULTS.timeframes
     return tagged.where(F.col("timeframe").isNotNull())
 
 
+def timeframe_position(rows: DataFrame, timeframes: Timeframes) -> Column:
+    """Where a row's ``timeframe`` is shown, from 1; always 1 for rows that have none."""
+    if "timeframe" not in rows.columns:
+        return F.lit(1).cast("long")
+    labels = F.lit([timeframe.label for timeframe in timeframes])
+    return F.array_position(labels, F.col("timeframe"))
+
+
 def tag_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
     """Like :func:`tag_timeframes` for a table of periods of any size, led by ``period_id`` too.
 

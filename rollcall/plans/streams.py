@@ -1,6 +1,7 @@
 """Queries that backfill a streaming job from the stored tables and return the table it keeps.
 
-A backfill delivers every stored row, so ``output`` must be a folder that no job has used yet.
+Given the ``output`` folder of an earlier run, they finish that run's backfill and read whatever
+has arrived in its inbox since; they do not read the stored tables again.
 """
 
 from pyspark.sql import DataFrame, SparkSession

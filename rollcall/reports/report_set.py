@@ -64,4 +64,7 @@ def report_set(
         ),
     }
     # Placing the rows of a large report runs jobs, so the reports are built side by side.
-    return dict(zip(builders, run_together(ledger.sparkSession, *builders.values())))
+    reports = dict(zip(builders, run_together(ledger.sparkSession, *builders.values())))
+    for name, words in settings.captions.items():
+        reports[name] = exposure.with_captions(reports[name], *words)
+    return reports

@@ -33,6 +33,10 @@ def local_session(
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        # Huge pages, where the system has them, make the heap cheaper to fill and to search.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+        ),
         "spark.sql.shuffle.partitions": str(cores),
         # Ledger rows compress to a few bytes each, so even a small file is worth splitting.
         "spark.sql.files.openCostInBytes": "256k",

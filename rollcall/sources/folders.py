@@ -2,7 +2,8 @@
 
 A file belongs to the league that its own folder is named after, as in ``17/autumn.zip`` or
 ``league_id=17/autumn.zip``. Files elsewhere belong to ``default_league``, so a single league can
-keep its files in one flat folder.
+keep its files in one flat folder. As everywhere in Spark, names that start with ``.`` or ``_`` are
+hidden.
 """
 
 import pyarrow as pa

@@ -57,7 +57,7 @@ class Location:
             stream.close()
 
     def move_to(self, target: "Location") -> None:
-        """Rename this file, failing if the target exists."""
+        """Rename this file or folder, failing if the target exists."""
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"cannot create {target.uri}")
 

@@ -5,14 +5,14 @@ from contextlib import contextmanager
 from functools import partial, reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rollcall.concurrency import run_together
-from rollcall.operators.sizing import input_bytes
-from rollcall.storage import Location
+from rollcall.operators.sizing import task_count
+from rollcall.storage import Location, OwnFolder
 
 _MIN_STATE_PARTITIONS = 4
 _BYTES_PER_STATE_PARTITION = 2 * 2**20
@@ -21,9 +21,9 @@ _BYTES_PER_STATE_PARTITION = 2 * 2**20
 def read_arrivals(
     spark: SparkSession, inbox: str, schema: StructType | str, max_files: int | None = None
 ) -> DataFrame:
-    """The rows that arrive in a folder, at most ``max_files`` files to a batch."""
+    """The rows that arrive anywhere below a folder, at most ``max_files`` files to a batch."""
     Location(spark, inbox).make_folder()
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(inbox)
@@ -38,29 +38,50 @@ def backfill(
 ) -> None:
     """Run stored tables through a job that takes one stream for each, in the order of their times.
 
-    The tables are cut into the same stretches of time. Each stretch is delivered to
-    ``<folder>/inbox/<position of the table>`` and read to its end before the next, so no row is
-    ever late, and every batch but the first resumes from the job's checkpoint.
+    The tables are cut once into the same stretches of time, which wait in ``<folder>/backlog``.
+    Each is moved to ``<folder>/inbox/<position of its table>`` and read to its end before the next,
+    so no row is ever late. Run again, a backfill delivers only what is still waiting.
     """
     spark = tables[0].sparkSession
-    if Location(spark, f"{folder}/inbox").exists():
-        raise FileExistsError(f"{folder} has had a backfill; a second one would double its rows")
-    inboxes = {f"{folder}/inbox/{position}": table for position, table in enumerate(tables)}
-    streams = [read_arrivals(spark, inbox, table.schema) for inbox, table in inboxes.items()]
-    for start, end in pairwise(_cuts(tables, time_column, batches)):
-        in_stretch = F.col(time_column).between(
-            F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end - 1))
-        )
-        deliveries = (
-            partial(table.where(in_stretch).write.parquet, inbox, mode="append")
-            for inbox, table in inboxes.items()
-        )
-        run_together(spark, *deliveries)
+    root = Location(spark, folder)
+    backlog, inbox = root / "backlog", root / "inbox"
+    if not backlog.exists():
+        unfinished = OwnFolder(root, "backlog")
+        _write_stretches(tables, _stretches(tables, time_column, batches), unfinished)
+        unfinished.move_to(backlog)
+    streams = [
+        read_arrivals(spark, f"{inbox.uri}/{position}", table.schema)
+        for position, table in enumerate(tables)
+    ]
+    for stretch in backlog.names():
+        for position in (backlog / stretch).names():
+            (backlog / stretch / position).move_to(inbox / position / stretch)
         with _sized_for(tables):
             job = start_job(*streams)
         job.awaitTermination()
 
 
+def _stretches(tables: Sequence[DataFrame], time_column: str, count: int) -> list[Column]:
+    """Conditions that divide the time from the first row to the last into equal parts."""
+    micros = F.unix_micros(time_column).alias("at")
+    times = reduce(DataFrame.union, (table.select(micros) for table in tables))
+    first, last = times.agg(F.zeroifnull(F.min("at")), F.zeroifnull(F.max("at"))).first()
+    cuts = (first + (last + 1 - first) * number // count for number in range(count + 1))
+    bounds = pairwise(F.timestamp_micros(F.lit(cut)) for cut in cuts)
+    return [(F.col(time_column) >= start) & (F.col(time_column) < end) for start, end in bounds]
+
+
+def _write_stretches(
+    tables: Sequence[DataFrame], stretches: Sequence[Column], folder: Location
+) -> None:
+    writes = (
+        partial(table.where(stretch).write.parquet, f"{folder.uri}/{number:06d}/{position}")
+        for number, stretch in enumerate(stretches)
+        for position, table in enumerate(tables)
+    )
+    run_together(folder.spark, *writes)
+
+
 @contextmanager
 def _sized_for(tables: Sequence[DataFrame]) -> Iterator[None]:
     """Adjust the session's settings for as long as it takes a stream to start and copy them.
@@ -68,11 +89,8 @@ def _sized_for(tables: Sequence[DataFrame]) -> Iterator[None]:
     Every partition of state writes files in every batch, so a short history gets fewer partitions
     than the session would give it. Expired state is left for the next delivery to clear.
     """
-    settings, sizes = tables[0].sparkSession.conf, [input_bytes(table) for table in tables]
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    if None not in sizes:
-        needed = max(_MIN_STATE_PARTITIONS, sum(sizes) // _BYTES_PER_STATE_PARTITION)
-        partitions = min(partitions, needed)
+    settings = tables[0].sparkSession.conf
+    partitions = task_count(_BYTES_PER_STATE_PARTITION, _MIN_STATE_PARTITIONS, *tables)
     changes = {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
@@ -85,11 +103,3 @@ def _sized_for(tables: Sequence[DataFrame]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             settings.set(name, value)
-
-
-def _cuts(tables: Sequence[DataFrame], time_column: str, batches: int) -> list[int]:
-    """Evenly spaced times, in microseconds, from the first row to just after the last."""
-    micros = F.unix_micros(time_column).alias("at")
-    times = reduce(DataFrame.union, (table.select(micros) for table in tables))
-    first, last = times.agg(F.zeroifnull(F.min("at")), F.zeroifnull(F.max("at"))).first()
-    return [first + (last + 1 - first) * number // batches for number in range(batches + 1)]

@@ -15,8 +15,13 @@ pytest.register_assert_rewrite("tests.support.compare")
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone far from UTC shows up any result that depends on the session's time zone.
-    session = local_session(4, options={"spark.sql.session.timeZone": "Pacific/Auckland"})
+    options = {
+        # As on a cluster, a task that fails is tried again.
+        "spark.master": "local[4,2]",
+        # A zone far from UTC shows up any result that depends on the session's time zone.
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+    }
+    session = local_session(4, options=options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -14,7 +14,7 @@ LEAGUES = [1, 2, 3, -4, 2**40]
 
 # Near misses, quoting hazards, and pairs that UTF-16 and code points sort differently.
 NAMES = [
-    *["Ann", "ann", "Anne", "An", "Ann ", "Änn", "O'Hara", 'Bo "B", Jr\\', "<&>"],
+    *["Ann", "ann", "Anne", "An", "Ann\xa0", "Änn", "O'Hara", 'Bo "B", Jr\\', "<&>"],
     *["～", "\U0001f3b2", "x" * 255, "two\nlines"],
 ]
 STORED_NAMES = [*NAMES, "", " Ann ", "a\r\nb", "nul\x00", "null", "#1"]

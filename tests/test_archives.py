@@ -4,6 +4,7 @@ import hashlib
 import zipfile
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 
@@ -17,6 +18,7 @@ from rollcall.sources.archives import expand_archives
 from rollcall.sources.folders import read_archive_folder
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, in_order, rows_of
+from tests.support.odd_tables import NAMES
 from tests.support.tables import frame, table_rows, table_tuples, write_tables
 from tests.support.workbooks import weekly_workbook, zipped
 
@@ -100,6 +102,25 @@ def test_ledger_holds_the_sound_leagues(spark, tables, output, tmp_path):
     assert_matches_sql(release.read("missing_weeks"), loaded, MISSING_WEEKS_SQL)
 
 
+def test_ledger_comes_back_from_workbooks_made_of_it(spark, tmp_path):
+    replies = list(product([True, False, None], repeat=2))
+    words = {True: "Yes", False: "No", None: None}
+    ledger, members = [], []
+    for number, venue in enumerate([None, *NAMES]):
+        day, winner = THURSDAY + timedelta(weeks=number), venue if number % 3 else None
+        lines = [(name, *replies[(number + n) % len(replies)]) for n, name in enumerate(NAMES)]
+        ledger += [(1, day, venue, winner is not None, *line, winner) for line in lines]
+        roster = [(name, words[attend], words[eat]) for name, attend, eat in lines]
+        sheet = weekly_workbook(venue, day, words[winner is not None], winner, roster)
+        members.append((f"{number}.xlsx", sheet))
+    tables = write_tables(
+        tmp_path,
+        zip_archives=[(n, 1, "weeks.zip", None, zipped(members[n::3])) for n in range(3)],
+        venue_lists=[(1, "allowed", name) for name in NAMES],
+    )
+    assert rows_of(ingestion.archives_to_ledger(spark, tables)) == in_order(ledger)
+
+
 def test_whole_run_publishes_every_report_of_the_sound_leagues(spark, tables, output, tmp_path):
     _, ledger, _ = brute_force.load_archives(tables)
     given = {name: table_tuples(tables, name) for name in TABLE_SCHEMAS}

@@ -66,11 +66,11 @@ def test_unusual_but_valid_sheets(spark):
         spark,
         {"venue": None, "attend": None, "eat": None},
         {"game_on": "No"},
-        {"player": "\tO'Hara\t", "winner": " "},
+        {"player": "\tO'Hara\t", "winner": "\xa0"},
     )
     assert faults_of(spark, batch).isEmpty()
     typed = rows_of(ledger_build(*batch), "file_id", "player", "winner")
-    assert typed == [(0, "Ann", "Ann"), (1, "Ann", None), (2, "O'Hara", " ")]
+    assert typed == [(0, "Ann", "Ann"), (1, "Ann", None), (2, "O'Hara", "\xa0")]
 
 
 def test_game_day_is_a_setting(spark):

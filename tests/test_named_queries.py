@@ -1,18 +1,9 @@
 """Every named query that has SQL returns what the SQL returns."""
 
-import inspect
-
 import pytest
 
-from rollcall.plans.catalog import named_queries
 from tests.support.compare import assert_matches_sql
-
-QUERIES = named_queries()
-SQL = {
-    name: sql
-    for name, query in QUERIES.items()
-    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-}
+from tests.support.queries import QUERIES, SQL
 
 
 @pytest.mark.parametrize("name", SQL)

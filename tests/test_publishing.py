@@ -7,12 +7,15 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from rollcall.config import DEFAULTS
 from rollcall.jobs.league_workbooks import publish_workbooks, workbook_folder
 from rollcall.plans import publishing
 from rollcall.reports.report_set import report_set
 from rollcall.sinks.releases import latest_release
+from rollcall.sinks.spreadsheets import Sheet, write_spreadsheets
 from rollcall.sources.tables import read_tables
 from tests.support.brute_force import read_tabs
 from tests.support.compare import assert_matches_sql, in_order, rows_of
@@ -53,6 +56,17 @@ def test_every_published_report_matches_its_sql(spark, odd, empty, output, file_
         assert any(local_path(release.paths(name)[0]).rglob(f"*.{file_format}"))
 
 
+def test_report_files_are_in_display_order(spark, odd, output):
+    publishing.report_set_write(spark, odd, output, file_format="csv")
+    (file,) = local_path(latest_release(spark, output).paths("win_rate")[0]).glob("*.csv")
+    with file.open(newline="") as lines:
+        order = [
+            (int(row["league_id"]), LABELS.index(row["timeframe"]), int(row["place"]))
+            for row in csv.DictReader(lines)
+        ]
+    assert order == sorted(order)
+
+
 def as_cell(value):
     if value in (None, ""):
         return None
@@ -105,3 +119,20 @@ def test_spreadsheets_list_as_many_rows_as_the_reports_have(spark, tables):
         tables,
         f"SELECT report_no, row_count FROM ({publishing.REPORT_SET_WRITE_SQL}) WHERE row_count > 0",
     )
+
+
+def test_retried_tasks_leave_each_file_once(spark, tmp_path):
+    @F.udf("boolean")
+    def lost_at_first(_):
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost by the test")
+        return True
+
+    rows = spark.range(30).selectExpr("id % 3 league_id", "1 section", "id div 3 + 1 place")
+    contents = write_spreadsheets([Sheet("Places", rows, {"place": "Place"})], str(tmp_path), 10)
+
+    written = rows_of(contents.where(lost_at_first("file_name")), "file_name")
+
+    files = sorted(path for path in tmp_path.rglob("*") if path.is_file())
+    assert files == [tmp_path / name for (name,) in written]
+    assert [len(read_tabs(file.read_bytes())["Places"]) for file in files] == [11, 11, 11]

@@ -82,7 +82,7 @@ def test_upserts_and_appends_stay_right_when_parts_are_merged(spark, output, mon
 
 
 def test_any_text_survives_csv(spark, output):
-    pieces = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "\x00", "#", "﻿", "é\U0001f3b2", "null"]
+    pieces = ["", *' ,"\\\n\r\t\x00#\ufeff', "é\U0001f3b2", "null"]
     texts = [None, *map("".join, product(pieces, repeat=3))]
     rows = [(text, date(2018, 9, 3), Decimal("0.5"), text, text) for text in texts]
     table = spark.createDataFrame(rows, "a STRING, b DATE, c DECIMAL(5,1), d STRING, e STRING")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollcall import Settings, Timeframe
 from rollcall.operators.audits import missing_weeks
 from rollcall.operators.totals import game_summary, player_totals
-from rollcall.reports import exposure, leaderboards, recency, shares, streaks
+from rollcall.reports import leaderboards, recency, shares, streaks
 from rollcall.reports.report_set import report_set
 from tests.support.compare import rows_of
 from tests.support.tables import frame
@@ -77,8 +77,8 @@ def ledger(spark):
 
 
 @pytest.fixture(scope="module")
-def reports(spark, ledger):
-    return report_set(
+def inputs(spark, ledger):
+    return (
         ledger,
         frame(spark, "leagues", [(1, "League", "B", "A", "Home")]),
         frame(spark, "venue_lists", [(1, "outside", "Away")]),
@@ -86,6 +86,11 @@ def reports(spark, ledger):
     )
 
 
+@pytest.fixture(scope="module")
+def reports(inputs):
+    return report_set(*inputs)
+
+
 @pytest.mark.parametrize("name", EXPECTED)
 def test_values_and_order(reports, name):
     rows = sorted(reports[name].collect(), key=lambda row: row.asDict().get("place", 0))
@@ -118,8 +123,9 @@ def test_cancelled_game_is_not_a_missing_week(ledger):
     assert gaps[-2:] == [(date(2018, 8, 23),), (date(2018, 10, 4),)]
 
 
-def test_captions_surround_the_exposure(reports):
-    captioned = exposure.with_captions(reports["venue_exposure"], "has rung the bell", "times")
+def test_captions_surround_the_exposure(inputs):
+    settings = Settings(captions={"venue_exposure": ("has rung the bell", "times")})
+    captioned = report_set(*inputs, settings)["venue_exposure"]
     assert all_data(captioned)[0] == (1, "All Data", "A", "has rung the bell", 6, "times", 1)
 
 

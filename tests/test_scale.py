@@ -18,8 +18,8 @@ from rollcall.operators.skew import with_group_totals
 from rollcall.plans import models, players
 from rollcall.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.queries import QUERIES, SQL
 from tests.support.tables import frame
-from tests.test_named_queries import QUERIES, SQL
 
 SIZE_DEPENDENT = [
     *(name for name, sql in SQL.items() if "AS place" in sql),

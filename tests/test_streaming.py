@@ -5,7 +5,6 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 
 from rollcall.plans import streams
 from rollcall.schemas import TABLE_SCHEMAS
@@ -141,7 +140,10 @@ def test_lines_meet_their_header_across_restarts(spark, output, tmp_path):
     assert paired() == [5, 6]
 
 
-def test_second_backfill_is_refused(spark, empty, output):
-    streams.stream_header_faults(spark, empty, output)
-    with pytest.raises(FileExistsError):
-        streams.stream_header_faults(spark, empty, output)
+def test_stopped_backfill_resumes_and_a_repeated_one_adds_nothing(spark, odd, output):
+    with stopped(after_publishing=True):
+        streams.stream_attendance_count(spark, odd, output)
+    for _ in range(2):
+        standings = streams.stream_attendance_count(spark, odd, output)
+        assert_matches_sql(standings, odd, streams.STREAM_ATTENDANCE_COUNT_SQL)
+    assert latest_release(spark, output).marks["batch_id"] == 2
