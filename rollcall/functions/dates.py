@@ -49,6 +49,18 @@ def next_weekday(column: str, weekday: int) -> Column:
     return F.date_add(column, F.pmod(weekday - 1 - F.weekday(column), F.lit(7)) + 1)
 
 
+def block_and_bit(column: str) -> tuple[Column, Column]:
+    """A date as one bit of a long, and the number of the block of dates that share that long.
+
+    A block is one weekday over 64 weeks, so years of weekly dates take only a few longs.
+    """
+    day = F.unix_date(column)
+    week = F.floor(day / 7)
+    block = F.floor(week / 64) * 7 + F.pmod(day, F.lit(7))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(week, F.lit(64)).cast("int"))
+    return block, bit
+
+
 def utc_day(column: str) -> Column:
     """The UTC calendar day of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(column) / SECONDS_PER_DAY).cast("int"))

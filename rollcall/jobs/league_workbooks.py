@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.config import DEFAULTS, Timeframes
-from rollcall.operators.ranking import with_place
+from rollcall.operators.sizing import reusable
+from rollcall.operators.skew import join_lookup
 from rollcall.operators.timeframes import timeframe_position
 from rollcall.sinks.releases import Draft, Release, new_release
 from rollcall.sinks.spreadsheets import Sheet, write_spreadsheets
@@ -59,10 +60,10 @@ def write_workbooks(
     places_per_volume: int = PLACES_PER_VOLUME,
 ) -> None:
     """Add the files and their table of contents to a release."""
-    sheets = [_sheet(name, report, timeframes) for name, report in reports.items()]
+    size = min(places_per_volume, (MAX_ROWS - 1) // len(timeframes))
+    sheets = [_sheet(name, report, timeframes, size) for name, report in reports.items()]
     release.marks["workbook_folder"] = f"data/{release.run.name}/xlsx"
-    places = min(places_per_volume, (MAX_ROWS - 1) // len(timeframes))
-    release.write("workbooks", write_spreadsheets(sheets, workbook_folder(release), places))
+    release.write("workbooks", write_spreadsheets(sheets, workbook_folder(release)))
 
 
 def workbook_folder(release: Release) -> str:
@@ -70,15 +71,30 @@ def workbook_folder(release: Release) -> str:
     return f"{release.output.uri}/{release.marks['workbook_folder']}"
 
 
-def _sheet(name: str, report: DataFrame, timeframes: Timeframes) -> Sheet:
+def _sheet(name: str, report: DataFrame, timeframes: Timeframes, size: int) -> Sheet:
     """A report as a sheet without its id columns, with a section for each timeframe."""
     headings = {column: _title(column) for column in report.columns if not column.endswith("_id")}
-    rows = report.withColumn("section", timeframe_position(report, timeframes))
-    if "place" not in report.columns:
-        order = [column for column in headings if column != "timeframe"]
-        rows = with_place(rows, ["league_id", "section"], order)
+    rows = _in_volumes(report, size).withColumn("section", timeframe_position(report, timeframes))
     return Sheet(SHEET_TITLES.get(name, _title(name)), rows, headings)
 
 
+def _in_volumes(report: DataFrame, size: int) -> DataFrame:
+    """Give each volume ``size`` places of a ranking, or about that many rows of another report.
+
+    Unranked rows are dealt out by hash, since numbering them would mean sorting the whole export.
+    There a player's rows stay in one volume, and each volume is in order of date.
+    """
+    if "place" in report.columns:
+        return report.withColumn("volume", F.ceil(F.col("place") / size))
+    needed = report.groupBy("league_id").agg(F.ceil(F.count("*") / size).alias("volumes"))
+    long_leagues = reusable(needed.where(F.col("volumes") > 1))
+    is_export = "game_date" in report.columns
+    dealt_by = ["player"] if is_export else report.columns
+    place = F.unix_date("game_date") if is_export else F.lit(0)
+    volume = F.zeroifnull(F.pmod(F.xxhash64(*dealt_by), "volumes")) + 1
+    rows = join_lookup(report, long_leagues, ["league_id"], "left")
+    return rows.withColumns({"volume": volume, "place": place})
+
+
 def _title(name: str) -> str:
     return name.replace("_", " ").title()

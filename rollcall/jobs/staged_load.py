@@ -86,7 +86,7 @@ def upsert_batch(
             "faults", field_faults(headers, roster, venue_lists, settings.weekday)
         )
         rows = ledger_build(_without_files(headers, faults), roster, "received_at")
-        merged = merge_ledger(stored, materialize(latest_per_key(rows)))
+        merged = merge_ledger(stored, latest_per_key(rows))
         release.write_all({"ledger": merged, **_quarantine(headers, roster, faults)})
     return release
 

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.operators.sizing import fits_one_task
 from rollcall.schemas import LEDGER_COLUMNS, LEDGER_KEY
+from rollcall.storage import materialize
+
+# The keys of up to this many changes are broadcast.
+SMALL_BATCH = 1_000_000
 
 _VALUES = [column for column in LEDGER_COLUMNS if column not in LEDGER_KEY]
 
@@ -21,26 +26,34 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     return latest.select(*LEDGER_COLUMNS, F.col("received_at").alias("loaded_at"))
 
 
-def merge_ledger(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+def merge_ledger(
+    ledger: DataFrame, changes: DataFrame, small_batch: int = SMALL_BATCH
+) -> DataFrame:
     """The whole ledger with ``changes``, one per key, in place of its rows with the same key.
 
-    ``outcome`` is inserted, updated or unchanged, and an unchanged row keeps its ``loaded_at``.
-    The ledger is only ever matched against the changes' keys, not outer-joined, so it is not
-    shuffled as long as those keys are few enough to broadcast.
+    ``outcome`` is inserted, updated or unchanged, and an unchanged row keeps its ``loaded_at``. A
+    large ledger is shuffled once for a large batch, and not at all for a small one.
     """
-    # Keys are never null. Saying so up front leaves both joins the same input, and one shuffle.
     stored = ledger.select(*LEDGER_COLUMNS, "loaded_at")
-    for column in LEDGER_KEY:
-        stored = stored.where(F.col(column).isNotNull())
-    keys = changes.select(*LEDGER_KEY)
+    if fits_one_task(stored):
+        return _outer_merge(stored, changes)
+    changes = materialize(changes)
+    if changes.count() > small_batch:
+        return _outer_merge(stored, changes)
+    keys = F.broadcast(changes.select(*LEDGER_KEY))
     untouched = stored.join(keys, LEDGER_KEY, "left_anti").withColumn("outcome", F.lit("unchanged"))
-    replaced = stored.join(keys, LEDGER_KEY, "left_semi").select(
-        *LEDGER_KEY, F.struct(*_VALUES).alias("before"), F.col("loaded_at").alias("first_loaded_at")
+    return _outer_merge(stored.join(keys, LEDGER_KEY, "left_semi"), changes).unionByName(untouched)
+
+
+def _outer_merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    old, new = (
+        rows.select(*LEDGER_KEY, F.struct(*_VALUES, "loaded_at").alias(name))
+        for name, rows in (("old", stored), ("new", changes))
     )
-    same = F.col("before") == F.struct(*_VALUES)
-    touched = changes.join(replaced, LEDGER_KEY, "left").select(
-        *LEDGER_COLUMNS,
-        F.when(same, F.col("first_loaded_at")).otherwise(F.col("loaded_at")).alias("loaded_at"),
-        F.when(same, "unchanged").when(~same, "updated").otherwise("inserted").alias("outcome"),
+    differs = F.col("new").dropFields("loaded_at") != F.col("old").dropFields("loaded_at")
+    outcome = F.when(F.col("old").isNull(), "inserted").when(differs, "updated")
+    kept = F.when(outcome.isNull(), F.col("old")).otherwise(F.col("new"))
+    merged = old.join(new, LEDGER_KEY, "full").withColumns(
+        {"kept": kept, "outcome": outcome.otherwise("unchanged")}
     )
-    return touched.unionByName(untouched)
+    return merged.select("*", "kept.*").select(*LEDGER_COLUMNS, "loaded_at", "outcome")

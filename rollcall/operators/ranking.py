@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.sizing import fits_one_task
 from rollcall.operators.skew import join_lookup
+from rollcall.schemas import BOARD_KEY
 from rollcall.storage import materialize
 
 
@@ -27,7 +28,7 @@ def with_place(
 def leaderboard(rows: DataFrame, name: str, *measures: str) -> DataFrame:
     """Place rows within league and timeframe: greatest measures first, then by name, null first."""
     order = [*(F.desc(measure) for measure in measures), name]
-    return with_place(rows, ["league_id", "timeframe"], order)
+    return with_place(rows, BOARD_KEY, order)
 
 
 def _place_in_slices(

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.config import DEFAULTS, Timeframes
+from rollcall.functions.dates import block_and_bit
 from rollcall.functions.participation import ate, declined, held, is_winner, no_reply, played
 from rollcall.operators.timeframes import per_timeframe
-from rollcall.schemas import NIGHT_KEY, PLAYER_KEY
+from rollcall.schemas import NIGHT_KEY
 
 
 def player_totals(ledger: DataFrame, timeframes: Timeframes = DEFAULTS.timeframes) -> DataFrame:
@@ -31,10 +32,16 @@ def player_totals(ledger: DataFrame, timeframes: Timeframes = DEFAULTS.timeframe
     )
 
 
-def player_nights(ledger: DataFrame) -> DataFrame:
-    """The ``nights`` on which each player played, as an array no longer than the calendar."""
-    nights = F.collect_list("game_date").alias("nights")
-    return ledger.where(played()).groupBy(*PLAYER_KEY).agg(nights)
+def player_nights(ledger: DataFrame, timeframes: Timeframes = DEFAULTS.timeframes) -> DataFrame:
+    """The ``nights`` that each player played in a timeframe, as bits per ``block`` of dates."""
+    block, bit = block_and_bit("game_date")
+    masks = per_timeframe(
+        ledger.where(played()).withColumns({"block": block, "bit": bit}),
+        ["player", "block"],
+        timeframes,
+        nights=lambda inside: F.bit_or(F.when(inside, F.col("bit"))),
+    )
+    return masks.where(F.col("nights").isNotNull())
 
 
 def game_summary(ledger: DataFrame) -> DataFrame:

@@ -199,8 +199,8 @@ def _beside_anchor_sql(anchor: str) -> str:
 def co_attendance(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Leaderboard of exposure to the league's first anchor player."""
     ledger, leagues = read_tables(spark, tables, "game_ledger", "leagues")
-    nights, weight = player_nights(ledger), settings.first_anchor_weight
-    return exposure.co_attendance(nights, leagues, "first_anchor", weight, settings.timeframes)
+    nights = player_nights(ledger, settings.timeframes)
+    return exposure.co_attendance(nights, leagues, "first_anchor", settings.first_anchor_weight)
 
 
 CO_ATTENDANCE_SQL = _board_sql(
@@ -213,8 +213,8 @@ def co_attendance_second(
 ) -> DataFrame:
     """Leaderboard of exposure to the league's second anchor player."""
     ledger, leagues = read_tables(spark, tables, "game_ledger", "leagues")
-    nights, weight = player_nights(ledger), settings.second_anchor_weight
-    return exposure.co_attendance(nights, leagues, "second_anchor", weight, settings.timeframes)
+    nights = player_nights(ledger, settings.timeframes)
+    return exposure.co_attendance(nights, leagues, "second_anchor", settings.second_anchor_weight)
 
 
 CO_ATTENDANCE_SECOND_SQL = _board_sql(

@@ -17,9 +17,7 @@ from rollcall.operators.skew import with_group_totals
 from rollcall.operators.timeframes import per_timeframe, tag_periods
 from rollcall.operators.totals import night_totals
 from rollcall.operators.venues import venue_zone
-from rollcall.schemas import GAME_KEY, NIGHT_KEY
-
-BOARD_KEY = ["league_id", "timeframe"]
+from rollcall.schemas import BOARD_KEY, GAME_KEY, NIGHT_KEY
 
 
 def attendance_count(totals: DataFrame) -> DataFrame:

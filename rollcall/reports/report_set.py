@@ -54,13 +54,13 @@ def report_set(
         "attribute_group_totals": lambda: attributes.attribute_group_totals(members),
         "eat_count": lambda: leaderboards.eat_count(totals),
         "co_attendance": lambda: exposure.co_attendance(
-            nights, leagues, "first_anchor", settings.first_anchor_weight, spans
+            nights, leagues, "first_anchor", settings.first_anchor_weight
         ),
         "venue_exposure": lambda: exposure.venue_exposure(
             ledger, leagues, settings.venue_weight, spans
         ),
         "co_attendance_second": lambda: exposure.co_attendance(
-            nights, leagues, "second_anchor", settings.second_anchor_weight, spans
+            nights, leagues, "second_anchor", settings.second_anchor_weight
         ),
     }
     # Placing the rows of a large report runs jobs, so the reports are built side by side.

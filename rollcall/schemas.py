@@ -49,5 +49,8 @@ PLAYER_KEY = ["league_id", "player"]
 NIGHT_KEY = ["league_id", "game_date"]
 GAME_KEY = [*NIGHT_KEY, "venue", "winner"]
 
+# Places are numbered within these.
+BOARD_KEY = ["league_id", "timeframe"]
+
 # Roster rows that agree in these are copies of one line.
 LINE_KEY = ["file_id", "row_no"]

@@ -128,8 +128,8 @@ def test_retried_tasks_leave_each_file_once(spark, tmp_path):
             raise RuntimeError("lost by the test")
         return True
 
-    rows = spark.range(30).selectExpr("id % 3 league_id", "1 section", "id div 3 + 1 place")
-    contents = write_spreadsheets([Sheet("Places", rows, {"place": "Place"})], str(tmp_path), 10)
+    rows = spark.range(30).selectExpr("id % 3 league_id", "1 volume", "1 section", "id place")
+    contents = write_spreadsheets([Sheet("Places", rows, {"place": "Place"})], str(tmp_path))
 
     written = rows_of(contents.where(lost_at_first("file_name")), "file_name")
 

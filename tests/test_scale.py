@@ -12,18 +12,20 @@ from pyspark.sql import functions as F
 from rollcall.analytics.circles import player_circles
 from rollcall.analytics.head_to_head import head_to_head
 from rollcall.models.strength import player_strength
+from rollcall.operators.merging import merge_ledger
 from rollcall.operators.ranking import with_place
 from rollcall.operators.sizing import fits_one_task
 from rollcall.operators.skew import with_group_totals
 from rollcall.plans import models, players
 from rollcall.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.odd_tables import odd_tables
 from tests.support.queries import QUERIES, SQL
 from tests.support.tables import frame
 
 SIZE_DEPENDENT = [
     *(name for name, sql in SQL.items() if "AS place" in sql),
-    *["staged_load_quarantine", "alias_resolution", "player_strength"],
+    *["staged_load_quarantine", "ledger_upsert", "alias_resolution", "player_strength"],
 ]
 PYTHON_STEPS = {"duplicate_workbooks", "player_circles", "player_strength"}
 
@@ -66,6 +68,18 @@ def test_hot_group_is_split_when_its_totals_are_joined_back(spark, configure):
     assert "skew=true" in plan_of(summary)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_only_a_small_batch_is_broadcast_into_the_ledger(spark, odd, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ledger, batch = read_table(spark, odd, "game_ledger"), odd_tables(seed=8)["game_ledger"]
+    changes = frame(spark, "game_ledger", batch)
+    small = merge_ledger(ledger, changes, small_batch=len(batch))
+    large = merge_ledger(ledger, changes, small_batch=len(batch) - 1)
+    assert "Broadcast" in plan_of(small)
+    assert "Broadcast" not in plan_of(large)
+    assert rows_of(small) == rows_of(large)
+
+
 def test_input_of_unknown_size_is_not_taken_to_be_small(spark, odd):
     ledger = read_table(spark, odd, "game_ledger")
     unknown = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "league_id BIGINT")
