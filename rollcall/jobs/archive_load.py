@@ -74,7 +74,8 @@ def load_and_report(
     """
     with new_release(archives.sparkSession, output) as release:
         ledger = _write_ledger(release, archives, venue_lists, aliases, settings)
-        loaded_members = join_lookup(members, ledger.select("league_id").distinct(), ["league_id"])
+        loaded = ledger.select("league_id").distinct()
+        loaded_members = materialize(join_lookup(members, loaded, ["league_id"]))
         reports = report_set(ledger, leagues, venue_lists, loaded_members, settings)
         write_reports(release, reports, settings.timeframes, file_format)
         if with_workbooks:

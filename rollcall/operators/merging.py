@@ -34,6 +34,8 @@ def merge_ledger(
     ``outcome`` is inserted, updated or unchanged, and an unchanged row keeps its ``loaded_at``. A
     large ledger is shuffled once for a large batch, and not at all for a small one.
     """
+    if "loaded_at" not in ledger.columns:
+        ledger = ledger.withColumn("loaded_at", F.lit(None).cast("timestamp"))
     stored = ledger.select(*LEDGER_COLUMNS, "loaded_at")
     if fits_one_task(stored):
         return _outer_merge(stored, changes)

@@ -61,7 +61,7 @@ def repeated_lines(rows: DataFrame, *scope: str) -> DataFrame:
     """
     position = F.struct("file_name", "file_id", "row_no")
     claims = with_group_totals(rows, [*LEDGER_KEY, *scope], first=F.min(position))
-    later = claims.where(position > F.col("first"))
+    later = claims.where(F.col("player").isNotNull() & (position > F.col("first")))
     described = later.withColumns({"rule": F.lit("duplicate"), "bad_value": F.col("player")})
     return described.select(*FAULT_COLUMNS)
 

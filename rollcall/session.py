@@ -1,52 +1,77 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Spark sessions with the settings that the jobs are tuned for.
+
+The jobs give the same results in any session; these settings only make them faster.
+"""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-COMMON_OPTIONS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+# Settings that cannot change once a session has started.
+_AT_START = {
+    # Recording a Python call site for every column expression slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A report set has over a hundred stages, and each batch of a stream repeats the last one's.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
+_DEFAULTS = {
     # One league can hold a third of all rows: split its join partitions even where the
     # aggregate that follows then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Datasets are split into a few folders at most, which needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-    # Recording a Python call site for every column expression slows down building wide plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # A report set has several hundred stages, and each batch of a stream repeats the last one's.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.ui.enabled": "false",
+}
+
+# The state of a stream grows with the number of players, so it is kept out of the heap.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_LOCAL = {
+    # Huge pages, where the system has them, make the heap cheaper to fill and to search.
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
+    # Ledger rows compress to a few bytes each, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    # The default manager starts helper processes for every state file on a local disk.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    # Lets the batches of a stream, which run in sessions of their own, share generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
 def cluster_session(options: Mapping[str, str] | None = None) -> SparkSession:
     """A session whose master, resources and shared folder come from ``spark-submit``."""
-    merged = {**COMMON_OPTIONS, **(options or {})}
-    return SparkSession.builder.appName("rollcall").config(map=merged).getOrCreate()
+    return _session(options or {}, _DEFAULTS | CLUSTER_DEFAULTS)
 
 
 def local_session(
     cores: int, memory: str = "8g", options: Mapping[str, str] | None = None
 ) -> SparkSession:
     """A session on this machine, with one shuffle partition per core."""
-    local = {
+    sized = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        # Huge pages, where the system has them, make the heap cheaper to fill and to search.
-        "spark.driver.extraJavaOptions": (
-            "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
-        ),
         "spark.sql.shuffle.partitions": str(cores),
-        # Ledger rows compress to a few bytes each, so even a small file is worth splitting.
-        "spark.sql.files.openCostInBytes": "256k",
-        # The default manager starts helper processes for every state file on a local disk.
-        "spark.sql.streaming.checkpointFileManagerClass": (
-            "org.apache.spark.sql.execution.streaming.checkpointing"
-            ".FileSystemBasedCheckpointFileManager"
-        ),
-        # Lets the batches of a stream, which run in sessions of their own, share generated code.
-        "spark.sql.artifact.isolation.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
     }
-    return cluster_session({**local, **(options or {})})
+    return _session({**_LOCAL, **sized, **(options or {})}, _DEFAULTS)
+
+
+def _session(options: Mapping[str, str], defaults: Mapping[str, str]) -> SparkSession:
+    """Start a session, then apply the defaults that neither it nor the cluster has set."""
+    builder = SparkSession.builder.appName("rollcall").config(map={**_AT_START, **options})
+    spark = builder.getOrCreate()
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 from itertools import pairwise
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from rollcall.storage import Location, OwnFolder
 _MIN_STATE_PARTITIONS = 4
 _BYTES_PER_STATE_PARTITION = 2 * 2**20
 
+# Two backfills must not take each other's adjusted settings for the session's own.
+_starting = Lock()
+
 
 def read_arrivals(
     spark: SparkSession, inbox: str, schema: StructType | str, max_files: int | None = None
@@ -56,7 +60,7 @@ def backfill(
     for stretch in backlog.names():
         for position in (backlog / stretch).names():
             (backlog / stretch / position).move_to(inbox / position / stretch)
-        with _sized_for(tables):
+        with _starting, _sized_for(tables):
             job = start_job(*streams)
         job.awaitTermination()
 

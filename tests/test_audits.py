@@ -6,7 +6,7 @@ import pytest
 
 from rollcall.operators.audits import check_unique, check_weekday, field_faults
 from rollcall.operators.staging import ledger_build
-from rollcall.operators.verdicts import first_violation
+from rollcall.operators.verdicts import first_violation, repeated_lines
 from tests.support.compare import rows_of
 from tests.support.tables import frame
 
@@ -86,3 +86,9 @@ def test_first_fault_is_in_the_file_that_sorts_first(spark):
 def test_duplicate_is_reported_when_no_field_is_at_fault(spark):
     message = first_message(spark, {}, {"player": " Ann"})
     assert message == "2018-09-13: a player is listed more than once for a date: found 'Ann'"
+
+
+def test_later_file_repeats_a_player_but_blank_lines_repeat_nothing(spark):
+    batch = batch_of(spark, {}, {}, {"player": None}, {"player": " "})
+    repeats = repeated_lines(ledger_build(*batch, "file_name"))
+    assert rows_of(repeats, "file_name", "bad_value") == [("9.xlsx", "Ann")]

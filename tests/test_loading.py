@@ -6,7 +6,7 @@ import pytest
 
 from rollcall import Settings
 from rollcall.jobs.standings import latest_load, refresh_standings
-from rollcall.plans import audits, loading
+from rollcall.plans import audits, ingestion, loading
 from rollcall.plans.preparation import ALIAS_RESOLUTION_SQL, LEDGER_BUILD_SQL, renamed_sql
 from rollcall.plans.reports import ATTENDANCE_COUNT_SQL, WIN_COUNT_SQL
 from rollcall.sinks.releases import latest_release
@@ -93,6 +93,12 @@ def test_stopped_merge_leaves_the_earlier_ledger_and_a_restart_completes_it(
     assert_matches_sql(merged, both, loading.LEDGER_UPSERT_SQL)
 
 
+def test_batch_merges_into_a_ledger_loaded_from_archives(spark, odd, output, tmp_path):
+    loaded = rows_of(ingestion.archives_to_ledger(spark, odd, output))
+    both = write_tables(tmp_path / "both", **odd_tables(seed=7) | {"game_ledger": loaded})
+    assert_matches_sql(loading.ledger_upsert(spark, odd, output), both, loading.LEDGER_UPSERT_SQL)
+
+
 def test_refreshed_standings_equal_those_of_the_whole_ledger(spark, tables, output):
     loading.standings_refresh(spark, tables, output)
     assert_matches_sql(latest_release(spark, output).read("standings"), tables, STANDINGS_SQL)

@@ -5,9 +5,11 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from rollcall.plans import streams
 from rollcall.schemas import TABLE_SCHEMAS
+from rollcall.session import CLUSTER_DEFAULTS
 from rollcall.sinks.releases import latest_release
 from rollcall.sources.tables import read_table
 from rollcall.streaming.arrivals import read_arrivals
@@ -33,7 +35,8 @@ class Inbox:
 
     def deliver(self, rows):
         number = len(list(self.folder.iterdir()))
-        pq.write_table(arrow_table(self.table, rows), self.folder / f"{number}.parquet")
+        pq.write_table(arrow_table(self.table, rows), self.folder / ".incomplete")
+        (self.folder / ".incomplete").rename(self.folder / f"{number}.parquet")
 
 
 def run_shuffled_with_stops(inbox, tables, start_job):
@@ -140,6 +143,35 @@ def test_lines_meet_their_header_across_restarts(spark, output, tmp_path):
     assert paired() == [5, 6]
 
 
+@pytest.mark.parametrize("step", [1, -1], ids=["headers first", "lines first"])
+def test_one_whole_stream_may_come_before_the_other(spark, odd, output, tmp_path, step):
+    inboxes = [Inbox(spark, tmp_path, table) for table in ("staged_headers", "staged_roster")]
+    for inbox in inboxes[::step]:
+        inbox.deliver(table_tuples(odd, inbox.table))
+        pair_lines(*(side.stream for side in inboxes), output).awaitTermination()
+    paired = read_paired_lines(spark, output)
+    assert_matches_sql(paired, odd, streams.STREAM_HEADER_ROSTER_JOIN_SQL)
+
+
+def test_job_with_an_interval_keeps_running_with_its_state_on_disk(
+    spark, odd, output, tmp_path, configure
+):
+    for name, value in CLUSTER_DEFAULTS.items():
+        configure(name, value)
+    inbox, rows = Inbox(spark, tmp_path, "game_ledger"), table_tuples(odd, "game_ledger")
+    job = track_attendance(inbox.stream, output, interval="100 milliseconds")
+    try:
+        for half in (rows[::2], rows[1::2]):
+            inbox.deliver(half)
+            # The first call can return on a look at the inbox that was already under way.
+            job.processAllAvailable()
+            job.processAllAvailable()
+    finally:
+        job.stop()
+    standings = latest_release(spark, output).read("standings")
+    assert_matches_sql(standings, odd, streams.STREAM_ATTENDANCE_COUNT_SQL)
+
+
 def test_stopped_backfill_resumes_and_a_repeated_one_adds_nothing(spark, odd, output):
     with stopped(after_publishing=True):
         streams.stream_attendance_count(spark, odd, output)
