@@ -8,14 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.analytics.seats import seats
+from rollcall.analytics.seats import SMALL_LEAGUE, seats
 from rollcall.operators.skew import by_league_size, join_lookup, with_group_totals
 from rollcall.schemas import GAME_KEY, PLAYER_KEY
 from rollcall.storage import materialize
 
-# A league with up to this many seats is solved in one task, after a single shuffle.
-SMALL_LEAGUE = 1_000_000
-
 _CIRCLES = "league_id BIGINT, player STRING, circle STRING, circle_size BIGINT"
 
 

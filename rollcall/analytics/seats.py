@@ -7,6 +7,9 @@ from rollcall.functions.participation import is_winner, played
 from rollcall.operators.skew import with_group_totals
 from rollcall.schemas import GAME_KEY, LEDGER_KEY, NIGHT_KEY
 
+# A league with up to this many seats is worked on in one task, after a single shuffle.
+SMALL_LEAGUE = 1_000_000
+
 # The winner of a rated game sits in it, and in no other game that night.
 RATED_GAME_KEY = [*NIGHT_KEY, "winner"]
 
@@ -16,11 +19,17 @@ def seats(ledger: DataFrame) -> DataFrame:
     return ledger.where(played()).select(*GAME_KEY, "player")
 
 
-def rated_seats(rows: DataFrame) -> DataFrame:
-    """The seats of games that say something about skill: two or more played and one of them won."""
+def rated_seats(rows: DataFrame, small_leagues: bool = False) -> DataFrame:
+    """The seats of games that say something about skill: two or more played and one of them won.
+
+    Leagues that are known to be small come out partitioned by league, so that nothing which is
+    then done per game or per player needs another shuffle.
+    """
     contested = rows.where(F.col("winner").isNotNull()).withColumn("won", is_winner())
+    if small_leagues:
+        contested = contested.repartition("league_id")
     fields = with_group_totals(
-        contested, GAME_KEY, field_size=F.count("*"), winner_played=F.max("won")
+        contested, GAME_KEY, small_leagues, field_size=F.count("*"), winner_played=F.max("won")
     )
     rated = fields.where(F.col("winner_played") & (F.col("field_size") > 1))
     return rated.select(*LEDGER_KEY, "winner", "field_size", "won")

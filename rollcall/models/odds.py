@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.analytics.seats import RATED_GAME_KEY, rated_seats, seats
+from rollcall.analytics.seats import RATED_GAME_KEY, SMALL_LEAGUE, rated_seats, seats
 from rollcall.config import DEFAULTS, Timeframe
 from rollcall.functions.dates import within
-from rollcall.operators.skew import with_group_totals
+from rollcall.operators.skew import by_league_size, with_group_totals
 from rollcall.schemas import LEDGER_KEY, PLAYER_KEY
 from rollcall.storage import materialize
 
@@ -26,23 +26,19 @@ MIN_EVIDENCE = 2.0
 _RECORD = ["games", "wins", "lucky_wins"]
 
 
-def winner_odds(ledger: DataFrame, season_start: date = DEFAULTS.season_start) -> DataFrame:
+def winner_odds(
+    ledger: DataFrame, season_start: date = DEFAULTS.season_start, small_league: int = SMALL_LEAGUE
+) -> DataFrame:
     """``p_win`` for every seat of a rated game from ``season_start`` on; it sums to 1 per game.
 
     ``baseline`` shares the chances out by (wins + 1) / (games + 6) instead, for comparison.
     """
-    earlier = (
-        Window.partitionBy(*PLAYER_KEY)
-        .orderBy("game_date")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
     records = materialize(
-        rated_seats(seats(ledger)).withColumns(
-            {
-                "games": F.count("*").over(earlier),
-                "wins": F.count_if("won").over(earlier),
-                "lucky_wins": F.zeroifnull(F.sum(1 / F.col("field_size")).over(earlier)),
-            }
+        by_league_size(
+            seats(ledger),
+            small_league,
+            small=lambda rows: _with_records(rated_seats(rows, small_leagues=True)),
+            large=lambda rows: _with_records(rated_seats(rows)),
         )
     )
     in_season = within(Timeframe("odds", season_start))
@@ -53,6 +49,19 @@ def winner_odds(ledger: DataFrame, season_start: date = DEFAULTS.season_start) -
     return season.select(*LEDGER_KEY, "won", *shares)
 
 
+def _with_records(rated: DataFrame) -> DataFrame:
+    """Add to each seat its player's record on earlier dates."""
+    by_date = Window.partitionBy(*PLAYER_KEY).orderBy("game_date")
+    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
+    return rated.withColumns(
+        {
+            "games": F.count("*").over(earlier),
+            "wins": F.count_if("won").over(earlier),
+            "lucky_wins": F.zeroifnull(F.sum(1 / F.col("field_size")).over(earlier)),
+        }
+    )
+
+
 def _baseline() -> Column:
     return (F.col("wins") + 1) / (F.col("games") + 6)
 

@@ -59,9 +59,9 @@ def _step(points: DataFrame, before: Column, after: Column) -> tuple[dict[int, l
 
 
 def _nearest(centres: Mapping[int, Sequence[float]]) -> Column:
+    """The segment whose centre is nearest to a row's rates; the lowest on a tie."""
     options = []
     for segment, centre in sorted(centres.items()):
-        gaps = [F.col(rate) - value for rate, value in zip(RATES, centre)]
-        distance = sum(gap * gap for gap in gaps)
-        options.append(F.struct(distance.alias("distance"), F.lit(segment).alias("segment")))
-    return F.array_min(F.array(*options)).segment
+        distance = " + ".join(f"pow({rate} - {value!r}D, 2)" for rate, value in zip(RATES, centre))
+        options.append(f"struct({distance} AS distance, {segment} AS segment)")
+    return F.expr(f"array_min(array({', '.join(options)})).segment")

@@ -11,16 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.analytics.seats import RATED_GAME_KEY, rated_seats, seats
+from rollcall.analytics.seats import RATED_GAME_KEY, SMALL_LEAGUE, rated_seats, seats
 from rollcall.operators.skew import by_league_size, join_lookup
 from rollcall.schemas import PLAYER_KEY
 from rollcall.storage import materialize
 
 STEPS = 20
 
-# A league with up to this many seats takes all its steps in one task, after a single shuffle.
-SMALL_LEAGUE = 1_000_000
-
 _RATINGS = "league_id BIGINT, player STRING, rated_games BIGINT, rated_wins BIGINT, strength DOUBLE"
 
 
@@ -32,12 +29,14 @@ def player_strength(
     def fit_league(league: pa.Table) -> pa.Table:
         return _fit_in_memory(league, steps)
 
-    return by_league_size(
-        materialize(rated_seats(seats(ledger)).drop("field_size")),
-        small_league,
-        small=lambda rows: rows.groupBy("league_id").applyInArrow(fit_league, _RATINGS),
-        large=lambda rows: _fit_by_joins(rows, steps),
-    )
+    def in_tasks(rows: DataFrame) -> DataFrame:
+        rated = rated_seats(rows, small_leagues=True).drop("field_size")
+        return rated.groupBy("league_id").applyInArrow(fit_league, _RATINGS)
+
+    def by_joins(rows: DataFrame) -> DataFrame:
+        return _fit_by_joins(materialize(rated_seats(rows)), steps)
+
+    return by_league_size(seats(ledger), small_league, in_tasks, by_joins)
 
 
 def _fit_by_joins(rows: DataFrame, steps: int) -> DataFrame:

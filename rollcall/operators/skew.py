@@ -24,13 +24,16 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(names), same_key, how).drop(*names.values())
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], small_groups: bool = False, **totals: Column
+) -> DataFrame:
     """Give every row the named aggregates of its group.
 
-    A window gathers each group in one task, so it is used only where the whole input is known to be
-    that small. Otherwise groups are aggregated in parts and joined back, reading ``rows`` twice.
+    A window gathers each group in one task, so it is used only where the caller has checked that
+    there are ``small_groups``, or the whole input is that small. Otherwise groups are aggregated in
+    parts and joined back, reading ``rows`` twice.
     """
-    if fits_one_task(rows):
+    if small_groups or fits_one_task(rows):
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: total.over(group) for name, total in totals.items()})
     groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))

@@ -13,6 +13,7 @@ from rollcall.functions.participation import held, played
 from rollcall.functions.ratios import percentage
 from rollcall.functions.text import duration_label
 from rollcall.operators.ranking import leaderboard, with_place
+from rollcall.operators.sizing import reusable
 from rollcall.operators.skew import with_group_totals
 from rollcall.operators.timeframes import per_timeframe, tag_periods
 from rollcall.operators.totals import night_totals
@@ -106,7 +107,7 @@ def avg_players_by_venue(
     ``games`` must be a game summary. Nights on which nobody played are left out of the mean.
     """
     seated = F.sum("yes_count").alias("seated")
-    hosted = games.where(held()).groupBy(*NIGHT_KEY, "venue").agg(seated)
+    hosted = reusable(games.where(held()).groupBy(*NIGHT_KEY, "venue").agg(seated))
     nights = with_group_totals(hosted, NIGHT_KEY, turnout=F.sum("seated"))
     means = per_timeframe(
         nights.where(F.col("turnout") > 0),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rollcall.analytics.circles import player_circles
 from rollcall.analytics.head_to_head import head_to_head
+from rollcall.models.odds import winner_odds
 from rollcall.models.strength import player_strength
 from rollcall.operators.merging import merge_ledger
 from rollcall.operators.ranking import with_place
@@ -18,7 +19,7 @@ from rollcall.operators.sizing import fits_one_task
 from rollcall.operators.skew import with_group_totals
 from rollcall.plans import models, players
 from rollcall.sources.tables import read_table
-from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.odd_tables import odd_tables
 from tests.support.queries import QUERIES, SQL
 from tests.support.tables import frame
@@ -93,6 +94,7 @@ def test_meetings_in_tiles(spark, odd, small_league):
     assert_matches_sql(meetings, odd, players.HEAD_TO_HEAD_SQL)
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_circles_by_joins(spark, tables):
     circles = player_circles(read_table(spark, tables, "game_ledger"), small_league=35)
     assert_matches_sql(circles, tables, players.PLAYER_CIRCLES_SQL)
@@ -111,6 +113,13 @@ def test_circle_that_is_one_long_chain(spark, small_league):
     assert rows_of(circles) == [(1, name, "player 000", 300) for name in sorted(names)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_odds_by_joins(spark, stored):
+    ledger = read_table(spark, stored, "game_ledger")
+    assert_same_rows(rows_of(winner_odds(ledger, small_league=500)), rows_of(winner_odds(ledger)))
+
+
+@pytest.mark.usefixtures("as_if_large")
 def test_strength_by_joins(spark, stored):
     ratings = player_strength(read_table(spark, stored, "game_ledger"), small_league=500)
     assert_matches_sql(ratings, stored, models.PLAYER_STRENGTH_SQL)
