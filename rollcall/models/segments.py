@@ -15,6 +15,10 @@ from rollcall.schemas import PLAYER_KEY
 from rollcall.storage import materialize
 
 RATES = ["attend_rate", "no_reply_rate", "eat_rate"]
+SEGMENTS = 4
+
+# A squared distance this small is only the error of averaging in floating point.
+_SAME_POINT = 1e-20
 
 
 def player_segments(ledger: DataFrame, tolerance: float = 0.005, max_steps: int = 100) -> DataFrame:
@@ -35,7 +39,7 @@ def player_segments(ledger: DataFrame, tolerance: float = 0.005, max_steps: int
     segment = 2 * regular.cast("int") + hungry.cast("int")
     centres, _ = _step(points, segment, segment)
     for _ in range(max_steps if total else 0):
-        nearest = _nearest(centres)
+        nearest = _nearest(_refilled(points, centres)).segment
         centres, moved = _step(points, segment, nearest)
         if moved <= tolerance * total:
             break
@@ -48,7 +52,7 @@ def _mean(rate: str) -> Column:
 
 
 def _step(points: DataFrame, before: Column, after: Column) -> tuple[dict[int, list[float]], int]:
-    """The four centres of ``after``, and how many players were elsewhere ``before``."""
+    """The centres of ``after``, and how many players were elsewhere ``before``."""
     assigned = points.withColumns({"before": before, "segment": after})
     moved = F.when(F.col("before") != F.col("segment"), F.col("count")).otherwise(0)
     segments = assigned.groupBy("segment").agg(
@@ -58,10 +62,20 @@ def _step(points: DataFrame, before: Column, after: Column) -> tuple[dict[int, l
     return {row.segment: row.centre for row in rows}, sum(row.moved for row in rows)
 
 
+def _refilled(points: DataFrame, centres: dict[int, list[float]]) -> dict[int, list[float]]:
+    """Restart each segment that has no players at the point farthest from all the others."""
+    for segment in set(range(SEGMENTS)) - set(centres):
+        distance = _nearest(centres).distance
+        apart = points.where(distance > _SAME_POINT).orderBy(distance.desc(), *RATES)
+        if farthest := apart.select(*RATES).first():
+            centres = centres | {segment: list(farthest)}
+    return centres
+
+
 def _nearest(centres: Mapping[int, Sequence[float]]) -> Column:
-    """The segment whose centre is nearest to a row's rates; the lowest on a tie."""
+    """A row's nearest ``segment`` (the lowest on a tie) and the squared ``distance``."""
     options = []
     for segment, centre in sorted(centres.items()):
         distance = " + ".join(f"pow({rate} - {value!r}D, 2)" for rate, value in zip(RATES, centre))
         options.append(f"struct({distance} AS distance, {segment} AS segment)")
-    return F.expr(f"array_min(array({', '.join(options)})).segment")
+    return F.expr(f"array_min(array({', '.join(options)}))")

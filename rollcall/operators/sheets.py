@@ -35,9 +35,15 @@ def roster_rows(cells: DataFrame, keys: Sequence[str] = SHEET_KEY) -> DataFrame:
         F.max(F.when(F.col("col_no") == col_no, F.col("cell_value"))).alias(field)
         for field, col_no in ROSTER_COLUMNS.items()
     )
-    in_roster = F.col("col_no").isin(*ROSTER_COLUMNS.values())
-    filled = used.where(in_roster).groupBy(*keys, "row_no").agg(*fields)
-    return _roster_row_numbers(used, keys).join(filled, [*keys, "row_no"], "left")
+    filled = used.where(F.col("col_no").isin(*ROSTER_COLUMNS.values()))
+    # Each line gets a marker beside its cells, so a blank one is a group too.
+    markers = _roster_row_numbers(used, keys).withColumn("is_line", F.lit(True))
+    lines = (
+        filled.unionByName(markers, allowMissingColumns=True)
+        .groupBy(*keys, "row_no")
+        .agg(*fields, F.bool_or("is_line").alias("is_line"))
+    )
+    return lines.where("is_line").drop("is_line")
 
 
 def _is_cell_of(field: str) -> Column:

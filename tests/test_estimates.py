@@ -160,3 +160,13 @@ def test_segments_are_tight_and_settled(spark, tables):
 def test_identical_players_share_a_segment(spark):
     rows = [(1, date(2018, 9, 13), None, True, player, True, True) for player in "ABC"]
     assert rows_of(player_segments(frame(spark, "game_ledger", rows)), "segment") == [(0,)] * 3
+
+
+def test_four_segments_even_where_everyone_who_comes_eats(spark):
+    rows = [
+        (1, date(2018, 9, day), None, True, f"Came {games} times", day <= games, True)
+        for games in range(13)
+        for day in range(1, 13)
+    ]
+    segments = player_segments(frame(spark, "game_ledger", rows))
+    assert set(rows_of(segments, "segment")) == {(0,), (1,), (2,), (3,)}
