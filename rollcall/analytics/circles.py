@@ -5,7 +5,7 @@ players as linking everyone would, with one link per seat.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.analytics.seats import SMALL_LEAGUE, seats
@@ -17,13 +17,28 @@ _CIRCLES = "league_id BIGINT, player STRING, circle STRING, circle_size BIGINT"
 
 
 def player_circles(ledger: DataFrame, small_league: int = SMALL_LEAGUE) -> DataFrame:
-    """For everyone who has played, the first name in their ``circle`` and its size."""
-    return by_league_size(seats(ledger), small_league, _circles_in_tasks, _circles_by_stars)
+    """For everyone who has played, the first name in their ``circle`` and its size.
+
+    A league is solved in one task if it has at most ``small_league`` seats, or else that many
+    distinct links.
+    """
+
+    def few_seats(rows: DataFrame) -> DataFrame:
+        return _circles_in_tasks(_links(rows.repartition("league_id"), small_games=True))
+
+    def many_seats(rows: DataFrame) -> DataFrame:
+        links = materialize(_links(rows, small_games=False))
+        return by_league_size(links, small_league, _circles_in_tasks, _circles_by_stars)
+
+    return by_league_size(seats(ledger), small_league, few_seats, many_seats)
+
+
+def _links(rows: DataFrame, small_games: bool) -> DataFrame:
+    at_tables = with_group_totals(rows, GAME_KEY, small_games, hub=F.min("player"))
+    return at_tables.select(*PLAYER_KEY, "hub").distinct()
 
 
-def _circles_in_tasks(rows: DataFrame) -> DataFrame:
-    hub = F.min("player").over(Window.partitionBy(*GAME_KEY))
-    links = rows.repartition("league_id").select(*PLAYER_KEY, hub.alias("hub")).distinct()
+def _circles_in_tasks(links: DataFrame) -> DataFrame:
     return links.groupBy("league_id").applyInArrow(_union_find, _CIRCLES)
 
 
@@ -54,14 +69,12 @@ def _union_find(links: pa.Table) -> pa.Table:
     )
 
 
-def _circles_by_stars(rows: DataFrame) -> DataFrame:
+def _circles_by_stars(seated: DataFrame) -> DataFrame:
     """Reshape the links until every circle is a star around its first name.
 
     This is the alternating method of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). It needs few passes even on long chains, and never adds to the links.
     """
-    at_tables = with_group_totals(rows, GAME_KEY, hub=F.min("player"))
-    seated = materialize(at_tables.select(*PLAYER_KEY, "hub").distinct())
     links = seated.where(F.col("hub") < F.col("player"))
     while not _all_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))

@@ -8,7 +8,7 @@ from rollcall.operators.skew import with_group_totals
 from rollcall.schemas import GAME_KEY, LEDGER_KEY, NIGHT_KEY
 
 # A league with up to this many seats is worked on in one task, after a single shuffle.
-SMALL_LEAGUE = 1_000_000
+SMALL_LEAGUE = 100_000
 
 # The winner of a rated game sits in it, and in no other game that night.
 RATED_GAME_KEY = [*NIGHT_KEY, "winner"]

@@ -116,11 +116,11 @@ def _quarantine(headers: DataFrame, roster: DataFrame, faults: DataFrame) -> dic
     files = headers.join(file_reasons(faults), "file_id", "left")
     verdicts = files.select("file_id", "reasons", F.lit(True).alias("has_header"))
     reasons = F.when(F.col("has_header"), F.col("reasons")).otherwise(F.lit(["no_header"]))
-    judged = join_lookup(roster, verdicts, ["file_id"], "left")
+    judged = join_lookup(roster.distinct(), verdicts, ["file_id"], "left")
     lines = judged.select(*roster.columns, reasons.alias("reasons"))
     return {
         "quarantined_headers": files.where(F.col("reasons").isNotNull()),
-        "quarantined_roster": lines.where(F.col("reasons").isNotNull()).distinct(),
+        "quarantined_roster": lines.where(F.col("reasons").isNotNull()),
     }
 
 

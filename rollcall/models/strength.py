@@ -11,13 +11,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.analytics.seats import RATED_GAME_KEY, SMALL_LEAGUE, rated_seats, seats
+from rollcall.analytics.seats import RATED_GAME_KEY, rated_seats, seats
 from rollcall.operators.skew import by_league_size, join_lookup
 from rollcall.schemas import PLAYER_KEY
 from rollcall.storage import materialize
 
 STEPS = 20
 
+# A league with up to this many seats takes all its steps in one task. That is a few seconds of
+# work, against several shuffles for every step.
+SMALL_LEAGUE = 1_000_000
+
 _RATINGS = "league_id BIGINT, player STRING, rated_games BIGINT, rated_wins BIGINT, strength DOUBLE"
 
 

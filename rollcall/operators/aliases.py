@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.operators.skew import by_league_size
+from rollcall.operators.skew import by_league_size, join_lookup
 from rollcall.schemas import LEDGER_KEY
 from rollcall.storage import materialize
 
@@ -34,7 +34,7 @@ def rename(rows: DataFrame, lookup: DataFrame, columns: Sequence[str] = NAME_COL
     renamed = rows
     for column in columns:
         matches = changes.withColumnRenamed("old_name", column)
-        joined = renamed.join(matches, ["league_id", column], "left")
+        joined = join_lookup(renamed, matches, ["league_id", column], "left")
         renamed = joined.withColumn(column, F.coalesce("final_name", column)).select(*rows.columns)
     return renamed
 
