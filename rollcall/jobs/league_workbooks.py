@@ -1,6 +1,6 @@
 """Give every league a spreadsheet file that holds all its reports as named sheets."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from rollcall.operators.skew import join_lookup
 from rollcall.operators.timeframes import timeframe_position
 from rollcall.sinks.releases import Draft, Release, new_release
 from rollcall.sinks.spreadsheets import Sheet, write_spreadsheets
+from rollcall.sinks.xlsx import tab_name
 from rollcall.sources.xlsx import MAX_ROWS
 from rollcall.storage import temporary_steps
 
@@ -18,7 +19,6 @@ PLACES_PER_VOLUME = 100_000
 
 # Sheets that are not simply named after their report.
 SHEET_TITLES = {
-    "raw_export": "Raw Data",
     "attendance_count": "Attendance",
     "host_count": "Hosts",
     "win_count": "Wins",
@@ -72,28 +72,32 @@ def workbook_folder(release: Release) -> str:
 
 
 def _sheet(name: str, report: DataFrame, timeframes: Timeframes, size: int) -> Sheet:
-    """A report as a sheet without its id columns, with a section for each timeframe."""
+    """A report without its id columns, with a section per timeframe and ``size`` places a volume.
+
+    The export's timeframes overlap, so each gets its own tab and can be summed there.
+    """
+    titles = [SHEET_TITLES.get(name, _title(name))]
     headings = {column: _title(column) for column in report.columns if not column.endswith("_id")}
-    rows = _in_volumes(report, size).withColumn("section", timeframe_position(report, timeframes))
-    return Sheet(SHEET_TITLES.get(name, _title(name)), rows, headings)
+    if name == "raw_export":
+        del headings["timeframe"]
+        titles = [tab_name(f"Data {n} - {span.label}") for n, span in enumerate(timeframes, 1)]
+        rows = _dealt_out(report, ["player"], size).withColumn("place", F.unix_date("game_date"))
+    elif "place" in report.columns:
+        rows = report.withColumn("volume", F.ceil(F.col("place") / size))
+    else:
+        rows = _dealt_out(report, report.columns, size).withColumn("place", F.lit(0))
+    return Sheet(titles, rows.withColumn("section", timeframe_position(rows, timeframes)), headings)
 
 
-def _in_volumes(report: DataFrame, size: int) -> DataFrame:
-    """Give each volume ``size`` places of a ranking, or about that many rows of another report.
+def _dealt_out(report: DataFrame, together: Sequence[str], size: int) -> DataFrame:
+    """Give each ``volume`` about ``size`` rows, keeping those that agree in ``together`` in one.
 
-    Unranked rows are dealt out by hash, since numbering them would mean sorting the whole export.
-    There a player's rows stay in one volume, and each volume is in order of date.
+    Rows are dealt out by hash, since numbering them would mean sorting the whole export.
     """
-    if "place" in report.columns:
-        return report.withColumn("volume", F.ceil(F.col("place") / size))
     needed = report.groupBy("league_id").agg(F.ceil(F.count("*") / size).alias("volumes"))
     long_leagues = reusable(needed.where(F.col("volumes") > 1))
-    is_export = "game_date" in report.columns
-    dealt_by = ["player"] if is_export else report.columns
-    place = F.unix_date("game_date") if is_export else F.lit(0)
-    volume = F.zeroifnull(F.pmod(F.xxhash64(*dealt_by), "volumes")) + 1
-    rows = join_lookup(report, long_leagues, ["league_id"], "left")
-    return rows.withColumns({"volume": volume, "place": place})
+    volume = F.zeroifnull(F.pmod(F.xxhash64(*together), "volumes")) + 1
+    return join_lookup(report, long_leagues, ["league_id"], "left").withColumn("volume", volume)
 
 
 def _title(name: str) -> str:

@@ -16,6 +16,7 @@ from rollcall.plans import publishing
 from rollcall.reports.report_set import report_set
 from rollcall.sinks.releases import latest_release
 from rollcall.sinks.spreadsheets import Sheet, write_spreadsheets
+from rollcall.sinks.xlsx import tab_name
 from rollcall.sources.tables import read_tables
 from tests.support.brute_force import read_tabs
 from tests.support.compare import assert_matches_sql, in_order, rows_of
@@ -24,6 +25,12 @@ from tests.support.tables import run_sql, write_tables
 
 LABELS = [timeframe.label for timeframe in DEFAULTS.timeframes]
 
+EXPORT_SQL, *OTHER_SQL = publishing.REPORT_SQL_BY_NAME.values()
+SHEET_SQL = [
+    f"SELECT * EXCLUDE (timeframe) FROM ({EXPORT_SQL}) WHERE timeframe = '{label}'"
+    for label in LABELS
+] + OTHER_SQL
+
 
 def local_path(uri):
     return Path(uri.removeprefix("file:"))
@@ -104,7 +111,7 @@ def test_spreadsheets_hold_every_row_of_every_report(spark, odd, output, places_
             assert order == sorted(order)
         found[sheet_no] += [(league, *row) for row in rows]
 
-    for sheet_no, sql in enumerate(publishing.REPORT_SQL_BY_NAME.values(), start=1):
+    for sheet_no, sql in enumerate(SHEET_SQL, start=1):
         expected = [
             (row["league_id"], *(as_cell(row[name]) for name in row if not name.endswith("_id")))
             for row in run_sql(odd, sql).to_pylist()
@@ -114,11 +121,14 @@ def test_spreadsheets_hold_every_row_of_every_report(spark, odd, output, places_
 
 def test_spreadsheets_list_as_many_rows_as_the_reports_have(spark, tables):
     contents = publishing.league_workbook_publish(spark, tables)
-    assert_matches_sql(
-        contents.groupBy("sheet_no").sum("row_count").toDF("report_no", "row_count"),
-        tables,
-        f"SELECT report_no, row_count FROM ({publishing.REPORT_SET_WRITE_SQL}) WHERE row_count > 0",
-    )
+    sizes = [(n, len(run_sql(tables, sql))) for n, sql in enumerate(SHEET_SQL, start=1)]
+    found = dict(rows_of(contents.groupBy("sheet_no").sum("row_count")))
+    assert [(n, found.pop(n, 0)) for n, _ in sizes] == sizes
+    assert not found
+
+
+def test_tab_names_are_made_acceptable():
+    assert tab_name("Data 1 - 2018/19 [autumn to late spring]") == "Data 1 - 2018-19 -autumn to lat"
 
 
 def test_retried_tasks_leave_each_file_once(spark, tmp_path):
@@ -129,7 +139,7 @@ def test_retried_tasks_leave_each_file_once(spark, tmp_path):
         return True
 
     rows = spark.range(30).selectExpr("id % 3 league_id", "1 volume", "1 section", "id place")
-    contents = write_spreadsheets([Sheet("Places", rows, {"place": "Place"})], str(tmp_path))
+    contents = write_spreadsheets([Sheet(["Places"], rows, {"place": "Place"})], str(tmp_path))
 
     written = rows_of(contents.where(lost_at_first("file_name")), "file_name")
 
