@@ -91,6 +91,13 @@ def test_day_numbers_in_both_date_systems(spark):
     assert values(spark, cells, from_1904=True) == [("date", day) for day in from_1904] + no_dates
 
 
+def test_absurd_numbers_in_a_date_format_do_not_stop_the_scan(spark):
+    numbers = ["NaN", "Infinity", "1E+2000000000", "soon"]
+    cells = "".join(f'<c s="1"><v>{number}</v></c>' for number in [*numbers, "1E-2000000000"])
+    expected = [*(("number", number) for number in numbers), ("date", "1904-01-01")]
+    assert values(spark, cells, from_1904=True) == expected
+
+
 def test_addresses_may_be_left_out_and_names_may_have_prefixes(spark):
     sheet = (
         f'<?xml version="1.0" encoding="UTF-16"?><x:worksheet xmlns:x="{MAIN}"><x:sheetData>'
