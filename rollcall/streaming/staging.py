@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.config import DEFAULTS
-from rollcall.functions.dates import utc_day
+from rollcall.functions.dates import SECONDS_PER_DAY, utc_day
 from rollcall.operators.audits import header_conditions
 from rollcall.operators.sheets import HEADER_CELLS, ROSTER_COLUMNS
 from rollcall.operators.venues import ALLOWED, flag_listed
@@ -21,6 +21,10 @@ PAIRED_LINES_SCHEMA = (
     "winner STRING, player STRING, attend STRING, eat STRING"
 )
 
+# Spark's first watermark is 1970, and rows up to then would be dropped as late. Moving all times on
+# by two thousand years keeps, for example, those stamped by a clock that was never set.
+_CLOCK_SHIFT_MICROS = 2000 * 365 * SECONDS_PER_DAY * 10**6
+
 
 def monitor_headers(
     headers: DataFrame,
@@ -58,11 +62,10 @@ def paired_lines(
     of ``received_at`` order by no more than ``lateness``. State is spread by file, not by league,
     so one key holds no more than the lines of one sheet.
     """
-    sheets = headers.withColumnRenamed("received_at", "header_at")
-    sheets = sheets.withWatermark("header_at", lateness)
-    lines = roster.withWatermark("received_at", lateness).dropDuplicates([*LINE_KEY, "received_at"])
+    sheets = _watermarked(headers, "header_at", lateness)
+    lines = _watermarked(roster, "line_at", lateness).dropDuplicates([*LINE_KEY, "line_at"])
     apart = F.expr(f"INTERVAL {max_hours_apart:d} HOURS")
-    close = F.col("received_at").between(F.col("header_at") - apart, F.col("header_at") + apart)
+    close = F.col("line_at").between(F.col("header_at") - apart, F.col("header_at") + apart)
     joined = lines.join(sheets, (lines.file_id == sheets.file_id) & close).drop(sheets.file_id)
     return joined.select(*LINE_KEY, "league_id", *HEADER_CELLS, *ROSTER_COLUMNS)
 
@@ -81,3 +84,8 @@ def pair_lines(
 def read_paired_lines(spark: SparkSession, output: str) -> DataFrame:
     """All that :func:`pair_lines` has committed so far."""
     return spark.read.schema(PAIRED_LINES_SCHEMA).parquet(f"{output}/lines")
+
+
+def _watermarked(stream: DataFrame, name: str, lateness: str) -> DataFrame:
+    shifted = F.timestamp_micros(F.unix_micros("received_at") + _CLOCK_SHIFT_MICROS)
+    return stream.withColumn(name, shifted).drop("received_at").withWatermark(name, lateness)

@@ -143,6 +143,28 @@ def test_lines_meet_their_header_across_restarts(spark, output, tmp_path):
     assert paired() == [5, 6]
 
 
+def test_rows_from_a_clock_that_was_never_set_are_paired(spark, output, tmp_path):
+    headers = Inbox(spark, tmp_path, "staged_headers")
+    roster = Inbox(spark, tmp_path, "staged_roster")
+    zero = datetime.fromtimestamp(0, UTC)
+    headers.deliver([(1, 1, "week.xlsx", None, None, None, None, zero)])
+    roster.deliver([(1, 4, "Ann", None, None, zero - timedelta(hours=1))])
+    pair_lines(headers.stream, roster.stream, output).awaitTermination()
+    assert rows_of(read_paired_lines(spark, output), "player") == [("Ann",)]
+
+
+def test_rows_that_nothing_can_match_any_more_leave_the_state(spark, output, tmp_path):
+    headers = Inbox(spark, tmp_path, "staged_headers")
+    roster = Inbox(spark, tmp_path, "staged_roster")
+    times = list(enumerate([NOON, NOON + timedelta(weeks=1)]))
+    headers.deliver([(n, 1, "week.xlsx", None, None, None, None, at) for n, at in times])
+    roster.deliver([(n, 4, "Ann", None, None, at) for n, at in times])
+    job = pair_lines(headers.stream, roster.stream, output)
+    job.awaitTermination()
+    kept = {state.operatorName: state.numRowsTotal for state in job.lastProgress.stateOperators}
+    assert kept == {"dedupe": 1, "symmetricHashJoin": 2}
+
+
 @pytest.mark.parametrize("step", [1, -1], ids=["headers first", "lines first"])
 def test_one_whole_stream_may_come_before_the_other(spark, odd, output, tmp_path, step):
     inboxes = [Inbox(spark, tmp_path, table) for table in ("staged_headers", "staged_roster")]
