@@ -26,7 +26,7 @@ def report_set(
     totals, nights, games = run_together(
         ledger.sparkSession,
         lambda: materialize(player_totals(ledger, spans).where("listed_count > 0")),
-        lambda: materialize(player_nights(ledger)),
+        lambda: materialize(player_nights(ledger, spans)),
         lambda: materialize(game_summary(ledger)),
     )
     builders = {
