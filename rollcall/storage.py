@@ -40,22 +40,30 @@ class Location:
         matches = self._files.globStatus((self / pattern)._path)
         return self / matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def read_text(self) -> str:
-        """The content of a small UTF-8 file."""
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
         stream = self._files.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
-        """Create a small UTF-8 file, failing if it exists."""
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file, failing if it exists."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small UTF-8 file, failing if it exists."""
+        self.write_bytes(text.encode())
+
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder, failing if the target exists."""
         if target.exists() or not self._files.rename(self._path, target._path):
