@@ -1,13 +1,15 @@
 """DataFrame steps that several operators share."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import copy_context
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.skew import join_lookup
-from rollcall.storage import materialize
+from rollcall.storage import materialize, temporary_steps
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -29,6 +31,17 @@ def store(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+@contextmanager
+def working_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that a block stores when it ends.
+
+    Yields a variant of :func:`store` for the results that are to outlive the block.
+    """
+    outside = copy_context()
+    with temporary_steps():
+        yield partial(outside.run, store)
+
+
 def row_key(*more: str) -> Column:
     """Sixteen bytes, never null, that tell apart rows that differ in id, text or ``more``."""
     identity = F.struct("doc_id", F.xxhash64("text").alias("text"), *more)

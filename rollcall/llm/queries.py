@@ -7,7 +7,12 @@ regard for size. The tests compare the two.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.llm.decontamination import contamination_report, find_leaks
+from rollcall.llm.identifiers import KINDS
+from rollcall.llm.jaccard_join import jaccard_join
+from rollcall.llm.language_model import score_documents, train_katz
 from rollcall.llm.mixing import plan_mix
+from rollcall.llm.personal_data import find_personal_data
 from rollcall.llm.pieces import tokenizer_path
 from rollcall.llm.quality_classifier import AdditiveModel, fit_quality_classifier, score_quality
 from rollcall.llm.quality_rules import apply_quality_rules, fit_ngram_model
@@ -75,6 +80,21 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     return score_quality(docs, model).select("doc_id", held_out, "score", predicted)
 
 
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of six sevenths of the corpus."""
+    docs = read_corpus_table(spark, tables, "documents")
+    model = train_katz(docs.where(~_in_fold(7, 2)))
+    return score_documents(docs, model).select(
+        "doc_id",
+        _in_fold(7, 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.smoothing.tokens).cast("long").alias("train_tokens"),
+        F.col("add_one_score").alias("base_score"),
+        "score",
+    )
+
+
 def production_mix(docs: DataFrame) -> DataFrame:
     """The plan of a mix with one and a half times the words, and no source more than twice."""
     return plan_mix(docs, SOURCE_WEIGHTS, MIX_VOLUME, MAX_EPOCHS)
@@ -93,6 +113,13 @@ FROM documents
 """
 
 
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other numbers and names."""
+    docs = read_corpus_table(spark, tables, "documents")
+    leaks = find_leaks(docs, read_corpus_table(spark, tables, "benchmark"))
+    return contamination_report(docs, leaks)
+
+
 def write_and_verify_tokens(docs: DataFrame, folder: str) -> DataFrame:
     """Write the token files, read them back, and give each document's place and checksum."""
     files = write_token_files(docs, folder, tokenizer_path(TRAINING_TOKENIZER), END_ID)
@@ -118,6 +145,32 @@ def token_counts(spark: SparkSession, tables: str) -> DataFrame:
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_whole_tokens")
 
 
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what is validated, and all spans."""
+    found = find_personal_data(read_corpus_table(spark, tables, "documents")).spans
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("validated", lambda span: span["kind"] == kind)).cast("long")
+
+    return found.withColumn("validated", F.filter("spans", lambda span: span["validated"])).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(_span_list("validated"), 256).alias("base_sha256"),
+        _span_list("spans").alias("spans"),
+        (F.size("spans") - F.size("validated")).cast("long").alias("n_discovered"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's class of near duplicates, and how many documents it is similar to."""
+    return jaccard_join(read_corpus_table(spark, tables, "documents")).classes()
+
+
+def _span_list(spans: str) -> Column:
+    parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+    return F.array_join(parts, ",")
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether the checksum of a row's id leaves this remainder; never for a null id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
