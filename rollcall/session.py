@@ -3,7 +3,8 @@
 The jobs give the same results in any session; these settings only make them faster.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -67,6 +68,19 @@ def local_session(
     return _session({**_LOCAL, **sized, **(options or {})}, _DEFAULTS)
 
 
+@contextmanager
+def settings_changed(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for as long as a block runs."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _session(options: Mapping[str, str], defaults: Mapping[str, str]) -> SparkSession:
     """Start a session, then apply the defaults that neither it nor the cluster has set."""
     builder = SparkSession.builder.appName("rollcall").config(map={**_AT_START, **options})
