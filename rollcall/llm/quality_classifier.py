@@ -6,7 +6,7 @@ trees (Lou, Caruana, Gehrke and Hooker, 2013) on a bounded sample. Scoring needs
 """
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -166,19 +166,23 @@ def _histograms(
 
 
 def _tree(slopes: np.ndarray, curvatures: np.ndarray, depth: int) -> np.ndarray:
-    """A greedy regression tree over the cells of a table, as the Newton step of each cell's leaf."""
-    axes = [axis for axis, size in enumerate(slopes.shape) if size > 1]
-    if not depth or not axes:
-        return np.full(slopes.shape, slopes.sum() / (curvatures.sum() + _LEAF_PENALTY))
-    _, cut, axis = max((*_best_cut(slopes, curvatures, axis), axis) for axis in axes)
-    sides = zip(np.split(slopes, [cut], axis), np.split(curvatures, [cut], axis))
-    return np.concatenate([_tree(*side, depth - 1) for side in sides], axis)
-
-
-def _best_cut(slopes: np.ndarray, curvatures: np.ndarray, axis: int) -> tuple[float, int]:
-    others = tuple(other for other in range(slopes.ndim) if other != axis)
-    slope, curvature = slopes.sum(others).cumsum(), curvatures.sum(others).cumsum()
-    left = slope[:-1] ** 2 / (curvature[:-1] + _LEAF_PENALTY)
-    right = (slope[-1] - slope[:-1]) ** 2 / (curvature[-1] - curvature[:-1] + _LEAF_PENALTY)
-    best = int(np.argmax(left + right))
-    return left[best] + right[best], best + 1
+    """A regression tree over the cells of a table, as the Newton step of each cell's leaf.
+
+    The two axes of a pair are cut together, since an interaction may not show along either alone.
+    """
+    steps = np.full(slopes.shape, slopes.sum() / (curvatures.sum() + _LEAF_PENALTY))
+    if depth > 0 and slopes.size > 1:
+        gains = (_sides(slopes) ** 2 / (_sides(curvatures) + _LEAF_PENALTY)).sum(axis=0)
+        cuts = np.unravel_index(gains.argmax(), gains.shape)
+        for side in product(*((slice(cut + 1), slice(cut + 1, None)) for cut in cuts)):
+            steps[side] = _tree(slopes[side], curvatures[side], depth - slopes.ndim)
+    return steps
+
+
+def _sides(table: np.ndarray) -> np.ndarray:
+    """For cuts after each cell, the sums of the two halves or the four quadrants."""
+    sides = [table]
+    for axis in range(table.ndim):
+        below = [side.cumsum(axis) for side in sides]
+        sides = below + [side.take([-1], axis) - side for side in below]
+    return np.array(sides)

@@ -30,9 +30,9 @@ CHAR_NGRAMS = (2, 3)
 BUCKET_BITS = 18
 
 _FOLDS = 3
-_EPOCHS = 10
-_FIRST_STEP = 8.0
-_DECAY_PER_EPOCH = 0.02
+_EPOCHS = 5
+_FIRST_STEP = 4.0
+_DECAY_PER_EPOCH = 0.3
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _SCORED = pa.schema({**dict.fromkeys(_COUNTS, pa.int64()), "probability": pa.float64()})
