@@ -1,14 +1,13 @@
 """Turn texts into token ids with the ``tokenizers`` library."""
 
 import json
-from functools import cached_property
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
-from rollcall.llm.arrays import list_offsets
+from rollcall.llm.arrays import list_offsets, lists
 from rollcall.llm.pieces import Memo, added_tokens_survive_cuts, cut, load_tokenizer
 from rollcall.llm.texts import Texts
 
@@ -28,6 +27,13 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
+_WORDS_PER_CALL = 64
+
+
+def id_type(definition: str, end_id: int) -> str:
+    """The narrowest little-endian NumPy type that holds all ids of a tokenizer."""
+    return "<u2" if max(end_id, *load_tokenizer(definition).get_vocab().values()) < 2**16 else "<u4"
+
 
 class Encoder:
     """Gives each text its ids, without added special tokens, followed by ``end_id``.
@@ -36,46 +42,53 @@ class Encoder:
     given whole texts. The ids are the same either way.
     """
 
-    def __init__(self, definition: str, end_id: int) -> None:
-        config = json.loads(definition)
-        self.definition, self.end_id = definition, end_id
-        greatest = max(end_id, *load_tokenizer(definition).get_vocab().values())
-        self.id_type = "<u2" if greatest < 2**16 else "<u4"
-        self._by_word = (
-            (config["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
-            and (config["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
-            and not config["model"].get("dropout")
-            and added_tokens_survive_cuts(config)
-        )
+    def __init__(self, definition: str, end_id: int, dtype: str) -> None:
+        self._tokenizer, self._end_id, self._dtype = load_tokenizer(definition), end_id, dtype
+        self._memo = None
+        if suffix := _word_end_suffix(json.loads(definition)):
+            ends = [n for token, n in self._tokenizer.get_vocab().items() if token.endswith(suffix)]
+            self._word_ends = np.array(ends)
+            self._memo = Memo(self._encode_words)
 
     def __call__(self, texts: Texts) -> list[np.ndarray]:
-        if self._by_word:
+        if self._memo:
             pieces, piece_offsets = cut(texts)
             distinct = pc.dictionary_encode(pieces)
             words = pc.ascii_trim_whitespace(distinct.dictionary)
-            words = pc.if_else(_is_ascii_word(words), pc.ascii_lower(words), words)
+            # Only plain words are lowered early, as no special token or accent can be affected.
+            words = pc.if_else(pc.ascii_is_alpha(words), pc.ascii_lower(words), words)
             encoded = self._memo(words).take(distinct.indices)
             ends = list_offsets(encoded)[piece_offsets[1:]]
         else:
             encoded = self._encode(texts.strings)
             ends = list_offsets(encoded)[1:]
-        ids = np.insert(encoded.flatten().to_numpy(), ends, self.end_id)
+        ids = np.insert(encoded.flatten().to_numpy(), ends, self._end_id)
         return np.split(ids, (ends + np.arange(1, len(ends) + 1))[:-1])
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return load_tokenizer(self.definition)
-
-    @cached_property
-    def _memo(self) -> Memo:
-        return Memo(self._encode)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Runs of letters go to the library many at a time, and are parted at word-end tokens."""
+        plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        runs = words.filter(plain)
+        calls = lists(runs, [*range(0, len(runs), _WORDS_PER_CALL), len(runs)])
+        ids = self._encode(pc.binary_join(calls, " ")).flatten()
+        ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+        # Each run ends at least one word. More ends mean that the library knows other letters.
+        encoded = lists(ids, np.append(0, ends)) if len(ends) == len(runs) else self._encode(runs)
+        together = pa.concat_arrays([encoded, self._encode(words.filter(~plain))])
+        return together.take(np.where(plain, np.cumsum(plain), len(runs) + np.cumsum(~plain)) - 1)
 
     def _encode(self, strings: pa.Array) -> pa.ListArray:
-        encode = self._tokenizer.encode
-        ids = [encode(text, add_special_tokens=False).ids for text in strings.to_pylist()]
-        return pa.array(ids, pa.list_(pa.from_numpy_dtype(np.dtype(self.id_type))))
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        ids = [np.array(encode(text).ids, self._dtype) for text in strings.to_pylist()]
+        return pa.array(ids, pa.list_(pa.from_numpy_dtype(self._dtype)))
 
 
-def _is_ascii_word(words: pa.Array) -> pa.Array:
-    """Only these may be lowered early: no special token or composed accent can be affected."""
-    return pc.and_(pc.string_is_ascii(words), pc.ascii_is_alpha(words))
+def _word_end_suffix(config: dict) -> str | None:
+    """What marks the last token of a word, if the tokenizer encodes word by word."""
+    by_word = (
+        (config["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+        and (config["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
+        and not config["model"].get("dropout")
+        and added_tokens_survive_cuts(config)
+    )
+    return config["model"].get("end_of_word_suffix") if by_word else None

@@ -5,29 +5,24 @@ from contextlib import contextmanager
 from contextvars import copy_context
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.operators.skew import join_lookup
+from rollcall.session import settings_changed
 from rollcall.storage import materialize, temporary_steps
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-@contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+_FRUGAL_SETTINGS = {
+    # Free a query's shuffle files when it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of long texts is held several times over on its way to Python, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(12 * 2**20),
+}
 
 
 def store(frame: DataFrame) -> DataFrame:
     """Continue from a table in the shared folder, and free the shuffles that led to it."""
-    with short_lived_shuffles(frame.sparkSession):
+    with settings_changed(frame.sparkSession, _FRUGAL_SETTINGS):
         return materialize(frame)
 
 

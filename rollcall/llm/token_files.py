@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollcall.llm.arrays import lists, offsets_of, portions, run_offsets
-from rollcall.llm.encoding import Encoder
+from rollcall.llm.encoding import Encoder, id_type
 from rollcall.llm.frames import store
 from rollcall.llm.pieces import MEMO_SLICE_BYTES
 from rollcall.llm.texts import record_batch, text_column, text_slices
@@ -78,7 +78,7 @@ class TokenFiles:
             _read_frames,
             folder=self.folder.uri,
             dictionary=dictionary,
-            id_type=self.manifest["id_type"],
+            dtype=self.manifest["id_type"],
             as_bytes=as_bytes,
         )
         # The index is small beside the frames, so tasks are sized by shard and not by its bytes.
@@ -113,15 +113,16 @@ def write_token_files(
     root = Location(spark, folder)
     if (root / "index").exists():
         raise FileExistsError(f"{root.uri} already holds token files")
-    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
-    shared = spark.sparkContext.broadcast(encoder)
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    dtype = id_type(definition, end_id)
+    shared = spark.sparkContext.broadcast((definition, end_id, dtype))
     rows = docs.select(F.col("doc_id").cast("long"), text_column())
     dictionary = _train_dictionary(rows, shared, dictionary_sample, dictionary_bytes)
 
     cores = min(spark.sparkContext.defaultParallelism, task_count(_SMALLEST_SHARD_INPUT_BYTES, 1, rows))
     shards = task_count(_SHARD_INPUT_BYTES, cores, rows)
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    write = partial(_write_shard, folder=root.uri, encoder=shared, dictionary=dictionary, level=level)
+    write = partial(_write_shard, folder=root.uri, encoding=shared, dictionary=dictionary, level=level)
     frames = store(
         rows.repartitionByRange(shards, *order)
         .sortWithinPartitions(*order)
@@ -130,20 +131,21 @@ def write_token_files(
     _with_corpus_starts(frames).write.parquet((root / "index").uri)
     (root / "dictionary.zstd").write_bytes(dictionary)
     manifest = {
-        "id_type": encoder.id_type,
+        "id_type": dtype,
         "end_id": end_id,
         "shards": shards,
         "dictionary_sha256": hashlib.sha256(dictionary).hexdigest(),
-        "tokenizer_sha256": hashlib.sha256(encoder.definition.encode()).hexdigest(),
+        "tokenizer_sha256": hashlib.sha256(definition.encode()).hexdigest(),
     }
     (root / "manifest.json").write_text(json.dumps(manifest, indent=2))
     return TokenFiles(spark, folder)
 
 
-def _train_dictionary(rows: DataFrame, encoder: Broadcast, count: int, size: int) -> bytes:
+def _train_dictionary(rows: DataFrame, encoding: Broadcast, count: int, size: int) -> bytes:
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = Encoder(*encoding.value)
         for _, texts in text_slices(batches, MEMO_SLICE_BYTES):
-            yield pa.record_batch({"ids": [ids.tobytes() for ids in encoder.value(texts)]})
+            yield pa.record_batch({"ids": [ids.tobytes() for ids in encode(texts)]})
 
     short = rows.where(F.octet_length("text") <= _SHORT_DOCUMENT_BYTES)
     drawn = short.orderBy(F.xxhash64("doc_id", "text")).limit(count)
@@ -163,7 +165,7 @@ def _with_corpus_starts(frames: DataFrame) -> DataFrame:
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], folder: str, encoder: Broadcast, dictionary: bytes, level: int
+    batches: Iterator[pa.RecordBatch], folder: str, encoding: Broadcast, dictionary: bytes, level: int
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
@@ -171,11 +173,11 @@ def _write_shard(
     compressor = zstandard.ZstdCompressor(
         level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True, write_dict_id=False
     )
-    ids_written = 0
+    encode, ids_written = Encoder(*encoding.value), 0
     with create_file(f"{folder}/{name}") as file:
         file.write(hashlib.sha256(dictionary).digest())
         for rows, texts in text_slices(chain([first], batches), MEMO_SLICE_BYTES):
-            documents = encoder.value(texts)
+            documents = encode(texts)
             frames = [compressor.compress(ids.tobytes()) for ids in documents]
             offsets = file.tell() + offsets_of([len(frame) for frame in frames])
             starts = ids_written + offsets_of([len(ids) for ids in documents])
@@ -193,7 +195,7 @@ def _write_shard(
 
 
 def _read_frames(
-    batches: Iterator[pa.RecordBatch], folder: str, dictionary: bytes, id_type: str, as_bytes: bool
+    batches: Iterator[pa.RecordBatch], folder: str, dictionary: bytes, dtype: str, as_bytes: bool
 ) -> Iterator[pa.RecordBatch]:
     decompress = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
     digest = hashlib.sha256(dictionary).digest()
@@ -206,7 +208,7 @@ def _read_frames(
                     raise ValueError(f"{path} was written with another dictionary")
                 for rows in portions(entries["n_tokens"].to_numpy(), _IDS_PER_BATCH):
                     frames = _frames(file.read_at, entries[rows])
-                    ids = [np.frombuffer(decompress(frame), id_type) for frame in frames]
+                    ids = [np.frombuffer(decompress(frame), dtype) for frame in frames]
                     known = entries[rows].select(["doc_id", "start"])
                     yield known.append_column("ids", _id_column(ids, as_bytes))
 
