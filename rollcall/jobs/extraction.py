@@ -5,22 +5,28 @@ from pyspark.sql import functions as F
 
 from rollcall.operators.sizing import spread
 from rollcall.sinks.releases import Release, new_release
-from rollcall.sources.archives import expand_archives
+from rollcall.sources.archives import CHUNK_BYTES, expand_archives
 from rollcall.sources.workbooks import is_workbook_name, scan_workbooks
 
 
-def extract_members(archives: DataFrame, output: str) -> Release:
-    """Publish ``members``, the files in all archives with their bytes, and ``quarantine``."""
-    source = ["archive_id", "league_id", "archive_name"]
-    unpacked = expand_archives(archives).withColumns(
-        {"size_bytes": F.length("file_bytes").cast("long"), "sha256": F.sha2("file_bytes", 256)}
+def extract_members(archives: DataFrame, output: str, chunk_bytes: int = CHUNK_BYTES) -> Release:
+    """Publish ``members``, the files in all archives with their bytes, and ``quarantine``.
+
+    A member too large for one row has null bytes there, and its numbered ``chunks`` beside it.
+    """
+    member = ["archive_id", "league_id", "archive_name", "member_no", "member_name"]
+    goes_to = (
+        F.when(F.col("error").isNotNull(), "quarantine")
+        .when(F.col("chunk_no").isNotNull(), "chunks")
+        .otherwise("members")
     )
     with new_release(archives.sparkSession, output) as release:
         release.write_split(
-            unpacked,
-            F.when(F.col("error").isNull(), "members").otherwise("quarantine"),
-            members=[*source, "member_no", "member_name", "size_bytes", "sha256", "file_bytes"],
-            quarantine=[*source, "error"],
+            expand_archives(archives, chunk_bytes=chunk_bytes),
+            goes_to,
+            members=[*member, "size_bytes", "sha256", "file_bytes"],
+            chunks=["archive_id", "member_no", "chunk_no", "file_bytes"],
+            quarantine=[*member, "error"],
         )
     return release
 

@@ -1,5 +1,6 @@
 """Stage workbooks: from file bytes to the headers and roster lines that the audits check."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,8 +11,7 @@ from rollcall.operators.audits import field_faults
 from rollcall.operators.sheets import game_headers, roster_rows
 from rollcall.operators.sizing import spread
 from rollcall.operators.staging import HEADER_ROW
-from rollcall.sources.archives import expand_archives, is_weekly_workbook
-from rollcall.sources.workbooks import scan_workbooks
+from rollcall.sources.workbooks import scan_archived_workbooks, scan_workbooks
 from rollcall.storage import materialize
 
 
@@ -34,11 +34,33 @@ def stage_workbooks(files: DataFrame) -> Batch:
 
     Each workbook is parsed once. Further columns of ``files`` are kept in the headers.
     """
-    cells = materialize(scan_workbooks(spread(files, "file_id")))
+    return _stage(scan_workbooks(spread(files, "file_id")), files.drop("file_bytes").columns)
+
+
+def stage_archives(archives: DataFrame) -> Batch:
+    """Stage the weekly workbooks of all archives.
+
+    Member names can repeat, so ``file_id`` is a struct of league, archive and member number. An
+    unreadable archive is staged as one file without content, under its own name.
+    """
+    files = archives.select("archive_id", "league_id", "archive_name", "file_bytes")
+    identity = {
+        "file_id": F.struct("league_id", "archive_id", "member_no"),
+        "file_name": F.coalesce("member_name", "archive_name"),
+    }
+    cells = scan_archived_workbooks(spread(files, "archive_id")).withColumns(identity)
+    unused = ["archive_id", "archive_name", "member_no", "member_name"]
+    batch = _stage(cells.drop(*unused), ["league_id", *identity])
+    rule = F.when(F.col("file_id.member_no").isNull(), "archive").otherwise(F.col("rule"))
+    return Batch(batch.headers, batch.roster, batch.unreadable.withColumn("rule", rule))
+
+
+def _stage(scanned: DataFrame, file_columns: Sequence[str]) -> Batch:
+    cells = materialize(scanned)
     readable = cells.where(F.col("error").isNull())
     headers, roster = run_together(
-        files.sparkSession,
-        lambda: materialize(game_headers(readable, files.drop("file_bytes").columns)),
+        cells.sparkSession,
+        lambda: materialize(game_headers(readable, file_columns)),
         lambda: materialize(roster_rows(readable, ["file_id"])),
     )
     unreadable = cells.where(F.col("error").isNotNull()).select(
@@ -49,22 +71,3 @@ def stage_workbooks(files: DataFrame) -> Batch:
         F.lit("workbook").alias("rule"),
     )
     return Batch(headers, roster, unreadable)
-
-
-def stage_archives(archives: DataFrame) -> Batch:
-    """Stage the weekly workbooks of all archives.
-
-    Member names can repeat, so ``file_id`` is a struct of league, archive and member number. An
-    unreadable archive is staged as one file without content, under its own name.
-    """
-    members = expand_archives(archives).where(is_weekly_workbook() | F.col("error").isNotNull())
-    batch = stage_workbooks(
-        members.select(
-            "league_id",
-            F.struct("league_id", "archive_id", "member_no").alias("file_id"),
-            F.coalesce("member_name", "archive_name").alias("file_name"),
-            F.ifnull("file_bytes", F.lit(b"")).alias("file_bytes"),
-        )
-    )
-    rule = F.when(F.col("file_id.member_no").isNull(), "archive").otherwise(F.col("rule"))
-    return Batch(batch.headers, batch.roster, batch.unreadable.withColumn("rule", rule))

@@ -1,23 +1,22 @@
-"""Unpack zip archives into rows."""
+"""Unpack zip archives into rows. Members are streamed, so none is too large."""
 
+import hashlib
 import io
 import lzma
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-MEMBER_SCHEMA = (
-    "archive_id BIGINT, league_id BIGINT, archive_name STRING, member_no BIGINT, "
-    "member_name STRING, file_bytes BINARY, error STRING"
-)
-
-# A member has to fit in one row. An archive with a larger one is reported as unreadable.
-MAX_MEMBER_BYTES = 2**30
+# The most of one member that is held in memory, or stored in one row.
+CHUNK_BYTES = 64 * 2**20
 
 # The ways in which the standard library says that it cannot read a zip file.
 ZIP_ERRORS = (
@@ -31,78 +30,124 @@ ZIP_ERRORS = (
     ValueError,
 )
 
-_BYTES_PER_BATCH = 32 * 2**20
-_MEMBER_FIELDS = [
-    ("member_no", pa.int64()),
-    ("member_name", pa.string()),
-    ("file_bytes", pa.binary()),
-    ("error", pa.string()),
-]
+# Rows, each with roughly the bytes that it takes up.
+SizedRows = Iterable[tuple[dict, int]]
+
+_BYTES_PER_BATCH = 16 * 2**20
+_BYTES_PER_ROW = 1024
+_MEMBERS = pa.schema(
+    {
+        "member_no": pa.int64(),
+        "member_name": pa.string(),
+        "size_bytes": pa.int64(),
+        "sha256": pa.string(),
+        "chunk_no": pa.int64(),
+        "file_bytes": pa.binary(),
+        "error": pa.string(),
+    }
+)
 
 
-def expand_archives(archives: DataFrame, max_member_bytes: int = MAX_MEMBER_BYTES) -> DataFrame:
+def expand_archives(
+    archives: DataFrame,
+    wanted: Callable[[str], bool] | None = None,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
     """One row per file in each archive, numbered by ``member_no`` since names can repeat.
 
-    An archive that is not a complete zip file gives a single row with an ``error`` and no member.
+    A member of over ``chunk_bytes`` has its size and digest in its row, and its bytes in further
+    rows with a ``chunk_no``. A damaged member has an ``error`` instead and does not affect the
+    others. An archive that is not a complete zip file gives one row with an ``error`` and no
+    member. Members whose name is not ``wanted`` are not unpacked.
     """
     columns = archives.select("archive_id", "league_id", "archive_name", "file_bytes")
-    return columns.mapInArrow(partial(_unpack, max_member_bytes=max_member_bytes), MEMBER_SCHEMA)
+    return map_files(columns, partial(_members, wanted=wanted, chunk_bytes=chunk_bytes), _MEMBERS)
 
 
-def is_weekly_workbook() -> Column:
+def is_weekly_workbook(member_name: str) -> bool:
     """Whether a member is named ``*.xlsx`` and lies at the top of its archive."""
-    return F.col("member_name").endswith(".xlsx") & ~F.col("member_name").contains("/")
+    return member_name.endswith(".xlsx") and "/" not in member_name
 
 
-def duplicate_workbooks(members: DataFrame) -> DataFrame:
+def duplicate_workbooks(archives: DataFrame) -> DataFrame:
     """Workbook names that a league sent more than once, and in how many different ``versions``."""
-    copies = members.where(is_weekly_workbook()).withColumn("digest", F.sha2("file_bytes", 256))
+    copies = expand_archives(archives, is_weekly_workbook).where(F.col("sha256").isNotNull())
     counted = copies.groupBy("league_id", "member_name").agg(
         F.count("*").alias("copies"),
         F.count_distinct("archive_id").alias("archive_count"),
-        F.count_distinct("digest").alias("versions"),
+        F.count_distinct("sha256").alias("versions"),
     )
     return counted.where(F.col("copies") > 1)
 
 
-def open_zip(content: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> zipfile.ZipFile:
-    """Open a zip file, refusing one that is cut off or has a member too large to unpack."""
-    package = zipfile.ZipFile(io.BytesIO(content))
-    entries = package.infolist()
+def map_files(files: DataFrame, read: Callable[[bytes], SizedRows], fields: pa.Schema) -> DataFrame:
+    """Replace ``file_bytes`` by the rows that ``read`` makes of them, in batches cut by size."""
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            identities = batch.drop_columns("file_bytes")
+            schema = pa.schema([*identities.schema, *fields])
+            rows, held = [], 0
+            for identity, content in zip(identities.to_pylist(), batch["file_bytes"]):
+                for row, size in read(content.as_py()):
+                    rows.append(identity | row)
+                    held += size + _BYTES_PER_ROW
+                    if held >= _BYTES_PER_BATCH:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, held = [], 0
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+    kept = files.drop("file_bytes").schema
+    return files.mapInArrow(convert, StructType([*kept, *from_arrow_schema(fields)]))
+
+
+def open_zip(file: BinaryIO) -> zipfile.ZipFile:
+    """Open a zip file, refusing one that is cut off."""
+    starts_with_entry = file.read(4) == b"PK\x03\x04"
+    package = zipfile.ZipFile(file)
     # A cut-off archive can end in an uncompressed member that is itself a zip file. That member's
     # directory is then found instead of the archive's, and does not account for the first entry.
-    if content.startswith(b"PK\x03\x04") and all(entry.header_offset for entry in entries):
+    if starts_with_entry and all(entry.header_offset for entry in package.infolist()):
         raise zipfile.BadZipFile("the file is cut off")
-    if any(entry.file_size > max_member_bytes for entry in entries):
-        raise zipfile.BadZipFile(f"a member unpacks to more than {max_member_bytes} bytes")
     return package
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], max_member_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        identities = batch.drop_columns("file_bytes")
-        schema = pa.schema([*identities.schema, *_MEMBER_FIELDS])
-        rows, size = [], 0
-        for identity, content in zip(identities.to_pylist(), batch["file_bytes"]):
-            for member in _members(content.as_py(), max_member_bytes):
-                rows.append(identity | member)
-                size += len(member.get("file_bytes", b""))
-                if size >= _BYTES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _members(content: bytes, max_member_bytes: int) -> Iterator[dict]:
-    """Check all of an archive first, then hand out its members one at a time."""
+def for_each_member(
+    content: bytes,
+    wanted: Callable[[str], bool] | None,
+    read: Callable[[BinaryIO, int], SizedRows],
+) -> SizedRows:
+    """The rows that ``read`` makes of each wanted member's stream and size, or else its error."""
     try:
-        archive = open_zip(content, max_member_bytes)
-        files = [entry for entry in archive.infolist() if not entry.filename.endswith("/")]
-        for entry in files:
-            archive.read(entry)
+        archive = open_zip(io.BytesIO(content))
     except ZIP_ERRORS as error:
-        yield {"error": f"{type(error).__name__}: {error}"}
+        yield error_row(error), 0
         return
+    files = (entry for entry in archive.infolist() if not entry.filename.endswith("/"))
     for number, entry in enumerate(files, start=1):
-        unpacked = archive.read(entry)
-        yield {"member_no": number, "member_name": entry.filename, "file_bytes": unpacked}
+        if wanted is None or wanted(entry.filename):
+            member = {"member_no": number, "member_name": entry.filename}
+            try:
+                with archive.open(entry) as stream:
+                    yield from ((member | row, size) for row, size in read(stream, entry.file_size))
+            except ZIP_ERRORS as error:
+                yield member | error_row(error), 0
+
+
+def error_row(error: Exception) -> dict:
+    """The row that stands for a file that cannot be read."""
+    return {"error": f"{type(error).__name__}: {error}"}
+
+
+def _members(content: bytes, wanted: Callable[[str], bool] | None, chunk_bytes: int) -> SizedRows:
+    def read(stream: BinaryIO, stated_size: int) -> SizedRows:
+        digest, whole = hashlib.sha256(), None
+        if stated_size <= chunk_bytes:
+            digest.update(whole := stream.read())
+        for number, chunk in enumerate(iter(partial(stream.read, chunk_bytes), b""), start=1):
+            digest.update(chunk)
+            yield {"chunk_no": number, "file_bytes": chunk}, len(chunk)
+        row = {"size_bytes": stream.tell(), "sha256": digest.hexdigest(), "file_bytes": whole}
+        yield row, len(whole or b"")
+
+    return for_each_member(content, wanted, read)

@@ -3,17 +3,29 @@
 A file belongs to the league that its own folder is named after, as in ``17/autumn.zip`` or
 ``league_id=17/autumn.zip``. Files elsewhere belong to ``default_league``, so a single league can
 keep its files in one flat folder. As everywhere in Spark, names that start with ``.`` or ``_`` are
-hidden.
+hidden. Executors list and read the files, so the folder must be on a file system that PyArrow
+can reach.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from math import ceil
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from rollcall.storage import Location
+from rollcall.storage import Location, materialize
+from rollcall.task_files import list_folder, open_file
 
 DEFAULT_LEAGUE = 1
 
+_BYTES_PER_TASK = 16 * 2**20
+_COST_OF_OPENING_BYTES = 2**12
+# Paths start at the root of the uploads. A folder has no length.
+_ENTRIES = pa.schema({"path": pa.string(), "length": pa.int64(), "at": pa.timestamp("us", "UTC")})
+
 
 def read_archive_folder(
     spark: SparkSession, folder: str, default_league: int = DEFAULT_LEAGUE
@@ -33,25 +45,48 @@ def read_workbook_folder(
 
 def _read_uploads(spark: SparkSession, folder: str, suffix: str, default_league: int) -> DataFrame:
     root = Location(spark, folder).uri
-    scan = spark.read.load(
-        root, format="binaryFile", pathGlobFilter=f"*{suffix}", recursiveFileLookup=True
-    )
-    files = scan.unionByName(_empty_files(scan, suffix), allowMissingColumns=True)
-    below_root = F.substr("path", F.lit(len(root) + 1))
-    league = F.regexp_extract(below_root, r"/(?:league_id=)?(-?[0-9]+)/[^/]*\z", 1)
-    return files.select(
-        F.xxhash64(below_root).alias("upload_id"),
-        F.ifnull(league.try_cast("long"), F.lit(default_league)).alias("league_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("uploaded_at"),
-        F.col("content").alias("file_bytes"),
+    cores = spark.sparkContext.defaultParallelism
+    entries = spark.createDataFrame(pa.Table.from_pylist([{"path": ""}], _ENTRIES))
+    # The root is listed alone, and then each league's folder by whichever task gets it.
+    for recursive in (False, True):
+        listed = partial(_open_folders, root=root, suffix=suffix, recursive=recursive)
+        dealt = entries.repartition(cores, "path") if recursive else entries
+        entries = dealt.mapInArrow(listed, from_arrow_schema(_ENTRIES))
+    files = materialize(entries.where(F.col("length").isNotNull()))
+    work = files.agg(F.sum(F.col("length") + _COST_OF_OPENING_BYTES)).first()[0] or 0
+    dealt = files.repartition(max(cores, ceil(work / _BYTES_PER_TASK)), "path")
+    loaded = from_arrow_schema(_ENTRIES.append(pa.field("file_bytes", pa.binary())))
+    league = F.regexp_extract("path", r"/(?:league_id=)?(-?[0-9]+)/[^/]*\z", 1)
+    # Stored, so that later steps see one state of the folder and know its true size.
+    return materialize(
+        dealt.mapInArrow(partial(_read_files, root=root), loaded).select(
+            F.xxhash64("path").alias("upload_id"),
+            F.ifnull(league.try_cast("long"), F.lit(default_league)).alias("league_id"),
+            F.substring_index("path", "/", -1).alias("file_name"),
+            F.col("at").alias("uploaded_at"),
+            "file_bytes",
+        )
     )
 
 
-def _empty_files(scan: DataFrame, suffix: str) -> DataFrame:
-    """Spark lists files of length 0 but does not read them, and a failed upload must be seen."""
-    uris = pa.array([uri for uri in scan.inputFiles() if uri.endswith(suffix)], pa.string())
-    listed = scan.sparkSession.createDataFrame(pa.table({"uri": uris}))
-    decoded = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    paths = listed.select(F.regexp_replace(decoded, r"\A(\w+:)///", "$1/").alias("path"))
-    return paths.join(scan.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+def _open_folders(
+    batches: Iterator[pa.RecordBatch], root: str, suffix: str, recursive: bool
+) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by what it holds. Files of length 0 count: they are failed uploads."""
+    for batch in batches:
+        yield batch.filter(batch["length"].is_valid()).cast(_ENTRIES)
+        for folder in batch["path"].filter(batch["length"].is_null()).to_pylist():
+            found = [
+                {"path": folder + path, "length": info.size, "at": info.mtime}
+                for path, info in list_folder(root + folder, recursive).items()
+                if "/." not in path and "/_" not in path
+                if path.endswith(suffix) or not info.is_file
+            ]
+            yield pa.RecordBatch.from_pylist(found, _ENTRIES)
+
+
+def _read_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, path in enumerate(batch["path"].to_pylist()):
+            with open_file(root + path) as file:
+                yield batch[row : row + 1].append_column("file_bytes", pa.array([file.read()]))

@@ -10,7 +10,14 @@ from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
+
+
+def list_folder(uri: str, recursive: bool) -> dict[str, FileInfo]:
+    """The files and folders in a folder, by what their paths add to its own."""
+    files, path = _resolve(uri)
+    entries = files.get_file_info(FileSelector(path, recursive=recursive))
+    return {entry.path.removeprefix(path): entry for entry in entries}
 
 
 def open_file(uri: str) -> pa.NativeFile:

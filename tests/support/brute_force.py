@@ -8,7 +8,8 @@ from datetime import date, timedelta
 from operator import itemgetter
 from xml.dom import minidom
 
-from tests.support.tables import table_rows
+from rollcall.schemas import TABLE_SCHEMAS
+from tests.support.tables import table_rows, table_tuples, write_tables
 
 FLAGS = {"Yes": True, "No": False, None: None}
 
@@ -152,6 +153,15 @@ def load_archives(tables):
     return faults, [row for row in ledger if row[0] not in rejected], rejected
 
 
+def loaded_tables(tables, folder):
+    """A copy of the tables with the archives' ledger, and only the members of its leagues."""
+    _, ledger, _ = load_archives(tables)
+    given = {name: table_tuples(tables, name) for name in TABLE_SCHEMAS}
+    leagues = {row[0] for row in ledger}
+    members = [row for row in given["member_profiles"] if row[1] in leagues]
+    return write_tables(folder, **given | {"game_ledger": ledger, "member_profiles": members})
+
+
 def ingest_uploads(tables):
     """The rows of each sheet's latest valid upload, and the ids of the invalid uploads."""
     allowed, sheets, invalid = allowed_venues(tables), {}, set()

@@ -1,6 +1,7 @@
 """Unpacking archives, and the jobs from archives to the ledger and the reports."""
 
 import hashlib
+import io
 import zipfile
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -9,17 +10,19 @@ from itertools import product
 import pytest
 
 from rollcall import Settings
+from rollcall.jobs.extraction import extract_members
 from rollcall.plans import ingestion
 from rollcall.plans.audits import MISSING_WEEKS_SQL
 from rollcall.plans.publishing import REPORT_SQL_BY_NAME
-from rollcall.schemas import TABLE_SCHEMAS
 from rollcall.sinks.releases import latest_release
 from rollcall.sources.archives import expand_archives
 from rollcall.sources.folders import read_archive_folder
+from rollcall.sources.tables import read_table
+from rollcall.sources.workbooks import scan_archived_workbooks
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, in_order, rows_of
 from tests.support.odd_tables import NAMES
-from tests.support.tables import frame, table_rows, table_tuples, write_tables
+from tests.support.tables import frame, table_rows, write_tables
 from tests.support.workbooks import weekly_workbook, zipped
 
 THURSDAY = date(2018, 9, 13)
@@ -74,16 +77,48 @@ def test_cut_off_archive_is_not_mistaken_for_the_workbook_at_its_end(spark):
     assert "cut off" in row.error
 
 
-def test_archive_with_a_damaged_member_gives_none_of_its_members(spark):
+def test_damaged_member_is_reported_and_costs_no_other(spark):
     # The damage is made up for the test.
-    damaged = zipped([("a.txt", "first"), ("b.txt", "second")], zipfile.ZIP_STORED)
-    (row,) = expand(spark, damaged.replace(b"second", b"sec0nd")).collect()
-    assert "CRC" in row.error
+    damaged = zipped([("a.txt", "first"), ("b.txt", "second"), ("c.txt", "")], zipfile.ZIP_STORED)
+    first, second, third = expand(spark, damaged.replace(b"second", b"sec0nd")).collect()
+    assert (first.file_bytes, second.file_bytes, third.file_bytes) == (b"first", None, b"")
+    assert second.member_name == "b.txt"
+    assert "CRC" in second.error
 
 
-def test_member_too_large_for_a_row_is_reported(spark):
-    (row,) = expand(spark, zipped([("big.txt", "x" * 101)]), max_member_bytes=100).collect()
-    assert "more than 100 bytes" in row.error
+def test_member_too_large_for_a_row_is_stored_in_chunks(spark, output):
+    big = bytes(range(250))
+    archives = frame(
+        spark, "zip_archives", [(1, 1, "a.zip", None, zipped([("big", big), ("b", "x")]))]
+    )
+    release = extract_members(archives, output, chunk_bytes=100)
+    assert rows_of(
+        release.read("members"), "member_name", "size_bytes", "sha256", "file_bytes"
+    ) == [
+        ("b", 1, hashlib.sha256(b"x").hexdigest(), b"x"),
+        ("big", 250, hashlib.sha256(big).hexdigest(), None),
+    ]
+    assert rows_of(release.read("chunks")) == [
+        (1, 1, n + 1, big[100 * n :][:100]) for n in range(3)
+    ]
+
+
+def test_member_of_over_a_gigabyte_costs_neither_its_row_nor_its_league(spark, tmp_path):
+    content = io.BytesIO(zipped([week(0, "Ann")]))
+    with zipfile.ZipFile(content, "a", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
+        with archive.open("film.raw", "w") as film:
+            for _ in range(1025):
+                film.write(bytes(2**20))
+    tables = write_tables(tmp_path, zip_archives=[(1, 1, "a.zip", None, content.getvalue())])
+    assert rows_of(ingestion.archives_to_ledger(spark, tables), "player") == [("Ann",)]
+    sizes = dict(rows_of(ingestion.archive_expand(spark, tables), "member_name", "size_bytes"))
+    assert sizes == {"2018-09-13.xlsx": len(week(0, "Ann")[1]), "film.raw": 1025 * 2**20}
+
+
+def test_workbook_too_large_to_hold_is_read_in_place(spark, odd):
+    archives = read_table(spark, odd, "zip_archives")
+    in_place, held = (scan_archived_workbooks(archives, size).drop("error") for size in (0, 2**20))
+    assert rows_of(in_place) == rows_of(held)
 
 
 def test_validation_lists_every_fault(spark, tables):
@@ -122,13 +157,7 @@ def test_ledger_comes_back_from_workbooks_made_of_it(spark, tmp_path):
 
 
 def test_whole_run_publishes_every_report_of_the_sound_leagues(spark, tables, output, tmp_path):
-    _, ledger, _ = brute_force.load_archives(tables)
-    given = {name: table_tuples(tables, name) for name in TABLE_SCHEMAS}
-    leagues = {row[0] for row in ledger}
-    members = [row for row in given["member_profiles"] if row[1] in leagues]
-    loaded = write_tables(
-        tmp_path / "loaded", **given | {"game_ledger": ledger, "member_profiles": members}
-    )
+    loaded = brute_force.loaded_tables(tables, tmp_path / "loaded")
 
     manifest = ingestion.archives_to_report_set(spark, tables, output)
 
@@ -148,6 +177,7 @@ def zip_folder(tmp_path):
         "league_id=8/good.zip": zipped([week(0, "Di")]),
         "league_id=8/failed + empty.zip": b"",
         "7/notes.txt": b"",
+        "7/_drafts/old.zip": b"",
     }
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)

@@ -1,7 +1,11 @@
 """Reading the cells of workbooks."""
 
+import io
+import tracemalloc
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rollcall.plans.ingestion import workbook_scan
 from rollcall.sinks.releases import latest_release
@@ -132,8 +136,34 @@ def test_no_damage_makes_the_reader_raise(changes):
     content = bytearray(workbook("<row><c><v>1</v></c></row>"))
     for position, byte in changes:
         content[position % len(content)] = byte
-    error, _, cells = read_first_sheet(bytes(content))
-    assert error is None or not cells
+    ((piece, _),) = read_first_sheet(io.BytesIO(content))
+    assert ("error" in piece) != ("cells" in piece)
+
+
+def long_sheet(rows, last_row=""):
+    cells = "".join(f"<c><v>{n}</v></c>" for n in range(5))
+    return workbook(f"<row>{cells}</row>" * rows + last_row)
+
+
+def test_long_sheet_is_never_held_whole(monkeypatch):
+    monkeypatch.setattr("rollcall.sources.xlsx.PIECE_BYTES", 100_000)
+    file = io.BytesIO(long_sheet(20_000))
+    tracemalloc.start()
+    try:
+        cells = sum(len(piece["cells"]) for piece, _ in read_first_sheet(file))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert cells == 100_000
+    assert peak < 50 * cells
+
+
+def test_very_long_sheet_gives_all_its_cells_or_none(spark):
+    cells = scan(spark, long_sheet(100_000), long_sheet(20_000, '<row><c t="s"><v>9</v></c></row>'))
+    found = cells.groupBy("workbook_id").agg(
+        F.count("cell_value"), F.max("row_no"), F.count("error")
+    )
+    assert [row[1:] for row in rows_of(found)] == [(500_000, 100_000, 0), (0, None, 1)]
 
 
 def test_loose_workbooks_are_read_from_a_folder(spark, tmp_path):
