@@ -14,9 +14,8 @@ from rollcall.functions.ratios import log_odds
 from rollcall.schemas import LEDGER_KEY, PLAYER_KEY
 from rollcall.storage import materialize
 
-# Fewer training rows than this say less than the baseline does, which is then used instead.
-MIN_TRAINING_ROWS = 200
-
+# The baseline counts as much as this many training rows, so a small sample moves it little.
+_BASELINE_WEIGHT = 200
 _RECENT_GAMES = 8
 _KNOWN = [*LEDGER_KEY, "attended", "baseline"]
 
@@ -24,8 +23,8 @@ _KNOWN = [*LEDGER_KEY, "attended", "baseline"]
 def attendance_forecast(ledger: DataFrame, season_start: date = DEFAULTS.season_start) -> DataFrame:
     """``p_attend`` for every row of a held game from ``season_start`` on.
 
-    A logistic regression is trained on the earlier rows. ``baseline``, the player's smoothed rate
-    so far, and what they then did (``attended``) are returned beside it for comparison.
+    A logistic regression is trained on the earlier rows and shrunk towards ``baseline``, the
+    player's smoothed rate so far. That and what they then did (``attended``) are returned too.
     """
     history = materialize(_history(ledger))
     in_season = within(Timeframe("forecast", season_start))
@@ -78,10 +77,14 @@ def _fit(training: DataFrame) -> Column:
     features = training.drop(*_KNOWN).columns
     label = F.col("attended").cast("double").alias("label")
     examples = materialize(training.groupBy(*features, label).count())
-    rows, outcomes = examples.agg(F.zeroifnull(F.sum("count")), F.count_distinct("label")).first()
-    if rows < MIN_TRAINING_ROWS or outcomes < 2:
-        return F.col("baseline")
-    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
-    model = LogisticRegression(weightCol="count", regParam=1 / rows, tol=1e-4).fit(vectors)
+    rows = examples.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    # One featureless example of each outcome keeps the fit finite on any sample.
+    neutral = {**dict.fromkeys(features, F.lit(0.0)), "count": F.lit(1)}
+    prior = training.sparkSession.range(0, 2, 1, 1).toDF("label").withColumns(neutral)
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    regression = LogisticRegression(weightCol="count", regParam=1 / (rows + 2), tol=1e-4)
+    model = regression.fit(assembler.transform(examples.unionByName(prior)))
     terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    fitted = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    trust = rows / (rows + _BASELINE_WEIGHT)
+    return trust * fitted + (1 - trust) * F.col("baseline")

@@ -21,10 +21,11 @@ SEGMENTS = 4
 _SAME_POINT = 1e-20
 
 
-def player_segments(ledger: DataFrame, tolerance: float = 0.005, max_steps: int = 100) -> DataFrame:
+def player_segments(ledger: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Each listed player's three rates over held games, and their ``segment`` from 0 to 3.
 
-    Stops once a further step would move no more than the share ``tolerance`` of the players.
+    Stops once a further step would move no more than the share ``tolerance`` of the players. That
+    always comes to pass, since every step that moves a player tightens the segments.
     """
     rates = (
         (F.count_if(state) / F.count("*")).alias(name)
@@ -38,7 +39,7 @@ def player_segments(ledger: DataFrame, tolerance: float = 0.005, max_steps: int
     regular, hungry = F.col("attend_rate") > attends, F.col("eat_rate") > eats
     segment = 2 * regular.cast("int") + hungry.cast("int")
     centres, _ = _step(points, segment, segment)
-    for _ in range(max_steps if total else 0):
+    while total:
         nearest = _nearest(_refilled(points, centres)).segment
         centres, moved = _step(points, segment, nearest)
         if moved <= tolerance * total:
