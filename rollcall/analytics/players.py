@@ -7,26 +7,28 @@ and not by the size of the league.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.config import DEFAULTS, Timeframes
+from rollcall.config import Timeframes
 from rollcall.functions.participation import held, is_host, is_winner, played
-from rollcall.operators.totals import night_totals
-from rollcall.schemas import PLAYER_KEY
+from rollcall.operators.timeframes import per_timeframe
+from rollcall.schemas import NIGHT_KEY, PLAYER_KEY
 
 RECENT_DAYS = 91
 
 
-def player_scorecard(
-    totals: DataFrame, games: DataFrame, timeframes: Timeframes = DEFAULTS.timeframes
-) -> DataFrame:
+def player_scorecard(totals: DataFrame, games: DataFrame, timeframes: Timeframes) -> DataFrame:
     """Replies, meals, wins, hosting and recency of everyone listed in or winning a held game."""
     key = ["league_id", "timeframe", "player"]
-    wins = night_totals(games, "winner", timeframes).toDF(*key, "win_count", "last_win_date")
-    hosts = night_totals(games, "venue", timeframes).drop("last_night").toDF(*key, "host_count")
-    cards = (
-        totals.where(F.col("listed_count") > 0)
-        .join(wins.where(F.col("player").isNotNull()), key, "full")
-        .join(hosts, key, "left")
+    roles = games.where(held()).unpivot(NIGHT_KEY, ["winner", "venue"], "role", "player")
+    won = F.col("role") == "winner"
+    nights = per_timeframe(
+        roles.dropna(subset="player").distinct(),
+        ["player"],
+        timeframes,
+        win_count=lambda inside: F.count_if(inside & won),
+        host_count=lambda inside: F.count_if(inside & ~won),
+        last_win_date=lambda inside: F.max(F.when(inside & won, F.col("game_date"))),
     )
+    cards = totals.join(nights, key, "full").where(F.greatest("listed_count", "win_count") > 0)
     counts = ["listed", "attendance", "decline", "no_reply", "eat", "win", "host"]
     filled = (F.zeroifnull(f"{count}_count").alias(f"{count}_count") for count in counts)
     return cards.select(*key, *filled, "last_played_date", "last_win_date")

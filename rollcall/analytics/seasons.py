@@ -9,6 +9,7 @@ from rollcall.config import DEFAULTS, Settings
 from rollcall.functions.dates import season_of, within
 from rollcall.functions.participation import ate, held, no_reply, played
 from rollcall.operators.ranking import with_place
+from rollcall.operators.sizing import reusable
 from rollcall.operators.skew import join_lookup
 from rollcall.schemas import NIGHT_KEY, PLAYER_KEY
 
@@ -54,7 +55,7 @@ def season_champions(
     nights in a season, whereas any number of winners can tie.
     """
     wins = games.where(held() & F.col("winner").isNotNull()).select(*NIGHT_KEY, "winner").distinct()
-    winners = (
+    winners = reusable(
         wins.withColumn("season", season_of(season_start))
         .groupBy(*SEASON_KEY, "winner")
         .agg(F.count("*").alias("win_count"))

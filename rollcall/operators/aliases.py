@@ -2,7 +2,7 @@
 
 Pairs apply once each in ascending ``alias_id``, and later pairs see the results of earlier ones:
 (a, b) then (b, c) sends a to c, while (b, c) then (a, b) sends a to b. The list is flattened into
-a lookup first, so the ledger is joined once per column however long the list is.
+a lookup first, so the work on the ledger does not depend on how long the list is.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.operators.sizing import reusable
 from rollcall.operators.skew import by_league_size, join_lookup
 from rollcall.schemas import LEDGER_KEY
 from rollcall.storage import materialize
@@ -28,15 +29,30 @@ def resolve_aliases(aliases: DataFrame, short_list: int = SHORT_LIST) -> DataFra
     return by_league_size(aliases, short_list, small=_walk_lists, large=_follow_chains)
 
 
-def rename(rows: DataFrame, lookup: DataFrame, columns: Sequence[str] = NAME_COLUMNS) -> DataFrame:
-    """Replace whole values of ``columns`` by the lookup of :func:`resolve_aliases`."""
+def rename(
+    rows: DataFrame,
+    lookup: DataFrame,
+    columns: Sequence[str] = NAME_COLUMNS,
+    short_list: int = SHORT_LIST,
+) -> DataFrame:
+    """Replace whole values of ``columns`` by the stored lookup of :func:`resolve_aliases`.
+
+    A league with a short list gets all its renames as one map, in a single join. Only the rows of
+    the others are joined once per column.
+    """
     changes = lookup.select("league_id", "old_name", "final_name")
-    renamed = rows
-    for column in columns:
-        matches = changes.withColumnRenamed("old_name", column)
-        joined = join_lookup(renamed, matches, ["league_id", column], "left")
-        renamed = joined.withColumn(column, F.coalesce("final_name", column)).select(*rows.columns)
-    return renamed
+    if len(columns) == 1:
+        return _rename_by_joins(rows, changes, columns)
+    sizes = changes.groupBy("league_id").count()
+    long_lists = reusable(sizes.where(F.col("count") > short_list).select("league_id"))
+    if long_lists.isEmpty():
+        return _rename_by_map(rows, changes, columns)
+    short, long = (
+        [frame.join(long_lists, "league_id", how) for frame in (rows, changes)]
+        for how in ("left_anti", "left_semi")
+    )
+    renamed = _rename_by_map(*short, columns).unionByName(_rename_by_joins(*long, columns))
+    return renamed.select(*rows.columns)
 
 
 def key_collisions(ledger: DataFrame) -> DataFrame:
@@ -44,6 +60,21 @@ def key_collisions(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy(*LEDGER_KEY).agg(F.count("*").alias("n")).where(F.col("n") > 1)
 
 
+def _rename_by_map(rows: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    entries = F.collect_list(F.struct("old_name", "final_name"))
+    maps = changes.groupBy("league_id").agg(F.map_from_entries(entries).alias("renames"))
+    renamed = {c: F.coalesce(F.try_element_at("renames", F.col(c)), c) for c in columns}
+    return join_lookup(rows, maps, ["league_id"], "left").withColumns(renamed).drop("renames")
+
+
+def _rename_by_joins(rows: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    for column in columns:
+        matches = changes.withColumnRenamed("old_name", column)
+        joined = join_lookup(rows, matches, ["league_id", column], "left")
+        rows = joined.withColumn(column, F.coalesce("final_name", column)).drop("final_name")
+    return rows
+
+
 def _walk_lists(aliases: DataFrame) -> DataFrame:
     """Take every old name through its league's whole list."""
 

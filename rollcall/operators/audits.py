@@ -1,13 +1,15 @@
 """Audits of a staged batch. Each returns every fault as a row instead of stopping at one."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollcall.config import DEFAULTS
 from rollcall.functions.dates import next_weekday
-from rollcall.functions.text import YES, parse_flag, strip_name
+from rollcall.functions.text import NO, YES, strip_name
 from rollcall.operators.staging import HEADER_ROW, header_date
 from rollcall.operators.venues import ALLOWED, flag_listed
 from rollcall.schemas import LEDGER_KEY, LINE_KEY, NIGHT_KEY
@@ -52,7 +54,7 @@ def header_conditions(headers: DataFrame, weekday: int = DEFAULTS.weekday) -> di
         "venue": F.col("venue").isNotNull() & ~F.col("venue_listed"),
         "date": day.isNull(),
         "weekday": F.weekday(day) != weekday,
-        "game_on": parse_flag("game_on").isNull(),
+        "game_on": F.col("game_on").isNull() | ~F.col("game_on").isin(YES, NO),
         "winner": (F.col("game_on") == YES) & strip_name("winner").isNull(),
     }
 
@@ -61,8 +63,8 @@ def roster_conditions() -> dict[str, Column]:
     """For each roster rule, whether a line breaks it."""
     return {
         "player": strip_name("player").isNull(),
-        "attend": F.col("attend").isNotNull() & parse_flag("attend").isNull(),
-        "eat": F.col("eat").isNotNull() & parse_flag("eat").isNull(),
+        "attend": F.col("attend").isNotNull() & ~F.col("attend").isin(YES, NO),
+        "eat": F.col("eat").isNotNull() & ~F.col("eat").isin(YES, NO),
     }
 
 
@@ -166,4 +168,6 @@ def _faults(
         )
         for rule in rules
     )
-    return rows.select(*keys, F.inline(F.array(*verdicts))).where("broken").drop("broken")
+    # Filtering first lets the scan skip sound rows, and keeps them from being multiplied.
+    faulty = rows.where(reduce(or_, (broken[rule] for rule in rules)))
+    return faulty.select(*keys, F.inline(F.array(*verdicts))).where("broken").drop("broken")

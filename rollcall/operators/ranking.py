@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.operators.sizing import fits_one_task
+from rollcall.operators.sizing import fits_one_task, rows_per_task
 from rollcall.operators.skew import join_lookup
 from rollcall.schemas import BOARD_KEY
 from rollcall.storage import materialize
@@ -16,13 +16,22 @@ def with_place(
 ) -> DataFrame:
     """Add each row's position within its group, as a long. ``order`` must leave no ties.
 
-    A window sorts each group in a single task, so it is used only where the whole input is known
-    to be that small. Anything else is numbered in slices, which computes ``rows`` right away.
+    A window sorts each group in a single task. Unless the whole input is known to be that small,
+    ``rows`` is computed right away and its groups are counted; only those too large for one task
+    are numbered in slices.
     """
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long")
     if fits_one_task(rows):
-        ordered = Window.partitionBy(*group).orderBy(*order)
-        return rows.withColumn(name, F.row_number().over(ordered).cast("long"))
-    return _place_in_slices(rows, group, order, name)
+        return rows.withColumn(name, position)
+    if not group:
+        return place_in_slices(rows, group, order, name)
+    rows = materialize(rows)
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("_rows"))
+    oversized = materialize(sizes.where(F.col("_rows") > rows_per_task(rows)).drop("_rows"))
+    if oversized.isEmpty():
+        return rows.withColumn(name, position)
+    sliced = place_in_slices(join_lookup(rows, oversized, group, "left_semi"), group, order, name)
+    return join_lookup(rows, oversized, group, "left_anti").withColumn(name, position).union(sliced)
 
 
 def leaderboard(rows: DataFrame, name: str, *measures: str) -> DataFrame:
@@ -31,7 +40,7 @@ def leaderboard(rows: DataFrame, name: str, *measures: str) -> DataFrame:
     return with_place(rows, BOARD_KEY, order)
 
 
-def _place_in_slices(
+def place_in_slices(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Sort into evenly sized slices, then offset each by its group's rows in earlier slices."""

@@ -11,6 +11,7 @@ SINGLE_TASK_BYTES_SETTING = "spark.rollcall.singleTaskBytes"
 SINGLE_TASK_BYTES = 32 * 2**20
 
 _COSTLY_BYTES_PER_TASK = 16 * 2**20
+_STORED_BYTES_PER_ROW = 32
 
 # What Spark reports as the size of a source that it knows nothing about.
 _UNKNOWN_BYTES = 2**63 - 1
@@ -23,11 +24,15 @@ def input_bytes(frame: DataFrame) -> int | None:
     return total if total < _UNKNOWN_BYTES else None
 
 
+def rows_per_task(frame: DataFrame) -> int:
+    """How many rows of a frame are few enough for a single task."""
+    return _bytes_per_task(frame) // _STORED_BYTES_PER_ROW
+
+
 def fits_one_task(frame: DataFrame) -> bool:
     """Whether a frame's whole input, and so any group of it, is known to suit a single task."""
-    limit = int(frame.sparkSession.conf.get(SINGLE_TASK_BYTES_SETTING, str(SINGLE_TASK_BYTES)))
     size = input_bytes(frame)
-    return size is not None and size <= limit
+    return size is not None and size <= _bytes_per_task(frame)
 
 
 def reusable(frame: DataFrame) -> DataFrame:
@@ -50,3 +55,7 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(task_count(_COSTLY_BYTES_PER_TASK, cores, frame), *keys)
+
+
+def _bytes_per_task(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(SINGLE_TASK_BYTES_SETTING, str(SINGLE_TASK_BYTES)))

@@ -1,8 +1,6 @@
 """Select ledger rows by participation state."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.participation import ate, cancelled, held, no_reply, played
@@ -10,25 +8,16 @@ from rollcall.schemas import LEDGER_KEY
 
 
 def participation_states(ledger: DataFrame, leagues: DataFrame) -> DataFrame:
-    """One row per ledger key and ``state`` that its row meets.
-
-    Only two states depend on a league's settings, and only played rows are joined to those.
-    """
-    general = {
+    """One row per ledger key and ``state`` that its row meets."""
+    states = {
         "held": held(),
         "cancelled": cancelled(),
         "played": played(),
         "ate": ate(),
         "no_reply": no_reply(),
+        "played_at_venue": played() & (F.col("venue") == F.col("featured_venue")),
+        "anchor_played": played() & (F.col("player") == F.col("first_anchor")),
     }
-    featured = {
-        "played_at_venue": F.col("venue") == F.col("featured_venue"),
-        "anchor_played": F.col("player") == F.col("first_anchor"),
-    }
-    with_settings = ledger.where(played()).join(leagues, "league_id")
-    return _states_met(ledger, general).unionByName(_states_met(with_settings, featured))
-
-
-def _states_met(rows: DataFrame, states: Mapping[str, Column]) -> DataFrame:
     met = F.array(*(F.when(condition, state) for state, condition in states.items()))
+    rows = ledger.join(leagues, "league_id", "left")
     return rows.select(*LEDGER_KEY, F.explode(met).alias("state")).dropna(subset="state")

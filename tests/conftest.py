@@ -21,7 +21,7 @@ def spark():
         # A zone far from UTC shows up any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = local_session(4, options=options)
+    session = local_session(4, memory="3g", options=options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -5,11 +5,14 @@ from collections import defaultdict
 
 import pytest
 
-from rollcall.operators.aliases import resolve_aliases
+from rollcall.operators.aliases import rename, resolve_aliases
 from rollcall.plans.preparation import APPLY_ALIASES_SQL, apply_aliases
 from rollcall.sinks.releases import latest_release
+from rollcall.sources.tables import read_tables
+from rollcall.storage import materialize
 from tests.support.brute_force import follow
 from tests.support.compare import assert_matches_sql, in_order, rows_of
+from tests.support.events import recorded
 from tests.support.tables import frame
 
 
@@ -47,6 +50,17 @@ def test_tangled_lists_and_a_long_chain(spark, short_list):
     assert rows_of(resolved) == in_order(expected)
 
 
+@pytest.mark.parametrize("short_list", [0, 3, 500], ids=["by joins", "both ways", "by a map"])
+def test_renaming_shuffles_ordinary_leagues_once(spark, stored, tmp_path, configure, short_list):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    ledger, aliases = read_tables(spark, stored, "game_ledger", "name_aliases")
+    rows = ledger.drop("loaded_at").withColumn("source_player", ledger.player)
+    lookup = materialize(resolve_aliases(aliases))
+    with recorded(spark, tmp_path) as events:
+        assert_matches_sql(rename(rows, lookup, short_list=short_list), stored, APPLY_ALIASES_SQL)
+    assert (round(events.shuffled_rows / ledger.count(), 1) == 1) == (short_list == 500)
+
+
 def test_keys_that_renaming_merges_are_written(spark, tables, output):
     apply_aliases(spark, tables, output)
     assert_matches_sql(
