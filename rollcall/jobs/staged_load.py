@@ -7,11 +7,11 @@ from rollcall.concurrency import run_together
 from rollcall.config import DEFAULTS, Settings
 from rollcall.operators.aliases import key_collisions, rename, resolve_aliases
 from rollcall.operators.audits import field_faults
-from rollcall.operators.merging import latest_per_key, merge_ledger
+from rollcall.operators.merging import BatchKeys, changed_rows, latest_per_key
 from rollcall.operators.skew import join_lookup
 from rollcall.operators.staging import distinct_lines, ledger_build
 from rollcall.operators.verdicts import file_reasons, league_quality, repeated_lines
-from rollcall.schemas import LEDGER_COLUMNS
+from rollcall.schemas import LEDGER_COLUMNS, LEDGER_KEY
 from rollcall.sinks.releases import Release, latest_release, new_release
 from rollcall.storage import materialize, temporary_steps
 
@@ -76,21 +76,38 @@ def upsert_batch(
 ) -> Release:
     """Merge a batch's valid files into the ``ledger`` of ``output`` and quarantine the others.
 
-    The ledger passed in is the starting point only while ``output`` holds none.
+    The ledger passed in is copied once, while ``output`` holds none. A merge then reads only the
+    batch's keys and writes only the rows that change. See :func:`merged_ledger`.
     """
     spark = headers.sparkSession
+    earlier = latest_release(spark, output)
     with new_release(spark, output) as release:
-        earlier = latest_release(spark, output)
-        stored = earlier.read("ledger") if "ledger" in earlier.datasets else ledger
-        faults = release.write(
-            "faults", field_faults(headers, roster, venue_lists, settings.weekday)
-        )
-        rows = ledger_build(_without_files(headers, faults), roster, "received_at")
-        merged = merge_ledger(stored, latest_per_key(rows))
-        release.write_all({"ledger": merged, **_quarantine(headers, roster, faults)})
+        if "ledger" in earlier.datasets:
+            release.datasets["ledger"] = earlier.datasets["ledger"]
+        faults = field_faults(headers, roster, venue_lists, settings.weekday)
+        first_copy = {} if "ledger" in release.datasets else {"ledger": ledger}
+        faults, *_ = release.write_all({"faults": faults, **first_copy})
+
+        def merge() -> None:
+            rows = ledger_build(_without_files(headers, faults), roster, "received_at")
+            staged = materialize(latest_per_key(rows))
+            changes = changed_rows(release.read("ledger", BatchKeys(staged, LEDGER_KEY)), staged)
+            changes = changes.withColumn("merged_in", F.lit(release.number))
+            release.upsert("ledger", changes.sortWithinPartitions("game_date"), LEDGER_KEY)
+
+        run_together(spark, merge, lambda: release.write_all(_quarantine(headers, roster, faults)))
     return release
 
 
+def merged_ledger(release: Release) -> DataFrame:
+    """The whole ledger, with each row's ``outcome`` in the merge that made this release.
+
+    A row that is ``unchanged`` keeps its ``loaded_at``.
+    """
+    outcome = F.when(F.col("merged_in") == release.number, F.col("outcome")).otherwise("unchanged")
+    return release.read("ledger").select(*LEDGER_COLUMNS, "loaded_at", outcome.alias("outcome"))
+
+
 @temporary_steps()
 def rename_ledger(ledger: DataFrame, aliases: DataFrame, output: str) -> Release:
     """Publish the renamed ``ledger`` and the ``collisions`` of keys that renaming has merged.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rollcall.concurrency import run_together
 from rollcall.config import DEFAULTS, Timeframes
 from rollcall.functions.participation import held, played
+from rollcall.operators.merging import BatchKeys
 from rollcall.operators.timeframes import per_timeframe
 from rollcall.schemas import LEDGER_KEY, NIGHT_KEY
 from rollcall.sinks.releases import Release, new_release
@@ -34,7 +35,8 @@ def refresh_standings(
     ``through`` is the last load time to count, as from :func:`latest_load`, which is the default.
     It is published with the standings, so a repeated or restarted refresh counts nothing twice.
     ``counted_wins`` keeps a late row of a known game from counting its win again, and ``changes``
-    shows what this refresh changed. Ledger rows must only ever be added, in load order.
+    shows what this refresh changed. Ledger rows must only ever be added, in load order. Of
+    what is stored, only the rows with a key of the new ones are shuffled.
     """
     spark = ledger.sparkSession
     through = latest_load(ledger) if through is None else through
@@ -47,12 +49,16 @@ def refresh_standings(
             new_rows = new_rows.where(F.col("loaded_at") > F.timestamp_micros(F.lit(since)))
 
         new_wins = new_rows.where(F.col("winner").isNotNull()).select(*_WIN_KEY).distinct()
+        new_wins = materialize(new_wins.sortWithinPartitions("game_date"))
         if since is not None:
-            new_wins = new_wins.join(release.read("counted_wins"), _WIN_KEY, "left_anti")
-        new_wins = materialize(new_wins)
+            counted = release.read("counted_wins", BatchKeys(new_wins, _WIN_KEY))
+            new_wins = materialize(new_wins.join(counted, _WIN_KEY, "left_anti"))
 
         gains = _gains(new_rows, new_wins, timeframes)
-        before = gains.limit(0) if since is None else release.read("standings")
+        before = gains.limit(0)
+        if since is not None:
+            gains = materialize(gains)
+            before = release.read("standings", BatchKeys(gains, STANDING_KEY))
         changes = release.write("changes", _changes(before, gains))
         updated = changes.select(*STANDING_KEY, *COUNTS)
         run_together(

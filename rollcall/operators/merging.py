@@ -1,13 +1,14 @@
-"""Merge newly staged rows into a ledger by key."""
+"""Compare a batch with stored rows by key, at a cost that follows the batch."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.operators.sizing import fits_one_task
+from rollcall.operators.skew import join_lookup
 from rollcall.schemas import LEDGER_COLUMNS, LEDGER_KEY
-from rollcall.storage import materialize
 
-# The keys of up to this many changes are broadcast.
+# The keys of a batch of up to this many rows are broadcast.
 SMALL_BATCH = 1_000_000
 
 _VALUES = [column for column in LEDGER_COLUMNS if column not in LEDGER_KEY]
@@ -26,36 +27,37 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     return latest.select(*LEDGER_COLUMNS, F.col("received_at").alias("loaded_at"))
 
 
-def merge_ledger(
-    ledger: DataFrame, changes: DataFrame, small_batch: int = SMALL_BATCH
-) -> DataFrame:
-    """The whole ledger with ``changes``, one per key, in place of its rows with the same key.
+class BatchKeys:
+    """The keys of a batch, which should be stored, as a filter for much larger tables.
 
-    ``outcome`` is inserted, updated or unchanged, and an unchanged row keeps its ``loaded_at``. A
-    large ledger is shuffled once for a large batch, and not at all for a small one.
+    Their range reaches the scan, which skips the files and row groups outside it. If there are few
+    they are also broadcast, so that no row of the table is shuffled only to be dropped.
     """
-    if "loaded_at" not in ledger.columns:
-        ledger = ledger.withColumn("loaded_at", F.lit(None).cast("timestamp"))
-    stored = ledger.select(*LEDGER_COLUMNS, "loaded_at")
-    if fits_one_task(stored):
-        return _outer_merge(stored, changes)
-    changes = materialize(changes)
-    if changes.count() > small_batch:
-        return _outer_merge(stored, changes)
-    keys = F.broadcast(changes.select(*LEDGER_KEY))
-    untouched = stored.join(keys, LEDGER_KEY, "left_anti").withColumn("outcome", F.lit("unchanged"))
-    return _outer_merge(stored.join(keys, LEDGER_KEY, "left_semi"), changes).unionByName(untouched)
-
-
-def _outer_merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    old, new = (
-        rows.select(*LEDGER_KEY, F.struct(*_VALUES, "loaded_at").alias(name))
-        for name, rows in (("old", stored), ("new", changes))
-    )
-    differs = F.col("new").dropFields("loaded_at") != F.col("old").dropFields("loaded_at")
+
+    def __init__(
+        self, batch: DataFrame, key: Sequence[str], small_batch: int = SMALL_BATCH
+    ) -> None:
+        self._key, self._keys = key, batch.select(*key)
+        # As text, since Python cannot hold every date that Spark can. A null key has no range.
+        spans = {c: F.array(F.min(c), F.max(c)).cast("array<string>") for c in key}
+        bounds = (F.when(F.count(c) == F.count("*"), span) for c, span in spans.items())
+        rows, *self._bounds = self._keys.agg(F.count("*"), *bounds).first()
+        self._few = rows <= small_batch
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        """The rows of a table that have one of the keys."""
+        for field, bounds in zip(self._keys.schema, self._bounds):
+            if bounds:
+                low, high = (F.lit(bound).cast(field.dataType) for bound in bounds)
+                table = table.where(F.col(field.name).between(low, high))
+        keys = F.broadcast(self._keys) if self._few else self._keys.distinct()
+        return join_lookup(table, keys, self._key, "left_semi")
+
+
+def changed_rows(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """The staged rows, one per key, with the ``outcome`` inserted or updated; not the unchanged."""
+    old = stored.select(*LEDGER_KEY, F.struct(*_VALUES).alias("old"))
+    differs = F.col("old") != F.struct(*_VALUES)
     outcome = F.when(F.col("old").isNull(), "inserted").when(differs, "updated")
-    kept = F.when(outcome.isNull(), F.col("old")).otherwise(F.col("new"))
-    merged = old.join(new, LEDGER_KEY, "full").withColumns(
-        {"kept": kept, "outcome": outcome.otherwise("unchanged")}
-    )
-    return merged.select("*", "kept.*").select(*LEDGER_COLUMNS, "loaded_at", "outcome")
+    compared = staged.join(old, LEDGER_KEY, "left").withColumn("outcome", outcome)
+    return compared.select(*staged.columns, "outcome").dropna(subset="outcome")

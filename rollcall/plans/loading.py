@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.config import DEFAULTS, Settings
-from rollcall.jobs.staged_load import load_batch, upsert_batch
+from rollcall.jobs.staged_load import load_batch, merged_ledger, upsert_batch
 from rollcall.jobs.standings import latest_load, refresh_standings
 from rollcall.plans.audits import FIELD_FAULTS_SQL, RENAMED_LINES_SQL
 from rollcall.plans.common import TAGGED_LEDGER_SQL, output_folder
@@ -54,7 +54,7 @@ def ledger_upsert(
         output_folder(spark, output, "ledger_upsert"),
         settings,
     )
-    return release.read("ledger").drop("loaded_at")
+    return merged_ledger(release).drop("loaded_at")
 
 
 LEDGER_UPSERT_SQL = f"""

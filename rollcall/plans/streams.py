@@ -1,7 +1,7 @@
 """Queries that backfill a streaming job from the stored tables and return the table it keeps.
 
-Given the ``output`` folder of an earlier run, they finish that run's backfill and read whatever
-has arrived in its inbox since; they do not read the stored tables again.
+Given the ``output`` folder of an earlier run, they finish that run's backfill and go on with the
+rows that have been added to the tables since, which must carry later times.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -95,7 +95,7 @@ def stream_header_roster_join(
         "received_at",
         folder,
     )
-    return staging.read_paired_lines(spark, folder)
+    return latest_release(spark, folder).read("lines")
 
 
 STREAM_HEADER_ROSTER_JOIN_SQL = """

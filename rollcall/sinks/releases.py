@@ -5,13 +5,14 @@ A run writes to a folder of its own and then adds one small file that names what
     <output>/data/<run>/<dataset>/part-...
     <output>/releases/0000000007.json
 
-Readers follow the release with the greatest number. Nothing is overwritten: a rerun replaces
+Readers follow the release with the greatest number. No data is overwritten: a rerun replaces
 earlier output by outnumbering it, and a run that stops midway changes nothing that can be seen.
-Writers of one output folder must take turns.
+For people, ``<output>/CURRENT.txt`` then lists the folders of that release. Writers of one output
+folder must take turns.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -22,12 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.concurrency import run_together
+from rollcall.operators.skew import join_lookup
 from rollcall.sinks.formats import FORMATS
 from rollcall.storage import Location, OwnFolder
 
-# A dataset that has grown to this many parts is rewritten as one before more rows are added.
+# A dataset that has grown to this many parts has its newest, small ones merged.
 MAX_PARTS = 32
 
+POINTER_FILE = "CURRENT.txt"
+
 _RELEASE_COLUMN = "release_no"
 
 
@@ -50,17 +54,32 @@ class Release:
     """One published state of an output folder.
 
     ``marks`` are small values, such as how far the input has been read, that are published in the
-    same step as the data and so can never disagree with it.
+    same step as the data and so can never disagree with it. ``folders`` hold files that are no
+    dataset.
     """
 
     output: Location
     number: int = 0
     datasets: dict[str, Dataset] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
+    folders: dict[str, str] = field(default_factory=dict)
+
+    def read(self, name: str, among: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Read a dataset with the schema that it was written with.
+
+        ``among`` filters by key, before any work is spent on finding each key's newest rows.
+        """
+        return self._load(self.datasets[name], among)
+
+    def folder(self, name: str) -> str:
+        """The full path of one of the ``folders``."""
+        return f"{self.output.uri}/{self.folders[name]}"
 
-    def read(self, name: str) -> DataFrame:
-        """Read a dataset with the schema that it was written with."""
-        return self._load(self.datasets[name])
+    def listing(self) -> str:
+        """A line with the name and full path of every folder that belongs to this release."""
+        paths = [(name, path) for name in self.datasets for path in self.paths(name)]
+        paths += [(name, self.folder(name)) for name in self.folders]
+        return "".join(f"{name}\t{path}\n" for name, path in sorted(paths))
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a dataset's files."""
@@ -72,21 +91,36 @@ class Release:
         runs = self.output / "data"
         return [f"{runs.uri}/{run}" for run in runs.names() if run not in used]
 
-    def _load(self, dataset: Dataset) -> DataFrame:
+    def _load(
+        self, dataset: Dataset, among: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         schema = StructType.fromJson(dataset.schema)
         reader = self.output.spark.read.options(**FORMATS[dataset.file_format].read)
-        rows = reader.load(dataset.paths(self.output), dataset.file_format, schema)
-        if dataset.key and len(dataset.parts) > 1:
-            newest_first = Window.partitionBy(*dataset.key).orderBy(F.desc(_RELEASE_COLUMN))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where(F.col("_age") == 1)
+
+        def scan(paths: list[str]) -> DataFrame:
+            rows = reader.load(paths, dataset.file_format, schema)
+            return among(rows) if among else rows
+
+        oldest, *later = dataset.paths(self.output)
+        if dataset.key and later:
+            rows = scan(later)
+            replaced = rows.select(*dataset.key)
+            if len(later) > 1:
+                newest_first = Window.partitionBy(*dataset.key).orderBy(F.desc(_RELEASE_COLUMN))
+                rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+            # The oldest part is the largest, and is not shuffled while the others are small.
+            standing = join_lookup(scan([oldest]), replaced, dataset.key, "left_anti")
+            rows = standing.unionByName(rows.drop("_age"))
+        else:
+            rows = scan([oldest, *later])
         return rows.select(*(column for column in schema.names if column != _RELEASE_COLUMN))
 
 
 class Draft(Release):
     """A release in the making. It can read what it has written before anyone else sees it.
 
-    A dataset can be written to once per draft. Each method returns the rows that it was given as
-    read back from storage, so that later steps do not compute them again.
+    A dataset can be written, and then added to, once per draft. Each method returns the rows that
+    it was given as read back from storage, so that later steps do not compute them again.
     """
 
     def __init__(self, earlier: Release, carry_over: bool) -> None:
@@ -94,6 +128,7 @@ class Draft(Release):
         if carry_over:
             self.datasets.update(earlier.datasets)
             self.marks.update(earlier.marks)
+            self.folders.update(earlier.folders)
         self.run = OwnFolder(self.output / "data", f"{self.number:010d}")
 
     def write(
@@ -124,6 +159,11 @@ class Draft(Release):
             (self.output / part).make_folder()
             self.datasets[name] = Dataset("parquet", rows.select(*shown).schema.jsonValue(), [part])
 
+    def add_folder(self, name: str) -> str:
+        """The full path of a new folder for files that are published with the datasets."""
+        self.folders[name] = f"data/{self.run.name}/{name}"
+        return self.folder(name)
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a dataset."""
         return self.upsert(name, rows, key=[])
@@ -135,9 +175,9 @@ class Draft(Release):
         """
         parts = self.datasets[name].parts if name in self.datasets else []
         if len(parts) >= MAX_PARTS:
-            merged = self.read(name).withColumn(_RELEASE_COLUMN, F.lit(self.number - 1))
-            parts = self._store(f"{name}.merged", merged).parts
-        added = self._store(name, rows.withColumn(_RELEASE_COLUMN, F.lit(self.number)))
+            parts = self._merge_small_parts(name)
+        label = f"{name}.added" if parts else name
+        added = self._store(label, rows.withColumn(_RELEASE_COLUMN, F.lit(self.number)))
         self.datasets[name] = replace(added, parts=[*parts, *added.parts], key=list(key))
         return self._load(added)
 
@@ -146,10 +186,25 @@ class Draft(Release):
         datasets = {name: asdict(dataset) for name, dataset in sorted(self.datasets.items())}
         description = {"number": self.number, "marks": self.marks, "datasets": datasets}
         pending = self.run / "_release.json"
-        pending.write_text(json.dumps(description))
+        pending.write_text(json.dumps(description | {"folders": self.folders}))
         releases = self.output / "releases"
         releases.make_folder()
         pending.move_to(releases / f"{self.number:010d}.json")
+        (self.output / POINTER_FILE).write_text(self.listing(), overwrite=True)
+
+    def _merge_small_parts(self, name: str) -> list[str]:
+        """Merge the newest parts, back to one that is larger than all of those together.
+
+        A row is thus rewritten only when the part that holds it has about doubled.
+        """
+        dataset = self.datasets[name]
+        sizes = [(self.output / part).size() for part in dataset.parts]
+        first = len(sizes) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        rows = self._load(replace(dataset, parts=dataset.parts[first:]))
+        rows = rows.withColumn(_RELEASE_COLUMN, F.lit(self.number - 1))
+        return dataset.parts[:first] + self._store(f"{name}.merged", rows).parts
 
     def _store(
         self,
@@ -171,7 +226,7 @@ def latest_release(spark: SparkSession, output: str) -> Release:
         return Release(folder)
     stored = json.loads(newest.read_text())
     datasets = {name: Dataset(**fields) for name, fields in stored["datasets"].items()}
-    return Release(folder, stored["number"], datasets, stored["marks"])
+    return Release(folder, stored["number"], datasets, stored["marks"], stored.get("folders", {}))
 
 
 @contextmanager

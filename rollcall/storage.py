@@ -30,6 +30,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it is missing."""
         entries = self._files.listStatus(self._path) if self.exists() else []
@@ -48,9 +52,9 @@ class Location:
         finally:
             stream.close()
 
-    def write_bytes(self, content: bytes) -> None:
-        """Create a small file, failing if it exists."""
-        stream = self._files.create(self._path, False)
+    def write_bytes(self, content: bytes, overwrite: bool = False) -> None:
+        """Create a small file, by default failing if it exists."""
+        stream = self._files.create(self._path, overwrite)
         try:
             stream.write(content)
         finally:
@@ -60,9 +64,9 @@ class Location:
         """The content of a small UTF-8 file."""
         return self.read_bytes().decode()
 
-    def write_text(self, text: str) -> None:
-        """Create a small UTF-8 file, failing if it exists."""
-        self.write_bytes(text.encode())
+    def write_text(self, text: str, overwrite: bool = False) -> None:
+        """Create a small UTF-8 file, by default failing if it exists."""
+        self.write_bytes(text.encode(), overwrite)
 
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder, failing if the target exists."""

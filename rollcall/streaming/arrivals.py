@@ -1,18 +1,18 @@
 """Folders in which rows arrive as Parquet files, and backfills of stored tables through them."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from itertools import pairwise
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from rollcall.concurrency import run_together
 from rollcall.operators.sizing import task_count
+from rollcall.session import settings_changed
 from rollcall.storage import Location, OwnFolder
 
 _MIN_STATE_PARTITIONS = 4
@@ -44,15 +44,23 @@ def backfill(
 
     The tables are cut once into the same stretches of time, which wait in ``<folder>/backlog``.
     Each is moved to ``<folder>/inbox/<position of its table>`` and read to its end before the next,
-    so no row is ever late. Run again, a backfill delivers only what is still waiting.
+    so no row is ever late. Run again, a backfill delivers what is still waiting, and then one more
+    stretch if the tables have gained rows beyond the last.
     """
     spark = tables[0].sparkSession
     root = Location(spark, folder)
     backlog, inbox = root / "backlog", root / "inbox"
+    start, end = _time_span(tables, time_column)
+    unfinished = OwnFolder(root, "backlog")
     if not backlog.exists():
-        unfinished = OwnFolder(root, "backlog")
-        _write_stretches(tables, _stretches(tables, time_column, batches), unfinished)
+        cuts = [start + (end - start) * number // batches for number in range(batches + 1)]
+        _write_stretches(tables, time_column, cuts, 0, unfinished)
         unfinished.move_to(backlog)
+    elif (covered := int(backlog.names()[-1].rpartition("_")[2])) < end:
+        _write_stretches(tables, time_column, [covered, end], len(backlog.names()), unfinished)
+        (stretch,) = unfinished.names()
+        (unfinished / stretch).move_to(backlog / stretch)
+        unfinished.remove()
     streams = [
         read_arrivals(spark, f"{inbox.uri}/{position}", table.schema)
         for position, table in enumerate(tables)
@@ -60,50 +68,37 @@ def backfill(
     for stretch in backlog.names():
         for position in (backlog / stretch).names():
             (backlog / stretch / position).move_to(inbox / position / stretch)
-        with _starting, _sized_for(tables):
+        with _starting, settings_changed(spark, _sized_for(tables)):
             job = start_job(*streams)
         job.awaitTermination()
 
 
-def _stretches(tables: Sequence[DataFrame], time_column: str, count: int) -> list[Column]:
-    """Conditions that divide the time from the first row to the last into equal parts."""
+def _time_span(tables: Sequence[DataFrame], time_column: str) -> tuple[int, int]:
+    """The microsecond of the first row, and that after the last."""
     micros = F.unix_micros(time_column).alias("at")
     times = reduce(DataFrame.union, (table.select(micros) for table in tables))
     first, last = times.agg(F.zeroifnull(F.min("at")), F.zeroifnull(F.max("at"))).first()
-    cuts = (first + (last + 1 - first) * number // count for number in range(count + 1))
-    bounds = pairwise(F.timestamp_micros(F.lit(cut)) for cut in cuts)
-    return [(F.col(time_column) >= start) & (F.col(time_column) < end) for start, end in bounds]
+    return first, last + 1
 
 
 def _write_stretches(
-    tables: Sequence[DataFrame], stretches: Sequence[Column], folder: Location
+    tables: Sequence[DataFrame], time_column: str, cuts: list[int], first: int, folder: Location
 ) -> None:
-    writes = (
-        partial(table.where(stretch).write.parquet, f"{folder.uri}/{number:06d}/{position}")
-        for number, stretch in enumerate(stretches)
-        for position, table in enumerate(tables)
-    )
+    """Write the rows between neighbouring cuts to folders named after their number and end."""
+    at, writes = F.col(time_column), []
+    for number, (start, end) in enumerate(pairwise(cuts), first):
+        inside = (at >= F.timestamp_micros(F.lit(start))) & (at < F.timestamp_micros(F.lit(end)))
+        for position, table in enumerate(tables):
+            path = f"{folder.uri}/{number:06d}_until_{end}/{position}"
+            writes.append(partial(table.where(inside).write.parquet, path))
     run_together(folder.spark, *writes)
 
 
-@contextmanager
-def _sized_for(tables: Sequence[DataFrame]) -> Iterator[None]:
-    """Adjust the session's settings for as long as it takes a stream to start and copy them.
+def _sized_for(tables: Sequence[DataFrame]) -> dict[str, str]:
+    """The settings for a stream to copy from the session when it starts.
 
     Every partition of state writes files in every batch, so a short history gets fewer partitions
-    than the session would give it. Expired state is left for the next delivery to clear.
+    than the session would give it.
     """
-    settings = tables[0].sparkSession.conf
     partitions = task_count(_BYTES_PER_STATE_PARTITION, _MIN_STATE_PARTITIONS, *tables)
-    changes = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    before = {name: settings.get(name) for name in changes}
-    try:
-        for name, value in changes.items():
-            settings.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            settings.set(name, value)
+    return {"spark.sql.shuffle.partitions": str(partitions)}

@@ -3,24 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.sinks.releases import Draft, latest_release, new_release
 from rollcall.storage import temporary_steps
 
 
-def resumable_writer(stream: DataFrame, output: str, interval: str | None) -> DataStreamWriter:
-    """A writer that keeps its checkpoint in ``output``.
-
-    With an ``interval`` such as ``"1 minute"`` it keeps running. Without, it reads what has
-    arrived and stops, which suits a scheduled job.
-    """
-    writer = stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
-    if interval:
-        return writer.trigger(processingTime=interval)
-    return writer.trigger(availableNow=True)
-
-
 def publish_batches(
     stream: DataFrame, output: str, apply: Callable[[Draft, DataFrame], None], interval: str | None
 ) -> StreamingQuery:
@@ -28,6 +16,9 @@ def publish_batches(
 
     The batch number is published with the data. A batch that Spark repeats, because the job stopped
     between publishing and checkpointing, is therefore recognised and not applied again.
+
+    With an ``interval`` such as ``"1 minute"`` the job keeps running. Without, it reads what has
+    arrived and stops, which suits a scheduled job.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -43,5 +34,6 @@ def publish_batches(
             apply(release, batch)
             release.marks["batch_id"] = batch_id
 
-    writer = resumable_writer(stream, output, interval)
-    return writer.outputMode("update").foreachBatch(publish).start()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.option("checkpointLocation", f"{output}/checkpoint")
+    return writer.trigger(**trigger).outputMode("update").foreachBatch(publish).start()

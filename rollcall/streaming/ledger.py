@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.analytics.seasons import SEASON_KEY, season_attendance
 from rollcall.config import DEFAULTS
+from rollcall.operators.merging import BatchKeys
 from rollcall.reports.streaks import current_streaks, night_winners
 from rollcall.schemas import NIGHT_KEY
 from rollcall.sinks.releases import Draft
@@ -39,8 +40,8 @@ def track_streaks(ledger: DataFrame, output: str, interval: str | None = None) -
     """
 
     def apply(release: Draft, changed: DataFrame) -> None:
-        touched = release.upsert("nights", changed, NIGHT_KEY).select("league_id").distinct()
-        nights = release.read("nights").join(touched, "league_id", "left_semi")
+        touched = BatchKeys(release.upsert("nights", changed, NIGHT_KEY), ["league_id"])
+        nights = release.read("nights", touched)
         release.upsert("streaks", current_streaks(nights), ["league_id"])
 
     return publish_batches(night_winners(ledger), output, apply, interval)

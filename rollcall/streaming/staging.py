@@ -3,27 +3,21 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.config import DEFAULTS
-from rollcall.functions.dates import SECONDS_PER_DAY, utc_day
+from rollcall.functions.dates import utc_day
 from rollcall.operators.audits import header_conditions
+from rollcall.operators.merging import BatchKeys
 from rollcall.operators.sheets import HEADER_CELLS, ROSTER_COLUMNS
+from rollcall.operators.skew import join_lookup
 from rollcall.operators.venues import ALLOWED, flag_listed
 from rollcall.schemas import LINE_KEY
 from rollcall.sinks.releases import Draft
-from rollcall.streaming.delivery import publish_batches, resumable_writer
-
-PAIRED_LINES_SCHEMA = (
-    "file_id BIGINT, row_no INT, league_id BIGINT, venue STRING, game_date STRING, game_on STRING, "
-    "winner STRING, player STRING, attend STRING, eat STRING"
-)
-
-# Spark's first watermark is 1970, and rows up to then would be dropped as late. Moving all times on
-# by two thousand years keeps, for example, those stamped by a clock that was never set.
-_CLOCK_SHIFT_MICROS = 2000 * 365 * SECONDS_PER_DAY * 10**6
+from rollcall.storage import materialize
+from rollcall.streaming.delivery import publish_batches
 
 
 def monitor_headers(
@@ -53,39 +47,37 @@ def monitor_headers(
     return publish_batches(counts, output, apply, interval)
 
 
-def paired_lines(
-    headers: DataFrame, roster: DataFrame, max_hours_apart: int = 24, lateness: str = "1 day"
-) -> DataFrame:
-    """Each roster line once, with its header if that came at most ``max_hours_apart`` from it.
-
-    Rows leave the state once nothing can match them any more. For that, each stream may run out
-    of ``received_at`` order by no more than ``lateness``. State is spread by file, not by league,
-    so one key holds no more than the lines of one sheet.
-    """
-    sheets = _watermarked(headers, "header_at", lateness)
-    lines = _watermarked(roster, "line_at", lateness).dropDuplicates([*LINE_KEY, "line_at"])
-    apart = F.expr(f"INTERVAL {max_hours_apart:d} HOURS")
-    close = F.col("line_at").between(F.col("header_at") - apart, F.col("header_at") + apart)
-    joined = lines.join(sheets, (lines.file_id == sheets.file_id) & close).drop(sheets.file_id)
-    return joined.select(*LINE_KEY, "league_id", *HEADER_CELLS, *ROSTER_COLUMNS)
-
-
 def pair_lines(
-    headers: DataFrame, roster: DataFrame, output: str, interval: str | None = None
+    headers: DataFrame,
+    roster: DataFrame,
+    output: str,
+    max_hours_apart: int = 24,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Append :func:`paired_lines` to the Parquet table ``<output>/lines``.
+    """Keep ``lines``: each roster line once, with its header if stamped close enough to it.
 
-    Rows are only ever added, so Spark's file sink and its log are all that is needed.
+    Rows can be delivered days after newer ones, and a watermark would drop those. Every row is
+    therefore kept in ``arrivals``, where a batch looks up the files that it adds to.
     """
-    writer = resumable_writer(paired_lines(headers, roster), output, interval)
-    return writer.format("parquet").start(f"{output}/lines")
-
-
-def read_paired_lines(spark: SparkSession, output: str) -> DataFrame:
-    """All that :func:`pair_lines` has committed so far."""
-    return spark.read.schema(PAIRED_LINES_SCHEMA).parquet(f"{output}/lines")
-
 
-def _watermarked(stream: DataFrame, name: str, lateness: str) -> DataFrame:
-    shifted = F.timestamp_micros(F.unix_micros("received_at") + _CLOCK_SHIFT_MICROS)
-    return stream.withColumn(name, shifted).drop("received_at").withWatermark(name, lateness)
+    def pairs(sheets: DataFrame, lines: DataFrame) -> DataFrame:
+        is_header, stamp = F.col("row_no").isNull(), F.unix_micros("received_at")
+        sheets = sheets.where(is_header).select(
+            "file_id", "league_id", *HEADER_CELLS, stamp.alias("at")
+        )
+        lines = lines.where(~is_header).select(*LINE_KEY, *ROSTER_COLUMNS, "received_at")
+        close = F.abs(stamp - F.col("at")) <= max_hours_apart * 3600 * 10**6
+        joined = lines.join(sheets, "file_id").where(close)
+        return joined.select(*LINE_KEY, "league_id", *HEADER_CELLS, *ROSTER_COLUMNS)
+
+    def apply(release: Draft, batch: DataFrame) -> None:
+        fresh, earlier = batch.distinct(), batch.limit(0)
+        if "arrivals" in release.datasets:
+            fresh = materialize(fresh)
+            earlier = materialize(release.read("arrivals", BatchKeys(fresh, ["file_id"])))
+            fresh = join_lookup(fresh, earlier.select(*LINE_KEY), LINE_KEY, "left_anti")
+        fresh = release.append("arrivals", fresh)
+        release.append("lines", pairs(earlier.union(fresh), fresh).union(pairs(fresh, earlier)))
+
+    arrivals = headers.drop("file_name").unionByName(roster, allowMissingColumns=True)
+    return publish_batches(arrivals, output, apply, interval)

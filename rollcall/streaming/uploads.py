@@ -6,11 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.config import DEFAULTS
 from rollcall.operators.batches import stage_workbooks
+from rollcall.operators.merging import BatchKeys
 from rollcall.operators.staging import ledger_build
 from rollcall.operators.verdicts import repeated_lines
 from rollcall.schemas import LEDGER_COLUMNS
 from rollcall.sinks.releases import Draft, Release
 from rollcall.sources.workbooks import is_workbook_name
+from rollcall.storage import materialize
 from rollcall.streaming.delivery import publish_batches
 
 # Uploads under one name in one league are versions of one sheet.
@@ -26,8 +28,9 @@ def ingest_workbooks(
 ) -> StreamingQuery:
     """Keep the rows of each sheet's latest valid upload, in whatever order uploads arrive.
 
-    An invalid upload replaces nothing; its faults go to ``quarantine``. Read the result with
-    :func:`uploaded_ledger`.
+    An invalid upload replaces nothing; its faults go to ``quarantine``. A batch looks up its own
+    sheets in ``versions``, which has one row per sheet, and never reads the stored ledger. Read the
+    result with :func:`uploaded_ledger`.
     """
 
     def apply(release: Draft, files: DataFrame) -> None:
@@ -36,6 +39,7 @@ def ingest_workbooks(
         faults = batch.faults(venue_lists, weekday).unionByName(repeated_lines(rows, "file_id"))
         invalid = release.append("quarantine", faults).select("file_id")
         newest = _newest_uploads(release, batch.headers.join(invalid, "file_id", "left_anti"))
+        newest = release.upsert("versions", newest, _SHEET_KEY)
         # An upload without a roster keeps one row without a player, so that it replaces too.
         sheets = newest.join(rows.drop(*_SHEET_KEY), "file_id", "left")
         release.upsert("sheets", sheets, _SHEET_KEY)
@@ -53,8 +57,10 @@ def _newest_uploads(release: Release, valid: DataFrame) -> DataFrame:
     """Each sheet's last upload in a batch, unless a later one is stored already."""
     version = F.max(F.struct("uploaded_at", "file_id"))
     newest = valid.groupBy(*_SHEET_KEY).agg(version.alias("version"))
-    if "sheets" in release.datasets:
-        stored = release.read("sheets").groupBy(*_SHEET_KEY).agg(version.alias("stored"))
+    if "versions" in release.datasets:
+        newest = materialize(newest)
+        known = release.read("versions", BatchKeys(newest, _SHEET_KEY))
+        stored = known.select(*_SHEET_KEY, F.struct("uploaded_at", "file_id").alias("stored"))
         newest = newest.join(stored, _SHEET_KEY, "left").where(
             F.col("stored").isNull() | (F.col("stored") < F.col("version"))
         )

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from rollcall import Settings
+from rollcall.jobs.staged_load import merged_ledger
 from rollcall.jobs.standings import latest_load, refresh_standings
 from rollcall.plans import audits, ingestion, loading
 from rollcall.plans.preparation import ALIAS_RESOLUTION_SQL, LEDGER_BUILD_SQL, renamed_sql
@@ -85,12 +86,15 @@ def test_stopped_merge_leaves_the_earlier_ledger_and_a_restart_completes_it(
 
     with stopped():
         loading.ledger_upsert(spark, staged, output)
-    stored = latest_release(spark, output).read("ledger")
+    stored = merged_ledger(latest_release(spark, output))
     assert rows_of(stored.drop("outcome", "loaded_at")) == earlier
 
     both = write_tables(tmp_path / "both", **next_batch | {"game_ledger": earlier})
     merged = loading.ledger_upsert(spark, staged, output)
     assert_matches_sql(merged, both, loading.LEDGER_UPSERT_SQL)
+    *kept, written = latest_release(spark, output).paths("ledger")
+    assert all("/0000000001-" in path for path in kept)
+    assert spark.read.parquet(written).count() == merged.where("outcome != 'unchanged'").count()
 
 
 def test_batch_merges_into_a_ledger_loaded_from_archives(spark, odd, output, tmp_path):

@@ -81,6 +81,16 @@ def test_upserts_and_appends_stay_right_when_parts_are_merged(spark, output, mon
         assert len(release.paths("current")) <= 2
 
 
+def test_merging_leaves_a_large_part_alone(spark, output, monkeypatch):
+    monkeypatch.setattr(releases, "MAX_PARTS", 3)
+    for step, size in enumerate([50_000, 3, 2, 4, 1]):
+        with new_release(spark, output, carry_over=True) as draft:
+            draft.upsert("table", spark.range(size).withColumn("step", F.lit(step)), ["id"])
+        assert "/0000000001-" in draft.paths("table")[0]
+    assert len(draft.paths("table")) == 3
+    assert rows_of(draft.read("table").groupBy("step").count()) == [(0, 49_996), (3, 3), (4, 1)]
+
+
 def test_any_text_survives_csv(spark, output):
     pieces = ["", *' ,"\\\n\r\t\x00#\ufeff', "é\U0001f3b2", "null"]
     texts = [None, *map("".join, product(pieces, repeat=3))]

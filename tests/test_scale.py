@@ -13,13 +13,15 @@ from rollcall.analytics.circles import player_circles
 from rollcall.analytics.head_to_head import head_to_head
 from rollcall.models.odds import winner_odds
 from rollcall.models.strength import player_strength
-from rollcall.operators.merging import merge_ledger
+from rollcall.operators.merging import BatchKeys
 from rollcall.operators.ranking import with_place
-from rollcall.operators.sizing import fits_one_task
+from rollcall.operators.sizing import SINGLE_TASK_BYTES_SETTING, fits_one_task
 from rollcall.operators.skew import with_group_totals
 from rollcall.plans import models, players
+from rollcall.schemas import LEDGER_KEY
 from rollcall.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.support.events import recorded
 from tests.support.odd_tables import odd_tables
 from tests.support.queries import QUERIES, SQL
 from tests.support.tables import frame
@@ -27,6 +29,7 @@ from tests.support.tables import frame
 SIZE_DEPENDENT = [
     *(name for name, sql in SQL.items() if "AS place" in sql),
     *["staged_load_quarantine", "ledger_upsert", "alias_resolution", "player_strength"],
+    *["member_directory", "season_champions"],
 ]
 PYTHON_STEPS = {"duplicate_workbooks", "player_circles", "player_strength"}
 
@@ -74,11 +77,45 @@ def test_only_a_small_batch_is_broadcast_into_the_ledger(spark, odd, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     ledger, batch = read_table(spark, odd, "game_ledger"), odd_tables(seed=8)["game_ledger"]
     changes = frame(spark, "game_ledger", batch)
-    small = merge_ledger(ledger, changes, small_batch=len(batch))
-    large = merge_ledger(ledger, changes, small_batch=len(batch) - 1)
+    small = BatchKeys(changes, LEDGER_KEY, small_batch=len(batch))(ledger)
+    large = BatchKeys(changes, LEDGER_KEY, small_batch=len(batch) - 1)(ledger)
     assert "Broadcast" in plan_of(small)
     assert "Broadcast" not in plan_of(large)
-    assert rows_of(small) == rows_of(large)
+    assert (
+        rows_of(small)
+        == rows_of(large)
+        == rows_of(ledger.join(changes, LEDGER_KEY, "semi"), *ledger.columns)
+    )
+
+
+def test_only_oversized_groups_are_numbered_in_slices(spark, stored, configure):
+    configure(SINGLE_TASK_BYTES_SETTING, "1600")
+    board = QUERIES["attendance_count"](spark, stored)
+    assert "row_number" in plan_of(board)
+    assert "_slice" in plan_of(board)
+    assert_matches_sql(board, stored, SQL["attendance_count"])
+    configure(SINGLE_TASK_BYTES_SETTING, "100000")
+    assert "_slice" not in plan_of(QUERIES["attendance_count"](spark, stored))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "name", [name for name, query in QUERIES.items() if "output" in query.__annotations__]
+)
+def test_no_step_of_a_job_on_large_input_is_one_that_cannot_scale(spark, odd, tmp_path, name):
+    with recorded(spark, tmp_path) as events:
+        QUERIES[name](spark, odd)
+    assert events.plans
+    for plan in events.plans:
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
+        assert not re.search(
+            r"windowspecdefinition\([^,]* (ASC|DESC)|windowspecdefinition\(spec", plan
+        )
+
+
+@pytest.mark.parametrize("name", ["check_attend", "check_eat", "check_game_on"])
+def test_audit_filters_in_the_scan(spark, stored, name):
+    assert re.search(r"PushedFilters: .*Not\(In\(", plan_of(QUERIES[name](spark, stored)))
 
 
 def test_input_of_unknown_size_is_not_taken_to_be_small(spark, odd):

@@ -4,39 +4,28 @@ import random
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from rollcall.plans import streams
-from rollcall.schemas import TABLE_SCHEMAS
 from rollcall.session import CLUSTER_DEFAULTS
 from rollcall.sinks.releases import latest_release
 from rollcall.sources.tables import read_table
-from rollcall.streaming.arrivals import read_arrivals
 from rollcall.streaming.ledger import track_attendance, track_streaks
-from rollcall.streaming.staging import monitor_headers, pair_lines, read_paired_lines
+from rollcall.streaming.staging import monitor_headers, pair_lines
 from rollcall.streaming.uploads import ingest_workbooks, uploaded_ledger
 from tests.support import brute_force
 from tests.support.compare import assert_matches_sql, in_order, rows_of
+from tests.support.inbox import Inbox
 from tests.support.stops import stopped
-from tests.support.tables import arrow_table, frame, table_tuples
+from tests.support.tables import frame, table_tuples, write_tables
 from tests.support.workbooks import weekly_workbook
 
 THURSDAY = date(2018, 9, 13)
 NOON = datetime(2020, 1, 6, 12, tzinfo=UTC)
 
 
-class Inbox:
-    """A folder that a test delivers rows to, and the stream that reads it."""
-
-    def __init__(self, spark, parent, table):
-        self.folder, self.table = parent / table, table
-        self.stream = read_arrivals(spark, str(self.folder), TABLE_SCHEMAS[table])
-
-    def deliver(self, rows):
-        number = len(list(self.folder.iterdir()))
-        pq.write_table(arrow_table(self.table, rows), self.folder / ".incomplete")
-        (self.folder / ".incomplete").rename(self.folder / f"{number}.parquet")
+def read_paired_lines(spark, output):
+    return latest_release(spark, output).read("lines")
 
 
 def run_shuffled_with_stops(inbox, tables, start_job):
@@ -153,16 +142,19 @@ def test_rows_from_a_clock_that_was_never_set_are_paired(spark, output, tmp_path
     assert rows_of(read_paired_lines(spark, output), "player") == [("Ann",)]
 
 
-def test_rows_that_nothing_can_match_any_more_leave_the_state(spark, output, tmp_path):
+def test_rows_delivered_after_much_newer_ones_are_paired(spark, output, tmp_path):
     headers = Inbox(spark, tmp_path, "staged_headers")
     roster = Inbox(spark, tmp_path, "staged_roster")
-    times = list(enumerate([NOON, NOON + timedelta(weeks=1)]))
-    headers.deliver([(n, 1, "week.xlsx", None, None, None, None, at) for n, at in times])
-    roster.deliver([(n, 4, "Ann", None, None, at) for n, at in times])
-    job = pair_lines(headers.stream, roster.stream, output)
-    job.awaitTermination()
-    kept = {state.operatorName: state.numRowsTotal for state in job.lastProgress.stateOperators}
-    assert kept == {"dedupe": 1, "symmetricHashJoin": 2}
+    stamps = {1: NOON, 2: NOON, 3: NOON + timedelta(weeks=1)}
+    for with_header, with_line in [([1, 3], [2, 3]), ([], [3]), ([2], [1])]:
+        headers.deliver(
+            [(n, 1, "week.xlsx", None, None, None, None, stamps[n]) for n in with_header]
+        )
+        roster.deliver(
+            [(n, 4, "Ann", None, None, stamps[n] + timedelta(minutes=5)) for n in with_line]
+        )
+        pair_lines(headers.stream, roster.stream, output).awaitTermination()
+    assert rows_of(read_paired_lines(spark, output), "file_id") == [(1,), (2,), (3,)]
 
 
 @pytest.mark.parametrize("step", [1, -1], ids=["headers first", "lines first"])
@@ -201,3 +193,14 @@ def test_stopped_backfill_resumes_and_a_repeated_one_adds_nothing(spark, odd, ou
         standings = streams.stream_attendance_count(spark, odd, output)
         assert_matches_sql(standings, odd, streams.STREAM_ATTENDANCE_COUNT_SQL)
     assert latest_release(spark, output).marks["batch_id"] == 2
+
+
+def test_backfill_goes_on_with_rows_added_since(spark, odd, output, tmp_path):
+    rows = table_tuples(odd, "game_ledger")
+    middle = sorted(row[-1] for row in rows)[len(rows) // 2]
+    earlier = write_tables(
+        tmp_path / "earlier", game_ledger=[row for row in rows if row[-1] < middle]
+    )
+    for tables in (earlier, odd):
+        standings = streams.stream_attendance_count(spark, tables, output)
+        assert_matches_sql(standings, tables, streams.STREAM_ATTENDANCE_COUNT_SQL)
