@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.config import DEFAULTS, Timeframes
+from rollcall.config import Timeframes
 from rollcall.functions.participation import held, played
 from rollcall.operators.totals import night_totals
 from rollcall.operators.venues import venue_zone
@@ -17,9 +17,7 @@ PERCENTILES = (10, 25, 50, 75, 90, 99)
 _SKETCH_BITS = 15
 
 
-def overall_top_winners(
-    games: DataFrame, top: int = 100, timeframes: Timeframes = DEFAULTS.timeframes
-) -> DataFrame:
+def overall_top_winners(games: DataFrame, timeframes: Timeframes, top: int = 100) -> DataFrame:
     """The ``top`` winners of each timeframe by nights won, then by name and league.
 
     Spark keeps only each task's own best rows before it shuffles.

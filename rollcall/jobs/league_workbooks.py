@@ -1,21 +1,14 @@
 """Give every league a spreadsheet file that holds all its reports as named sheets."""
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.config import DEFAULTS, Timeframes
-from rollcall.operators.sizing import reusable
-from rollcall.operators.skew import join_lookup
 from rollcall.operators.timeframes import timeframe_position
+from rollcall.reports.report_set import ReportSet
 from rollcall.sinks.releases import Draft, Release, new_release
-from rollcall.sinks.spreadsheets import Sheet, write_spreadsheets
+from rollcall.sinks.spreadsheets import ROWS_PER_TAB, Sheet, write_spreadsheets
 from rollcall.sinks.xlsx import tab_name
-from rollcall.sources.xlsx import MAX_ROWS
-from rollcall.storage import temporary_steps
-
-PLACES_PER_VOLUME = 100_000
+from rollcall.storage import materialize, temporary_steps
 
 # Sheets that are not simply named after their report.
 SHEET_TITLES = {
@@ -40,64 +33,73 @@ SHEET_TITLES = {
 
 
 @temporary_steps()
-def publish_workbooks(
-    reports: Mapping[str, DataFrame],
-    output: str,
-    timeframes: Timeframes = DEFAULTS.timeframes,
-    places_per_volume: int = PLACES_PER_VOLUME,
-) -> Release:
+def publish_workbooks(reports: ReportSet, output: str, rows_per_tab: int = ROWS_PER_TAB) -> Release:
     """Publish the files of a report set, and their table of contents as ``workbooks``."""
-    spark = next(iter(reports.values())).sparkSession
-    with new_release(spark, output) as release:
-        write_workbooks(release, reports, timeframes, places_per_volume)
+    with new_release(reports.games.sparkSession, output) as release:
+        add_workbooks(release, reports, rows_per_tab)
     return release
 
 
-def write_workbooks(
-    release: Draft,
-    reports: Mapping[str, DataFrame],
-    timeframes: Timeframes = DEFAULTS.timeframes,
-    places_per_volume: int = PLACES_PER_VOLUME,
-) -> None:
-    """Add the files and their table of contents to a release."""
-    size = min(places_per_volume, (MAX_ROWS - 1) // len(timeframes))
-    sheets = [_sheet(name, report, timeframes, size) for name, report in reports.items()]
-    release.marks["workbook_folder"] = f"data/{release.run.name}/xlsx"
-    release.write("workbooks", write_spreadsheets(sheets, workbook_folder(release)))
+def add_workbooks(release: Draft, reports: ReportSet, rows_per_tab: int = ROWS_PER_TAB) -> None:
+    """Add the files, as the folder ``xlsx``, and their table of contents to a release."""
+    folder, name = release.add_folder("xlsx"), "{shelf:03d}/league_{league_id}"
+    release.write("workbooks", write_workbooks(reports, folder, name, rows_per_tab))
 
 
-def workbook_folder(release: Release) -> str:
-    """The folder that the file names in a release's ``workbooks`` are relative to."""
-    return f"{release.output.uri}/{release.marks['workbook_folder']}"
+def write_workbooks(
+    reports: ReportSet, folder: str, name: str, rows_per_tab: int = ROWS_PER_TAB
+) -> DataFrame:
+    """The result of :func:`~rollcall.sinks.spreadsheets.write_spreadsheets` for a report set."""
+    sizes = materialize(_most_rows(reports))
+    notes = _notes(reports, reports.leagues.join(sizes, "league_id", "left_semi"))
+    sheets = [_sheet(reports, report, notes.get(report)) for report in reports.by_name]
+    long_leagues = sizes.where(F.col("rows") > rows_per_tab).select("league_id")
+    return write_spreadsheets(sheets, folder, name, long_leagues, rows_per_tab)
+
 
+def _most_rows(reports: ReportSet) -> DataFrame:
+    """For each league with a file, a bound on the ``rows`` of any tab, from stored reductions.
 
-def _sheet(name: str, report: DataFrame, timeframes: Timeframes, size: int) -> Sheet:
-    """A report without its id columns, with a section per timeframe and ``size`` places a volume.
+    No report has more rows per timeframe than the ledger, and one more row may hold a note.
+    """
+    in_reports = F.col("listed_count") * len(reports.settings.timeframes)
+    counted = reports.games.select("league_id", in_reports.alias("rows")).union(
+        reports.members.select("league_id", F.lit(1))
+    )
+    return counted.groupBy("league_id").agg((F.sum("rows") + 1).alias("rows"))
+
+
+def _notes(reports: ReportSet, leagues: DataFrame) -> dict[str, DataFrame]:
+    """For each exposure report, a sentence per league that says what is being counted."""
+    settings, together = reports.settings, "night played together with"
+    subjects = {
+        "co_attendance": (settings.first_anchor_weight, together, "first_anchor"),
+        "venue_exposure": (settings.venue_weight, "game played at", "featured_venue"),
+        "co_attendance_second": (settings.second_anchor_weight, together, "second_anchor"),
+    }
+    notes = {}
+    for report, (weight, occasion, name) in subjects.items():
+        sentence = F.concat(F.lit(f"Exposure counts {weight} for every {occasion} "), name)
+        notes[report] = leagues.select("league_id", sentence.alias("note")).dropna()
+    return notes
+
+
+def _sheet(reports: ReportSet, name: str, notes: DataFrame | None) -> Sheet:
+    """A report without its id columns, with a section per timeframe.
 
     The export's timeframes overlap, so each gets its own tab and can be summed there.
     """
-    titles = [SHEET_TITLES.get(name, _title(name))]
+    report, timeframes = reports.by_name[name], reports.settings.timeframes
+    rows = report.withColumn("section", timeframe_position(report, timeframes))
     headings = {column: _title(column) for column in report.columns if not column.endswith("_id")}
     if name == "raw_export":
         del headings["timeframe"]
         titles = [tab_name(f"Data {n} - {span.label}") for n, span in enumerate(timeframes, 1)]
-        rows = _dealt_out(report, ["player"], size).withColumn("place", F.unix_date("game_date"))
-    elif "place" in report.columns:
-        rows = report.withColumn("volume", F.ceil(F.col("place") / size))
-    else:
-        rows = _dealt_out(report, report.columns, size).withColumn("place", F.lit(0))
-    return Sheet(titles, rows.withColumn("section", timeframe_position(rows, timeframes)), headings)
-
-
-def _dealt_out(report: DataFrame, together: Sequence[str], size: int) -> DataFrame:
-    """Give each ``volume`` about ``size`` rows, keeping those that agree in ``together`` in one.
-
-    Rows are dealt out by hash, since numbering them would mean sorting the whole export.
-    """
-    needed = report.groupBy("league_id").agg(F.ceil(F.count("*") / size).alias("volumes"))
-    long_leagues = reusable(needed.where(F.col("volumes") > 1))
-    volume = F.zeroifnull(F.pmod(F.xxhash64(*together), "volumes")) + 1
-    return join_lookup(report, long_leagues, ["league_id"], "left").withColumn("volume", volume)
+        return Sheet(titles, rows.withColumn("place", F.unix_date("game_date")), headings, "player")
+    titles = [SHEET_TITLES.get(name, _title(name))]
+    if "place" in report.columns:
+        return Sheet(titles, rows, headings, notes=notes)
+    return Sheet(titles, rows.withColumn("place", F.lit(0)), headings, next(iter(headings)))
 
 
 def _title(name: str) -> str:

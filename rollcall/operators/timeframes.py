@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.config import DEFAULTS, Timeframes
+from rollcall.config import Timeframes
 from rollcall.functions.dates import within
 
 # Periods and dates meet on their year. Years beyond these share the nearest one's bucket, which
@@ -14,7 +14,7 @@ _FIRST_BUCKET = 1970
 _LAST_BUCKET = 2069
 
 
-def tag_timeframes(rows: DataFrame, timeframes: Timeframes = DEFAULTS.timeframes) -> DataFrame:
+def tag_timeframes(rows: DataFrame, timeframes: Timeframes) -> DataFrame:
     """Repeat each row for every timeframe that holds its ``game_date``, led by ``timeframe``."""
     labels = F.array(*(F.when(within(timeframe), timeframe.label) for timeframe in timeframes))
     tagged = rows.select(F.explode(labels).alias("timeframe"), "*")

@@ -7,14 +7,14 @@ Spark drops the measures that the report does not use.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.config import DEFAULTS, Timeframes
+from rollcall.config import Timeframes
 from rollcall.functions.dates import block_and_bit
 from rollcall.functions.participation import ate, declined, held, is_winner, no_reply, played
 from rollcall.operators.timeframes import per_timeframe
 from rollcall.schemas import NIGHT_KEY
 
 
-def player_totals(ledger: DataFrame, timeframes: Timeframes = DEFAULTS.timeframes) -> DataFrame:
+def player_totals(ledger: DataFrame, timeframes: Timeframes) -> DataFrame:
     """Replies, meals and the latest game played, per league, timeframe and player.
 
     Only held games count. A player has zeros in a timeframe in which they were never listed.
@@ -32,7 +32,7 @@ def player_totals(ledger: DataFrame, timeframes: Timeframes = DEFAULTS.timeframe
     )
 
 
-def player_nights(ledger: DataFrame, timeframes: Timeframes = DEFAULTS.timeframes) -> DataFrame:
+def player_nights(ledger: DataFrame, timeframes: Timeframes) -> DataFrame:
     """The ``nights`` that each player played in a timeframe, as bits per ``block`` of dates."""
     block, bit = block_and_bit("game_date")
     masks = per_timeframe(
@@ -57,9 +57,7 @@ def game_summary(ledger: DataFrame) -> DataFrame:
     )
 
 
-def night_totals(
-    games: DataFrame, role: str, timeframes: Timeframes = DEFAULTS.timeframes
-) -> DataFrame:
+def night_totals(games: DataFrame, role: str, timeframes: Timeframes) -> DataFrame:
     """On how many ``nights`` each name was the venue or the winner of a held game, and the last.
 
     ``games`` is a ledger or its :func:`game_summary`, and ``role`` is the column to count by.

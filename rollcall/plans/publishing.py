@@ -89,6 +89,5 @@ def league_workbook_publish(
     release = publish_workbooks(
         report_set(*read_tables(spark, tables, *_REPORT_TABLES), settings),
         output_folder(spark, output, "league_workbook_publish"),
-        settings.timeframes,
     )
     return release.read("workbooks")

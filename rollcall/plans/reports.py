@@ -69,7 +69,7 @@ EAT_COUNT_SQL = _board_sql("player", "eat_count", "count(*)", "attend AND eat")
 def time_played(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Leaderboard of time spent playing, in days and hours."""
     totals = _totals(spark, tables, played(), settings)
-    return leaderboards.time_played(totals, settings.hours_per_game)
+    return leaderboards.time_played(leaderboards.attendance_count(totals), settings.hours_per_game)
 
 
 TIME_PLAYED_SQL = f"""

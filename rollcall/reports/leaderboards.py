@@ -46,10 +46,10 @@ def eat_count(totals: DataFrame) -> DataFrame:
     return _player_board(totals, "eat_count")
 
 
-def time_played(totals: DataFrame, hours_per_game: int = DEFAULTS.hours_per_game) -> DataFrame:
-    """Players by time at the table, as a number of hours and as days and hours."""
+def time_played(attendance: DataFrame, hours_per_game: int = DEFAULTS.hours_per_game) -> DataFrame:
+    """The :func:`attendance_count` as time at the table, in hours and in days and hours."""
     hours = F.col("attendance_count") * hours_per_game
-    return attendance_count(totals).select(
+    return attendance.select(
         *BOARD_KEY,
         "player",
         hours.alias("hours_played"),
@@ -58,12 +58,12 @@ def time_played(totals: DataFrame, hours_per_game: int = DEFAULTS.hours_per_game
     )
 
 
-def host_count(games: DataFrame, timeframes: Timeframes = DEFAULTS.timeframes) -> DataFrame:
+def host_count(games: DataFrame, timeframes: Timeframes) -> DataFrame:
     """Venues by nights on which they hosted a game."""
     return _night_board(games, "venue", "host_count", timeframes)
 
 
-def win_count(games: DataFrame, timeframes: Timeframes = DEFAULTS.timeframes) -> DataFrame:
+def win_count(games: DataFrame, timeframes: Timeframes) -> DataFrame:
     """Winners by nights won, whether or not they are on the roster."""
     return _night_board(games, "winner", "win_count", timeframes)
 
@@ -72,16 +72,14 @@ def win_count_in_zone(
     games: DataFrame,
     venue_lists: DataFrame,
     zone: str,
-    timeframes: Timeframes = DEFAULTS.timeframes,
+    timeframes: Timeframes,
 ) -> DataFrame:
     """Winners by nights won at venues ``inside`` or ``outside`` their league's home area."""
     zoned = venue_zone(games.select(*GAME_KEY, "game_on").distinct(), venue_lists)
     return win_count(zoned.where(F.col("zone") == zone), timeframes)
 
 
-def win_rate(
-    totals: DataFrame, games: DataFrame, timeframes: Timeframes = DEFAULTS.timeframes
-) -> DataFrame:
+def win_rate(totals: DataFrame, games: DataFrame, timeframes: Timeframes) -> DataFrame:
     """Players by nights won as a percentage of games played.
 
     A winner need not have attended, so the rate can exceed 100.
@@ -99,9 +97,7 @@ def win_rate(
     return leaderboard(rates, "player", "win_pct", "attendance_count")
 
 
-def avg_players_by_venue(
-    games: DataFrame, timeframes: Timeframes = DEFAULTS.timeframes
-) -> DataFrame:
+def avg_players_by_venue(games: DataFrame, timeframes: Timeframes) -> DataFrame:
     """Venues by the league's mean turnout on the nights they hosted.
 
     ``games`` must be a game summary. Nights on which nobody played are left out of the mean.

@@ -1,23 +1,37 @@
 """The full set of reports that a league receives."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from rollcall.concurrency import run_together
 from rollcall.config import DEFAULTS, Settings
+from rollcall.operators.sizing import reusable
 from rollcall.operators.totals import game_summary, player_nights, player_totals
 from rollcall.operators.venues import INSIDE, OUTSIDE
 from rollcall.reports import attributes, export, exposure, leaderboards, recency, shares
 from rollcall.storage import materialize
 
 
+@dataclass(frozen=True)
+class ReportSet:
+    """The reports in the order in which they are presented, and what they were made from."""
+
+    by_name: dict[str, DataFrame]
+    games: DataFrame
+    members: DataFrame
+    leagues: DataFrame
+    settings: Settings
+
+
 def report_set(
     ledger: DataFrame,
     leagues: DataFrame,
     venue_lists: DataFrame,
     members: DataFrame,
     settings: Settings = DEFAULTS,
-) -> dict[str, DataFrame]:
-    """All 22 reports by name, in the order in which they are presented.
+) -> ReportSet:
+    """All 22 reports.
 
     The reports share three stored reductions of the ledger. Only the export and the venue
     exposure read the ledger itself.
@@ -29,9 +43,10 @@ def report_set(
         lambda: materialize(player_nights(ledger, spans)),
         lambda: materialize(game_summary(ledger)),
     )
+    attendance = reusable(leaderboards.attendance_count(totals))
     builders = {
         "raw_export": lambda: export.raw_export(ledger, spans),
-        "attendance_count": lambda: leaderboards.attendance_count(totals),
+        "attendance_count": lambda: attendance,
         "host_count": lambda: leaderboards.host_count(games, spans),
         "win_count": lambda: leaderboards.win_count(games, spans),
         "win_count_outside": lambda: leaderboards.win_count_in_zone(
@@ -42,7 +57,7 @@ def report_set(
         ),
         "win_rate": lambda: leaderboards.win_rate(totals, games, spans),
         "last_win": lambda: recency.last_win(games),
-        "time_played": lambda: leaderboards.time_played(totals, settings.hours_per_game),
+        "time_played": lambda: leaderboards.time_played(attendance, settings.hours_per_game),
         "no_reply_count": lambda: leaderboards.no_reply_count(totals),
         "avg_players_by_venue": lambda: leaderboards.avg_players_by_venue(games, spans),
         "games_held_share": lambda: shares.games_held_share(games, spans),
@@ -67,4 +82,4 @@ def report_set(
     reports = dict(zip(builders, run_together(ledger.sparkSession, *builders.values())))
     for name, words in settings.captions.items():
         reports[name] = exposure.with_captions(reports[name], *words)
-    return reports
+    return ReportSet(reports, games, members, leagues, settings)

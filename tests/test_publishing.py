@@ -10,20 +10,24 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from rollcall.config import DEFAULTS
-from rollcall.jobs.league_workbooks import publish_workbooks, workbook_folder
+from rollcall.config import DEFAULTS, Settings, Timeframe
+from rollcall.jobs.league_workbooks import publish_workbooks
 from rollcall.plans import publishing
+from rollcall.plans.common import TIMEFRAMES_SQL
+from rollcall.plans.ingestion import archives_to_report_set
 from rollcall.reports.report_set import report_set
 from rollcall.sinks.releases import latest_release
-from rollcall.sinks.spreadsheets import Sheet, write_spreadsheets
+from rollcall.sinks.spreadsheets import ROWS_PER_TAB, Sheet, write_spreadsheets
 from rollcall.sinks.xlsx import tab_name
 from rollcall.sources.tables import read_tables
-from tests.support.brute_force import read_tabs
-from tests.support.compare import assert_matches_sql, in_order, rows_of
+from tests.support.brute_force import loaded_tables, read_tabs
+from tests.support.compare import arrow_rows, assert_matches_sql, in_order, rows_of
 from tests.support.stops import stopped
 from tests.support.tables import run_sql, write_tables
 
 LABELS = [timeframe.label for timeframe in DEFAULTS.timeframes]
+INPUTS = ["game_ledger", "leagues", "venue_lists", "member_profiles"]
+CUT = date(2018, 3, 1)
 
 EXPORT_SQL, *OTHER_SQL = publishing.REPORT_SQL_BY_NAME.values()
 SHEET_SQL = [
@@ -82,34 +86,38 @@ def as_cell(value):
 
 
 def sheet_rows(tab):
-    """A tab's headings and rows, with the file format's escapes undone."""
+    """A tab's headings and rows below any note, with the file format's escapes undone."""
     height, width = (max(numbers) for numbers in zip(*tab))
     cells = {
         address: (kind, re.sub("_x([0-9A-F]{4})_", lambda code: chr(int(code[1], 16)), value))
         for address, (kind, value) in tab.items()
     }
-    rows = [[cells.get((r, c)) for c in range(1, width + 1)] for r in range(1, height + 1)]
+    top = 1 if (1, width) in cells else 2
+    rows = [[cells.get((r, c)) for c in range(1, width + 1)] for r in range(top, height + 1)]
     return [value for _, value in rows[0]], rows[1:]
 
 
-@pytest.mark.parametrize("places_per_volume", [1000, 20])
-def test_spreadsheets_hold_every_row_of_every_report(spark, odd, output, places_per_volume):
-    inputs = read_tables(spark, odd, "game_ledger", "leagues", "venue_lists", "member_profiles")
-    release = publish_workbooks(report_set(*inputs), output, places_per_volume=places_per_volume)
+@pytest.mark.parametrize("rows_per_tab", [ROWS_PER_TAB, 20])
+def test_spreadsheets_hold_every_row_of_every_report(spark, odd, output, rows_per_tab):
+    release = publish_workbooks(report_set(*read_tables(spark, odd, *INPUTS)), output, rows_per_tab)
 
-    folder, contents = local_path(workbook_folder(release)), rows_of(release.read("workbooks"))
-    files = {row[2]: read_tabs((folder / row[2]).read_bytes()) for row in contents if row[3] == 1}
+    folder, contents = local_path(release.folder("xlsx")), rows_of(release.read("workbooks"))
+    files = {name: read_tabs((folder / name).read_bytes()) for name in {row[3] for row in contents}}
     assert len(files) == sum(path.is_file() for path in folder.rglob("*"))
-    assert (max(row[1] for row in contents) > 1) == (places_per_volume == 20)
-    found = defaultdict(list)
-    for league, _, file_name, sheet_no, title, row_count in contents:
-        assert list(files[file_name])[sheet_no - 1] == title
+    assert (max(row[1] for row in contents) > 1) == (rows_per_tab == 20)
+    found, titles = defaultdict(list), {}
+    for league, part, parts, file_name, sheet_no, title, row_count in contents:
+        titles.setdefault(file_name, [f"Part {part} of {parts}"] * (parts > 1)).append(title)
         headings, rows = sheet_rows(files[file_name][title])
-        assert len(rows) == row_count
+        assert (part > 1) <= len(rows) == row_count <= rows_per_tab
+        assert sum(row[0] == league for row in found[sheet_no]) >= (part - 1) * rows_per_tab - 1
+        found[sheet_no] += [(league, *row) for row in rows]
         if headings[0] == "Timeframe" and headings[-1] == "Place":
-            order = [(LABELS.index(row[0][1]), int(row[-1][1])) for row in rows]
+            order = [(row[0], LABELS.index(row[1][1]), int(row[-1][1])) for row in found[sheet_no]]
             assert order == sorted(order)
-        found[sheet_no] += [(league, *row) for row in rows]
+    assert titles == {name: list(tabs) for name, tabs in files.items()}
+    dates_and_players = [(row[0], row[1], row[4] or ("text", "")) for row in found[3]]
+    assert dates_and_players == sorted(dates_and_players)
 
     for sheet_no, sql in enumerate(SHEET_SQL, start=1):
         expected = [
@@ -127,6 +135,61 @@ def test_spreadsheets_list_as_many_rows_as_the_reports_have(spark, tables):
     assert not found
 
 
+def test_league_is_split_only_if_one_tab_is_too_long(spark, tmp_path, output):
+    # Together, the three tabs of the export hold twice what one may.
+    days = [date(2018, 9, 6), date(2018, 9, 13)]
+    ledger = [(1, day, None, False, f"Player {n}") for day in days for n in range(10)]
+    tables = write_tables(tmp_path, game_ledger=ledger)
+    reports = report_set(*read_tables(spark, tables, *INPUTS))
+    contents = publish_workbooks(reports, output, rows_per_tab=20).read("workbooks")
+    assert set(rows_of(contents, "file_name", "parts")) == {("001/league_1.xlsx", 1)}
+
+
+def test_league_of_a_hundred_thousand_rows_gets_one_file(spark, stored):
+    tables = str(Path(stored).with_name("sf0.1"))
+    largest = "SELECT league_id, count(*) FROM game_ledger GROUP BY 1 ORDER BY 2 DESC LIMIT 1"
+    ((league, rows),) = arrow_rows(run_sql(tables, largest))
+    contents = publishing.league_workbook_publish(spark, tables)
+    all_data = contents.where(f"league_id = {league} AND sheet_no = 3")
+    assert rows_of(all_data, "parts", "row_count") == [(1, rows)]
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [
+        Settings(season_start=date(2017, 9, 1)),
+        Settings(custom_timeframes=(Timeframe("Early", end=CUT), Timeframe("Late", CUT))),
+    ],
+    ids=["another season start", "custom timeframes"],
+)
+def test_every_job_reports_on_the_chosen_timeframes(spark, stored, tmp_path, settings):
+    spans = " UNION ALL ".join(
+        f"""SELECT '{span.label}' AS timeframe, DATE '{span.start or "-infinity"}' AS opens,
+                   DATE '{span.end or "infinity"}' AS closes"""
+        for span in settings.timeframes
+    )
+    expected = {
+        n: sql.replace(TIMEFRAMES_SQL, spans) for n, sql in publishing.REPORT_SQL_BY_NAME.items()
+    }
+    loaded = loaded_tables(stored, tmp_path / "loaded")
+    for job, tables in [(publishing.report_set_write, stored), (archives_to_report_set, loaded)]:
+        job(spark, stored, str(tmp_path / "reports"), settings)
+        release = latest_release(spark, str(tmp_path / "reports"))
+        for name, sql in expected.items():
+            assert_matches_sql(release.read(name), tables, sql)
+
+    contents = publishing.league_workbook_publish(spark, stored, settings=settings)
+    report_no = F.greatest(
+        F.col("sheet_no") - len(settings.timeframes), F.lit(0)
+    ).alias("report_no")
+    sizes = contents.where("row_count > 0").groupBy(report_no, "league_id").sum("row_count")
+    counted = (
+        f"SELECT {n}, league_id, count(*) FROM ({sql}) GROUP BY 2"
+        for n, sql in enumerate(expected.values())
+    )
+    assert rows_of(sizes) == arrow_rows(run_sql(stored, " UNION ALL ".join(counted)))
+
+
 def test_tab_names_are_made_acceptable():
     assert tab_name("Data 1 - 2018/19 [autumn to late spring]") == "Data 1 - 2018-19 -autumn to lat"
 
@@ -138,8 +201,9 @@ def test_retried_tasks_leave_each_file_once(spark, tmp_path):
             raise RuntimeError("lost by the test")
         return True
 
-    rows = spark.range(30).selectExpr("id % 3 league_id", "1 volume", "1 section", "id place")
-    contents = write_spreadsheets([Sheet(["Places"], rows, {"place": "Place"})], str(tmp_path))
+    rows = spark.range(30).selectExpr("id % 3 league_id", "1 section", "id place")
+    sheets, no_leagues = [Sheet(["Places"], rows, {"place": "Place"})], rows.limit(0)
+    contents = write_spreadsheets(sheets, str(tmp_path), "{league_id}", no_leagues)
 
     written = rows_of(contents.where(lost_at_first("file_name")), "file_name")
 

@@ -13,6 +13,8 @@ from rollcall.reports.report_set import report_set
 from tests.support.compare import rows_of
 from tests.support.tables import frame
 
+SPANS = Settings().timeframes
+
 # Date, venue, held, winner, and attend and eat of the players A, B and C; "-" is no reply.
 GAMES = [
     ("2017-09-07", "Home", True, "A", "YY YN --"),
@@ -88,7 +90,7 @@ def inputs(spark, ledger):
 
 @pytest.fixture(scope="module")
 def reports(inputs):
-    return report_set(*inputs)
+    return report_set(*inputs).by_name
 
 
 @pytest.mark.parametrize("name", EXPECTED)
@@ -125,7 +127,7 @@ def test_cancelled_game_is_not_a_missing_week(ledger):
 
 def test_captions_surround_the_exposure(inputs):
     settings = Settings(captions={"venue_exposure": ("has rung the bell", "times")})
-    captioned = report_set(*inputs, settings)["venue_exposure"]
+    captioned = report_set(*inputs, settings).by_name["venue_exposure"]
     assert all_data(captioned)[0] == (1, "All Data", "A", "has rung the bell", 6, "times", 1)
 
 
@@ -144,14 +146,15 @@ def test_season_start_moves_the_timeframes(ledger):
 def test_absent_winner_can_exceed_a_hundred_percent(spark):
     games = [("2018-09-13", None, True, "A", "YY YY"), ("2018-09-20", None, True, "A", "NN YY")]
     ledger = ledger_of(spark, games)
-    rates = leaderboards.win_rate(player_totals(ledger), ledger)
+    rates = leaderboards.win_rate(player_totals(ledger, SPANS), ledger, SPANS)
     assert all_data(rates, "player", "win_pct") == [("A", 200.0), ("B", 0.0)]
 
 
 def test_game_without_players_is_hosted_and_dates_absences_but_is_not_averaged(spark):
     games = [("2018-09-13", "Home", True, "A", "YY"), ("2018-09-20", "Home", True, "A", "NN")]
     ledger = ledger_of(spark, games)
-    averages = leaderboards.avg_players_by_venue(game_summary(ledger))
-    assert all_data(leaderboards.host_count(ledger), "host_count") == [(2,)]
+    averages = leaderboards.avg_players_by_venue(game_summary(ledger), SPANS)
+    assert all_data(leaderboards.host_count(ledger, SPANS), "host_count") == [(2,)]
     assert all_data(averages, "avg_player_count") == [(1.0,)]
-    assert all_data(recency.last_played(player_totals(ledger), ledger), "days_since") == [(7,)]
+    absences = recency.last_played(player_totals(ledger, SPANS), ledger, SPANS)
+    assert all_data(absences, "days_since") == [(7,)]
