@@ -3,16 +3,16 @@
 import argparse
 import calendar
 import inspect
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import date
 
 from rollcall.config import DEFAULTS, Settings
 from rollcall.plans.catalog import named_queries
+from rollcall.plans.common import output_folder
 from rollcall.session import cluster_session, local_session
 from rollcall.sinks.formats import FORMATS
-from rollcall.sinks.releases import new_release
+from rollcall.sinks.releases import POINTER_FILE, Release, latest_release, new_release
 
 # The options that are handed to a query as they are, by the name of its parameter.
 _QUERY_OPTIONS = {
@@ -23,7 +23,10 @@ _QUERY_OPTIONS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the query that the arguments name and show its first rows."""
+    """Run the query that the arguments name, show its first rows and say where its files lie.
+
+    Ends with a failure status if archives were to be loaded and no league's were.
+    """
     queries = named_queries()
     parser = _parser(queries)
     given = vars(parser.parse_args(argv))
@@ -35,14 +38,37 @@ def main(argv: Sequence[str] | None = None) -> None:
     chosen = {field.name: given[field.name] for field in fields(Settings) if field.name in given}
     offered = given | {"settings": Settings(**chosen)}
 
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("rollcall").setLevel(logging.INFO)
     spark = local_session(given["local"]) if "local" in given else cluster_session()
+    if "output" in accepted:
+        output = offered["output"] = output_folder(spark, output, name)
     result = queries[name](spark, **{key: offered[key] for key in accepted if key in offered})
     if output and "output" not in accepted:
         with new_release(spark, output) as release:
             result = release.write(name, result)
     result.show(given["show"], truncate=False)
+    if output:
+        release = latest_release(spark, output)
+        _print_paths(release)
+        if "rejected_leagues" in release.datasets:
+            _print_rejections(release, given["show"])
+            if release.read("ledger").isEmpty():
+                raise SystemExit("No league was loaded.")
+
+
+def _print_paths(release: Release) -> None:
+    folder = release.output.uri
+    print(f"Published, as listed in {folder}/{POINTER_FILE}:\n{release.listing()}")
+    if "deliveries" in release.datasets:
+        print(f"Each league's output.xlsx and status.txt are in {folder}/<league_id>/")
+    if unused := release.unused_runs():
+        print("Folders of earlier runs that are no longer needed:", *unused, sep="\n")
+
+
+def _print_rejections(release: Release, shown: int) -> None:
+    rejected = release.read("rejected_leagues")
+    print(f"Leagues rejected: {rejected.count()}")
+    for league in rejected.orderBy("league_id").take(shown):
+        print(f"league {league.league_id}: {league.message}")
 
 
 def _parser(queries: Mapping[str, Callable]) -> argparse.ArgumentParser:

@@ -4,28 +4,25 @@ A league is loaded whole or not at all, and one league's fault never holds up an
 rebuilds from all archives, which is how late ones are picked up.
 """
 
-import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollcall.concurrency import run_together
 from rollcall.config import DEFAULTS, Settings
-from rollcall.jobs.league_workbooks import write_workbooks
+from rollcall.jobs.league_workbooks import add_workbooks
 from rollcall.jobs.reporting import write_reports
 from rollcall.operators.aliases import rename, resolve_aliases
-from rollcall.operators.audits import check_unique, missing_weeks
+from rollcall.operators.audits import missing_weeks
 from rollcall.operators.batches import stage_archives
 from rollcall.operators.skew import join_lookup
 from rollcall.operators.staging import ledger_build
-from rollcall.operators.verdicts import first_violation
-from rollcall.reports.report_set import report_set
+from rollcall.operators.verdicts import first_archive_fault, member_name, repeated_lines
+from rollcall.reports.report_set import ReportSet, report_set
 from rollcall.schemas import LEDGER_COLUMNS
 from rollcall.sinks.releases import Draft, Release, new_release
 from rollcall.storage import materialize, temporary_steps
 
-_log = logging.getLogger(__name__)
-
 
 @temporary_steps()
 def validate_archives(
@@ -33,9 +30,8 @@ def validate_archives(
 ) -> Release:
     """Publish ``faults``, every bad file and cell of the archives, without loading anything."""
     faults = stage_archives(archives).faults(venue_lists, settings.weekday)
-    member_name = F.when(F.col("file_id.member_no").isNotNull(), F.col("file_name"))
-    located = faults.withColumn("member_name", member_name).select(
-        "file_id.archive_id", "league_id", "member_name", "row_no", "rule", "bad_value"
+    located = faults.select(
+        "file_id.archive_id", "league_id", member_name(), "row_no", "rule", "bad_value"
     )
     with new_release(archives.sparkSession, output) as release:
         release.write("faults", located)
@@ -52,7 +48,7 @@ def load_archives(
 ) -> Release:
     """Publish the sound leagues' ``ledger`` and ``missing_weeks``, and ``rejected_leagues``."""
     with new_release(archives.sparkSession, output) as release:
-        _write_ledger(release, archives, venue_lists, aliases, settings)
+        write_ledger(release, archives, venue_lists, aliases, settings)
     return release
 
 
@@ -73,18 +69,29 @@ def load_and_report(
     ``with_workbooks`` adds a spreadsheet file for each of those leagues to the same release.
     """
     with new_release(archives.sparkSession, output) as release:
-        ledger = _write_ledger(release, archives, venue_lists, aliases, settings)
-        loaded = ledger.select("league_id").distinct()
-        loaded_members = materialize(join_lookup(members, loaded, ["league_id"]))
-        reports = report_set(ledger, leagues, venue_lists, loaded_members, settings)
-        write_reports(release, reports, settings.timeframes, file_format)
+        ledger = write_ledger(release, archives, venue_lists, aliases, settings)
+        reports = reports_of_loaded(ledger, leagues, venue_lists, members, settings)
+        write_reports(release, reports, file_format)
         if with_workbooks:
-            stored = {name: release.read(name) for name in reports}
-            write_workbooks(release, stored, settings.timeframes)
+            stored = {name: release.read(name) for name in reports.by_name}
+            add_workbooks(release, replace(reports, by_name=stored))
     return release
 
 
-def _write_ledger(
+def reports_of_loaded(
+    ledger: DataFrame,
+    leagues: DataFrame,
+    venue_lists: DataFrame,
+    members: DataFrame,
+    settings: Settings,
+) -> ReportSet:
+    """The report set without the members of leagues that have no rows in the ledger."""
+    loaded = ledger.select("league_id").distinct()
+    loaded_members = materialize(join_lookup(members, loaded, ["league_id"]))
+    return report_set(ledger, leagues, venue_lists, loaded_members, settings)
+
+
+def write_ledger(
     release: Draft,
     archives: DataFrame,
     venue_lists: DataFrame,
@@ -97,16 +104,14 @@ def _write_ledger(
         lambda: stage_archives(archives),
         lambda: materialize(resolve_aliases(aliases)),
     )
-    rows = materialize(rename(ledger_build(batch.headers, batch.roster), lookup))
+    rows = materialize(rename(ledger_build(batch.headers, batch.roster, "file_name"), lookup))
     gaps = missing_weeks(rows, settings.weekday)
-    reasons = first_violation(
+    reasons = first_archive_fault(
         batch.faults(venue_lists, settings.weekday),
-        check_unique(rows),
+        repeated_lines(rows),
         gaps if settings.reject_missing_weeks else None,
     )
     rejected = release.write("rejected_leagues", reasons).select("league_id")
-    if count := rejected.count():
-        _log.info("leagues rejected: %d; the dataset rejected_leagues says why", count)
     release.write_all(
         {
             "ledger": rows.join(rejected, "league_id", "left_anti").select(*LEDGER_COLUMNS),

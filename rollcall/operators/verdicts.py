@@ -9,33 +9,36 @@ from rollcall.operators.staging import HEADER_ROW
 from rollcall.schemas import LEDGER_KEY, NIGHT_KEY
 
 
-def first_violation(
-    faults: DataFrame, duplicates: DataFrame, gaps: DataFrame | None = None
-) -> DataFrame:
+def first_violation(faults: DataFrame, duplicates: DataFrame) -> DataFrame:
     """The fault that stops each league's load, with a ``message``; no row for a sound league.
 
     Faults in files come first, by file name, file, row and rule. Then come ``duplicates``, as
-    found by ``check_unique``, and last ``gaps``, where missing weeks are to stop a load.
+    found by ``check_unique``.
     """
-    candidates = faults.unionByName(
-        _ledger_faults(duplicates, "duplicate", "player"), allowMissingColumns=True
-    )
+    repeats = _ledger_faults(duplicates, "duplicate", "player")
+    candidates = faults.unionByName(repeats, allowMissingColumns=True)
+    return _first_fault(candidates, F.col("file_name").isNull(), F.col("file_name"))
+
+
+def first_archive_fault(
+    faults: DataFrame, repeats: DataFrame, gaps: DataFrame | None = None
+) -> DataFrame:
+    """Like :func:`first_violation` for archives, naming a file for a duplicate too.
+
+    Unreadable archives come first, then the other ``faults``, then the :func:`repeated_lines`, and
+    last ``gaps``, where missing weeks are to stop a load.
+    """
+    candidates = faults.unionByName(repeats).withColumn("game_date", F.lit(None).cast("date"))
     if gaps is not None:
-        candidates = candidates.unionByName(
-            _ledger_faults(gaps, "missing_week", "game_date"), allowMissingColumns=True
-        )
-    ordered = F.struct(
-        F.col("file_name").isNull().alias("after_files"),
-        "file_name",
-        "file_id",
-        "row_no",
-        F.array_position(F.lit(list(RULES)), F.col("rule")).alias("rule_no"),
-        "game_date",
-        "bad_value",
-        "rule",
-    )
-    earliest = candidates.groupBy("league_id").agg(F.min(ordered).alias("fault"))
-    return earliest.select("league_id", "fault.*").select(*FAULT_COLUMNS, _message())
+        missing = _ledger_faults(gaps, "missing_week", "game_date")
+        candidates = candidates.unionByName(missing, allowMissingColumns=True)
+    stage = F.array_position(F.lit(["duplicate", "missing_week"]), F.col("rule"))
+    return _first_fault(candidates, stage, member_name())
+
+
+def member_name() -> Column:
+    """The member that a fault of an archive lies in; null if the archive itself is unreadable."""
+    return F.when(F.col("rule") != "archive", F.col("file_name")).alias("member_name")
 
 
 def league_quality(headers: DataFrame, faults: DataFrame) -> DataFrame:
@@ -71,6 +74,22 @@ def file_reasons(faults: DataFrame) -> DataFrame:
     return faults.groupBy("file_id").agg(F.sort_array(F.collect_set("rule")).alias("reasons"))
 
 
+def _first_fault(candidates: DataFrame, stage: Column, name: Column) -> DataFrame:
+    ordered = F.struct(
+        stage.alias("stage"),
+        name.alias("name"),
+        "file_id",
+        "row_no",
+        F.array_position(F.lit(list(RULES)), F.col("rule")).alias("rule_no"),
+        "game_date",
+        "bad_value",
+        "rule",
+        "file_name",
+    )
+    earliest = candidates.groupBy("league_id").agg(F.min(ordered).alias("fault"))
+    return earliest.select("league_id", "fault.*").select(*FAULT_COLUMNS, _message())
+
+
 def _ledger_faults(findings: DataFrame, rule: str, value: str) -> DataFrame:
     bad_value = F.col(value).cast("string").alias("bad_value")
     return findings.select(*NIGHT_KEY, F.lit(rule).alias("rule"), bad_value)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.config import DEFAULTS, Settings
-from rollcall.jobs import archive_load, extraction
+from rollcall.jobs import archive_load, delivery, extraction
 from rollcall.operators import sheets
 from rollcall.plans.common import output_folder
 from rollcall.sources import archives
@@ -22,8 +22,7 @@ def archive_expand(spark: SparkSession, tables: str, output: str | None = None)
 
 def duplicate_workbooks(spark: SparkSession, tables: str) -> DataFrame:
     """Workbook names that a league's archives hold more than once, and whether copies differ."""
-    members = archives.expand_archives(read_table(spark, tables, "zip_archives"))
-    return archives.duplicate_workbooks(members)
+    return archives.duplicate_workbooks(read_table(spark, tables, "zip_archives"))
 
 
 def workbook_scan(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -121,6 +120,23 @@ def archives_to_report_set(
     return release.read("league_manifest")
 
 
+def league_delivery(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    zip_folder: str | None = None,
+) -> DataFrame:
+    """Answer each league's archives in its own folder: with its spreadsheet, or with a notice."""
+    release = delivery.deliver(
+        _archives(spark, tables, zip_folder),
+        *read_tables(spark, tables, "venue_lists", "name_aliases", "leagues", "member_profiles"),
+        output_folder(spark, output, "league_delivery"),
+        settings,
+    )
+    return release.read("deliveries")
+
+
 def _archives(spark: SparkSession, tables: str, zip_folder: str | None) -> DataFrame:
     """The zip files below a folder if one is named, otherwise the table of uploaded archives."""
     if zip_folder:

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.jobs.reporting import publish_member_directory
+from rollcall.plans.common import output_folder, stripped_sql
+from rollcall.plans.preparation import ALIAS_RESOLUTION_SQL, APPLY_ALIASES_SQL, renamed_sql
 from rollcall.reports import attributes
-from rollcall.sources.tables import read_table
+from rollcall.sources.tables import read_table, read_tables
 
 
 def _ranking_sql(columns: str, order: str) -> str:
@@ -52,3 +55,39 @@ ATTRIBUTE_GROUP_TOTALS_SQL = """
 SELECT league_id, home_area, count(*) AS people, sum(divorce_count)::BIGINT AS total
 FROM member_profiles GROUP BY ALL
 """
+
+
+def member_directory(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write each league's member list: one record per person, across names and profiles."""
+    release = publish_member_directory(
+        *read_tables(spark, tables, "game_ledger", "name_aliases", "member_profiles"),
+        output_folder(spark, output, "member_directory"),
+    )
+    return release.read("member_directory")
+
+
+MEMBER_DIRECTORY_SQL = f"""
+WITH lookup AS ({ALIAS_RESOLUTION_SQL}),
+listed AS (
+  SELECT league_id, player, count(DISTINCT source_player) AS names,
+         count(DISTINCT game_date) FILTER (n > 1) AS clashes,
+         count(DISTINCT game_date) FILTER (game_on AND attend) AS games,
+         min(game_date) AS first_listed, max(game_date) AS last_listed
+  FROM (SELECT *, count(*) OVER (PARTITION BY league_id, player, game_date) AS n
+        FROM ({APPLY_ALIASES_SQL})) GROUP BY ALL),
+named AS (
+  SELECT * REPLACE ({renamed_sql("player")} AS player)
+  FROM (SELECT * REPLACE ({stripped_sql("player")} AS player) FROM member_profiles) r
+  WHERE r.player IS NOT NULL),
+latest AS (
+  SELECT *, count(*) OVER person AS profiles FROM named
+  WINDOW person AS (PARTITION BY league_id, player) QUALIFY member_id = max(member_id) OVER person)
+SELECT league_id, player,
+       CASE WHEN profiles IS NULL THEN 'no_profile'
+            WHEN names IS NULL THEN 'never_listed' ELSE 'matched' END AS status,
+       coalesce(names, 0) AS name_count, coalesce(clashes, 0) AS clash_count,
+       coalesce(games, 0) AS attendance_count, first_listed, last_listed,
+       coalesce(profiles, 0) AS profile_count,
+       member_id, car, horsepower, distance_miles, divorce_count, home_area
+FROM listed FULL JOIN latest USING (league_id, player)
+"""

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.analytics import population, seasons
 from rollcall.config import DEFAULTS, Settings
+from rollcall.jobs.reporting import publish_standings_history
 from rollcall.operators.totals import player_totals
-from rollcall.plans.common import SEASON_SQL, ZONED_LEDGER_SQL
+from rollcall.plans.common import SEASON_SQL, ZONED_LEDGER_SQL, output_folder
 from rollcall.plans.reports import ATTENDANCE_COUNT_SQL, WIN_COUNT_SQL
 from rollcall.sources.tables import read_table, read_tables
 
@@ -123,3 +124,35 @@ def approx_attendance_quantiles(
     """Percentiles of all players' attendance rates, as a yardstick for any one of them."""
     totals = player_totals(read_table(spark, tables, "game_ledger"), settings.timeframes)
     return population.approx_attendance_quantiles(totals)
+
+
+def standings_backfill(
+    spark: SparkSession, tables: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Write every league's season table as it stood after each game night."""
+    ledger = read_table(spark, tables, "game_ledger")
+    folder = output_folder(spark, output, "standings_backfill")
+    return publish_standings_history(ledger, folder, settings).read("standings_history")
+
+
+STANDINGS_BACKFILL_SQL = f"""
+WITH games AS (SELECT *, {SEASON_SQL} AS season FROM game_ledger WHERE game_on),
+seen AS (
+  SELECT g.*, n.game_date AS night
+  FROM (SELECT DISTINCT league_id, season, game_date FROM games) n
+  JOIN games g USING (league_id, season) WHERE g.game_date <= n.game_date),
+plays AS (
+  SELECT league_id, season, night, player, count(*) AS attendance_count
+  FROM seen WHERE attend GROUP BY ALL),
+wins AS (
+  SELECT league_id, night, winner AS player, count(DISTINCT game_date) AS won
+  FROM seen GROUP BY league_id, night, winner),
+placed AS (
+  SELECT league_id, season, night AS game_date, player, attendance_count,
+         coalesce(won, 0) AS win_count, round(win_count / attendance_count * 100, 1) AS win_pct,
+         row_number() OVER (PARTITION BY league_id, night
+                            ORDER BY win_pct DESC, attendance_count DESC, player) AS place
+  FROM plays LEFT JOIN wins USING (league_id, night, player))
+SELECT *, lag(place) OVER (PARTITION BY league_id, season, player ORDER BY game_date) previous_place
+FROM placed
+"""

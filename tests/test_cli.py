@@ -1,6 +1,7 @@
 """The command line, settings and hand-kept tables."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from rollcall.cli import main
 from rollcall.plans.catalog import named_queries
 from rollcall.sinks.releases import latest_release
 from rollcall.sources.tables import read_table
+from tests.support.brute_force import read_tabs
 from tests.support.compare import rows_of
 from tests.support.workbooks import weekly_workbook, zipped
 
@@ -37,8 +39,11 @@ def test_one_league_from_zip_files_to_its_spreadsheet(spark, tmp_path, output, c
     options = "--season-start 2025-09-01 --weekday friday --hours-per-game 28 --format csv"
     main(["archives_to_report_set", *folders, *options.split(), "--workbooks"])
 
-    assert "row_count" in capsys.readouterr().out
-    release = latest_release(spark, output)
+    printed, release = capsys.readouterr().out, latest_release(spark, output)
+    assert "row_count" in printed
+    for listing in (printed, Path(output, "CURRENT.txt").read_text()):
+        assert f"time_played\t{release.paths('time_played')[0]}\n" in listing
+        assert f"xlsx\t{release.folder('xlsx')}\n" in listing
     assert rows_of(release.read("time_played"), "timeframe", "player", "time_played") == [
         ("All Data", "Bo, Jr", "1 days and 4 hours"),
         ("Previous Year", "Bo, Jr", "1 days and 4 hours"),
@@ -46,6 +51,51 @@ def test_one_league_from_zip_files_to_its_spreadsheet(spark, tmp_path, output, c
     assert set(rows_of(release.read("workbooks"), "file_name")) == {("001/league_1.xlsx",)}
 
 
+def test_delivery_replaces_the_spreadsheet_until_a_sheet_is_bad(tmp_path, output, capsys):
+    for name, text in HAND_KEPT_TABLES.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    spreadsheet, notice = Path(output, "1", "output.xlsx"), Path(output, "1", "status.txt")
+
+    def deliver(*roster):
+        sheet = weekly_workbook("Ann", date(2024, 9, 5), "Yes", "Ann", roster)
+        (tmp_path / "autumn.zip").write_bytes(zipped([("week.xlsx", sheet)]))
+        main(
+            [
+                "league_delivery",
+                "--tables",
+                str(tmp_path),
+                "--zip-folder",
+                str(tmp_path),
+                "--output",
+                output,
+            ]
+        )
+
+    spreadsheet.parent.mkdir(parents=True)
+    spreadsheet.write_text("an earlier one")
+    deliver(("Ann", "Yes", "No"), ("Bob", "Yes", None))
+    published = spreadsheet.read_bytes()
+    tabs = read_tabs(published)
+    assert (
+        tabs["Exposure to First Anchor"][1, 1][1]
+        == "Exposure counts 3 for every night played together with Ann"
+    )
+    assert (
+        tabs["Exposure to Featured Venue"][1, 1][1]
+        == "Exposure counts 2 for every game played at Ann"
+    )
+    assert tabs["Exposure to Second Anchor"][1, 1][1] == "Timeframe"
+    assert notice.read_text() == "published\nroster lines loaded: 2\n"
+    assert f"{output}/<league_id>/" in capsys.readouterr().out
+
+    with pytest.raises(SystemExit, match="No league"):
+        deliver(("Ann", "Maybe", "No"))
+    reason = "week.xlsx, row 4: attend must be Yes, No or blank: found 'Maybe'"
+    assert f"league 1: {reason}" in capsys.readouterr().out
+    assert notice.read_text() == f"rejected\n{reason}\n"
+    assert spreadsheet.read_bytes() == published
+
+
 def test_any_query_can_publish_its_result(spark, odd, output):
     main(["check_eat", "--tables", odd, "--output", output])
     published = latest_release(spark, output).read("check_eat")
