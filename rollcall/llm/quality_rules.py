@@ -109,10 +109,11 @@ def apply_quality_rules(
     too short or repeats too much, as null and empty texts are, whose counts are all 0. Otherwise
     the probability decides.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def measure(texts: Texts) -> Columns:
-        return {**basic_counts(texts), "probability": shared.value.probabilities(texts)}
+        probability = NgramModel(**shared.value).probabilities(texts)
+        return {**basic_counts(texts), "probability": probability}
 
     words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > thresholds.max_repeat_percent * words
