@@ -55,12 +55,27 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """An index of each distinct value in ascending order, and each element's rank among those."""
-    order = np.argsort(values)
-    runs = run_offsets(values[order])
+    """An index of each distinct value in ascending order, and each element's rank among those.
+
+    No value may be negative.
+    """
+    index_bits = len(values).bit_length()
+    if int(values.max(initial=0)) << index_bits < 2**64:
+        # Sorting numbers that carry their own index is several times faster than argsort.
+        ordered = values.astype(np.uint64) << index_bits
+        ordered |= np.arange(len(values), dtype=np.uint64)
+        ordered.sort()
+        order = (ordered & (2**index_bits - 1)).view(np.int64)
+        ordered >>= index_bits
+    else:
+        order = np.argsort(values)
+        ordered = values[order]
+    rises = np.zeros(len(values), bool)
+    rises[1:] = ordered[1:] != ordered[:-1]
     ranks = np.empty(len(values), np.int64)
-    ranks[order] = owners(runs)
-    return order[runs[:-1]], ranks
+    ranks[order] = np.cumsum(rises, out=ordered.view(np.int64))
+    rises[:1] = True
+    return order.compress(rises), ranks
 
 
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
@@ -123,7 +138,9 @@ def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     large = strings.type in (pa.large_string(), pa.large_binary())
     _, bounds, data = strings.buffers()
-    stored = np.frombuffer(bounds, np.int64 if large else np.int32, strings.offset + len(strings) + 1)
+    stored = np.frombuffer(
+        bounds, np.int64 if large else np.int32, strings.offset + len(strings) + 1
+    )
     offsets = stored[strings.offset :].astype(np.int64)
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rollcall.llm.arrays import lists, offsets_of, ranges, sums
+from rollcall.llm.arrays import groups, lists, offsets_of, sums
 from rollcall.llm.frames import store, working_tables
 from rollcall.llm.shards import (
     MESSAGE_TYPE,
@@ -92,12 +92,16 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The stored tables of a model, each cut into ``shards``, and its smoothing."""
+    """The stored tables of a model, each cut into ``shards``, and its smoothing.
+
+    A model that was trained in this application also has its training ``corpus``, as ids.
+    """
 
     vocabulary: DataFrame
     ngrams: DataFrame
     shards: int
     smoothing: Smoothing
+    corpus: DataFrame | None = None
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder, to outlive this application."""
@@ -121,7 +125,9 @@ class KatzModel:
             for entries in (unpack_all(shard["payload"]) for shard in _single_rows(batches)):
                 keys = entries[:-2]
                 ids = lists(keys.T.ravel(), np.arange(keys.shape[1] + 1) * len(keys))
-                yield pa.record_batch({"ids": ids, "count": entries[-2], "backoff": _floats(entries[-1])})
+                yield pa.record_batch(
+                    {"ids": ids, "count": entries[-2], "backoff": _floats(entries[-1])}
+                )
 
         return self.ngrams.mapInArrow(expand, "ids array<long>, count long, backoff float")
 
@@ -145,22 +151,22 @@ def train_katz(
         raise ValueError(f"order must be at least 1, not {order}")
     cores = docs.sparkSession.sparkContext.defaultParallelism
     with working_tables() as keep:
-        with working_tables() as keep_for_training:
-            with working_tables() as keep_for_counting:
-                blocks = word_blocks(docs, block_bytes)
-                tokens = token_total(blocks)
-                shards = max(ceil(tokens / shard_tokens), min(blocks.count(), cores), 1)
-                vocabulary = keep(build_vocabulary(blocks, shards))
-                corpus = keep_for_counting(id_blocks(blocks, vocabulary, shards))
-            counts = keep_for_training(_count(corpus, range(1, order + 1), shards, min_count))
+        with working_tables():
+            blocks = word_blocks(docs, block_bytes)
+            tokens = token_total(blocks)
+            shards = max(ceil(tokens / shard_tokens), min(blocks.count(), cores), 1)
+            vocabulary = keep(build_vocabulary(blocks, shards))
+            corpus = keep(id_blocks(blocks, vocabulary, shards))
+        counts = store(_count(corpus, range(1, order + 1), shards, min_count))
         smoothing = _good_turing(counts, order, tokens)
         ngrams = keep(_with_backoffs(counts.drop("histogram"), shards, smoothing))
-    return KatzModel(vocabulary, ngrams, shards, smoothing)
+    return KatzModel(vocabulary, ngrams, shards, smoothing, corpus)
 
 
 def score_documents(
     docs: DataFrame,
     model: KatzModel,
+    with_training: bool = False,
     shard_tokens: int = SHARD_TOKENS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
@@ -168,6 +174,7 @@ def score_documents(
 
     ``add_one_score`` is the same under add-one unigrams, as a baseline. Every score is finite, also
     for null and empty texts. A model without training tokens knows no word and scores 0.
+    ``with_training`` adds the rows of the model's training corpus, without reading it again.
     """
     shards, smoothing = model.shards, model.smoothing
 
@@ -179,6 +186,8 @@ def score_documents(
             blocks = word_blocks(docs, block_bytes)
             replicas = max(round(token_total(blocks) / (shards * shard_tokens)), 1)
             corpus = keep_for_scoring(id_blocks(blocks, model.vocabulary, shards, replicas))
+        if with_training:
+            corpus = model.corpus.unionByName(corpus.withColumn("block", -1 - F.col("block")))
         # One order at a time, so that only its requests and shards are in transit.
         answers = []
         for order in smoothing.orders:
@@ -198,18 +207,22 @@ class _Block:
         (self._ids,) = unpack_all(row["ids"])
         self._tokens = unpack_all(row["tokens"])[0].astype(np.int32)
 
-    def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct n-grams, and for each token the one that ends in it.
+    def ngrams(self, orders: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each order from 1, the distinct n-grams, and for each token the one that ends in it.
 
         The boundary that ends one document also starts the next. Whatever lies further back is
         unknown.
         """
-        columns = np.stack([np.roll(self._tokens, back) for back in reversed(range(order))])
-        starts = offsets_of(self.lengths)[:-1]
-        for back in range(2, order):
-            columns[-1 - back, ranges(starts, np.minimum(self.lengths, back - 1))] = UNKNOWN
-        distinct, ranks = distinct_keys(columns)
-        return self._ids[distinct], ranks
+        keys, ranks = self._ids[None], self._tokens
+        yield keys, ranks
+        for order in orders[1:]:
+            contexts = np.roll(ranks, 1) + 1
+            if order > 2:
+                contexts[offsets_of(self.lengths)[:-1]] = 0
+            examples, ranks = groups(contexts * len(self._ids) + self._tokens)
+            heads = np.insert(keys, 0, UNKNOWN, axis=1).take(contexts[examples], axis=1)
+            keys = np.vstack([heads, self._ids[self._tokens[examples]]])
+            yield keys, ranks
 
 
 def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,10 +238,10 @@ def _count(corpus: DataFrame, orders: range, shards: int, min_count: int) -> Dat
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(_Block, _single_rows(batches)):
-            for order in orders:
-                keys, ranks = block.ngrams(order)
-                entries = np.vstack([keys, np.bincount(ranks)])
-                yield send(order, block.number, entries.compress(keys[0] != UNKNOWN, axis=1), shards)
+            for keys, ranks in block.ngrams(orders):
+                known = slice(keys[0].searchsorted(UNKNOWN, "right"), None)
+                entries = np.vstack([keys[:, known], np.bincount(ranks)[known]])
+                yield send(len(keys), block.number, entries, shards)
 
     def add_up(messages: pa.Table) -> pa.Table:
         order = messages["order"][0].as_py()
@@ -276,7 +289,9 @@ def _look_up(shard: pa.Table, requests: pa.Table) -> list[np.ndarray]:
     asked = unpack(requests["payload"])
     cuts = offsets_of([keys.shape[1] for keys in asked])[1:-1]
     asked = np.concatenate(asked, axis=1)
-    entries = unpack_all(shard["payload"]) if len(shard) else np.zeros((len(asked) + 2, 0), np.int64)
+    entries = (
+        unpack_all(shard["payload"]) if len(shard) else np.zeros((len(asked) + 2, 0), np.int64)
+    )
     return np.split(values_for(asked, entries), cuts, axis=1)
 
 
@@ -334,15 +349,15 @@ def _with_backoffs(counts: DataFrame, shards: int, smoothing: Smoothing) -> Data
 def _requests(corpus: DataFrame, order: int, shards: int) -> DataFrame:
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(_Block, _single_rows(batches)):
-            yield send(order, block.number, block.ngrams(order)[0], shards)
+            *_, (keys, _) = block.ngrams(range(1, order + 1))
+            yield send(order, block.number, keys, shards)
 
     return corpus.mapInArrow(request, MESSAGE_TYPE)
 
 
 def _evaluate(block: _Block, answers: pa.Table, shards: int, smoothing: Smoothing) -> pa.Table:
     counts, backoffs = {}, {}
-    for order in smoothing.orders:
-        keys, ranks = block.ngrams(order)
+    for order, (keys, ranks) in enumerate(block.ngrams(smoothing.orders), start=1):
         found = Routing.of(keys, shards).gather(answers.filter(pc.equal(answers["order"], order)))
         counts[order], backoffs[order] = found[0][ranks], _floats(found[1])[ranks]
 

@@ -84,7 +84,7 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of six sevenths of the corpus."""
     docs = read_corpus_table(spark, tables, "documents")
     model = train_katz(docs.where(~_in_fold(7, 2)))
-    return score_documents(docs, model).select(
+    return score_documents(docs.where(_in_fold(7, 2)), model, with_training=True).select(
         "doc_id",
         _in_fold(7, 2).alias("held_out"),
         "n_tokens",

@@ -31,9 +31,12 @@ def pack(matrices: Iterable[np.ndarray]) -> list[bytes]:
     """
     compressor, packed = zstandard.ZstdCompressor(level=1), []
     for matrix in matrices:
-        steps = np.diff(matrix[0], prepend=0)
+        steps = matrix[0].copy()
+        steps[1:] -= matrix[0, :-1]
         ascends = bool(steps.min(initial=0) >= 0)
-        fields = [np.ascontiguousarray(f, "<i8") for f in ([steps, *matrix[1:]] if ascends else matrix)]
+        fields = [
+            np.ascontiguousarray(f, "<i8") for f in ([steps, *matrix[1:]] if ascends else matrix)
+        ]
         widths = [(int(field.max(initial=1)).bit_length() + 7) // 8 for field in fields]
         stream = compressor.compressobj(sum(widths) * matrix.shape[1])
         parts = [bytes([ascends, len(widths), *widths])]
@@ -73,7 +76,7 @@ def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     code = keys[0].astype(np.int64)
     for field in keys[1:]:
         radix = int(field.max(initial=0)) + 1
-        if (int(code.max(initial=0)) + 1) * radix >= 2**63:
+        if (int(code.max(initial=0)) + 1) * radix << len(code).bit_length() > 2**64:
             _, code = groups(code)
         code *= radix
         code += field
@@ -95,7 +98,8 @@ def values_for(keys: np.ndarray, entries: np.ndarray) -> np.ndarray:
     known = entries.shape[1]
     distinct, ranks = distinct_keys(np.concatenate([entries[: len(keys)], keys], axis=1))
     values = np.zeros((len(entries) - len(keys), distinct.shape[1]), np.int64)
-    values[:, ranks[:known]] = entries[len(keys) :]
+    for field, stored in zip(values, entries[len(keys) :]):
+        field[ranks[:known]] = stored
     return values.take(ranks[known:], axis=1)
 
 
@@ -103,7 +107,7 @@ class Routing:
     """The shard that each of a sender's keys belongs to."""
 
     def __init__(self, hashes: np.ndarray, shards: int) -> None:
-        targets = (hashes % shards).astype(np.min_scalar_type(shards))
+        targets = ((hashes >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
         self.positions = np.argsort(targets, kind="stable")
         self.offsets = run_offsets(targets[self.positions])
         self._shards = targets[self.positions[self.offsets[:-1]]]
@@ -153,7 +157,9 @@ def ask(
 
     def reply(rows: pa.Table, asked: pa.Table) -> pa.Table:
         payloads = pack(answer(rows, asked)) if len(asked) else []
-        return pa.table([asked["order"], asked["shard"], asked["sender"], payloads], schema=MESSAGES)
+        return pa.table(
+            [asked["order"], asked["shard"], asked["sender"], payloads], schema=MESSAGES
+        )
 
     place = ["order", "shard", "replica"]
     copies = table.withColumn("replica", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))))

@@ -26,7 +26,14 @@ BOUNDARY = "\n"
 
 BLOCK_BYTES = 6 * 2**20
 
-_DOCUMENTS = {"doc_ids": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()), "tokens": pa.binary()}
+# Messages about words carry this in place of an n-gram order.
+_WORDS = 0
+
+_DOCUMENTS = {
+    "doc_ids": pa.list_(pa.int64()),
+    "lengths": pa.list_(pa.int64()),
+    "tokens": pa.binary(),
+}
 _WORD_BLOCKS = pa.schema({**_DOCUMENTS, "words": pa.string(), "n_tokens": pa.int64()})
 _ID_BLOCKS = pa.schema({"block": pa.int64(), **_DOCUMENTS, "ids": pa.binary()})
 
@@ -62,7 +69,9 @@ def build_vocabulary(blocks: DataFrame, shards: int) -> DataFrame:
     return ranked.withColumn("id", F.col("id") + 1)
 
 
-def id_blocks(blocks: DataFrame, vocabulary: DataFrame, shards: int, replicas: int = 1) -> DataFrame:
+def id_blocks(
+    blocks: DataFrame, vocabulary: DataFrame, shards: int, replicas: int = 1
+) -> DataFrame:
     """The blocks with ascending ``ids`` in place of their words. The first is always unknown."""
 
     def answer(known: pa.Table, requests: pa.Table) -> list[np.ndarray]:
@@ -78,7 +87,8 @@ def id_blocks(blocks: DataFrame, vocabulary: DataFrame, shards: int, replicas: i
         return pa.table(columns, schema=_ID_BLOCKS)
 
     requests = _word_messages(blocks, shards).drop("payload")
-    answers = ask(vocabulary.select("shard", "word", "id", F.lit(0).alias("order")), requests, answer, replicas)
+    table = vocabulary.select("shard", "word", "id", F.lit(_WORDS).alias("order"))
+    answers = ask(table, requests, answer, replicas)
     together = blocks.groupBy("block").cogroup(answers.groupBy("sender"))
     return together.applyInArrow(rewrite, from_arrow_schema(_ID_BLOCKS))
 
@@ -112,7 +122,7 @@ def _word_messages(blocks: DataFrame, shards: int) -> DataFrame:
             routing = Routing(string_hashes(words), shards)
             counts = routing.split(np.bincount(unpack_all(block["tokens"])[0])[None])
             joined = pc.binary_join(lists(words.take(routing.positions), routing.offsets), " ")
-            messages = routing.messages(0, block["block"][0].as_py(), counts)
+            messages = routing.messages(_WORDS, block["block"][0].as_py(), counts)
             yield messages.append_column("words", joined)
 
     schema = from_arrow_schema(MESSAGES.append(pa.field("words", pa.string())))
