@@ -21,6 +21,8 @@ from rollcall.llm.key_filter import KeyFilter
 from rollcall.llm.templates import WINDOWS, windows
 from rollcall.llm.texts import id_and_text, text_column, text_slices
 
+_LEAK_KEY = ["row_key", "doc_id", "item_id", "item_key"]
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -45,10 +47,10 @@ class Matching:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """A row for each document and each ``item_id`` of the benchmark's ``text`` that it holds.
 
-    ``coverage`` is the share of the item's tokens that were found, and ``start`` and ``end`` enclose
-    them in the document's code points. A leak is ``reparameterised`` if templates cover more than
-    the item's own words do. Case, spacing and punctuation never matter. Null and empty texts match
-    nothing, and a repeated row of either table counts once.
+    ``coverage`` is the share of the item's tokens that were found, and ``start`` and ``end``
+    enclose them in the document's code points. A leak is ``reparameterised`` if templates cover
+    more than the item's own words do. Case, spacing and punctuation never matter. Null and empty
+    texts match nothing, and a repeated row of either table counts once.
     """
     with working_tables() as keep:
         items = benchmark.select("item_id", text_column()).distinct()
@@ -88,7 +90,11 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows without a leak."""
-    return keyed_rows(docs).join(leaks.select("row_key").distinct(), "row_key", "left_anti").select("doc.*")
+    return (
+        keyed_rows(docs)
+        .join(leaks.select("row_key").distinct(), "row_key", "left_anti")
+        .select("doc.*")
+    )
 
 
 def _windows(
@@ -103,7 +109,8 @@ def _windows(
                 names = others.column_names + found.column_names
                 yield pa.record_batch(others.columns + found.columns, names)
 
-    return rows.mapInArrow(scan, StructType([*rows.drop("text").schema, *from_arrow_schema(WINDOWS)]))
+    schema = StructType([*rows.drop("text").schema, *from_arrow_schema(WINDOWS)])
+    return rows.mapInArrow(scan, schema)
 
 
 def _alignments(found: DataFrame, item_windows: DataFrame, matching: Matching) -> DataFrame:
@@ -111,17 +118,16 @@ def _alignments(found: DataFrame, item_windows: DataFrame, matching: Matching) -
 
     An alignment has at most one match per window of its item, which bounds what is gathered.
     """
+
+    def fill(old: Column, place: Column) -> Column:
+        slot, new = F.col("item.first_slot") + place, F.col("doc.slots")[place]
+        return F.struct(slot.alias("slot"), old.alias("old"), new.alias("new"))
+
     matches = found.alias("doc").join(item_windows.alias("item"), "key")
     shift = (F.col("doc.position") - F.col("item.position")).alias("shift")
-    fills = F.transform(
-        "item.slots",
-        lambda old, n: F.struct(
-            (F.col("item.first_slot") + n).alias("slot"), old.alias("old"), F.col("doc.slots")[n].alias("new")
-        ),
-    )
-    aligned = matches.groupBy("row_key", "doc_id", "item_id", "item_key", "item.templated", shift).agg(
+    aligned = matches.groupBy(*_LEAK_KEY, "item.templated", shift).agg(
         _union(F.sequence("item.first_token", "item.last_token")).alias("tokens"),
-        _union(fills).alias("fills"),
+        _union(F.transform("item.slots", fill)).alias("fills"),
         F.max("item.n_tokens").alias("n_tokens"),
         F.min("doc.start").alias("start"),
         F.max("doc.end").alias("end"),
@@ -137,7 +143,7 @@ def _alignments(found: DataFrame, item_windows: DataFrame, matching: Matching) -
 
 
 def _leaks(alignments: DataFrame, matching: Matching) -> DataFrame:
-    covered = alignments.groupBy("row_key", "doc_id", "item_id", "item_key", "n_tokens").agg(
+    covered = alignments.groupBy(*_LEAK_KEY, "n_tokens").agg(
         F.size(_union(F.col("tokens"))).alias("found"),
         F.size(_union(F.when(~F.col("templated"), F.col("tokens")))).alias("verbatim"),
         F.min("start").alias("start"),
@@ -145,7 +151,8 @@ def _leaks(alignments: DataFrame, matching: Matching) -> DataFrame:
     )
     found = F.col("found")
     coverage = found / F.col("n_tokens")
-    return covered.where((found >= matching.min_tokens) | (coverage >= matching.min_coverage)).select(
+    enough = (found >= matching.min_tokens) | (coverage >= matching.min_coverage)
+    return covered.where(enough).select(
         "row_key",
         "doc_id",
         "item_id",

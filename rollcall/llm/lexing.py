@@ -16,7 +16,7 @@ _PLANE = [chr(code) for code in range(2**16)]
 def _class_of(char: str) -> int:
     category = unicodedata.category(char)
     # Kana and ideographs are written without spaces, so each stands alone, like a currency sign.
-    if category == "Sc" or char in "%°" or category == "Lo" and "぀" <= char <= "鿿":
+    if category == "Sc" or char in "%°" or category == "Lo" and "\u3040" <= char <= "\u9fff":
         return _SIGN
     return _LETTER if category[0] in "LM" else _DIGIT if category[0] == "N" else _GAP
 

@@ -55,18 +55,19 @@ class Similarity:
 
     def shingles(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all shingles and their offsets by text. A short text is one shingle."""
-        lengths = np.diff(texts.word_offsets)
-        missing = np.maximum(self.words - lengths, 0)
+        lengths = np.maximum(np.diff(texts.word_offsets), self.words)
+        missing = lengths - np.diff(texts.word_offsets)
         words = np.insert(texts.word_hashes, np.repeat(texts.word_offsets[1:], missing), 0)
-        starts = window_starts(offsets_of(lengths + missing), self.words)
-        return window_hashes(words, self.words)[starts], offsets_of(lengths + missing - self.words + 1)
+        starts = window_starts(offsets_of(lengths), self.words)
+        return window_hashes(words, self.words)[starts], offsets_of(lengths - self.words + 1)
 
     def signatures(self, texts: Texts) -> np.ndarray:
         """A row of one-byte MinHash values for each text."""
         shingles, offsets = self.shingles(texts)
         shingles = (shingles >> 32).astype(np.uint32)
         seeds = scramble(np.arange(1, self.bands * self.band_size + 1, dtype=np.uint64))
-        least = [np.minimum.reduceat(shingles * odd, offsets[:-1]) for odd in seeds.astype(np.uint32) | 1]
+        permutations = (shingles * odd for odd in seeds.astype(np.uint32) | 1)
+        least = [np.minimum.reduceat(permuted, offsets[:-1]) for permuted in permutations]
         return scramble(np.column_stack(least).astype(np.uint64)).astype(np.uint8)
 
     def posterior(self, compared: int) -> list[float]:
@@ -75,18 +76,19 @@ class Similarity:
         Under a uniform prior the similarity is Beta distributed, and its tail is a binomial sum.
         """
         trials, t = compared + 1, self.threshold
-        return list(accumulate(comb(trials, k) * t**k * (1 - t) ** (trials - k) for k in range(trials)))
+        binomial = (comb(trials, k) * t**k * (1 - t) ** (trials - k) for k in range(trials))
+        return list(accumulate(binomial))
 
     def prune(self, signatures: np.ndarray, pairs: np.ndarray, band: np.ndarray) -> np.ndarray:
         """The pairs, as columns of row numbers, that may be similar and first agree in ``band``.
 
         A pair meets in the bucket of every band that it agrees on; only the first of them keeps it.
         """
-        agreeing = np.zeros(pairs.shape[1], np.int64)
+        agreeing, size = np.zeros(pairs.shape[1], np.int64), self.band_size
         for first, stop, needed in self._steps:
-            values = np.ascontiguousarray(signatures[:, first * self.band_size : stop * self.band_size])
+            values = np.ascontiguousarray(signatures[:, first * size : stop * size])
             same = np.ascontiguousarray((values.take(pairs[0], 0) == values.take(pairs[1], 0)).T)
-            per_band = same.reshape(stop - first, self.band_size, len(band)).sum(axis=1, dtype=np.uint8)
+            per_band = same.reshape(stop - first, size, len(band)).sum(axis=1, dtype=np.uint8)
             agreeing += per_band.sum(axis=0, dtype=np.int64)
             earlier = np.arange(first, stop, dtype=np.uint8)[:, None] < band
             met_before = ((per_band == self.band_size) & earlier).any(axis=0)

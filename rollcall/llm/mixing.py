@@ -58,7 +58,9 @@ def plan_mix(
 
 def emit_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as many times as their :func:`plan_mix` says."""
-    wanted = plan.groupBy("row_key").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+    wanted = plan.groupBy("row_key").agg(
+        F.sum("copies").alias("copies"), F.count("*").alias("rows")
+    )
     # Rows with the same id, text and source cannot be told apart, and share their copies evenly.
     so_far, rows = F.col("repeat") * F.col("copies"), F.col("rows")
     share = _quotient(so_far, rows) - _quotient(so_far - F.col("copies"), rows)

@@ -144,7 +144,7 @@ def _graph(found: DataFrame, docs: DataFrame, how: Bootstrapping) -> DataFrame:
     specific = supported.join(_occurrences(docs, KeyFilter(supported)), "key").where(
         F.col("uses") >= how.min_specificity * F.col("occurrences")
     )
-    return join_lookup(edges.select("pattern", "value"), specific.select("pattern"), ["pattern"], "left_semi")
+    return join_lookup(edges, specific, ["pattern"], "left_semi").select("pattern", "value")
 
 
 def _occurrences(docs: DataFrame, wanted: KeyFilter) -> DataFrame:
@@ -177,8 +177,10 @@ def _trusted_patterns(graph: DataFrame, known: DataFrame, how: Bootstrapping) ->
         F.sum("known").alias("support"),
         F.sum(F.col("values") - F.col("known")).alias("unknown"),
     )
-    confidence = F.col("best.evidence") / (F.col("support") + how.unknown_weight * F.col("unknown") + 1)
-    trusted = scored.where((F.col("support") >= how.min_support) & (confidence >= how.min_confidence))
+    values = F.col("support") + how.unknown_weight * F.col("unknown")
+    confidence = F.col("best.evidence") / (values + 1)
+    supported = scored.where(F.col("support") >= how.min_support)
+    trusted = supported.where(confidence >= how.min_confidence)
     return trusted.select("pattern", "best.kind", confidence.alias("confidence"), "support")
 
 
@@ -186,13 +188,20 @@ def _discover(graph: DataFrame, patterns: DataFrame, known: DataFrame) -> DataFr
     """The unknown values beside trusted patterns, each with its best pattern's kind and score."""
     unknown = graph.join(known, "value", "left_anti")
     best = F.max(F.struct("confidence", "kind")).alias("best")
-    return join_lookup(unknown, patterns, ["pattern"]).groupBy("value").agg(best).select("value", "best.*")
+    return (
+        join_lookup(unknown, patterns, ["pattern"])
+        .groupBy("value")
+        .agg(best)
+        .select("value", "best.*")
+    )
 
 
 def _spans(scanned: DataFrame, found: DataFrame, known: DataFrame) -> DataFrame:
     marked = join_lookup(found, known.withColumnRenamed("kind", "learnt"), ["value"])
     kind = F.coalesce("kind", "learnt")
-    rank = F.coalesce(F.nullifzero(F.array_position(F.lit(list(KINDS)), kind)), F.lit(len(KINDS) + 1))
+    rank = F.coalesce(
+        F.nullifzero(F.array_position(F.lit(list(KINDS)), kind)), F.lit(len(KINDS) + 1)
+    )
     validated = F.col("kind").isNotNull().alias("validated")
     span = F.struct(kind.alias("kind"), "start", "end", "confidence", validated)
     in_order = F.sort_array(F.collect_list(F.struct(rank.alias("rank"), span.alias("span"))))

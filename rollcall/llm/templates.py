@@ -97,7 +97,8 @@ def windows(
             text = np.searchsorted(offsets, chosen, "right") - 1
             slots = view.slots[chosen[:, None] + np.arange(width)]
             n_slots = np.count_nonzero(slots, axis=1)
-            usable = (chosen + width <= offsets[text + 1]) & (templated <= n_slots) & (2 * n_slots <= width)
+            in_one_text = chosen + width <= offsets[text + 1]
+            usable = in_one_text & (templated <= n_slots) & (2 * n_slots <= width)
             chosen, text, slots = chosen[usable], text[usable], slots[usable]
             first, last = view.bounds[chosen], view.bounds[chosen + width] - 1
             columns = {

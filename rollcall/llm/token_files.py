@@ -119,10 +119,13 @@ def write_token_files(
     rows = docs.select(F.col("doc_id").cast("long"), text_column())
     dictionary = _train_dictionary(rows, shared, dictionary_sample, dictionary_bytes)
 
-    cores = min(spark.sparkContext.defaultParallelism, task_count(_SMALLEST_SHARD_INPUT_BYTES, 1, rows))
-    shards = task_count(_SHARD_INPUT_BYTES, cores, rows)
+    cores = spark.sparkContext.defaultParallelism
+    fewest = min(cores, task_count(_SMALLEST_SHARD_INPUT_BYTES, 1, rows))
+    shards = task_count(_SHARD_INPUT_BYTES, fewest, rows)
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
-    write = partial(_write_shard, folder=root.uri, encoding=shared, dictionary=dictionary, level=level)
+    write = partial(
+        _write_shard, folder=root.uri, encoding=shared, dictionary=dictionary, level=level
+    )
     frames = store(
         rows.repartitionByRange(shards, *order)
         .sortWithinPartitions(*order)
@@ -165,7 +168,11 @@ def _with_corpus_starts(frames: DataFrame) -> DataFrame:
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], folder: str, encoding: Broadcast, dictionary: bytes, level: int
+    batches: Iterator[pa.RecordBatch],
+    folder: str,
+    encoding: Broadcast,
+    dictionary: bytes,
+    level: int,
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return

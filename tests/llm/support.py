@@ -17,8 +17,8 @@ AWKWARD_TEXTS = [
     "one",
     "  padded\twords \n",
     "a b c a b c a b c\nline\nline\n \n \nline \n",
-    "no break  spaces　 \x85 \x1c too \n",
-    "NUL \x00 and \U0001f3b2 and 漢字かな and é J̌ İ ΟΔΟΣ. ẞ",
+    "no break  spaces\u3000 \x85 \x1c too \n",
+    "NUL \x00 and \U0001f3b2 and 漢字かな and é J\u030c İ ΟΔΟΣ. ẞ",
     "It's they'll I'D 'tis, don't!! #1 $5.50 *&%|<> 2024",
     "a<|endoftext|>b <|endoftext|> <|ENDOFTEXT|>.<|startoftext|>",
     "x" * 70_000,
@@ -48,7 +48,13 @@ def awkward_rows():
     """Awkward and very long texts, null and repeated ids, and repeated rows."""
     texts = [*AWKWARD_TEXTS, prose("long", 90_000), *(prose(n, 20 * n) for n in range(1, 9))]
     rows = [(n, text, [None, "a", "b"][n % 3]) for n, text in enumerate(texts)]
-    return [*rows, (None, prose("no id", 60), "a"), (3, "the same id again", "b"), rows[-1], rows[-1]]
+    return [
+        *rows,
+        (None, prose("no id", 60), "a"),
+        (3, "the same id again", "b"),
+        rows[-1],
+        rows[-1],
+    ]
 
 
 def table(rows, schema=DOCUMENTS):

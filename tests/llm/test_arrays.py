@@ -38,7 +38,12 @@ def test_hashes_are_equal_exactly_for_equal_strings(texts):
 
 def test_portions_cover_everything_and_isolate_what_is_too_heavy():
     weights = np.array([2, 2, 9, 1, 0, 3, 1])
-    assert [weights[part].tolist() for part in portions(weights, 4)] == [[2, 2], [9], [1, 0, 3], [1]]
+    assert [weights[part].tolist() for part in portions(weights, 4)] == [
+        [2, 2],
+        [9],
+        [1, 0, 3],
+        [1],
+    ]
 
 
 @unhurried

@@ -42,7 +42,9 @@ class Textbook:
 
     def events(self, text):
         sequence = (START, *tokens(text))
-        return [(sequence[max(n - self.order + 1, 0) : n], sequence[n]) for n in range(1, len(sequence))]
+        return [
+            (sequence[max(n - self.order + 1, 0) : n], sequence[n]) for n in range(1, len(sequence))
+        ]
 
     def discount(self, length, count):
         if count > 5:
@@ -52,7 +54,9 @@ class Textbook:
             return 1 / 2
         common = 6 * n[6] / n[1]
         ratio = ((count + 1) * n[count + 1] / n[count] / count - common) / (1 - common)
-        return int(max(count * (1 - ratio), 1 / 16) * 1024 + 1e-9) / 1024 if 0 < ratio < 1 else 1 / 2
+        return (
+            int(max(count * (1 - ratio), 1 / 16) * 1024 + 1e-9) / 1024 if 0 < ratio < 1 else 1 / 2
+        )
 
     def weight(self, history):
         held = self.held.get(history, {})
@@ -102,12 +106,18 @@ def test_query_matches_the_textbook(spark, corpus):
 def test_other_orders_in_many_blocks_shards_and_replicas(spark, tmp_path, order, min_count):
     rows = [(n, prose(n, n % 40, vocabulary=30)) for n in range(400)]
     small = {"shard_tokens": 300, "block_bytes": 4000}
-    train_katz(documents(spark, rows[:100]), order, min_count, **small).save(str(tmp_path / "model"))
+    train_katz(
+        documents(spark, rows[:100]), order, min_count, **small
+    ).save(str(tmp_path / "model"))
 
-    scores = score_documents(documents(spark, rows), KatzModel.load(spark, str(tmp_path / "model")), **small)
+    scores = score_documents(
+        documents(spark, rows), KatzModel.load(spark, str(tmp_path / "model")), **small
+    )
 
     textbook = Textbook([text for _, text in rows[:100]], order, min_count)
-    assert_close(rows_of(scores, "doc_id", "score"), [(n, textbook.score(text)) for n, text in rows])
+    assert_close(
+        rows_of(scores, "doc_id", "score"), [(n, textbook.score(text)) for n, text in rows]
+    )
 
 
 def test_probabilities_after_every_context_sum_to_one(spark):
@@ -131,5 +141,7 @@ def test_probabilities_after_every_context_sum_to_one(spark):
 
 
 def test_model_without_training_documents_knows_no_word(spark):
-    scores = score_documents(documents(spark, [(1, "a b"), (2, None)]), train_katz(documents(spark, [])))
+    scores = score_documents(
+        documents(spark, [(1, "a b"), (2, None)]), train_katz(documents(spark, []))
+    )
     assert rows_of(scores) == [(1, 3, 0, 0.0, 0.0), (2, 1, 0, 0.0, 0.0)]

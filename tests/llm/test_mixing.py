@@ -19,7 +19,9 @@ def reshared_targets(sizes):
     targets = {}
     while weights:
         left = 1.5 * sum(sizes.values()) - sum(targets.values())
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {
+            source: left * weight / sum(weights.values()) for source, weight in weights.items()
+        }
         above = [source for source in shares if shares[source] > 2 * sizes[source]]
         if not above:
             return targets | shares
@@ -44,7 +46,9 @@ def test_each_source_comes_within_one_document_of_its_target(spark, corpus):
         epochs = targets[source] / rows[0].source_size
         assert [row.target for row in rows] == pytest.approx([targets[source]] * len(rows))
         assert {row.copies for row in rows} <= {floor(epochs), ceil(epochs)}
-        assert abs(sum(row.taken for row in rows) - targets[source]) <= max(row.size for row in rows)
+        assert abs(sum(row.taken for row in rows) - targets[source]) <= max(
+            row.size for row in rows
+        )
 
 
 def test_weights_by_name_with_a_ceiling_by_hand(spark):
@@ -52,7 +56,12 @@ def test_weights_by_name_with_a_ceiling_by_hand(spark):
     rows += [(8, "a b", None), (9, "a b", "unlisted"), (10, None, "wordless")]
     plan = plan_mix(documents(spark, rows), {"big": 1, None: 3, "wordless": 1}, volume=0.6)
     totals = plan.groupBy("source", "target").sum("copies")
-    assert rows_of(totals) == [(None, 4.0, 2), ("big", 8.0, 4), ("unlisted", 0.0, 0), ("wordless", 0.0, 0)]
+    assert rows_of(totals) == [
+        (None, 4.0, 2),
+        ("big", 8.0, 4),
+        ("unlisted", 0.0, 0),
+        ("wordless", 0.0, 0),
+    ]
 
 
 def test_plan_depends_on_the_seed_but_not_on_partitioning(spark, configure):

@@ -41,7 +41,15 @@ def plain_spans(text):
     ]
 
 
-PIECES = [*"a_@.- +(é\n70", "x@y.z", "1.2.3.4", "0255.", "256", "+1 (555) 010", "4111 1111 1111 1111"]
+PIECES = [
+    *"a_@.- +(é\n70",
+    "x@y.z",
+    "1.2.3.4",
+    "0255.",
+    "256",
+    "+1 (555) 010",
+    "4111 1111 1111 1111",
+]
 
 
 @settings(max_examples=2000, deadline=None, database=None)
@@ -64,7 +72,9 @@ def test_query_reports_all_validated_spans(spark, corpus):
         spans = plain_spans(row["text"] or "")
         listed = ",".join(f"{kind}:{start}:{end}" for kind, (start, end) in spans)
         counts = (sum(found == kind for found, _ in spans) for kind in KINDS)
-        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0))
+        expected.append(
+            (row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0)
+        )
     assert rows_of(queries.personal_data(spark, corpus)) == in_order(expected)
 
 
@@ -81,7 +91,11 @@ def discovered(spark, texts, seeds=None):
 
 def test_patterns_and_identifiers_find_each_other_round_after_round(spark):
     local = [f"555-010-{n:04d}" for n in range(8)]
-    texts = ["é\U0001f3b2 Hotline: 0171 5550199", "write to ann [at] example [dot] org", "order 123456789"]
+    texts = [
+        "é\U0001f3b2 Hotline: 0171 5550199",
+        "write to ann [at] example [dot] org",
+        "order 123456789",
+    ]
     texts += [f"Hotline: {number}" for number in local]
     texts += [f"ring me {number}" for number in local]
     texts += [f"ring me +1 555 020 {n:04d} {prose(n, 5)}" for n in range(30)]
@@ -94,11 +108,18 @@ def test_patterns_and_identifiers_find_each_other_round_after_round(spark):
         (1, "email", "ann [at] example [dot] org"),
         *((3 + n, "phone", number) for n, number in enumerate(local * 2)),
     }
-    assert patterns.items() >= {"ring me _": "phone", "hotline _": "phone", "write to _": "email"}.items()
+    assert patterns.items() >= {
+        "ring me _": "phone",
+        "hotline _": "phone",
+        "write to _": "email",
+    }.items()
 
 
 def test_common_words_and_copies_make_no_patterns(spark):
-    texts = [f"{prose(n, 1)} the +1 555 020 {n:04d} {'and the rest ' * 20}".replace("and", prose(-n, 1)) for n in range(20)]
+    texts = [
+        f"{prose(n, 1)} the +1 555 020 {n:04d} {'and the rest ' * 20}".replace("and", prose(-n, 1))
+        for n in range(20)
+    ]
     texts += ["fax +1 555 030 0000"] * 10
     spans, _ = discovered(spark, [*texts, "so the 12345678 go", "fax 87654321", None])
     assert spans == set()
@@ -106,7 +127,9 @@ def test_common_words_and_copies_make_no_patterns(spark):
 
 def test_seeds_can_start_a_kind_of_their_own(spark):
     numbers = [f"KD-20{n}-77" for n in range(5)]
-    seeds = spark.createDataFrame([(number, "customer") for number in numbers[:4]], ["value", "kind"])
+    seeds = spark.createDataFrame(
+        [(number, "customer") for number in numbers[:4]], ["value", "kind"]
+    )
     spans, _ = discovered(spark, [f"customer no. {number}" for number in numbers], seeds)
     assert spans == {(n, "customer", number) for n, number in enumerate(numbers)}
 

@@ -91,7 +91,9 @@ def test_classifier_is_accurate_on_labels_that_it_never_saw(spark, stored):
     verdicts = rows_of(scores.join(known, "doc_id").where("held_out"), "predicted", "quality")
     assert np.mean([predicted == quality for predicted, quality in verdicts]) > 0.97
 
-    flipped = known.selectExpr("doc_id", "if(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality) quality")
+    flipped = known.selectExpr(
+        "doc_id", "if(crc32(string(doc_id)) % 3 = 1, 1 - quality, quality) quality"
+    )
     again = score_quality(docs, queries.quality_model(docs, flipped))
     assert rows_of(again) == rows_of(scores, "doc_id", "score")
 

@@ -1,7 +1,6 @@
 """Token counts and token files against the tokenizers library on whole texts."""
 
 import hashlib
-import json
 import random
 import zlib
 from itertools import accumulate
@@ -22,8 +21,8 @@ from tests.support.compare import in_order, rows_of
 BYTES, WORDS = map(tokenizer_path, [queries.COUNTING_TOKENIZER, queries.TRAINING_TOKENIZER])
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\x85\xa0 ᠎ ​   　\x00\x7f",
-    *"aZéÉàßİΣ漢ࢗ̌́\U0001f3b2\U00010d50²½7.,!?'#*<|>",
+    *" \n\t\r\x0b\x1c\x85\xa0 \u180e \u200b   \u3000\x00\x7f",
+    *"aZéÉàßİΣ漢\u0897\u030c\u0301\U0001f3b2\U00010d50²½7.,!?'#*<|>",
     *["  ", "'s", "'LL", " the", "The", "2024", "<|endoftext|>", "<|startoftext|>"],
 ]
 
@@ -83,7 +82,9 @@ def test_files_hold_every_document_in_id_order(spark, corpus):
     assert order == sorted(order)
 
 
-@pytest.mark.parametrize(("tokenizer_file", "end_id"), [(WORDS, 1), (BYTES, 2**16)], ids=["words", "bytes"])
+@pytest.mark.parametrize(
+    ("tokenizer_file", "end_id"), [(WORDS, 1), (BYTES, 2**16)], ids=["words", "bytes"]
+)
 def test_ids_come_back_from_several_shards(spark, output, monkeypatch, tokenizer_file, end_id):
     monkeypatch.setattr(token_files, "_SHARD_INPUT_BYTES", 1)
     rows = jumbled_rows()
@@ -100,7 +101,9 @@ def test_ids_come_back_from_several_shards(spark, output, monkeypatch, tokenizer
 
 @pytest.fixture
 def short_documents(spark, output):
-    rows = [(n, f"{prose(n, 12)} Please read the terms of use before you go on.") for n in range(500)]
+    rows = [
+        (n, f"{prose(n, 12)} Please read the terms of use before you go on.") for n in range(500)
+    ]
     return write_token_files(documents(spark, rows), output, WORDS, 1)
 
 
@@ -124,7 +127,10 @@ def test_damage_and_second_writes_are_refused(spark, short_documents, output):
     # The damage is made up for the test.
     (shard,) = Path(output).glob("shards/*.bin")
     content = shard.read_bytes()
-    for damaged, complaint in [(content[:-4] + bytes(4), "checksum"), (bytes(4) + content[4:], "another")]:
+    for damaged, complaint in [
+        (content[:-4] + bytes(4), "checksum"),
+        (bytes(4) + content[4:], "another"),
+    ]:
         shard.write_bytes(damaged)
         with pytest.raises(Exception, match=complaint):
             short_documents.read().collect()
