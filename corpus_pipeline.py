@@ -42,9 +42,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return emit_mix(docs, production_mix(docs))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store every row, repeats too, as token ids in a new shared folder, and describe each."""
-    return write_and_verify_tokens(docs, output_folder(spark, None, "corpus"))
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store every row, repeats too, as token ids, and describe each as it is read back."""
+    return write_and_verify_tokens(docs, output_folder(spark, output, "corpus"))
 
 
 STAGES = [
@@ -56,11 +58,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
+
+    The token files go to ``output``, or else to a new folder below ``spark.checkpoint.dir``.
+    """
+    *filters, (_, write) = STAGES
     docs = read_corpus_table(spark, sf_dir, "documents")
     with working_tables() as keep_result:
-        for _, stage in STAGES:
+        for _, stage in filters:
             with working_tables() as keep_for_next_stage:
                 docs = keep_for_next_stage(stage(spark, docs, sf_dir))
-        return keep_result(docs)
+        return keep_result(write(spark, docs, sf_dir, output))
