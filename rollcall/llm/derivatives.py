@@ -20,6 +20,8 @@ _RESPONSE = pa.struct(
         "links": pa.list_(pa.string()),
         "text": pa.string(),
         "problem": pa.string(),
+        "digest": pa.string(),
+        "payload_digest": pa.string(),
     }
 )
 
@@ -41,20 +43,20 @@ def build_derivatives(records: DataFrame, carry: Sequence[str] = ()) -> DataFram
         records.where(field("WARC-Type") == "response")
         .select("head", F.coalesce("block", F.lit(b"")).alias("block"))
         .withColumn("response", F.arrow_udf(_read_responses, from_arrow_type(_RESPONSE))("block"))
-        .select("head", "block", "response.*", sha1_digest("block").alias("digest"))
+        .select("head", "block", "response.*")
     )
     inherited = {
         "WARC-Refers-To": field("WARC-Record-ID"),
         "WARC-Source-Block-Digest": F.coalesce(field("WARC-Block-Digest"), "digest"),
-        "WARC-Source-Payload-Digest": F.coalesce(
-            field("WARC-Payload-Digest"), sha1_digest(F.substr("block", F.col("body_start") + 1))
-        ),
+        "WARC-Source-Payload-Digest": F.coalesce(field("WARC-Payload-Digest"), "payload_digest"),
         **{name: field(name) for name in ["WARC-Target-URI", "WARC-Date", *carry]},
     }
     text_id = F.when(F.col("text").isNotNull(), _derived_id("conversion"))
     kinds = F.array(
         _derived(METADATA_SERIES, "metadata", "application/json", _metadata(), text_id),
-        _derived(TEXT_SERIES, "conversion", "text/plain; charset=utf-8", F.col("text"), F.lit(None)),
+        _derived(
+            TEXT_SERIES, "conversion", "text/plain; charset=utf-8", F.col("text"), F.lit(None)
+        ),
     )
     derived = (
         responses.select(F.array(*inherited.values()).alias("inherited"), kinds.alias("kinds"))
@@ -72,7 +74,11 @@ def build_derivatives(records: DataFrame, carry: Sequence[str] = ()) -> DataFram
 
 
 def _read_responses(blocks: pa.Array) -> pa.Array:
-    return pa.array((read_response(block.as_py()) for block in blocks), _RESPONSE)
+    def describe(block: bytes) -> tuple:
+        response = read_response(block)
+        return *response, sha1_digest(block), sha1_digest(block[response.body_start :])
+
+    return pa.array(map(describe, blocks.to_numpy(zero_copy_only=False)), _RESPONSE)
 
 
 def _derived_id(kind: str) -> Column:

@@ -12,7 +12,7 @@ from rollcall.operators.skew import join_lookup
 from rollcall.session import settings_changed
 from rollcall.storage import materialize, temporary_steps
 
-_FRUGAL_SETTINGS = {
+FRUGAL_SETTINGS = {
     # Free a query's shuffle files when it ends, not at some later garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch of long texts is held several times over on its way to Python, outside the heap.
@@ -22,7 +22,7 @@ _FRUGAL_SETTINGS = {
 
 def store(frame: DataFrame) -> DataFrame:
     """Continue from a table in the shared folder, and free the shuffles that led to it."""
-    with settings_changed(frame.sparkSession, _FRUGAL_SETTINGS):
+    with settings_changed(frame.sparkSession, FRUGAL_SETTINGS):
         return materialize(frame)
 
 

@@ -4,6 +4,7 @@ import codecs
 import html
 import re
 import zlib
+from itertools import repeat
 from typing import NamedTuple
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
@@ -23,12 +24,15 @@ _HIDDEN = re.compile(
 )
 _TAG = re.compile(rf"</?([A-Za-z!?][A-Za-z0-9-]*+){_REST_OF_TAG}")
 _TITLE = re.compile(r"<title\b[^<>]*+>([^<]*+)", re.IGNORECASE)
-_LINK = re.compile(r"""<a\s(?:[^<>]*?\s)??href\s*+=\s*+("[^"<>]*+|'[^'<>]*+|[^\s<>]++)""", re.IGNORECASE)
+_LINK = re.compile(
+    r"""<a\s(?:[^<>]*?\s)??href\s*+=\s*+("[^"<>]*+|'[^'<>]*+|[^\s<>]++)""", re.IGNORECASE
+)
+_SPACES = re.compile("   *")
 _LINE_BREAKS = dict.fromkeys(_BLOCKS.split(), "\0")
 
 
 class Response(NamedTuple):
-    """What a response holds. Only textual ones have a ``text``; unreadable ones have a ``problem``."""
+    """What a response holds: a ``text`` if it is textual, a ``problem`` if it is unreadable."""
 
     http_head: str | None = None
     body_start: int = 0
@@ -100,10 +104,13 @@ def _read_html(page: str) -> tuple[str | None, list[str], str]:
     title = _TITLE.search(page)
     links = [html.unescape(target.lstrip("\"'")) for target in _LINK.findall(page)]
     parts = _TAG.split(page)
-    parts[1::2] = [_LINE_BREAKS.get(name.lower(), "") for name in parts[1::2]]
+    parts[1::2] = map(_LINE_BREAKS.get, map(str.lower, parts[1::2]), repeat(""))
     lines = _plain("".join(parts)).split("\0")
     return title and _plain(title[1]), links, "\n".join(filter(None, map(str.strip, lines)))
 
 
 def _plain(markup: str) -> str:
-    return " ".join(html.unescape(markup).split())
+    text = "&".join(map(html.unescape, markup.split("&amp;"))) if "&" in markup else markup
+    for space in "\t\n\f\r":
+        text = text.replace(space, " ")
+    return _SPACES.sub(" ", text).strip()

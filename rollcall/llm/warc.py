@@ -1,10 +1,11 @@
 """Read and write WARC files (ISO 28500) as DataFrames of records.
 
 A record is its ``head``, the version line and the header fields as text, and its ``block`` of
-bytes. Heads and digests are built and taken apart by column expressions; tasks only move bytes.
+bytes. Heads are built and taken apart by column expressions; tasks only hash and move bytes.
 """
 
-import gzip
+import base64
+import hashlib
 import io
 import re
 import zlib
@@ -20,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rollcall.llm.frames import FRUGAL_SETTINGS
+from rollcall.session import settings_changed
 from rollcall.storage import Location
 from rollcall.task_files import create_file, open_file
 
@@ -29,6 +32,7 @@ _RECORDS = pa.schema(
         "number": pa.int64(),
         "head": pa.string(),
         "block": pa.binary(),
+        "digest": pa.string(),
         "problem": pa.string(),
     }
 )
@@ -36,10 +40,11 @@ _BATCH_BYTES = 2**22
 _LONGEST_HEAD = 2**20
 _LONGEST_BLOCK = 2**31 - 2**23
 _GZIP_MAGIC, _GZIP_WINDOW = b"\x1f\x8b", 31
-_CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*([0-9]{1,18})\s", re.IGNORECASE)
-_FOLD = re.compile(r"\r?\n[ \t]+")
-# Spark's digits for base 32, and those of RFC 4648.
-_BASE32_DIGITS = ("0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+# Small, so that what follows the end of each gzip member is cheap to copy.
+_READ_BYTES = 2**14
+_HEAD = re.compile(rb"[\r\n]*+(WARC/(?:[^\n]*+\n(?!\r?\n))*+[^\r\n]*+)\r?\n\r?\n")
+_CONTENT_LENGTH = re.compile(rb"\n(?i:content-length):[ \t]*([0-9]{1,18})\b")
+_FOLD = re.compile(rb"\r?\n[ \t]+")
 
 
 def field(name: str, head: Column | str = "head") -> Column:
@@ -55,11 +60,9 @@ def fields(head: Column | str = "head") -> Column:
     return F.arrays_zip(names.alias("name"), values.alias("value"))
 
 
-def sha1_digest(content: Column | str) -> Column:
+def sha1_digest(content: bytes) -> str:
     """A digest in the customary form: ``sha1:`` and 32 digits of base 32."""
-    fifths = F.regexp_extract_all(F.sha1(content), F.lit(".{10}"), 0)
-    digits = F.transform(fifths, lambda part: F.lpad(F.conv(part, 16, 32), 8, "0"))
-    return F.concat(F.lit("sha1:"), F.translate(F.array_join(digits, ""), *_BASE32_DIGITS))
+    return f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
 
 
 def record_id(name: Column) -> Column:
@@ -68,53 +71,63 @@ def record_id(name: Column) -> Column:
     return F.regexp_replace(F.md5(name), parts, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
-def make_head(values: Mapping[str, Column], block: Column | str = "block") -> Column:
-    """The head for a block: the fields that are not null, its digest and its length.
-
-    Line breaks in a value become spaces.
-    """
-    given = {name: F.regexp_replace(value, r"[\r\n]", " ") for name, value in values.items()}
-    derived = {"WARC-Block-Digest": sha1_digest(block), "Content-Length": F.octet_length(block)}
-    lines = (F.concat(F.lit(f"{name}: "), value) for name, value in (given | derived).items())
-    return F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines).alias("head")
+def make_head(values: Mapping[str, Column]) -> Column:
+    """A head of the fields that are not null. Line breaks in a value become spaces."""
+    lines = [F.lit("WARC/1.1")]
+    for name, value in values.items():
+        for line_break in "\r\n":
+            value = F.replace(value, F.lit(line_break), F.lit(" "))
+        lines.append(F.concat(F.lit(f"{name}: "), value))
+    return F.concat_ws("\r\n", *lines).alias("head")
 
 
 def write_warc(records: DataFrame, folder: str, level: int = 1) -> DataFrame:
     """Write records to a new folder, each as a gzip member, and list the files with their counts.
 
-    Every task writes one file for each ``series``, such as ``warc`` or ``warc.wet``, which replaces
-    that of any earlier attempt. The list is stored in ``_files`` once all are complete.
+    A head without a length is completed by the digest and length of its block. A null block is
+    empty, and a row without a head is no record. Every task writes one file for each ``series``,
+    such as ``warc`` or ``warc.wet``, which replaces that of any earlier attempt. The list is stored
+    in ``_files`` once all are complete.
     """
     root = Location(records.sparkSession, folder)
     if root.names():
         raise FileExistsError(f"{root.uri} is not empty")
-    blank_line = F.lit(b"\r\n\r\n")
-    content = F.concat(F.col("head").cast("binary"), blank_line, "block", blank_line)
     write = partial(_write_files, folder=root.uri, level=level)
-    files = records.select("series", content.alias("content")).mapInArrow(write, "file string, records long")
-    files.write.parquet((root / "_files" / "list").uri)
-    return records.sparkSession.read.parquet((root / "_files" / "list").uri)
+    head, block = F.col("head").cast("binary"), F.coalesce("block", F.lit(b"")).alias("block")
+    content = records.dropna(subset="head").select("series", head, block)
+    listing = (root / "_files" / "list").uri
+    with settings_changed(records.sparkSession, FRUGAL_SETTINGS):
+        content.mapInArrow(write, "file string, records long").write.parquet(listing)
+    return records.sparkSession.read.parquet(listing)
 
 
 def read_warc(spark: SparkSession, folder: str, pattern: str = "*.warc*") -> DataFrame:
     """The records of all plain or gzipped files below a folder, with their ``file`` and ``number``.
 
-    Files are streamed, so they may be of any size. A damaged file yields the records before the
-    damage and then one row whose ``problem`` says what is wrong, with no head or block.
+    Files are streamed, so they may be of any size, and ``digest`` is that of each block as it was
+    read. A damaged file yields the records before the damage and then one row whose ``problem``
+    says what is wrong, with no head or block.
     """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(folder).select("path").mapInArrow(_read_files, from_arrow_schema(_RECORDS))
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    return files.select("path").mapInArrow(_read_files, from_arrow_schema(_RECORDS))
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], folder: str, level: int) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    batches: Iterator[pa.RecordBatch], folder: str, level: int
+) -> Iterator[pa.RecordBatch]:
     prefix, files, counts = f"part-{TaskContext.get().partitionId():08d}", {}, Counter()
     with ExitStack() as open_files:
         for batch in batches:
-            for series, content in zip(batch["series"].to_pylist(), batch["content"]):
+            columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            for series, head, block in zip(*columns):
+                if not _CONTENT_LENGTH.search(head):
+                    head += b"\r\nWARC-Block-Digest: " + sha1_digest(block).encode()
+                    head += b"\r\nContent-Length: %d" % len(block)
+                content = b"\r\n\r\n".join([head, block, b""])
                 name = f"{prefix}.{series}.gz"
                 if name not in files:
                     files[name] = open_files.enter_context(create_file(f"{folder}/{name}"))
-                files[name].write(zlib.compress(content.as_buffer(), level, _GZIP_WINDOW))
+                files[name].write(zlib.compress(content, level, _GZIP_WINDOW))
                 counts[name] += 1
     if counts:
         yield pa.record_batch({"file": list(counts), "records": list(counts.values())})
@@ -124,7 +137,7 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for path in (unquote(path) for batch in batches for path in batch["path"].to_pylist()):
         for number, (head, block, problem) in enumerate(_file_records(path)):
-            rows.append((path, number, head, block, problem))
+            rows.append((path, number, head, block, head and sha1_digest(block), problem))
             size += len(head or "") + len(block or b"")
             if size > _BATCH_BYTES:
                 yield pa.record_batch(list(zip(*rows)), _RECORDS)
@@ -135,30 +148,41 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _file_records(path: str) -> Iterator[tuple[str | None, bytes | None, str | None]]:
     with open_file(path) as file:
-        stream = io.BufferedReader(file, 2**20)
-        if stream.peek(2).startswith(_GZIP_MAGIC):
-            stream = gzip.GzipFile(fileobj=stream, mode="rb")
         try:
-            while record := _next_record(stream):
-                yield *record, None
-        except (EOFError, ValueError, gzip.BadGzipFile, zlib.error) as damage:
+            for head, block in _records(_content(io.BufferedReader(file, 2**20))):
+                yield head, block, None
+        except (ValueError, zlib.error) as damage:
             yield None, None, str(damage)
 
 
-def _next_record(stream: io.BufferedIOBase) -> tuple[str, bytes] | None:
-    head = b""
-    while (line := stream.readline(_LONGEST_HEAD)) and len(head) < _LONGEST_HEAD:
-        if line.strip(b"\r\n"):
-            head += line
-        elif head:
+def _content(file: io.BufferedReader) -> Iterator[bytes]:
+    """A file's bytes in pieces, inflated if it consists of gzip members."""
+    zipped, member = file.peek(2).startswith(_GZIP_MAGIC), None
+    while piece := file.read(_READ_BYTES):
+        while zipped and piece:
+            member = member or zlib.decompressobj(_GZIP_WINDOW)
+            yield member.decompress(piece)
+            piece, member = member.unused_data, None if member.eof else member
+        yield piece
+    if member:
+        raise ValueError("the file ends within a gzip member")
+
+
+def _records(pieces: Iterator[bytes]) -> Iterator[tuple[str, bytes]]:
+    pending, end = bytearray(), 0
+    for piece in pieces:
+        pending += piece
+        while len(pending) >= end and (found := _HEAD.match(pending)):
+            head = found[1]
+            if not (length := _CONTENT_LENGTH.search(head)) or int(length[1]) > _LONGEST_BLOCK:
+                raise ValueError("a record has no length, or one beyond the 2 GB that a row holds")
+            if (end := found.end() + int(length[1])) <= len(pending):
+                if b"\n " in head or b"\n\t" in head:
+                    head = _FOLD.sub(b" ", head)
+                yield head.decode(errors="replace"), bytes(pending[found.end() : end])
+                del pending[:end]
+                end = 0
+        if not end and len(pending) > _LONGEST_HEAD:
             break
-    if not head:
-        return None
-    length = _CONTENT_LENGTH.search(head)
-    if not head.startswith(b"WARC/") or not length or len(head) >= _LONGEST_HEAD:
-        raise ValueError("expected the head of a WARC record")
-    if int(length[1]) > _LONGEST_BLOCK:
-        raise ValueError("a block is longer than the 2 GB that a row can hold")
-    if len(block := stream.read(int(length[1]))) < int(length[1]):
-        raise EOFError("the file ends within a block")
-    return _FOLD.sub(" ", head.decode(errors="replace").rstrip("\r\n")), block
+    if pending.strip():
+        raise ValueError("what follows is not a complete WARC record")

@@ -62,7 +62,11 @@ def parse(folder, pattern):
 
 def test_derivatives_are_linked_to_their_responses_and_each_other(spark, tmp_path, output):
     page, long_text = http(PAGE.encode(), "Set-Cookie: a", "Set-Cookie: b"), prose(1, 800_000)
-    stated = [f"WARC-Block-Digest: {digest(page)}", "WARC-Payload-Digest: md5:kept", "Crawl: a\r\n b"]
+    stated = [
+        f"WARC-Block-Digest: {digest(page)}",
+        "WARC-Payload-Digest: md5:kept",
+        "Crawl: a\r\n b",
+    ]
     records = [
         record(0, b"software: test", "warcinfo"),
         record(1, page, "response", *stated),
@@ -78,7 +82,10 @@ def test_derivatives_are_linked_to_their_responses_and_each_other(spark, tmp_pat
     write_warc(build_derivatives(read_warc(spark, str(crawl)), carry=["Crawl"]), output)
 
     texts, notes = (
-        {int(fields["WARC-Refers-To"][10:-1]): (fields, block) for fields, block in parse(output, files)}
+        {
+            int(fields["WARC-Refers-To"][10:-1]): (fields, block)
+            for fields, block in parse(output, files)
+        }
         for files in ("*.warc.wet.gz", "*.warc.wat.gz")
     )
     assert {n: block.decode() for n, (_, block) in texts.items()} == {1: TEXT, 3: "", 5: long_text}
@@ -118,7 +125,11 @@ def test_nulls_repeats_clashing_columns_and_no_records(spark, output):
     clashing = {name: F.lit(1) for name in ("text", "digest", "response", "series")}
     records = spark.createDataFrame(rows, "head string, block binary").withColumns(clashing)
     derived = build_derivatives(records).groupBy("series", "head", "block").count()
-    assert rows_of(derived, "series", "count") == [("warc.wat", 1), ("warc.wat", 2), ("warc.wet", 2)]
+    assert rows_of(derived, "series", "count") == [
+        ("warc.wat", 1),
+        ("warc.wat", 2),
+        ("warc.wet", 2),
+    ]
 
     assert write_warc(build_derivatives(records.limit(0)), output).isEmpty()
     assert read_warc(spark, output).isEmpty()
@@ -133,8 +144,13 @@ def test_retried_tasks_write_each_record_once(spark, output):
 
     assert rows_of(files, "records") == [(20,), (20,)]
     back = read_warc(spark, output)
-    assert rows_of(back, "head", "block") == rows_of(records, "head", "block")
-    assert set(rows_of(back.select(field("note"), field("None")).toDF("a", "b"))) == {("a  b", None)}
+    assert rows_of(back, "block") == rows_of(records, "block")
+    assert {fields["WARC-Type"] for fields, _ in parse(output, "*.gz")} == {"resource"}
+    write_warc(back.withColumn("series", F.lit("warc")), f"{output} again")
+    assert rows_of(read_warc(spark, f"{output} again"), "head") == rows_of(back, "head")
+    assert set(
+        rows_of(back.select(field("note"), field("None")).toDF("a", "b"))
+    ) == {("a  b", None)}
     with pytest.raises(FileExistsError):
         write_warc(records, output)
 
@@ -156,7 +172,7 @@ ZIPPED = gzip.compress("é".encode())
     [
         (http(b"\xe9", "Content-Type: text/html; charset=ISO-8859-1"), "é"),
         (http(b"<meta charset='windows-1251'>\xe9"), "й"),
-        (http(b"\xff", "Content-Type: text/html; charset=unheard-of"), "�"),
+        (http(b"\xff", "Content-Type: text/html; charset=unheard-of"), "\ufffd"),
         (http(b"\xef\xbb\xbf<b>", "Content-Type: text/plain"), "<b>"),
         (http(ZIPPED, "Content-Encoding: gzip"), "é"),
         (http(b"2\r\nab\r\n1;x\r\nc\r\n0\r\n\r\n", "Transfer-Encoding: chunked"), "abc"),
@@ -172,7 +188,9 @@ def test_encodings_are_undone_or_reported(block, text):
     assert (response.problem is None) == (text is not None)
 
 
-@pytest.mark.parametrize("unit", [b"<", b"<a ", b'<a "', b"<!--", b"<title ", b"&", b" ", b"'", b'"x'])
+@pytest.mark.parametrize(
+    "unit", [b"<", b"<a ", b'<a "', b"<!--", b"<title ", b"&", b" ", b"'", b'"x']
+)
 def test_broken_markup_takes_no_long_time(unit):
     started = time.process_time()
     read_response(http(b"<a " + unit * 200_000))
