@@ -35,6 +35,7 @@ from rollcall.llm.arrays import (
 )
 from rollcall.llm.components import local_roots, roots
 from rollcall.llm.frames import keyed_rows, repeat_number, row_key, store, working_tables
+from rollcall.llm.key_filter import KeyFilter
 from rollcall.llm.minhash import Similarity
 from rollcall.llm.texts import (
     SLICE_BYTES,
@@ -50,7 +51,7 @@ from rollcall.operators.skew import join_lookup
 SLICE_WORDS = 2**18
 
 # However short its texts are, a slice holds no more than about this many.
-_SLICE_TEXTS = 1024
+_SLICE_TEXTS = 512
 _PAIRS_AT_ONCE = 2**14
 
 _SKETCHES = pa.schema({"words": pa.int64(), "signature": pa.binary()})
@@ -158,7 +159,9 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     ordered = texts.repartitionByRange("first").sortWithinPartitions("first")
     node = F.monotonically_increasing_id().alias("node")
     return store(
-        ordered.select(node, "digest", "first.doc_id", "first.row_key", "copies", "words", "signature")
+        ordered.select(
+            node, "digest", "first.doc_id", "first.row_key", "copies", "words", "signature"
+        )
     )
 
 
@@ -167,7 +170,9 @@ def _tiles(nodes: DataFrame, similarity: Similarity, slice_words: int) -> DataFr
     band, size = F.col("band"), similarity.band_size
     # The lowest byte of a bucket is its band.
     bucket = F.shiftleft(F.xxhash64(F.substring("signature", band * size + 1, size)), 8) + band
-    weight = F.least(F.greatest("words", F.lit(slice_words // _SLICE_TEXTS + 1)), F.lit(slice_words))
+    weight = F.least(
+        F.greatest("words", F.lit(slice_words // _SLICE_TEXTS + 1)), F.lit(slice_words)
+    )
     entries = nodes.withColumn(
         "band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))
     ).select("node", bucket.alias("bucket"), weight.alias("weight"))
@@ -181,7 +186,9 @@ def _tiles(nodes: DataFrame, similarity: Similarity, slice_words: int) -> DataFr
         join_lookup(entries, shared, ["bucket"])
         .join(nodes.select("node", "signature"), "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .withColumns({"low": F.least(own, other), "high": F.greatest(own, other), "far": own > other})
+        .withColumns(
+            {"low": F.least(own, other), "high": F.greatest(own, other), "far": own > other}
+        )
     )
     return _gather(placed, ["bucket", "low", "high"], F.struct("far", "node", "signature"))
 
@@ -242,7 +249,10 @@ def _with_texts(candidates: DataFrame, nodes: DataFrame, docs: DataFrame) -> Dat
             places.select("node").distinct(), "node", "left_semi"
         )
     )
-    texts = _once_each(docs.select(row_key(), text_column()), needed).join(needed, "row_key")
+    # Most texts have no candidate, and the filter keeps those out of the shuffle.
+    key = F.xxhash64("row_key").alias("key")
+    rows = KeyFilter(needed.select(key))(docs.select(row_key(), text_column()).select("*", key))
+    texts = _once_each(rows, needed).join(needed, "row_key")
     member = F.struct("place", "node", "doc_id", "copies", "text")
     return _gather(places.join(texts, "node"), ["tile"], member).join(
         candidates.drop("nodes").hint("merge"), "tile"

@@ -1,6 +1,9 @@
 """A Bloom filter of bounded size, which spares a join the rows that cannot match."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +30,15 @@ class KeyFilter:
         words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
         self._bytes = keys.sparkSession.sparkContext.broadcast(words.view(np.uint8))
 
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``key`` may be one of the keys."""
+
+        def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.take(self.passing(batch["key"].to_numpy().view(np.uint64)))
+
+        return rows.mapInArrow(sift, rows.schema)
+
     def passing(self, hashes: np.ndarray) -> np.ndarray:
         """The positions of the hashes that may be keys."""
         positions = np.flatnonzero(self._is_set(hashes))
