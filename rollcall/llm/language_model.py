@@ -26,11 +26,13 @@ from rollcall.llm.arrays import groups, lists, offsets_of, sums
 from rollcall.llm.frames import store, working_tables
 from rollcall.llm.shards import (
     MESSAGE_TYPE,
+    MESSAGES,
     Routing,
     ask,
     distinct_keys,
     pack,
     send,
+    shard_and_replies,
     sum_by_key,
     unpack,
     unpack_all,
@@ -38,15 +40,14 @@ from rollcall.llm.shards import (
 )
 from rollcall.llm.vocabulary import (
     BLOCK_BYTES,
-    UNKNOWN,
-    build_vocabulary,
     id_blocks,
+    number_words,
     token_total,
     word_blocks,
 )
 from rollcall.storage import Location
 
-SHARD_TOKENS = 2**20
+SHARD_TOKENS = 700_000
 
 # Counts above this are trusted, and keep all but the least discount.
 _DISCOUNTED_UP_TO = 5
@@ -59,7 +60,7 @@ _FALLBACK_DISCOUNT = 1 / 2
 
 # An entry is the n-gram's ids, its count, and the float32 bits of its log10 backoff weight.
 _SHARDS = pa.schema({"order": pa.int32(), "shard": pa.int32(), "payload": pa.binary()})
-_COUNTED_SHARDS = _SHARDS.append(pa.field("histogram", pa.list_(pa.int64())))
+_HISTOGRAM = pa.field("histogram", pa.list_(pa.int64()))
 _SCORES = "doc_id long, n_tokens long, n_known long, add_one_score double, score double"
 
 
@@ -94,7 +95,8 @@ class Smoothing:
 class KatzModel:
     """The stored tables of a model, each cut into ``shards``, and its smoothing.
 
-    A model that was trained in this application also has its training ``corpus``, as ids.
+    A model that was trained in this application also has its training ``corpus``, as ids, and the
+    ``receipts`` that say where each block's n-grams lie in the shards.
     """
 
     vocabulary: DataFrame
@@ -102,6 +104,7 @@ class KatzModel:
     shards: int
     smoothing: Smoothing
     corpus: DataFrame | None = None
+    receipts: DataFrame | None = None
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder, to outlive this application."""
@@ -155,12 +158,13 @@ def train_katz(
             blocks = word_blocks(docs, block_bytes)
             tokens = token_total(blocks)
             shards = max(ceil(tokens / shard_tokens), min(blocks.count(), cores), 1)
-            vocabulary = keep(build_vocabulary(blocks, shards))
-            corpus = keep(id_blocks(blocks, vocabulary, shards))
-        counts = store(_count(corpus, range(1, order + 1), shards, min_count))
-        smoothing = _good_turing(counts, order, tokens)
-        ngrams = keep(_with_backoffs(counts.drop("histogram"), shards, smoothing))
-    return KatzModel(vocabulary, ngrams, shards, smoothing, corpus)
+            vocabulary, corpus = map(keep, number_words(blocks, shards))
+        counted = store(_count(corpus, range(1, order + 1), shards, min_count))
+        smoothing = _good_turing(counted, order, tokens)
+        counts = counted.where("sender IS NULL").select(*_SHARDS.names)
+        ngrams = keep(_with_backoffs(counts, shards, smoothing))
+        receipts = keep(counted.where("sender IS NOT NULL").drop("histogram"))
+    return KatzModel(vocabulary, ngrams, shards, smoothing, corpus, receipts)
 
 
 def score_documents(
@@ -186,13 +190,16 @@ def score_documents(
             blocks = word_blocks(docs, block_bytes)
             replicas = max(round(token_total(blocks) / (shards * shard_tokens)), 1)
             corpus = keep_for_scoring(id_blocks(blocks, model.vocabulary, shards, replicas))
-        if with_training:
-            corpus = model.corpus.unionByName(corpus.withColumn("block", -1 - F.col("block")))
         # One order at a time, so that only its requests and shards are in transit.
         answers = []
         for order in smoothing.orders:
             table = model.ngrams.where(F.col("order") == order)
             answers.append(store(ask(table, _requests(corpus, order, shards), _look_up, replicas)))
+        if with_training:
+            # Negative numbers keep the training blocks apart from the others.
+            receipts = model.receipts.withColumn("sender", -1 - F.col("sender"))
+            answers.append(store(ask(model.ngrams, receipts, _redeem)))
+            corpus = corpus.unionByName(model.corpus.withColumn("block", -1 - F.col("block")))
         by_block = reduce(DataFrame.union, answers).groupBy("sender")
         return keep(corpus.groupBy("block").cogroup(by_block).applyInArrow(evaluate, _SCORES))
 
@@ -210,19 +217,21 @@ class _Block:
     def ngrams(self, orders: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each order from 1, the distinct n-grams, and for each token the one that ends in it.
 
-        The boundary that ends one document also starts the next. Whatever lies further back is
-        unknown.
+        They are numbered from 1. A token has 0 where its n-gram would begin with an unknown word or
+        before its document, which starts with the boundary that ends the one before.
         """
-        keys, ranks = self._ids[None], self._tokens
-        yield keys, ranks
+        keys, numbers = self._ids[None, 1:], self._tokens
+        yield keys, numbers
         for order in orders[1:]:
-            contexts = np.roll(ranks, 1) + 1
+            contexts = np.roll(numbers, 1).astype(np.int64, copy=False)
             if order > 2:
                 contexts[offsets_of(self.lengths)[:-1]] = 0
-            examples, ranks = groups(contexts * len(self._ids) + self._tokens)
-            heads = np.insert(keys, 0, UNKNOWN, axis=1).take(contexts[examples], axis=1)
+            codes = (contexts * len(self._ids) + self._tokens) * (contexts > 0)
+            examples, numbers = groups(np.append(codes, 0))
+            examples, numbers = examples[1:], numbers[:-1]
+            heads = keys.take(contexts[examples] - 1, axis=1)
             keys = np.vstack([heads, self._ids[self._tokens[examples]]])
-            yield keys, ranks
+            yield keys, numbers
 
 
 def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,28 +243,28 @@ def _floats(bits: np.ndarray) -> np.ndarray:
 
 
 def _count(corpus: DataFrame, orders: range, shards: int, min_count: int) -> DataFrame:
-    """The shards of all orders, without backoff weights, each with its counts of counts."""
+    """The shards of all orders, each with its counts of counts, and a receipt for each sender."""
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(_Block, _single_rows(batches)):
-            for keys, ranks in block.ngrams(orders):
-                known = slice(keys[0].searchsorted(UNKNOWN, "right"), None)
-                entries = np.vstack([keys[:, known], np.bincount(ranks)[known]])
-                yield send(len(keys), block.number, entries, shards)
+            for keys, numbers in block.ngrams(orders):
+                yield send(block.number, keys, shards, np.bincount(numbers)[1:])
 
     def add_up(messages: pa.Table) -> pa.Table:
-        order = messages["order"][0].as_py()
-        entries = sum_by_key(unpack_all(messages["payload"]), order)
+        sent, offsets = unpack(messages["payload"])
+        keys, ranks = distinct_keys(sent[:-1])
+        counts = np.zeros(keys.shape[1], np.int64)
+        np.add.at(counts, ranks, sent[-1])
+        stored = counts >= (min_count if len(keys) > 2 else 1)
+        (content,) = pack(field.compress(stored) for field in [*keys, counts, 0 * counts])
+        receipts = pack([np.cumsum(stored)[ranks], stored[ranks]], offsets)
         greatest = _DISCOUNTED_UP_TO + 2
-        histogram = np.bincount(np.minimum(entries[-1], greatest), minlength=greatest + 1)
-        if order > 2:
-            entries = entries.compress(entries[-1] >= min_count, axis=1)
-        payload = pack([np.vstack([entries, np.zeros_like(entries[-1])])])
-        columns = [messages["order"][:1], messages["shard"][:1], payload, [histogram]]
-        return pa.table(columns, schema=_COUNTED_SHARDS)
+        histogram = np.bincount(np.minimum(counts, greatest), minlength=greatest + 1)
+        histograms = pa.array([histogram] + [None] * len(messages), _HISTOGRAM.type)
+        return shard_and_replies(messages, content, receipts).append_column(_HISTOGRAM, histograms)
 
     by_shard = corpus.mapInArrow(count_blocks, MESSAGE_TYPE).groupBy("order", "shard")
-    return by_shard.applyInArrow(add_up, from_arrow_schema(_COUNTED_SHARDS))
+    return by_shard.applyInArrow(add_up, from_arrow_schema(MESSAGES.append(_HISTOGRAM)))
 
 
 def _good_turing(counts: DataFrame, order: int, tokens: int) -> Smoothing:
@@ -284,15 +293,18 @@ def _discounts(ngrams_with: list[int]) -> list[int]:
     return [int(discount * _PARTS) for discount in discounts]
 
 
-def _look_up(shard: pa.Table, requests: pa.Table) -> list[np.ndarray]:
+def _look_up(shard: pa.Table, requests: pa.Table) -> list[bytes]:
     """The count and backoff weight of each requested n-gram."""
-    asked = unpack(requests["payload"])
-    cuts = offsets_of([keys.shape[1] for keys in asked])[1:-1]
-    asked = np.concatenate(asked, axis=1)
-    entries = (
-        unpack_all(shard["payload"]) if len(shard) else np.zeros((len(asked) + 2, 0), np.int64)
-    )
-    return np.split(values_for(asked, entries), cuts, axis=1)
+    keys, offsets = unpack(requests["payload"])
+    entries = unpack_all(shard["payload"]) if len(shard) else np.zeros((len(keys) + 2, 0), np.int64)
+    return pack(values_for(keys, entries), offsets)
+
+
+def _redeem(shard: pa.Table, receipts: pa.Table) -> list[bytes]:
+    """Like :func:`_look_up` for n-grams whose places in the shard, from 1, are known."""
+    (places, stored), offsets = unpack(receipts["payload"])
+    values = unpack_all(shard["payload"])[-2:]
+    return pack((np.append(0, field)[places * stored] for field in values), offsets)
 
 
 def _with_suffix_counts(counts: DataFrame, shards: int, smoothing: Smoothing) -> DataFrame:
@@ -301,7 +313,7 @@ def _with_suffix_counts(counts: DataFrame, shards: int, smoothing: Smoothing) ->
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _single_rows(batches):
             suffixes, _ = distinct_keys(unpack_all(shard["payload"])[1:-2])
-            yield send(len(suffixes), shard["shard"][0].as_py(), suffixes, shards)
+            yield send(shard["shard"][0].as_py(), suffixes, shards)
 
     def fill(shard: pa.Table, answers: pa.Table) -> pa.Table:
         entries = unpack_all(shard["payload"])
@@ -309,7 +321,7 @@ def _with_suffix_counts(counts: DataFrame, shards: int, smoothing: Smoothing) ->
         if len(answers):
             suffixes, ranks = distinct_keys(entries[1:-2])
             entries[-1] = Routing.of(suffixes, shards).gather(answers)[0][ranks]
-        return pa.table([shard["order"], shard["shard"], pack([entries])], schema=_SHARDS)
+        return pa.table([shard["order"], shard["shard"], pack(entries)], schema=_SHARDS)
 
     order = F.col("order")
     requests = counts.where(order > 1).mapInArrow(request, MESSAGE_TYPE)
@@ -328,7 +340,7 @@ def _with_backoffs(counts: DataFrame, shards: int, smoothing: Smoothing) -> Data
             used = smoothing.discounted(len(context) + 1, count)
             used_below = smoothing.discounted(len(context), suffix_count)
             masses = sum_by_key(np.stack([*context, used, used_below]), len(context))
-            yield send(len(context), shard["shard"][0].as_py(), masses, shards)
+            yield send(shard["shard"][0].as_py(), masses[:-2], shards, *masses[-2:])
 
     def weigh(shard: pa.Table, messages: pa.Table) -> pa.Table:
         entries = unpack_all(shard["payload"])
@@ -338,7 +350,7 @@ def _with_backoffs(counts: DataFrame, shards: int, smoothing: Smoothing) -> Data
         available = entries[-2:] * _PARTS
         left, left_below = (available - used) / available
         entries[-1] = np.log10(left / left_below).astype(np.float32).view(np.uint32)
-        return pa.table([shard["order"], shard["shard"], pack([entries])], schema=_SHARDS)
+        return pa.table([shard["order"], shard["shard"], pack(entries)], schema=_SHARDS)
 
     table = store(_with_suffix_counts(counts, shards, smoothing))
     masses = table.where(F.col("order") > 1).mapInArrow(tell_contexts, MESSAGE_TYPE)
@@ -350,16 +362,18 @@ def _requests(corpus: DataFrame, order: int, shards: int) -> DataFrame:
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(_Block, _single_rows(batches)):
             *_, (keys, _) = block.ngrams(range(1, order + 1))
-            yield send(order, block.number, keys, shards)
+            yield send(block.number, keys, shards)
 
     return corpus.mapInArrow(request, MESSAGE_TYPE)
 
 
 def _evaluate(block: _Block, answers: pa.Table, shards: int, smoothing: Smoothing) -> pa.Table:
     counts, backoffs = {}, {}
-    for order, (keys, ranks) in enumerate(block.ngrams(smoothing.orders), start=1):
-        found = Routing.of(keys, shards).gather(answers.filter(pc.equal(answers["order"], order)))
-        counts[order], backoffs[order] = found[0][ranks], _floats(found[1])[ranks]
+    for order, (keys, numbers) in enumerate(block.ngrams(smoothing.orders), start=1):
+        answered = answers.filter(pc.equal(answers["order"], order))
+        found = Routing.of(keys, shards).gather(answered) if keys.size else np.zeros((2, 0), int)
+        counts[order] = np.append(0, found[0])[numbers]
+        backoffs[order] = _floats(np.append(0, found[1]))[numbers]
 
     def log_probabilities(order: int) -> np.ndarray:
         """Of every token after its last ``order - 1`` tokens, which end one position earlier."""

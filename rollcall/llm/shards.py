@@ -7,7 +7,7 @@ hot.
 """
 
 from collections.abc import Callable, Iterable
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rollcall.llm.arrays import combine, groups, run_offsets
+from rollcall.llm.arrays import combine, groups, offsets_of, run_offsets
 
 MESSAGES = pa.schema(
     {"order": pa.int32(), "shard": pa.int32(), "sender": pa.int64(), "payload": pa.binary()}
@@ -24,51 +24,57 @@ MESSAGES = pa.schema(
 MESSAGE_TYPE = from_arrow_schema(MESSAGES)
 
 
-def pack(matrices: Iterable[np.ndarray]) -> list[bytes]:
-    """Compress matrices of non-negative integers, each byte of each field on its own.
+def pack(fields: Iterable[np.ndarray], offsets: np.ndarray | None = None) -> list[bytes]:
+    """A payload for each stretch of a matrix of non-negative integers, or one for all of it.
 
-    A first field that ascends is stored as its steps.
+    Each byte of each field is compressed on its own. A first field that ascends within every
+    stretch is stored as its steps.
     """
-    compressor, packed = zstandard.ZstdCompressor(level=1), []
-    for matrix in matrices:
-        steps = matrix[0].copy()
-        steps[1:] -= matrix[0, :-1]
-        ascends = bool(steps.min(initial=0) >= 0)
-        fields = [
-            np.ascontiguousarray(f, "<i8") for f in ([steps, *matrix[1:]] if ascends else matrix)
-        ]
-        widths = [(int(field.max(initial=1)).bit_length() + 7) // 8 for field in fields]
-        stream = compressor.compressobj(sum(widths) * matrix.shape[1])
+    fields = iter(fields)
+    first = next(fields)
+    offsets = np.array([0, len(first)]) if offsets is None else offsets
+    steps, starts = np.diff(first, prepend=0), offsets[offsets < len(first)]
+    steps[starts] = first[starts]
+    ascends = bool(steps.min(initial=0) >= 0)
+    widths, planes = [], []
+    for field in chain([steps if ascends else first], fields):
+        widths.append((int(field.max(initial=1)).bit_length() + 7) // 8)
+        content = np.ascontiguousarray(field, "<i8").view(np.uint8)
+        planes += [content[byte::8].copy().data for byte in range(widths[-1])]
+    compressor, payloads = zstandard.ZstdCompressor(level=1), []
+    for start, stop in pairwise(offsets.tolist()):
+        stream = compressor.compressobj(len(planes) * (stop - start))
         parts = [bytes([ascends, len(widths), *widths])]
-        for field, width in zip(fields, widths):
+        for plane in planes:
+            parts.append(stream.compress(plane[start:stop]))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+        payloads.append(b"".join([*parts, stream.flush()]))
+    return payloads
+
+
+def unpack(payloads: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of one or more payloads in one matrix, and where each payload's lie."""
+    packed = payloads.to_pylist()
+    header = 2 + packed[0][1]
+    sizes = [zstandard.frame_content_size(p[header:]) // sum(p[2:header]) for p in packed]
+    offsets, decompress = offsets_of(sizes), zstandard.ZstdDecompressor().decompress
+    matrix = np.zeros((header - 2, offsets[-1]), "<i8")
+    by_byte = matrix.view(np.uint8).reshape(*matrix.shape, 8)
+    for payload, (start, stop) in zip(packed, pairwise(offsets.tolist())):
+        ascends, widths = payload[0], payload[2:header]
+        content = np.frombuffer(decompress(payload[header:]), np.uint8)
+        planes = iter(content.reshape(sum(widths), stop - start))
+        for field, width in enumerate(widths):
             for byte in range(width):
-                parts.append(stream.compress(field.view(np.uint8)[byte::8].copy()))
-                parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-        packed.append(b"".join([*parts, stream.flush()]))
-    return packed
-
-
-def unpack(payloads: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-    """The matrices that :func:`pack` was given."""
-    decompress, matrices = zstandard.ZstdDecompressor().decompress, []
-    for payload in payloads.to_pylist():
-        ascends, widths = payload[0], payload[2 : 2 + payload[1]]
-        content = np.frombuffer(decompress(payload[2 + len(widths) :]), np.uint8)
-        entries = len(content) // sum(widths)
-        planes = iter(content.reshape(sum(widths), entries))
-        matrix = np.zeros((len(widths), entries), "<i8")
-        for field, width in zip(matrix, widths):
-            for byte in range(width):
-                field.view(np.uint8)[byte::8] = next(planes)
+                by_byte[field, start:stop, byte] = next(planes)
         if ascends:
-            np.cumsum(matrix[0], out=matrix[0])
-        matrices.append(matrix)
-    return matrices
+            matrix[0, start:stop] = matrix[0, start:stop].cumsum()
+    return matrix, offsets
 
 
 def unpack_all(payloads: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The entries of several payloads in one matrix."""
-    return np.concatenate(unpack(payloads), axis=1)
+    """The matrix of :func:`unpack` alone."""
+    return unpack(payloads)[0]
 
 
 def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,10 +123,9 @@ class Routing:
         """The routing of integer keys."""
         return cls(combine(*keys.view(np.uint64)), shards)
 
-    def split(self, matrix: np.ndarray) -> list[bytes]:
+    def split(self, fields: Iterable[np.ndarray]) -> list[bytes]:
         """A payload for each shard that has any of the entries."""
-        stretches = (self.positions[start:stop] for start, stop in pairwise(self.offsets))
-        return pack(matrix.take(stretch, axis=1) for stretch in stretches)
+        return pack((field[self.positions] for field in fields), self.offsets)
 
     def messages(self, order: int, sender: int, payloads: list[bytes]) -> pa.RecordBatch:
         """The payloads as rows that Spark can deliver."""
@@ -130,23 +135,35 @@ class Routing:
 
     def gather(self, answers: pa.Table) -> np.ndarray:
         """The answers of all shards, in the order of the sender's keys."""
-        by_shard = unpack_all(answers.sort_by("shard")["payload"])
-        values = np.empty_like(by_shard)
-        for field, answered in zip(values, by_shard):
-            field[self.positions] = answered
+        values = unpack_all(answers.sort_by("shard")["payload"])
+        for field in values:
+            field[self.positions] = field.copy()
         return values
 
 
-def send(order: int, sender: int, entries: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Deal out entries whose first ``order`` fields are their key."""
-    routing = Routing.of(entries[:order], shards)
-    return routing.messages(order, sender, routing.split(entries))
+def send(sender: int, keys: np.ndarray, shards: int, *values: np.ndarray) -> pa.RecordBatch:
+    """Deal out keys, whose number of fields is their order, each with its values."""
+    routing = Routing.of(keys, shards)
+    return routing.messages(len(keys), sender, routing.split([*keys, *values]))
+
+
+def replies(messages: pa.Table, payloads: list[bytes]) -> pa.Table:
+    """The messages with other payloads."""
+    return pa.table(
+        [*messages.select(["order", "shard", "sender"]).columns, payloads], schema=MESSAGES
+    )
+
+
+def shard_and_replies(messages: pa.Table, content: bytes, payloads: list[bytes]) -> pa.Table:
+    """The shard that was built from messages, as a row without a sender, and their replies."""
+    shard = [messages["order"][:1], messages["shard"][:1], [None], [content]]
+    return pa.concat_tables([pa.table(shard, schema=MESSAGES), replies(messages, payloads)])
 
 
 def ask(
     table: DataFrame,
     requests: DataFrame,
-    answer: Callable[[pa.Table, pa.Table], list[np.ndarray]],
+    answer: Callable[[pa.Table, pa.Table], list[bytes]],
     replicas: int = 1,
 ) -> DataFrame:
     """Bring requests to their shard of a table and replace each payload by its answer.
@@ -156,10 +173,7 @@ def ask(
     """
 
     def reply(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        payloads = pack(answer(rows, asked)) if len(asked) else []
-        return pa.table(
-            [asked["order"], asked["shard"], asked["sender"], payloads], schema=MESSAGES
-        )
+        return replies(asked, answer(rows, asked) if len(asked) else [])
 
     place = ["order", "shard", "replica"]
     copies = table.withColumn("replica", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))))

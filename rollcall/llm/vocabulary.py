@@ -1,7 +1,8 @@
 """Number the words of a corpus, and rewrite blocks of documents in those numbers.
 
-The vocabulary is a sharded table, never broadcast. Frequent words get small ids, which makes every
-table of ids compress well.
+The vocabulary is a sharded table, never broadcast. A shard lists its words by falling frequency,
+and a word's id follows from its shard and place. Frequent words thus get small ids, which compress
+well.
 """
 
 from collections.abc import Iterator
@@ -14,9 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rollcall.llm.arrays import list_offsets, lists, string_hashes
-from rollcall.llm.frames import store, with_sum_before
-from rollcall.llm.shards import MESSAGES, Routing, ask, pack, unpack_all
+from rollcall.llm.arrays import groups, list_offsets, lists, string_hashes
+from rollcall.llm.frames import store
+from rollcall.llm.shards import (
+    MESSAGE_TYPE,
+    MESSAGES,
+    Routing,
+    ask,
+    pack,
+    shard_and_replies,
+    unpack_all,
+)
 from rollcall.llm.texts import Texts, id_and_text, text_slices
 
 # The id of words that are not in the vocabulary.
@@ -24,7 +33,7 @@ UNKNOWN = 0
 # The token that ends each document and precedes its first word. No word can be white space.
 BOUNDARY = "\n"
 
-BLOCK_BYTES = 6 * 2**20
+BLOCK_BYTES = 4 * 2**20
 
 # Messages about words carry this in place of an n-gram order.
 _WORDS = 0
@@ -53,42 +62,50 @@ def token_total(blocks: DataFrame) -> int:
     return blocks.agg(F.sum("n_tokens")).first()[0] or 0
 
 
-def build_vocabulary(blocks: DataFrame, shards: int) -> DataFrame:
-    """Each ``word`` with its ``shard``, ``count`` and ``id``, from 1 for the most frequent."""
+def number_words(blocks: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
+    """The vocabulary of some blocks, and those blocks as :func:`id_blocks` gives them."""
 
-    def add_up(messages: pa.Table) -> pa.Table:
-        words = pc.split_pattern(messages["words"], " ").combine_chunks().flatten()
-        counted = pa.table({"word": words, "count": unpack_all(messages["payload"])[0]})
-        totals = counted.group_by("word", use_threads=False).aggregate([("count", "sum")])
-        shard = pa.repeat(messages["shard"][0], len(totals))
-        return pa.table({"shard": shard, "word": totals["word"], "count": totals["count_sum"]})
+    def number(messages: pa.Table) -> pa.Table:
+        asked = _split(messages["words"])
+        words = pc.dictionary_encode(asked.flatten())
+        uses = words.indices.to_numpy()
+        by_count = np.argsort(-np.bincount(uses, unpack_all(messages["payload"])[0]))
+        ids = _ids(np.argsort(by_count)[uses], messages, shards)
+        listed = _joined(words.dictionary.take(by_count)).cast(pa.binary())[0].as_py()
+        return shard_and_replies(messages, listed, pack([ids], list_offsets(asked)))
 
     by_shard = _word_messages(blocks, shards).groupBy("shard")
-    counts = store(by_shard.applyInArrow(add_up, "shard int, word string, count long"))
-    ranked = with_sum_before(counts, [], [F.desc("count"), "shard", "word"], F.lit(1), "id")
-    return ranked.withColumn("id", F.col("id") + 1)
+    numbered = store(by_shard.applyInArrow(number, MESSAGE_TYPE))
+    vocabulary = numbered.where("sender IS NULL").drop("sender")
+    return vocabulary, _rewritten(blocks, numbered.where("sender IS NOT NULL"), shards)
 
 
-def id_blocks(
-    blocks: DataFrame, vocabulary: DataFrame, shards: int, replicas: int = 1
-) -> DataFrame:
+def id_blocks(blocks: DataFrame, vocabulary: DataFrame, shards: int, replicas: int) -> DataFrame:
     """The blocks with ascending ``ids`` in place of their words. The first is always unknown."""
 
-    def answer(known: pa.Table, requests: pa.Table) -> list[np.ndarray]:
-        asked = pc.split_pattern(requests["words"], " ").combine_chunks()
-        ids = known["id"].take(pc.index_in(asked.flatten(), known["word"].combine_chunks()))
-        return np.split(ids.fill_null(UNKNOWN).to_numpy()[None], list_offsets(asked)[1:-1], axis=1)
+    def answer(shard: pa.Table, requests: pa.Table) -> list[bytes]:
+        asked, listed = _split(requests["words"]), _split(shard["payload"].cast(pa.string()))
+        places = pc.index_in(asked.flatten(), listed.flatten()).fill_null(-1).to_numpy()
+        ids = np.where(places < 0, UNKNOWN, _ids(places, requests, shards))
+        return pack([ids], list_offsets(asked))
 
-    def rewrite(block: pa.Table, answers: pa.Table) -> pa.Table:
-        (found,) = Routing(string_hashes(_words(block)), shards).gather(answers)
-        ids, places = np.unique(np.append(found, UNKNOWN), return_inverse=True)
-        tokens, ids = pack([places[unpack_all(block["tokens"])], ids[None]])
-        columns = [block["block"], block["doc_ids"], block["lengths"], [tokens], [ids]]
+    requests = _word_messages(blocks, shards).drop("payload")
+    return _rewritten(blocks, ask(vocabulary, requests, answer, replicas), shards)
+
+
+def _ids(places: np.ndarray, messages: pa.Table, shards: int) -> np.ndarray:
+    return places.astype(np.int64) * shards + messages["shard"][0].as_py() + 1
+
+
+def _rewritten(blocks: DataFrame, answers: DataFrame, shards: int) -> DataFrame:
+    def rewrite(block: pa.Table, answered: pa.Table) -> pa.Table:
+        words = _split(block["words"]).flatten()
+        found = np.append(Routing(string_hashes(words), shards).gather(answered), UNKNOWN)
+        examples, places = groups(found)
+        tokens, ids = pack(places[unpack_all(block["tokens"])]), pack([found[examples]])
+        columns = [block["block"], block["doc_ids"], block["lengths"], tokens, ids]
         return pa.table(columns, schema=_ID_BLOCKS)
 
-    requests = _word_messages(blocks, shards).drop("payload")
-    table = vocabulary.select("shard", "word", "id", F.lit(_WORDS).alias("order"))
-    answers = ask(table, requests, answer, replicas)
     together = blocks.groupBy("block").cogroup(answers.groupBy("sender"))
     return together.applyInArrow(rewrite, from_arrow_schema(_ID_BLOCKS))
 
@@ -102,15 +119,19 @@ def _word_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
         columns = [
             lists(rows["doc_id"], [0, len(rows)]),
             [np.diff(texts.word_offsets) + 1],
-            pack([tokens[None]]),
-            pc.binary_join(lists(distinct, [0, len(distinct)]), " "),
+            pack([tokens]),
+            _joined(distinct),
             [len(tokens)],
         ]
         yield pa.record_batch(columns, _WORD_BLOCKS)
 
 
-def _words(block: pa.Table | pa.RecordBatch) -> pa.Array:
-    return pc.split_pattern(block["words"], " ")[0].values
+def _joined(words: pa.Array) -> pa.Array:
+    return pc.binary_join(lists(words, [0, len(words)]), " ")
+
+
+def _split(joined: pa.Array | pa.ChunkedArray) -> pa.ListArray:
+    return pc.split_pattern(pa.chunked_array(joined).combine_chunks(), " ")
 
 
 def _word_messages(blocks: DataFrame, shards: int) -> DataFrame:
@@ -118,7 +139,7 @@ def _word_messages(blocks: DataFrame, shards: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            words = _words(block)
+            words = _split(block["words"]).flatten()
             routing = Routing(string_hashes(words), shards)
             counts = routing.split(np.bincount(unpack_all(block["tokens"])[0])[None])
             joined = pc.binary_join(lists(words.take(routing.positions), routing.offsets), " ")

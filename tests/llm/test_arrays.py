@@ -55,8 +55,10 @@ def test_wide_keys_are_summed_and_packed_without_loss(entries):
         totals[*key] += value
     summed = sum_by_key(matrix, 3)
     assert summed.T.tolist() == [[*key, total] for key, total in sorted(totals.items())]
-    unpacked = unpack(pa.array(pack([matrix, summed])))
-    assert [m.tolist() for m in unpacked] == [matrix.tolist(), summed.tolist()]
+    for original in (matrix, summed):
+        cuts = np.array([0, original.shape[1] // 3, original.shape[1]])
+        unpacked, offsets = unpack(pa.array(pack(original, cuts)))
+        assert (unpacked.tolist(), offsets.tolist()) == (original.tolist(), cuts.tolist())
 
 
 @unhurried

@@ -10,6 +10,7 @@ import pytest
 
 from rollcall.llm import queries
 from rollcall.llm.language_model import KatzModel, score_documents, train_katz
+from rollcall.llm.vocabulary import UNKNOWN
 from tests.llm.support import documents, prose, stored_rows, words
 from tests.support.compare import in_order, rows_of
 
@@ -134,8 +135,10 @@ def test_probabilities_after_every_context_sum_to_one(spark):
         weight = 10 ** table.get(context, (0, 0))[1]
         return weight * probability(context[1:], word) if context else weight
 
-    for context in [ids for ids in table if len(ids) < 3] + [(0, 1)]:
-        chances = [probability(context, word) for word in range(smoothing.types + 1)]
+    known = [ids[0] for ids in table if len(ids) == 1]
+    assert len(known) == smoothing.types
+    for context in [ids for ids in table if len(ids) < 3] + [(UNKNOWN, known[0])]:
+        chances = [probability(context, word) for word in [UNKNOWN, *known]]
         assert sum(chances) == pytest.approx(1, abs=1e-6)
         assert min(chances) > 0
 
