@@ -165,11 +165,14 @@ def _fit_calibrated(rows: _SparseRows, labels: np.ndarray) -> NgramModel:
 
 
 def _descend(rows: _SparseRows, labels: np.ndarray, training: np.ndarray) -> np.ndarray:
-    """Stochastic gradient descent on the logistic loss, with weight decay."""
+    """Stochastic gradient descent on the logistic loss, with weight decay.
+
+    Steps fall to nothing, so that the models of all folds settle on margins that can be compared.
+    """
     weights, shuffler = np.zeros(2**BUCKET_BITS), np.random.default_rng(0)
     for epoch in range(_EPOCHS):
-        step = _FIRST_STEP * (1 - epoch / _EPOCHS)
-        for row in shuffler.permutation(training):
+        left = 1 - np.linspace(epoch, epoch + 1, len(training), endpoint=False) / _EPOCHS
+        for row, step in zip(shuffler.permutation(training), _FIRST_STEP * left**2):
             cells = slice(rows.offsets[row], rows.offsets[row + 1])
             buckets, values = rows.buckets[cells].astype(np.intp), rows.values[cells]
             current = weights[buckets]
