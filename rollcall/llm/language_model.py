@@ -11,14 +11,15 @@ of documents asks the shards for its distinct n-grams and then evaluates its tok
 
 import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from math import ceil, log10
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -47,7 +48,7 @@ from rollcall.llm.vocabulary import (
 )
 from rollcall.storage import Location
 
-SHARD_TOKENS = 700_000
+SHARD_TOKENS = 1_000_000
 
 # Counts above this are trusted, and keep all but the least discount.
 _DISCOUNTED_UP_TO = 5
@@ -60,6 +61,7 @@ _FALLBACK_DISCOUNT = 1 / 2
 
 # An entry is the n-gram's ids, its count, and the float32 bits of its log10 backoff weight.
 _SHARDS = pa.schema({"order": pa.int32(), "shard": pa.int32(), "payload": pa.binary()})
+# The sum of a shard's counts, and then how many of its n-grams occur once, twice and so on.
 _HISTOGRAM = pa.field("histogram", pa.list_(pa.int64()))
 _SCORES = "doc_id long, n_tokens long, n_known long, add_one_score double, score double"
 
@@ -93,18 +95,12 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """The stored tables of a model, each cut into ``shards``, and its smoothing.
-
-    A model that was trained in this application also has its training ``corpus``, as ids, and the
-    ``receipts`` that say where each block's n-grams lie in the shards.
-    """
+    """The stored tables of a model, each cut into ``shards``, and its smoothing."""
 
     vocabulary: DataFrame
     ngrams: DataFrame
     shards: int
     smoothing: Smoothing
-    corpus: DataFrame | None = None
-    receipts: DataFrame | None = None
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder, to outlive this application."""
@@ -150,27 +146,14 @@ def train_katz(
     probability goes to the backoff. ``shard_tokens`` and ``block_bytes`` bound the memory of a task
     and have no effect on the model.
     """
-    if order < 1:
-        raise ValueError(f"order must be at least 1, not {order}")
-    cores = docs.sparkSession.sparkContext.defaultParallelism
     with working_tables() as keep:
-        with working_tables():
-            blocks = word_blocks(docs, block_bytes)
-            tokens = token_total(blocks)
-            shards = max(ceil(tokens / shard_tokens), min(blocks.count(), cores), 1)
-            vocabulary, corpus = map(keep, number_words(blocks, shards))
-        counted = store(_count(corpus, range(1, order + 1), shards, min_count))
-        smoothing = _good_turing(counted, order, tokens)
-        counts = counted.where("sender IS NULL").select(*_SHARDS.names)
-        ngrams = keep(_with_backoffs(counts, shards, smoothing))
-        receipts = keep(counted.where("sender IS NOT NULL").drop("histogram"))
-    return KatzModel(vocabulary, ngrams, shards, smoothing, corpus, receipts)
+        model, _ = _train(_encode(docs, F.lit(True), shard_tokens, block_bytes), order, min_count)
+        return replace(model, vocabulary=keep(model.vocabulary), ngrams=keep(model.ngrams))
 
 
 def score_documents(
     docs: DataFrame,
     model: KatzModel,
-    with_training: bool = False,
     shard_tokens: int = SHARD_TOKENS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
@@ -178,30 +161,69 @@ def score_documents(
 
     ``add_one_score`` is the same under add-one unigrams, as a baseline. Every score is finite, also
     for null and empty texts. A model without training tokens knows no word and scores 0.
-    ``with_training`` adds the rows of the model's training corpus, without reading it again.
     """
-    shards, smoothing = model.shards, model.smoothing
-
-    def evaluate(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _evaluate(_Block(block), answers, shards, smoothing)
-
+    shards = model.shards
     with working_tables() as keep:
         with working_tables() as keep_for_scoring:
-            blocks = word_blocks(docs, block_bytes)
-            replicas = max(round(token_total(blocks) / (shards * shard_tokens)), 1)
-            corpus = keep_for_scoring(id_blocks(blocks, model.vocabulary, shards, replicas))
+            words = word_blocks(docs, F.lit(False), block_bytes)
+            replicas = max(round(token_total(words) / (shards * shard_tokens)), 1)
+            blocks = keep_for_scoring(id_blocks(words, model.vocabulary, shards, replicas))
         # One order at a time, so that only its requests and shards are in transit.
         answers = []
-        for order in smoothing.orders:
+        for order in model.smoothing.orders:
             table = model.ngrams.where(F.col("order") == order)
-            answers.append(store(ask(table, _requests(corpus, order, shards), _look_up, replicas)))
-        if with_training:
-            # Negative numbers keep the training blocks apart from the others.
-            receipts = model.receipts.withColumn("sender", -1 - F.col("sender"))
-            answers.append(store(ask(model.ngrams, receipts, _redeem)))
-            corpus = corpus.unionByName(model.corpus.withColumn("block", -1 - F.col("block")))
-        by_block = reduce(DataFrame.union, answers).groupBy("sender")
-        return keep(corpus.groupBy("block").cogroup(by_block).applyInArrow(evaluate, _SCORES))
+            answers.append(store(ask(table, _requests(blocks, order, shards), _look_up, replicas)))
+        return keep(_scores(blocks, reduce(DataFrame.union, answers), shards, model.smoothing))
+
+
+def train_and_score(
+    docs: DataFrame,
+    learn_from: Column,
+    order: int = 3,
+    min_count: int = 2,
+    shard_tokens: int = SHARD_TOKENS,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Score all documents by a model of those that meet a condition, and add its ``train_tokens``.
+
+    The result is that of :func:`train_katz` and :func:`score_documents`, at half the cost: the
+    corpus is read once, and the shards note at counting time which n-grams each block will need.
+    """
+    with working_tables() as keep:
+        corpus = _encode(docs, learn_from, shard_tokens, block_bytes)
+        with working_tables() as keep_for_scoring:
+            model, receipts = _train(corpus, order, min_count)
+            answers = keep_for_scoring(ask(model.ngrams, receipts, _redeem))
+        scores = keep(_scores(corpus.blocks, answers, model.shards, model.smoothing))
+    return scores.withColumn("train_tokens", F.lit(model.smoothing.tokens).cast("long"))
+
+
+class _Corpus(NamedTuple):
+    blocks: DataFrame
+    vocabulary: DataFrame
+    shards: int
+
+
+def _encode(docs: DataFrame, learn_from: Column, shard_tokens: int, block_bytes: int) -> _Corpus:
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    with working_tables() as keep:
+        words = word_blocks(docs, learn_from, block_bytes)
+        shards = max(ceil(token_total(words) / shard_tokens), min(words.count(), cores), 1)
+        vocabulary, blocks = map(keep, number_words(words, shards))
+    return _Corpus(blocks, vocabulary, shards)
+
+
+def _train(corpus: _Corpus, order: int, min_count: int) -> tuple[KatzModel, DataFrame]:
+    """The model, and the receipts that say where each block's n-grams lie in its shards."""
+    if order < 1:
+        raise ValueError(f"order must be at least 1, not {order}")
+    with working_tables() as keep:
+        counted = store(_count(corpus.blocks, range(1, order + 1), corpus.shards, min_count))
+        smoothing = _good_turing(counted, order)
+        counts = counted.where("sender IS NULL").select(*_SHARDS.names)
+        ngrams = keep(_with_backoffs(counts, corpus.shards, smoothing))
+        receipts = keep(counted.where("sender IS NOT NULL").select(*MESSAGES.names))
+    return KatzModel(corpus.vocabulary, ngrams, corpus.shards, smoothing), receipts
 
 
 class _Block:
@@ -211,6 +233,7 @@ class _Block:
         self.number = row["block"][0].as_py()
         self.doc_ids = row["doc_ids"][0].values
         self.lengths = row["lengths"][0].values.to_numpy()
+        self.learnt = np.repeat(np.array(row["learnt"][0].values), self.lengths)
         (self._ids,) = unpack_all(row["ids"])
         self._tokens = unpack_all(row["tokens"])[0].astype(np.int32)
 
@@ -242,13 +265,14 @@ def _floats(bits: np.ndarray) -> np.ndarray:
     return bits.astype(np.uint32).view(np.float32)
 
 
-def _count(corpus: DataFrame, orders: range, shards: int, min_count: int) -> DataFrame:
+def _count(blocks: DataFrame, orders: range, shards: int, min_count: int) -> DataFrame:
     """The shards of all orders, each with its counts of counts, and a receipt for each sender."""
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(_Block, _single_rows(batches)):
             for keys, numbers in block.ngrams(orders):
-                yield send(block.number, keys, shards, np.bincount(numbers)[1:])
+                counts = np.bincount(numbers[block.learnt], minlength=keys.shape[1] + 1)
+                yield send(block.number, keys, shards, counts[1:])
 
     def add_up(messages: pa.Table) -> pa.Table:
         sent, offsets = unpack(messages["payload"])
@@ -260,22 +284,24 @@ def _count(corpus: DataFrame, orders: range, shards: int, min_count: int) -> Dat
         receipts = pack([np.cumsum(stored)[ranks], stored[ranks]], offsets)
         greatest = _DISCOUNTED_UP_TO + 2
         histogram = np.bincount(np.minimum(counts, greatest), minlength=greatest + 1)
+        histogram[0] = counts.sum()
         histograms = pa.array([histogram] + [None] * len(messages), _HISTOGRAM.type)
         return shard_and_replies(messages, content, receipts).append_column(_HISTOGRAM, histograms)
 
-    by_shard = corpus.mapInArrow(count_blocks, MESSAGE_TYPE).groupBy("order", "shard")
+    by_shard = blocks.mapInArrow(count_blocks, MESSAGE_TYPE).groupBy("order", "shard")
     return by_shard.applyInArrow(add_up, from_arrow_schema(MESSAGES.append(_HISTOGRAM)))
 
 
-def _good_turing(counts: DataFrame, order: int, tokens: int) -> Smoothing:
+def _good_turing(counts: DataFrame, order: int) -> Smoothing:
     histograms = np.zeros((order, _DISCOUNTED_UP_TO + 3), np.int64)
     cells = counts.select("order", F.posexplode("histogram")).groupBy("order", "pos").sum("col")
     for n, count, ngrams in cells.collect():
         histograms[n - 1, count] = ngrams
     discounts = [_discounts(histogram.tolist()) for histogram in histograms]
+    tokens, types = int(histograms[0, 0]), int(histograms[0, 1:].sum())
     given_up = int(np.dot(histograms[0], discounts[0]))
     unknown = log10(given_up / (tokens * _PARTS)) if tokens else 0.0
-    return Smoothing(tokens, int(histograms[0].sum()), unknown, discounts)
+    return Smoothing(tokens, types, unknown, discounts)
 
 
 def _discounts(ngrams_with: list[int]) -> list[int]:
@@ -358,13 +384,21 @@ def _with_backoffs(counts: DataFrame, shards: int, smoothing: Smoothing) -> Data
     return together.applyInArrow(weigh, from_arrow_schema(_SHARDS))
 
 
-def _requests(corpus: DataFrame, order: int, shards: int) -> DataFrame:
+def _requests(blocks: DataFrame, order: int, shards: int) -> DataFrame:
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(_Block, _single_rows(batches)):
             *_, (keys, _) = block.ngrams(range(1, order + 1))
             yield send(block.number, keys, shards)
 
-    return corpus.mapInArrow(request, MESSAGE_TYPE)
+    return blocks.mapInArrow(request, MESSAGE_TYPE)
+
+
+def _scores(blocks: DataFrame, answers: DataFrame, shards: int, smoothing: Smoothing) -> DataFrame:
+    def evaluate(block: pa.Table, answered: pa.Table) -> pa.Table:
+        return _evaluate(_Block(block), answered, shards, smoothing)
+
+    together = blocks.groupBy("block").cogroup(answers.groupBy("sender"))
+    return together.applyInArrow(evaluate, _SCORES)
 
 
 def _evaluate(block: _Block, answers: pa.Table, shards: int, smoothing: Smoothing) -> pa.Table:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rollcall.llm.decontamination import contamination_report, find_leaks
 from rollcall.llm.identifiers import KINDS
 from rollcall.llm.jaccard_join import jaccard_join
-from rollcall.llm.language_model import score_documents, train_katz
+from rollcall.llm.language_model import train_and_score
 from rollcall.llm.mixing import plan_mix
 from rollcall.llm.personal_data import find_personal_data
 from rollcall.llm.pieces import tokenizer_path
@@ -83,13 +83,12 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of six sevenths of the corpus."""
     docs = read_corpus_table(spark, tables, "documents")
-    model = train_katz(docs.where(~_in_fold(7, 2)))
-    return score_documents(docs.where(_in_fold(7, 2)), model, with_training=True).select(
+    return train_and_score(docs, ~_in_fold(7, 2)).select(
         "doc_id",
         _in_fold(7, 2).alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.smoothing.tokens).cast("long").alias("train_tokens"),
+        "train_tokens",
         F.col("add_one_score").alias("base_score"),
         "score",
     )

@@ -6,6 +6,8 @@ Entries are dealt out by a hash of their whole key, and a sender names each key
 hot.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable
 from itertools import chain, pairwise
 
@@ -23,6 +25,9 @@ MESSAGES = pa.schema(
 )
 MESSAGE_TYPE = from_arrow_schema(MESSAGES)
 
+# The GNU C library's M_TRIM_THRESHOLD and M_MMAP_THRESHOLD, with the bytes to set them to.
+_ALLOCATOR_OPTIONS = {-1: 2**28, -3: 2**25}
+
 
 def pack(fields: Iterable[np.ndarray], offsets: np.ndarray | None = None) -> list[bytes]:
     """A payload for each stretch of a matrix of non-negative integers, or one for all of it.
@@ -54,6 +59,7 @@ def pack(fields: Iterable[np.ndarray], offsets: np.ndarray | None = None) -> lis
 
 def unpack(payloads: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The entries of one or more payloads in one matrix, and where each payload's lie."""
+    _reuse_freed_memory()
     packed = payloads.to_pylist()
     header = 2 + packed[0][1]
     sizes = [zstandard.frame_content_size(p[header:]) // sum(p[2:header]) for p in packed]
@@ -179,3 +185,10 @@ def ask(
     copies = table.withColumn("replica", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))))
     routed = requests.withColumn("replica", F.pmod(F.hash("sender"), F.lit(replicas)))
     return copies.groupBy(*place).cogroup(routed.groupBy(*place)).applyInArrow(reply, MESSAGE_TYPE)
+
+
+def _reuse_freed_memory() -> None:
+    """Keep one matrix's memory for the next; getting it anew can cost more than the work on it."""
+    if sys.platform == "linux" and (mallopt := getattr(ctypes.CDLL(None), "mallopt", None)):
+        for option, value in _ALLOCATOR_OPTIONS.items():
+            mallopt(option, value)

@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -41,19 +41,22 @@ _WORDS = 0
 _DOCUMENTS = {
     "doc_ids": pa.list_(pa.int64()),
     "lengths": pa.list_(pa.int64()),
+    "learnt": pa.list_(pa.bool_()),
     "tokens": pa.binary(),
 }
 _WORD_BLOCKS = pa.schema({**_DOCUMENTS, "words": pa.string(), "n_tokens": pa.int64()})
 _ID_BLOCKS = pa.schema({"block": pa.int64(), **_DOCUMENTS, "ids": pa.binary()})
 
 
-def word_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def word_blocks(docs: DataFrame, learn_from: Column, block_bytes: int) -> DataFrame:
     """A stored table with a row per ``block`` of documents, lower-cased from A to Z.
 
     ``tokens`` are positions in the block's distinct ``words``, which are joined by spaces.
+    ``learnt`` says which of its documents meet the condition ``learn_from``.
     """
     split = partial(_word_blocks, block_bytes=block_bytes)
-    blocks = id_and_text(docs).mapInArrow(split, from_arrow_schema(_WORD_BLOCKS))
+    rows = id_and_text(docs, learn_from.eqNullSafe(True).alias("learnt"))
+    blocks = rows.mapInArrow(split, from_arrow_schema(_WORD_BLOCKS))
     return store(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
@@ -103,7 +106,7 @@ def _rewritten(blocks: DataFrame, answers: DataFrame, shards: int) -> DataFrame:
         found = np.append(Routing(string_hashes(words), shards).gather(answered), UNKNOWN)
         examples, places = groups(found)
         tokens, ids = pack(places[unpack_all(block["tokens"])]), pack([found[examples]])
-        columns = [block["block"], block["doc_ids"], block["lengths"], tokens, ids]
+        columns = [*block.select(["block", "doc_ids", "lengths", "learnt"]).columns, tokens, ids]
         return pa.table(columns, schema=_ID_BLOCKS)
 
     together = blocks.groupBy("block").cogroup(answers.groupBy("sender"))
@@ -119,6 +122,7 @@ def _word_blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterato
         columns = [
             lists(rows["doc_id"], [0, len(rows)]),
             [np.diff(texts.word_offsets) + 1],
+            lists(rows["learnt"], [0, len(rows)]),
             pack([tokens]),
             _joined(distinct),
             [len(tokens)],
