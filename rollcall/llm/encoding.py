@@ -6,6 +6,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from rollcall.llm.arrays import list_offsets, lists
 from rollcall.llm.pieces import Memo, added_tokens_survive_cuts, cut, load_tokenizer
@@ -48,6 +50,9 @@ class Encoder:
         if suffix := _word_end_suffix(json.loads(definition)):
             ends = [n for token, n in self._tokenizer.get_vocab().items() if token.endswith(suffix)]
             self._word_ends = np.array(ends)
+            # Lower-case ASCII is already in normal form, and needs nothing but the merges.
+            self._merges_only = Tokenizer(self._tokenizer.model)
+            self._merges_only.pre_tokenizer = WhitespaceSplit()
             self._memo = Memo(self._encode_words)
 
     def __call__(self, texts: Texts) -> list[np.ndarray]:
@@ -60,25 +65,33 @@ class Encoder:
             encoded = self._memo(words).take(distinct.indices)
             ends = list_offsets(encoded)[piece_offsets[1:]]
         else:
-            encoded = self._encode(texts.strings)
+            encoded = self._encode(self._tokenizer, texts.strings)
             ends = list_offsets(encoded)[1:]
         ids = np.insert(encoded.flatten().to_numpy(), ends, self._end_id)
         return np.split(ids, (ends + np.arange(1, len(ends) + 1))[:-1])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        plain, letters = np.array(pc.ascii_is_alpha(words)), np.array(pc.utf8_is_alpha(words))
+        kinds = [np.flatnonzero(kind) for kind in (plain, letters & ~plain, ~letters)]
+        encoded = [
+            self._encode_runs(self._merges_only, words.take(kinds[0])),
+            self._encode_runs(self._tokenizer, words.take(kinds[1])),
+            self._encode(self._tokenizer, words.take(kinds[2])),
+        ]
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate(kinds), kind="stable"))
+
+    def _encode_runs(self, tokenizer: Tokenizer, runs: pa.Array) -> pa.ListArray:
         """Runs of letters go to the library many at a time, and are parted at word-end tokens."""
-        plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-        runs = words.filter(plain)
         calls = lists(runs, [*range(0, len(runs), _WORDS_PER_CALL), len(runs)])
-        ids = self._encode(pc.binary_join(calls, " ")).flatten()
+        ids = self._encode(tokenizer, pc.binary_join(calls, " ")).flatten()
         ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
         # Each run ends at least one word. More ends mean that the library knows other letters.
-        encoded = lists(ids, np.append(0, ends)) if len(ends) == len(runs) else self._encode(runs)
-        together = pa.concat_arrays([encoded, self._encode(words.filter(~plain))])
-        return together.take(np.where(plain, np.cumsum(plain), len(runs) + np.cumsum(~plain)) - 1)
+        if len(ends) != len(runs):
+            return self._encode(tokenizer, runs)
+        return lists(ids, np.append(0, ends))
 
-    def _encode(self, strings: pa.Array) -> pa.ListArray:
-        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+    def _encode(self, tokenizer: Tokenizer, strings: pa.Array) -> pa.ListArray:
+        encode = partial(tokenizer.encode, add_special_tokens=False)
         ids = [np.array(encode(text).ids, self._dtype) for text in strings.to_pylist()]
         return pa.array(ids, pa.list_(pa.from_numpy_dtype(self._dtype)))
 

@@ -13,17 +13,23 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from rollcall.llm.arrays import byte_set
+from rollcall.llm.arrays import byte_set, string_hashes
 from rollcall.llm.texts import Texts
 
-# Slices are larger than usual, since the memo's hash table is built anew for each.
+# Slices are larger than usual, since each costs a pass over the memo.
 MEMO_SLICE_BYTES = 2**22
 
-_LETTERS = byte_set(string.ascii_letters.encode())
-_CLOSERS = byte_set(b".,;:!?#*$%&")
-_BREAKS = byte_set(b" \n")
-# The next to last byte of every white space character beyond ASCII.
-_IN_WIDE_SPACE = byte_set(b"\xc2\x80\x81\x9a\xa0")
+_HASH_BITS = 22
+_LETTER, _CLOSER, _BREAK, _IN_WIDE_SPACE = range(1, 5)
+_BYTE_CLASSES = bytes(
+    (
+        _LETTER * byte_set(string.ascii_letters.encode())
+        + _CLOSER * byte_set(b".,;:!?#*$%&")
+        + _BREAK * byte_set(b" \n")
+        # The next to last byte of every white space character beyond ASCII.
+        + _IN_WIDE_SPACE * byte_set(b"\xc2\x80\x81\x9a\xa0")
+    ).tolist()
+)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -47,10 +53,12 @@ def cut(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     other signs apart always begin a new pre-token there.
     """
     data = texts.bytes
+    classes = np.frombuffer(data.tobytes().translate(_BYTE_CLASSES), np.uint8)
+    before, after = classes[:-1], classes[1:]
     visible = data > ord(" ")
-    visible[1:] &= (data[1:] < 0x80) | ~_IN_WIDE_SPACE[data[:-1]]
+    visible[1:] &= (data[1:] < 0x80) | (before != _IN_WIDE_SPACE)
     edges = np.zeros(len(data) + 1, bool)
-    edges[1:-1] = visible[:-1] & _BREAKS[data[1:]] | _LETTERS[data[:-1]] & _CLOSERS[data[1:]]
+    edges[1:-1] = visible[:-1] & (after == _BREAK) | (before == _LETTER) & (after == _CLOSER)
     edges[texts.byte_offsets] = True
     bounds = np.flatnonzero(edges).astype(np.int32)
     pieces = pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
@@ -68,19 +76,31 @@ def added_tokens_survive_cuts(config: dict) -> bool:
 class Memo:
     """Applies a function of Arrow strings only to those that it has not seen yet.
 
-    Beyond ``capacity`` strings it keeps the half that came first, among them the most frequent.
+    A string's hash leads to one remembered string, which is compared with it. Beyond ``capacity``
+    strings the memo keeps the half that came first, among them the most frequent.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 2**19) -> None:
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 1_000_000) -> None:
         self._compute, self._capacity = compute, capacity
-        self._keys = pa.array([], pa.string())
-        self._values = compute(self._keys)
+        # Entry 0 is null, and is where every hash leads at first.
+        self._keys = pa.nulls(1, pa.string())
+        self._values = pa.nulls(1, compute(self._keys[:0]).type)
+        self._entry_by_hash = np.zeros(2**_HASH_BITS, np.int32)
 
     def __call__(self, strings: pa.Array) -> pa.Array:
-        known = len(self._keys)
-        encoded = pc.dictionary_encode(pa.concat_arrays([self._keys, strings]))
-        keys = encoded.dictionary
-        values = pa.concat_arrays([self._values, self._compute(keys[known:])])
-        kept = len(keys) if len(keys) <= self._capacity else self._capacity // 2
-        self._keys, self._values = keys[:kept], values[:kept]
-        return values.take(encoded.indices[known:])
+        distinct = pc.dictionary_encode(strings)
+        hashes = (string_hashes(distinct.dictionary) >> (64 - _HASH_BITS)).view(np.int64)
+        entries = self._entry_by_hash[hashes]
+        differs = pc.not_equal(self._keys.take(entries), distinct.dictionary).fill_null(True)
+        new, vacant = np.flatnonzero(differs), entries == 0
+        entries[new] = len(self._keys) + np.arange(len(new))
+        self._entry_by_hash[hashes[vacant]] = entries[vacant]
+
+        fresh = distinct.dictionary.take(new)
+        self._keys = pa.concat_arrays([self._keys, fresh])
+        self._values = values = pa.concat_arrays([self._values, self._compute(fresh)])
+        if len(values) > self._capacity + 1:
+            kept = self._capacity // 2 + 1
+            self._keys, self._values = self._keys[:kept], values[:kept]
+            self._entry_by_hash[self._entry_by_hash >= kept] = 0
+        return values.take(entries).take(distinct.indices)

@@ -151,7 +151,7 @@ def _train_dictionary(rows: DataFrame, encoding: Broadcast, count: int, size: in
             yield pa.record_batch({"ids": [ids.tobytes() for ids in encode(texts)]})
 
     short = rows.where(F.octet_length("text") <= _SHORT_DOCUMENT_BYTES)
-    drawn = short.orderBy(F.xxhash64("doc_id", "text")).limit(count)
+    drawn = short.withColumn("lot", F.xxhash64("doc_id", "text")).orderBy("lot").limit(count)
     samples = sorted(drawn.mapInArrow(serialize, "ids binary").toArrow()["ids"].to_pylist())
     try:
         return zstandard.train_dictionary(size, samples, k=200, d=6).as_bytes()
