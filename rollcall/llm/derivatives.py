@@ -58,9 +58,10 @@ def build_derivatives(records: DataFrame, carry: Sequence[str] = ()) -> DataFram
             TEXT_SERIES, "conversion", "text/plain; charset=utf-8", F.col("text"), F.lit(None)
         ),
     )
+    # For a plain inline, Spark first tests that the array is not empty, and so parses pages twice.
     derived = (
         responses.select(F.array(*inherited.values()).alias("inherited"), kinds.alias("kinds"))
-        .select("inherited", F.inline("kinds"))
+        .select("inherited", F.inline_outer("kinds"))
         .where(F.col("block").isNotNull())
     )
     head = {

@@ -135,6 +135,14 @@ def test_nulls_repeats_clashing_columns_and_no_records(spark, output):
     assert read_warc(spark, output).isEmpty()
 
 
+def test_each_response_is_parsed_and_described_once(spark, capsys):
+    records = spark.createDataFrame([("WARC/1.1", b"")], "head string, block binary")
+    build_derivatives(records).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1
+    assert "Exchange" not in plan
+
+
 def test_retried_tasks_write_each_record_once(spark, output):
     blocks = spark.range(0, 40, 1, 2).withColumn("block", F.col("id").cast("string").cast("binary"))
     head = make_head({"WARC-Type": F.lit("resource"), "Note": F.lit("a\r\nb"), "None": F.lit(None)})
