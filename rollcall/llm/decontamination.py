@@ -20,6 +20,7 @@ from rollcall.llm.frames import keyed_rows, row_key, store, working_tables
 from rollcall.llm.key_filter import KeyFilter
 from rollcall.llm.templates import WINDOWS, windows
 from rollcall.llm.texts import id_and_text, text_column, text_slices
+from rollcall.operators.skew import join_lookup
 
 _LEAK_KEY = ["row_key", "doc_id", "item_id", "item_key"]
 
@@ -76,25 +77,18 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
         F.count("*").alias("n_items"),
         F.min(F.struct((-F.col("coverage")).alias("rank"), *details)).alias("leak"),
     )
-    return (
-        docs.select("doc_id", row_key())
-        .join(worst, "row_key", "left")
-        .select(
-            "doc_id",
-            F.col("leak").isNotNull().alias("contaminated"),
-            F.zeroifnull("n_items").alias("n_items"),
-            *(f"leak.{name}" for name in details),
-        )
+    return join_lookup(docs.select("doc_id", row_key()), worst, ["row_key"], "left").select(
+        "doc_id",
+        F.col("leak").isNotNull().alias("contaminated"),
+        F.zeroifnull("n_items").alias("n_items"),
+        *(f"leak.{name}" for name in details),
     )
 
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows without a leak."""
-    return (
-        keyed_rows(docs)
-        .join(leaks.select("row_key").distinct(), "row_key", "left_anti")
-        .select("doc.*")
-    )
+    leaking = leaks.select("row_key").distinct()
+    return join_lookup(keyed_rows(docs), leaking, ["row_key"], "left_anti").select("doc.*")
 
 
 def _windows(

@@ -48,9 +48,24 @@ def keyed_rows(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select(F.struct("*").alias("doc"), row_key(*more))
 
 
-def repeat_number() -> Column:
-    """Numbers the rows of :func:`keyed_rows` that share a key, from 1."""
-    return F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+def once_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row for each ``row_key`` that is wanted. A task shuffles one of its repeats at most."""
+    repeat = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
+    distinct = rows.withColumn("repeat", repeat).where("repeat = 1").drop("repeat")
+    return distinct.join(wanted.select("row_key"), "row_key", "left_semi")
+
+
+def in_ranges(
+    rows: DataFrame, order: Sequence[Column | str], count: int | None = None
+) -> DataFrame:
+    """Deal rows into ``count`` consecutive ranges of an order, or as many as Spark sees fit.
+
+    Rows that tie are told apart by the partition that they come from, so any number of them can
+    be spread over several ranges.
+    """
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    how_many = [] if count is None else [count]
+    return marked.repartitionByRange(*how_many, *order, "_origin").drop("_origin")
 
 
 def with_sum_before(
@@ -62,9 +77,7 @@ def with_sum_before(
     Each slice is summed on its own and offset by the totals of the slices before it.
     """
     # Slice bounds come from a sample, so both uses below must read one stored copy.
-    sliced = store(
-        rows.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = store(in_ranges(rows, [*group, *order]).withColumn("_slice", F.spark_partition_id()))
     piece = [*group, "_slice"]
     so_far = F.sum("_total").over(Window.partitionBy(*group).orderBy("_slice"))
     offsets = (

@@ -34,7 +34,7 @@ from rollcall.llm.arrays import (
     sums,
 )
 from rollcall.llm.components import local_roots, roots
-from rollcall.llm.frames import keyed_rows, repeat_number, row_key, store, working_tables
+from rollcall.llm.frames import keyed_rows, once_each, row_key, store, working_tables
 from rollcall.llm.key_filter import KeyFilter
 from rollcall.llm.minhash import Similarity
 from rollcall.llm.texts import (
@@ -110,7 +110,7 @@ class JaccardJoin:
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
         """Of the rows that were joined, the one with the least id in each class."""
         first_rows = self.texts.where(F.col("node") == F.col("root"))
-        return _once_each(keyed_rows(docs), first_rows).select("doc.*")
+        return once_each(keyed_rows(docs), first_rows).select("doc.*")
 
 
 def jaccard_join(
@@ -236,12 +236,6 @@ def _pairs(tiles: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield np.stack([np.repeat(member[some], counts), ranges(first_partner[some], counts)])
 
 
-def _once_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One row for each ``row_key`` that is wanted."""
-    chosen = rows.join(wanted.select("row_key"), "row_key", "left_semi")
-    return chosen.withColumn("repeat", repeat_number()).where("repeat = 1").drop("repeat")
-
-
 def _with_texts(candidates: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     places = candidates.select("tile", F.posexplode("nodes").alias("place", "node"))
     needed = store(
@@ -252,7 +246,7 @@ def _with_texts(candidates: DataFrame, nodes: DataFrame, docs: DataFrame) -> Dat
     # Most texts have no candidate, and the filter keeps those out of the shuffle.
     key = F.xxhash64("row_key").alias("key")
     rows = KeyFilter(needed.select(key))(docs.select(row_key(), text_column()).select("*", key))
-    texts = _once_each(rows, needed).join(needed, "row_key")
+    texts = once_each(rows, needed).join(needed, "row_key")
     member = F.struct("place", "node", "doc_id", "copies", "text")
     return _gather(places.join(texts, "node"), ["tile"], member).join(
         candidates.drop("nodes").hint("merge"), "tile"

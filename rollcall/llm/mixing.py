@@ -11,8 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.frames import keyed_rows, repeat_number, row_key, store, with_sum_before
-from rollcall.operators.ranking import with_place
+from rollcall.llm.frames import keyed_rows, row_key, store, with_sum_before
+from rollcall.operators.ranking import place_in_slices, with_place
 from rollcall.operators.skew import join_lookup
 
 Weights = Mapping[str | None, float] | Sequence[float]
@@ -57,20 +57,28 @@ def plan_mix(
 
 
 def emit_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as many times as their :func:`plan_mix` says."""
-    wanted = plan.groupBy("row_key").agg(
+    """The rows of ``docs``, each as many times as their :func:`plan_mix` says.
+
+    Rows with the same id, text and source cannot be told apart, and share their copies evenly.
+    """
+    totals = plan.groupBy("row_key").agg(
         F.sum("copies").alias("copies"), F.count("*").alias("rows")
     )
-    # Rows with the same id, text and source cannot be told apart, and share their copies evenly.
-    so_far, rows = F.col("repeat") * F.col("copies"), F.col("rows")
+    wanted, keyed = store(totals.where("copies > 0")), keyed_rows(docs, "source")
+    counted = keyed.join(wanted.where("rows = 1"), "row_key").select("doc", "copies")
+    if not (repeated := wanted.where("rows > 1")).isEmpty():
+        counted = counted.union(_even_shares(keyed.join(repeated, "row_key")))
+    each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return counted.select("doc", each_copy).select("doc.*")
+
+
+def _even_shares(repeats: DataFrame) -> DataFrame:
+    """Divide the ``copies`` of each key among its ``rows``, however many tasks those fill."""
+    listed = store(repeats.withColumn("serial", F.monotonically_increasing_id()))
+    numbered = place_in_slices(listed, ["row_key"], ["serial"], "repeat")
+    so_far, rows = F.col("repeat").cast(_WHOLE_NUMBER) * F.col("copies"), F.col("rows")
     share = _quotient(so_far, rows) - _quotient(so_far - F.col("copies"), rows)
-    return (
-        keyed_rows(docs, "source")
-        .join(wanted.where("copies > 0"), "row_key")
-        .withColumn("repeat", repeat_number())
-        .select("doc", F.explode(F.array_repeat(F.lit(0), share.cast("int"))))
-        .select("doc.*")
-    )
+    return numbered.select("doc", share.alias("copies"))
 
 
 def _quotient(dividend: Column, divisor: Column) -> Column:

@@ -33,7 +33,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollcall.llm.arrays import lists, offsets_of, portions, run_offsets
 from rollcall.llm.encoding import Encoder, id_type
-from rollcall.llm.frames import store
+from rollcall.llm.frames import in_ranges, store
 from rollcall.llm.pieces import MEMO_SLICE_BYTES
 from rollcall.llm.texts import record_batch, text_column, text_slices
 from rollcall.operators.sizing import task_count
@@ -127,7 +127,7 @@ def write_token_files(
         _write_shard, folder=root.uri, encoding=shared, dictionary=dictionary, level=level
     )
     frames = store(
-        rows.repartitionByRange(shards, *order)
+        in_ranges(rows, order, shards)
         .sortWithinPartitions(*order)
         .mapInArrow(write, from_arrow_schema(_FRAMES))
     )
