@@ -8,18 +8,19 @@
 4. The texts of the surviving pairs go to their tile, once each, and are compared exactly.
 5. A tile reports one row per linked node, and these are merged into classes across the cluster.
 
-Nothing is capped. Every link between different texts is verified, so the work for a group of near
-copies grows with its links, spread over tiles of bounded size.
+Nothing is capped. :func:`jaccard_join` measures every link, so its work for a group of near copies
+grows with the group's links. :func:`similarity_classes` and :func:`drop_near_duplicates` give the
+same classes, but first compare such a group with a hub and skip the pairs that this settles.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import inf
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -35,24 +36,16 @@ from rollcall.llm.arrays import (
 )
 from rollcall.llm.components import local_roots, roots
 from rollcall.llm.frames import keyed_rows, once_each, row_key, store, working_tables
-from rollcall.llm.key_filter import KeyFilter
+from rollcall.llm.hubs import find_followers, links_among_followers
 from rollcall.llm.minhash import Similarity
-from rollcall.llm.texts import (
-    SLICE_BYTES,
-    Columns,
-    Texts,
-    id_and_text,
-    per_text,
-    record_batch,
-    text_column,
-)
+from rollcall.llm.texts import Columns, Texts, id_and_text, per_text, record_batch
+from rollcall.llm.tiles import bucket_tiles, few_at_a_time, shared_buckets, text_weight, with_texts
 from rollcall.operators.skew import join_lookup
 
 SLICE_WORDS = 2**18
 
-# However short its texts are, a slice holds no more than about this many.
-_SLICE_TEXTS = 512
 _PAIRS_AT_ONCE = 2**14
+_ROUNDING_MARGIN = 1e-9
 
 _SKETCHES = pa.schema({"words": pa.int64(), "signature": pa.binary()})
 _CANDIDATES = pa.schema(
@@ -74,7 +67,8 @@ class JaccardJoin:
     Attributes:
         members: The ``doc_id`` and text ``digest`` of every row.
         texts: A ``node`` for each distinct text, with its first row and the ``root`` of its class.
-        links: For each tile and node, the links that were found there.
+        links: For each tile and node, the links that were found there, and for each follower of a
+            hub, the number of its fellows.
     """
 
     members: DataFrame
@@ -124,6 +118,36 @@ def jaccard_join(
     and equal ids by a hash of the text. ``slice_words`` bounds the memory of a task and has no
     effect on the result.
     """
+    return _join(docs, similarity, slice_words, closeness=inf)
+
+
+def similarity_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), slice_words: int = SLICE_WORDS
+) -> DataFrame:
+    """The :meth:`JaccardJoin.classes` of :func:`jaccard_join`, for any rows, with less work.
+
+    Jaccard distance obeys the triangle inequality, so texts within half the allowed distance of one
+    hub are all linked to each other. Those links are counted exactly without being measured.
+    """
+    halfway = (1 + similarity.threshold) / 2 + _ROUNDING_MARGIN
+    return _join(docs, similarity, slice_words, halfway).classes()
+
+
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), slice_words: int = SLICE_WORDS
+) -> DataFrame:
+    """The row with the least id in each class of :func:`jaccard_join`, for any rows.
+
+    Texts that are linked to one hub are in one class whether or not they are linked to each other,
+    so the work for the near copies of one text grows with their number and not with their pairs.
+    """
+    return _join(docs, similarity, slice_words, similarity.threshold).keep_one_per_class(docs)
+
+
+def _join(
+    docs: DataFrame, similarity: Similarity, slice_words: int, closeness: float
+) -> JaccardJoin:
+    """The join, in which texts at least ``closeness`` similar to one hub count as linked."""
 
     def sketch(texts: Texts) -> Columns:
         signatures = [row.tobytes() for row in similarity.signatures(texts)]
@@ -135,12 +159,17 @@ def jaccard_join(
             .withColumn("sketch", per_text(sketch, _SKETCHES)("text"))
             .select("doc_id", "row_key", F.unhex(F.md5("text")).alias("digest"), "sketch.*")
         )
-        nodes = _nodes(sketches)
-        tiles = _tiles(nodes, similarity, slice_words)
+        nodes = _nodes(sketches).withColumn("weight", text_weight(slice_words))
+        buckets = store(shared_buckets(nodes, similarity))
+        followers = find_followers(docs, nodes, buckets, similarity, slice_words, closeness)
+        tiles = bucket_tiles(nodes, buckets, followers, similarity, slice_words)
         pruned = tiles.mapInArrow(partial(_prune, similarity), from_arrow_schema(_CANDIDATES))
         candidates = store(pruned.withColumn("tile", F.monotonically_increasing_id()))
-        loaded = _with_texts(candidates, nodes, docs)
-        links = keep(loaded.mapInArrow(partial(_verify, similarity), from_arrow_schema(_LINKS)))
+        pairs = candidates.drop("nodes").hint("merge")
+        loaded = with_texts(candidates, nodes, docs).join(pairs, "tile")
+        verified = loaded.mapInArrow(partial(_verify, similarity), from_arrow_schema(_LINKS))
+        implied = links_among_followers(followers)
+        links = keep(verified.unionByName(implied, allowMissingColumns=True))
         rooted = nodes.join(roots(links.select("node", "root")), "node", "left")
         root = F.coalesce("root", "node").alias("root")
         texts = keep(rooted.select("node", root, "digest", "doc_id", "row_key", "copies"))
@@ -165,41 +194,6 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity, slice_words: int) -> DataFrame:
-    """The ``members`` of every pair of slices, ``low`` and ``high``, of every shared bucket."""
-    band, size = F.col("band"), similarity.band_size
-    # The lowest byte of a bucket is its band.
-    bucket = F.shiftleft(F.xxhash64(F.substring("signature", band * size + 1, size)), 8) + band
-    weight = F.least(
-        F.greatest("words", F.lit(slice_words // _SLICE_TEXTS + 1)), F.lit(slice_words)
-    )
-    entries = nodes.withColumn(
-        "band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1)))
-    ).select("node", bucket.alias("bucket"), weight.alias("weight"))
-    shared = (
-        entries.groupBy("bucket")
-        .agg(F.count("*").alias("texts"), F.ceil(F.sum("weight") / slice_words).alias("slices"))
-        .where("texts > 1")
-    )
-    own, other = F.pmod(F.xxhash64("node"), F.col("slices")), F.col("other")
-    placed = (
-        join_lookup(entries, shared, ["bucket"])
-        .join(nodes.select("node", "signature"), "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .withColumns(
-            {"low": F.least(own, other), "high": F.greatest(own, other), "far": own > other}
-        )
-    )
-    return _gather(placed, ["bucket", "low", "high"], F.struct("far", "node", "signature"))
-
-
-def _gather(rows: DataFrame, tile: list[str], member: Column) -> DataFrame:
-    # Tiles cost far more than their bytes suggest, so Spark must not merge their partitions.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    members = F.sort_array(F.collect_list(member)).alias("members")
-    return rows.repartition(tasks, *tile).groupBy(*tile).agg(members)
-
-
 def _prune(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each tile with surviving pairs, their ``nodes`` and the pairs as positions in those."""
     for batch in batches:
@@ -209,7 +203,9 @@ def _prune(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterato
             tile = owners(offsets)
             signatures = string_bytes(members.field("signature"))[0].reshape(len(members), -1)
             band = tiles["bucket"].to_numpy().astype(np.uint8)[tile]
-            survivors = [similarity.prune(signatures, p, band[p[0]]) for p in _pairs(tiles)]
+            group = members.field("group").to_numpy()
+            unsettled = (p.compress(group[p[0]] != group[p[1]], axis=1) for p in _pairs(tiles))
+            survivors = [similarity.prune(signatures, p, band[p[0]]) for p in unsettled]
             pairs = np.concatenate(survivors, axis=1)
             used = np.bincount(pairs.ravel(), minlength=len(members)) > 0
             used_before = offsets_of(used)
@@ -236,34 +232,14 @@ def _pairs(tiles: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield np.stack([np.repeat(member[some], counts), ranges(first_partner[some], counts)])
 
 
-def _with_texts(candidates: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    places = candidates.select("tile", F.posexplode("nodes").alias("place", "node"))
-    needed = store(
-        nodes.select("node", "row_key", "doc_id", "copies").join(
-            places.select("node").distinct(), "node", "left_semi"
-        )
-    )
-    # Most texts have no candidate, and the filter keeps those out of the shuffle.
-    key = F.xxhash64("row_key").alias("key")
-    rows = KeyFilter(needed.select(key))(docs.select(row_key(), text_column()).select("*", key))
-    texts = once_each(rows, needed).join(needed, "row_key")
-    member = F.struct("place", "node", "doc_id", "copies", "text")
-    return _gather(places.join(texts, "node"), ["tile"], member).join(
-        candidates.drop("nodes").hint("merge"), "tile"
-    )
-
-
 def _verify(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        text_bytes = pc.binary_length(batch["members"].flatten().field("text")).to_numpy()
-        for rows in portions(sums(text_bytes, list_offsets(batch["members"])), SLICE_BYTES):
-            tiles = batch[rows]
-            members, offsets = tiles["members"].flatten(), list_offsets(tiles["members"])
-            pairs = np.stack([tiles[side].flatten().to_numpy() for side in ("left", "right")])
-            pairs = pairs + offsets[owners(list_offsets(tiles["left"]))]
-            jaccard = similarity.jaccard(Texts(members.field("text")), pairs)
-            linked = jaccard >= similarity.threshold
-            yield _link_rows(members, pairs[:, linked], jaccard[linked])
+    for tiles in few_at_a_time(batches):
+        members, offsets = tiles["members"].flatten(), list_offsets(tiles["members"])
+        pairs = np.stack([tiles[side].flatten().to_numpy() for side in ("left", "right")])
+        pairs = pairs + offsets[owners(list_offsets(tiles["left"]))]
+        jaccard = similarity.jaccard(Texts(members.field("text")), pairs)
+        linked = jaccard >= similarity.threshold
+        yield _link_rows(members, pairs[:, linked], jaccard[linked])
 
 
 def _link_rows(members: pa.StructArray, links: np.ndarray, jaccard: np.ndarray) -> pa.RecordBatch:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.decontamination import contamination_report, find_leaks
 from rollcall.llm.identifiers import KINDS
-from rollcall.llm.jaccard_join import jaccard_join
+from rollcall.llm.jaccard_join import similarity_classes
 from rollcall.llm.language_model import train_and_score
 from rollcall.llm.mixing import plan_mix
 from rollcall.llm.personal_data import find_personal_data
@@ -162,7 +162,7 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's class of near duplicates, and how many documents it is similar to."""
-    return jaccard_join(read_corpus_table(spark, tables, "documents")).classes()
+    return similarity_classes(read_corpus_table(spark, tables, "documents"))
 
 
 def _span_list(spans: str) -> Column:

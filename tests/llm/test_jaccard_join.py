@@ -10,11 +10,17 @@ import pytest
 
 from rollcall.llm import queries
 from rollcall.llm.components import roots
-from rollcall.llm.jaccard_join import SLICE_WORDS, jaccard_join
+from rollcall.llm.jaccard_join import (
+    SLICE_WORDS,
+    drop_near_duplicates,
+    jaccard_join,
+    similarity_classes,
+)
 from rollcall.llm.minhash import Similarity
 from rollcall.llm.texts import Texts
 from tests.llm.support import documents, prose, stored_rows, words
 from tests.support.compare import assert_same_rows, in_order, rows_of
+from tests.support.events import recorded
 
 
 def shingles(text):
@@ -71,6 +77,35 @@ def test_every_link_of_a_large_group_is_found_once(spark, slice_words):
     assert rows_of(join.classes(), "doc_id", "class_id", "n_links") == expected_classes(rows)
 
 
+def test_hubs_change_no_class_and_no_count(spark):
+    first, other = prose("first", 200), prose("other", 150)
+    # Two crowds that overlap, a third apart, a chain that drifts away, and texts without words.
+    texts = [edited(first, n, 1 + n % 6) for n in range(120)]
+    texts += [edited(edited(first, "second", 4), -n, n % 3) for n in range(90)]
+    texts += [edited(other, n, 1 + n % 3) for n in range(80)]
+    texts += [edited(other, "drift", n) for n in range(30)]
+    texts += [" " * n for n in range(600)]
+    rows = [*enumerate(texts + texts[:3] * 5), (None, first), (None, None)]
+    docs, expected = documents(spark, rows), expected_classes(rows)
+
+    classes = similarity_classes(docs, slice_words=3000)
+    kept = drop_near_duplicates(docs, slice_words=3000)
+
+    assert rows_of(classes, "doc_id", "class_id", "n_links") == expected
+    assert rows_of(kept, "doc_id") == in_order({(class_id,) for _, class_id, _ in expected})
+
+
+@pytest.mark.parametrize(("find", "edits"), [(similarity_classes, 1), (drop_near_duplicates, 3)])
+def test_work_grows_with_the_near_copies_and_not_with_their_pairs(spark, tmp_path, find, edits):
+    original, shuffled = prose("original", 200), []
+    for copies in (150, 600):
+        rows = enumerate([original, *(edited(original, n, edits) for n in range(copies))])
+        with recorded(spark, tmp_path) as events:
+            find(documents(spark, rows), slice_words=2000)
+        shuffled.append(events.shuffled_rows)
+    assert shuffled[1] < 5 * shuffled[0]
+
+
 def test_one_row_of_each_class_stays(spark):
     tokens = [f"w{n}" for n in range(104)]
     # 80 of 100 shingles is exactly the threshold, 64 of 80 too, and 51 of 64 just below it.
