@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.llm.decontamination import drop_contaminated, find_leaks
 from rollcall.llm.frames import working_tables
-from rollcall.llm.jaccard_join import jaccard_join
+from rollcall.llm.jaccard_join import drop_near_duplicates
 from rollcall.llm.mixing import emit_mix
 from rollcall.llm.quality_classifier import keep_good_documents
 from rollcall.llm.queries import (
@@ -29,7 +29,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of equal or similar texts: that with the least id."""
-    return jaccard_join(docs).keep_one_per_class(docs)
+    return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
