@@ -87,7 +87,8 @@ class Release:
 
     def unused_runs(self) -> list[str]:
         """The run folders that this release does not need, for a retention policy to act on."""
-        used = {part.split("/")[1] for dataset in self.datasets.values() for part in dataset.parts}
+        parts = [part for dataset in self.datasets.values() for part in dataset.parts]
+        used = {path.split("/")[1] for path in [*parts, *self.folders.values()]}
         runs = self.output / "data"
         return [f"{runs.uri}/{run}" for run in runs.names() if run not in used]
 

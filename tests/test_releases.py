@@ -126,3 +126,12 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
         shared_folder(spark)
+
+
+def test_run_is_needed_while_a_folder_of_it_is_carried_over(spark, output):
+    with new_release(spark, output) as first:
+        first.write("numbers", spark.range(1))
+        first.add_folder("files")
+    with new_release(spark, output, carry_over=True) as second:
+        second.write("numbers", spark.range(2))
+    assert latest_release(spark, output).unused_runs() == []
