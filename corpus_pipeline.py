@@ -5,6 +5,9 @@ All but the last return rows with the columns that they were given, whatever tho
 text counts as empty, nulls in other columns pass through, and no documents in gives none out.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.llm.decontamination import drop_contaminated, find_leaks
@@ -18,7 +21,13 @@ from rollcall.llm.queries import (
     read_corpus_table,
     write_and_verify_tokens,
 )
+from rollcall.llm.stages import Stage, publish_stages
 from rollcall.plans.common import output_folder
+from rollcall.session import cluster_session, local_session
+from rollcall.sinks.releases import Release
+from rollcall.storage import Location
+
+_TABLES = ("documents", "labels", "benchmark")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +79,40 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             with working_tables() as keep_for_next_stage:
                 docs = keep_for_next_stage(stage(spark, docs, sf_dir))
         return keep_result(write(spark, docs, sf_dir, output))
+
+
+def publish(spark: SparkSession, sf_dir: str, output: str) -> Release:
+    """Do what :func:`run` does, but keep every stage's result, and resume after a stop.
+
+    The release has a dataset per stage and the token files in its folder ``tokens``. An ``output``
+    that was begun with tables of another path or size is refused.
+    """
+
+    def bound(stage: Callable[..., DataFrame]) -> Stage:
+        if stage is write_tokens:
+            return lambda docs, draft: stage(spark, docs, sf_dir, draft.add_folder("tokens"))
+        return lambda docs, _: stage(spark, docs, sf_dir)
+
+    tables = (Location(spark, sf_dir) / f"{name}.parquet" for name in _TABLES)
+    origin = ", ".join(f"{table.uri} ({table.size()} bytes)" for table in tables)
+    stages = [(name, bound(stage)) for name, stage in STAGES]
+    return publish_stages(read_corpus_table(spark, sf_dir, "documents"), stages, origin, output)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn documents into token files. After a stop, the same command finishes what is left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    add = parser.add_argument
+    add("--tables", required=True, metavar="FOLDER", help=f"holds {', '.join(_TABLES)}")
+    add("--output", required=True, metavar="FOLDER", help="where to publish the stages")
+    add("--local", type=int, metavar="CORES", help="run on this machine")
+    given = parser.parse_args(argv)
+    spark = local_session(given.local) if given.local else cluster_session()
+    release = publish(spark, given.tables, given.output)
+    for name, rows in release.marks["rows"].items():
+        print(f"{name}: {rows} rows")
+    print(f"Token files: {release.folder('tokens')}")
+
+
+if __name__ == "__main__":
+    main()
