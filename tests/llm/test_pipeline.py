@@ -5,6 +5,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from rollcall.llm.token_files import TokenFiles
+from rollcall.sinks.releases import latest_release
 from tests.llm.support import awkward_rows, documents, prose
 from tests.support.compare import rows_of
 
@@ -36,3 +38,31 @@ def test_stage_takes_any_rows_and_keeps_their_columns(spark, awkward, name, stag
         assert result.dtypes == docs.dtypes
         assert set(rows_of(result)) <= set(rows_of(docs))
         assert result.isEmpty() == (not rows)
+
+
+def test_stopped_run_resumes_after_its_last_finished_stage(
+    spark, write_corpus, output, monkeypatch, capsys
+):
+    rows = [(n, prose(n % 10, 80), "web") for n in range(12)]
+    folder, write = write_corpus(rows), corpus_pipeline.write_and_verify_tokens
+
+    def write_then_stop(docs, tokens):
+        write(docs, tokens)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(corpus_pipeline, "write_and_verify_tokens", write_then_stop)
+        corpus_pipeline.publish(spark, folder, output)
+    stopped = latest_release(spark, output)
+
+    corpus_pipeline.main(["--tables", folder, "--output", output])
+
+    finished = latest_release(spark, output)
+    assert len(stopped.datasets) == 4
+    assert all(finished.paths(name) == stopped.paths(name) for name in stopped.datasets)
+    assert list(finished.marks["rows"].values()) == [12, 10, 10, 15, 15]
+    assert finished.folder("tokens") in capsys.readouterr().out
+    written = TokenFiles(spark, finished.folder("tokens")).read()
+    assert rows_of(written, "doc_id") == rows_of(finished.read("source_mixing"), "doc_id")
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.publish(spark, write_corpus(rows[1:]), output)
