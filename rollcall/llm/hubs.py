@@ -18,7 +18,7 @@ from rollcall.llm.frames import store, working_tables
 from rollcall.llm.minhash import Similarity
 from rollcall.llm.texts import Texts, record_batch
 from rollcall.llm.tiles import few_at_a_time, in_buckets, with_texts
-from rollcall.operators.skew import join_lookup, with_group_totals
+from rollcall.operators.skew import join_lookup
 
 _FOLLOWERS = pa.schema(dict.fromkeys(["node", "hub", "copies"], pa.int64()))
 
@@ -38,9 +38,10 @@ def find_followers(
     with working_tables() as keep:
         entries = in_buckets(nodes.select("node", "weight", "signature"), similarity)
         chosen = store(_choose_hubs(store(join_lookup(entries, crowded, ["bucket"]))))
+        loads = chosen.groupBy("hub").agg(F.sum("weight").alias("load"))
         part = F.pmod(F.xxhash64("node"), F.ceil(F.col("load") / slice_words))
         tiles = store(
-            with_group_totals(chosen, ["hub"], load=F.sum("weight"))
+            join_lookup(chosen, loads, ["hub"])
             .groupBy("hub", part)
             .agg(F.array_prepend(F.collect_list("node"), F.col("hub")).alias("nodes"))
             .select(F.monotonically_increasing_id().alias("tile"), "nodes")
@@ -52,11 +53,15 @@ def find_followers(
 
 def links_among_followers(followers: DataFrame) -> DataFrame:
     """For each ``node``, the other texts and documents that follow its hub, and the least node."""
-    totals = with_group_totals(
-        followers, ["hub"], root=F.min("node"), texts=F.count("*"), docs=F.sum("copies")
+    totals = followers.groupBy("hub").agg(
+        F.min("node").alias("root"), F.count("*").alias("texts"), F.sum("copies").alias("docs")
+    )
+    return join_lookup(followers, totals, ["hub"]).select(
+        "node",
+        "root",
+        (F.col("texts") - 1).alias("n_texts"),
+        (F.col("docs") - F.col("copies")).alias("n_docs"),
     )
-    others = [F.col("texts") - 1, F.col("docs") - F.col("copies")]
-    return totals.select("node", "root", *others).toDF("node", "root", "n_texts", "n_docs")
 
 
 def _choose_hubs(entries: DataFrame) -> DataFrame:
