@@ -81,7 +81,7 @@ def bucket_tiles(
     partners = F.when(in_core, opened).otherwise(opened + closed)
     signed = nodes.select("node", "signature")
     placed = (
-        join_lookup(in_buckets(signed, similarity), layout.where(opened > 0), ["bucket"])
+        join_lookup(in_buckets(signed, similarity), store(layout.where(opened > 0)), ["bucket"])
         .join(signed.join(following, "node", "left"), "node")
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns(
