@@ -4,6 +4,10 @@ The template windows of both sides are joined on their hashes. Matches that line
 are one alignment, which counts only if its slots are filled consistently: what the item repeats,
 the document repeats too, and different names stay different. The corpus is read once, and only
 windows that pass a Bloom filter of the benchmark are shuffled.
+
+Many items and many documents may share a stock phrase, such as the opening of a multiple-choice
+question. Where it is too short to be a leak, it is matched only for the items that a document has
+something else in common with, which gives the same result without forming all those pairs.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -23,6 +27,8 @@ from rollcall.llm.texts import id_and_text, text_column, text_slices
 from rollcall.operators.skew import join_lookup
 
 _LEAK_KEY = ["row_key", "doc_id", "item_id", "item_key"]
+# A window that the benchmark holds more often than this may be a stock phrase.
+_RARE_USES = 4
 
 
 @dataclass(frozen=True)
@@ -64,7 +70,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         )
         widths = item_windows.agg(F.collect_set("width")).first()[0]
         found = _windows(id_and_text(docs, row_key()), widths, KeyFilter(item_windows).passing)
-        return keep(_leaks(_alignments(found, item_windows, matching), matching))
+        matches = _matches(found, item_windows, store(_stock_phrases(item_windows, matching)))
+        return keep(_leaks(_alignments(matches, matching), matching))
 
 
 def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -107,7 +114,34 @@ def _windows(
     return rows.mapInArrow(scan, schema)
 
 
-def _alignments(found: DataFrame, item_windows: DataFrame, matching: Matching) -> DataFrame:
+def _stock_phrases(item_windows: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``item_key`` with the ``key`` of its common windows, if those alone cannot leak it."""
+    common = item_windows.groupBy("key").count().where(F.col("count") > _RARE_USES)
+    by_item = (
+        join_lookup(item_windows, common, ["key"], "left_semi")
+        .groupBy("item_key", "n_tokens")
+        .agg(
+            F.size(_union(F.sequence("first_token", "last_token"))).alias("found"),
+            F.collect_set("key").alias("keys"),
+        )
+    )
+    return by_item.where(~_is_leak(matching)).select("item_key", F.explode("keys").alias("key"))
+
+
+def _matches(found: DataFrame, item_windows: DataFrame, stock: DataFrame) -> DataFrame:
+    """The equal windows, ``doc`` and ``item``, of pairs that share more than stock phrases."""
+    docs = found.select("key", "row_key", "doc_id", F.struct(*WINDOWS.names).alias("doc"))
+    items = item_windows.select("key", "item_id", "item_key", F.struct("*").alias("item"))
+    if stock.isEmpty():
+        return docs.join(items, "key")
+    docs = store(docs)
+    telling = store(docs.join(items.join(stock, stock.columns, "left_anti"), "key"))
+    suspects = telling.select("row_key", "item_key").distinct()
+    wanted = suspects.join(items.join(stock, stock.columns, "left_semi"), "item_key")
+    return telling.unionByName(docs.join(wanted, ["row_key", "key"]))
+
+
+def _alignments(matches: DataFrame, matching: Matching) -> DataFrame:
     """The consistent alignments, with the item's ``tokens`` that each covers.
 
     An alignment has at most one match per window of its item, which bounds what is gathered.
@@ -117,7 +151,6 @@ def _alignments(found: DataFrame, item_windows: DataFrame, matching: Matching) -
         slot, new = F.col("item.first_slot") + place, F.col("doc.slots")[place]
         return F.struct(slot.alias("slot"), old.alias("old"), new.alias("new"))
 
-    matches = found.alias("doc").join(item_windows.alias("item"), "key")
     shift = (F.col("doc.position") - F.col("item.position")).alias("shift")
     aligned = matches.groupBy(*_LEAK_KEY, "item.templated", shift).agg(
         _union(F.sequence("item.first_token", "item.last_token")).alias("tokens"),
@@ -144,19 +177,23 @@ def _leaks(alignments: DataFrame, matching: Matching) -> DataFrame:
         F.max("end").alias("end"),
     )
     found = F.col("found")
-    coverage = found / F.col("n_tokens")
-    enough = (found >= matching.min_tokens) | (coverage >= matching.min_coverage)
-    return covered.where(enough).select(
+    return covered.where(_is_leak(matching)).select(
         "row_key",
         "doc_id",
         "item_id",
-        coverage.alias("coverage"),
+        (found / F.col("n_tokens")).alias("coverage"),
         (found > F.col("verbatim")).alias("reparameterised"),
         "start",
         "end",
     )
 
 
+def _is_leak(matching: Matching) -> Column:
+    """Whether enough of an item's ``n_tokens`` were ``found``."""
+    found = F.col("found")
+    return (found >= matching.min_tokens) | (found / F.col("n_tokens") >= matching.min_coverage)
+
+
 def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 
