@@ -12,11 +12,13 @@ from rollcall.operators.skew import join_lookup
 from rollcall.session import settings_changed
 from rollcall.storage import materialize, temporary_steps
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 FRUGAL_SETTINGS = {
     # Free a query's shuffle files when it ends, not at some later garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch of long texts is held several times over on its way to Python, outside the heap.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(12 * 2**20),
+    _BATCH_BYTES_SETTING: str(12 * 2**20),
 }
 
 
@@ -26,6 +28,12 @@ def store(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """A frame that sends texts to Python, stored now unless the session keeps batches small."""
+    limit = frame.sparkSession.conf.get(_BATCH_BYTES_SETTING)
+    return frame if limit == FRUGAL_SETTINGS[_BATCH_BYTES_SETTING] else store(frame)
+
+
 @contextmanager
 def working_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that a block stores when it ends.

@@ -36,6 +36,7 @@ from rollcall.llm.encoding import Encoder, id_type
 from rollcall.llm.frames import in_ranges, store
 from rollcall.llm.pieces import MEMO_SLICE_BYTES
 from rollcall.llm.texts import record_batch, text_column, text_slices
+from rollcall.llm.workers import releasing_memory
 from rollcall.operators.sizing import task_count
 from rollcall.storage import Location, temporary_steps
 from rollcall.task_files import create_file, open_file
@@ -89,7 +90,8 @@ class TokenFiles:
             .sortWithinPartitions("start")
         )
         ids = "binary" if as_bytes else "array<int>"
-        return in_file_order.mapInArrow(read, f"doc_id long, start long, ids {ids}")
+        columns = f"doc_id long, start long, ids {ids}"
+        return in_file_order.mapInArrow(releasing_memory(read), columns)
 
 
 @temporary_steps()
@@ -129,7 +131,7 @@ def write_token_files(
     frames = store(
         in_ranges(rows, order, shards)
         .sortWithinPartitions(*order)
-        .mapInArrow(write, from_arrow_schema(_FRAMES))
+        .mapInArrow(releasing_memory(write), from_arrow_schema(_FRAMES))
     )
     _with_corpus_starts(frames).write.parquet((root / "index").uri)
     (root / "dictionary.zstd").write_bytes(dictionary)
@@ -145,6 +147,7 @@ def write_token_files(
 
 
 def _train_dictionary(rows: DataFrame, encoding: Broadcast, count: int, size: int) -> bytes:
+    @releasing_memory
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = Encoder(*encoding.value)
         for _, texts in text_slices(batches, MEMO_SLICE_BYTES):
