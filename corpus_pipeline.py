@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.llm.decontamination import drop_contaminated, find_leaks
-from rollcall.llm.frames import working_tables
+from rollcall.llm.frames import FRUGAL_SETTINGS, in_small_batches, working_tables
 from rollcall.llm.jaccard_join import drop_near_duplicates
 from rollcall.llm.mixing import emit_mix
 from rollcall.llm.quality_classifier import keep_good_documents
@@ -23,7 +23,7 @@ from rollcall.llm.queries import (
 )
 from rollcall.llm.stages import Stage, publish_stages
 from rollcall.plans.common import output_folder
-from rollcall.session import cluster_session, local_session
+from rollcall.session import cluster_session, local_session, settings_changed
 from rollcall.sinks.releases import Release
 from rollcall.storage import Location
 
@@ -33,7 +33,7 @@ _TABLES = ("documents", "labels", "benchmark")
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that score at least 0.5; all of them if none is in ``labels``."""
     model = quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return keep_good_documents(docs, model)
+    return in_small_batches(keep_good_documents(docs, model))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """
     *filters, (_, write) = STAGES
     docs = read_corpus_table(spark, sf_dir, "documents")
-    with working_tables() as keep_result:
+    with settings_changed(spark, FRUGAL_SETTINGS), working_tables() as keep_result:
         for _, stage in filters:
             with working_tables() as keep_for_next_stage:
                 docs = keep_for_next_stage(stage(spark, docs, sf_dir))
