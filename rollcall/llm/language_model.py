@@ -134,17 +134,17 @@ class KatzModel:
 def train_katz(
     docs: DataFrame,
     order: int = 3,
-    min_count: int = 2,
+    min_count: int = 1,
     shard_tokens: int = SHARD_TOKENS,
     block_bytes: int = BLOCK_BYTES,
 ) -> KatzModel:
     """Count all n-grams of all documents, up to ``order``, and derive the model from the counts.
 
     Tokens are the words, lower-cased from A to Z, and then one boundary, so a null or empty text is
-    one token. Repeated rows count each time. As usual for Katz models, n-grams of three or more
-    words that occur fewer than ``min_count`` times shape the discounts but are not stored; their
-    probability goes to the backoff. ``shard_tokens`` and ``block_bytes`` bound the memory of a task
-    and have no effect on the model.
+    one token. Repeated rows count each time. Every n-gram is stored, unless ``min_count`` is raised
+    to prune the model: rarer n-grams of three or more words then only shape the discounts, and
+    their probability goes to the backoff. ``shard_tokens`` and ``block_bytes`` bound the memory of
+    a task and have no effect on the model.
     """
     with working_tables() as keep:
         model, _ = _train(_encode(docs, F.lit(True), shard_tokens, block_bytes), order, min_count)
@@ -180,7 +180,7 @@ def train_and_score(
     docs: DataFrame,
     learn_from: Column,
     order: int = 3,
-    min_count: int = 2,
+    min_count: int = 1,
     shard_tokens: int = SHARD_TOKENS,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:

@@ -7,9 +7,10 @@ from functools import cache
 from math import log10
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall.llm import queries
-from rollcall.llm.language_model import KatzModel, score_documents, train_katz
+from rollcall.llm.language_model import KatzModel, score_documents, train_and_score, train_katz
 from rollcall.llm.vocabulary import UNKNOWN
 from tests.llm.support import documents, prose, stored_rows, words
 from tests.support.compare import in_order, rows_of
@@ -23,7 +24,7 @@ def tokens(text):
 
 
 class Textbook:
-    def __init__(self, texts, order=3, min_count=2):
+    def __init__(self, texts, order=3, min_count=1):
         self.order, self.followers = order, defaultdict(Counter)
         for text in texts:
             for history, word in self.events(text):
@@ -103,7 +104,7 @@ def test_query_matches_the_textbook(spark, corpus):
         assert sum(row[6] - row[5] for row in expected if row[1]) > 0
 
 
-@pytest.mark.parametrize(("order", "min_count"), [(1, 2), (4, 1)])
+@pytest.mark.parametrize(("order", "min_count"), [(1, 2), (3, 2), (4, 1)])
 def test_other_orders_in_many_blocks_shards_and_replicas(spark, tmp_path, order, min_count):
     rows = [(n, prose(n, n % 40, vocabulary=30)) for n in range(400)]
     small = {"shard_tokens": 300, "block_bytes": 4000}
@@ -121,6 +122,19 @@ def test_other_orders_in_many_blocks_shards_and_replicas(spark, tmp_path, order,
     )
 
 
+def test_trigrams_seen_once_are_stored_and_used(spark):
+    # Only its trigrams tell the last text from the three training texts.
+    texts = ["a b c", "d b e", "f b g", "a b e"]
+    docs, training = documents(spark, list(enumerate(texts))), F.col("doc_id") < 3
+
+    trigrams = train_katz(docs.where(training)).entries().where(F.size("ids") == 3)
+    scores = dict(rows_of(train_and_score(docs, training), "doc_id", "score"))
+
+    assert rows_of(trigrams, "count") == [(1,)] * 9
+    # After "a b", "c" keeps 1/2, while "e" has 1/6 times a backoff weight of 3/5.
+    assert scores[0] - scores[3] == pytest.approx(log10(5))
+
+
 def test_probabilities_after_every_context_sum_to_one(spark):
     # After "new" there is only ever "york", too often for Good-Turing to leave anything.
     texts = [prose(n, 30, vocabulary=25) for n in range(40)] + ["new york"] * 9
