@@ -5,6 +5,9 @@ are one alignment, which counts only if its slots are filled consistently: what
 the document repeats too, and different names stay different. The corpus is read once, and only
 windows that pass a Bloom filter of the benchmark are shuffled.
 
+A window that is mostly slots also fits unrelated lists and tables. It counts where its alignment
+has a window that is at least half words too, or covers the item's whole template.
+
 Many items and many documents may share a stock phrase, such as the opening of a multiple-choice
 question. Where it is too short to be a leak, it is matched only for the items that a document has
 something else in common with, which gives the same result without forming all those pairs.
@@ -119,11 +122,14 @@ def _stock_phrases(item_windows: DataFrame, matching: Matching) -> DataFrame:
     common = item_windows.groupBy("key").count().where(F.col("count") > _RARE_USES)
     by_item = (
         join_lookup(item_windows, common, ["key"], "left_semi")
-        .groupBy("item_key", "n_tokens")
+        .select(F.struct("*").alias("item"))
+        .groupBy("item.item_key", "item.n_tokens", "item.templated")
         .agg(
-            F.size(_union(F.sequence("first_token", "last_token"))).alias("found"),
-            F.collect_set("key").alias("keys"),
+            F.when(_identifies_item(), _covered_tokens()).alias("tokens"),
+            F.collect_set("item.key").alias("keys"),
         )
+        .groupBy("item_key", "n_tokens")
+        .agg(F.size(_union(F.col("tokens"))).alias("found"), _union(F.col("keys")).alias("keys"))
     )
     return by_item.where(~_is_leak(matching)).select("item_key", F.explode("keys").alias("key"))
 
@@ -144,7 +150,9 @@ def _matches(found: DataFrame, item_windows: DataFrame, stock: DataFrame) -> Dat
 def _alignments(matches: DataFrame, matching: Matching) -> DataFrame:
     """The consistent alignments, with the item's ``tokens`` that each covers.
 
-    An alignment has at most one match per window of its item, which bounds what is gathered.
+    An alignment has at most one match per window of its item, which bounds what is gathered. It is
+    judged both with and without its windows of mostly slots, so that a list whose numbers repeat by
+    chance cannot hide the sentences around it.
     """
 
     def fill(old: Column, place: Column) -> Column:
@@ -152,8 +160,11 @@ def _alignments(matches: DataFrame, matching: Matching) -> DataFrame:
         return F.struct(slot.alias("slot"), old.alias("old"), new.alias("new"))
 
     shift = (F.col("doc.position") - F.col("item.position")).alias("shift")
-    aligned = matches.groupBy(*_LEAK_KEY, "item.templated", shift).agg(
-        _union(F.sequence("item.first_token", "item.last_token")).alias("tokens"),
+    readings = F.array_distinct(F.array(F.lit(False), F.col("item.templated") & _is_wordy()))
+    matches = matches.withColumn("wordy_only", F.explode(readings))
+    aligned = matches.groupBy(*_LEAK_KEY, "item.templated", "wordy_only", shift).agg(
+        _covered_tokens().alias("tokens"),
+        _identifies_item().alias("identifying"),
         _union(F.transform("item.slots", fill)).alias("fills"),
         F.max("item.n_tokens").alias("n_tokens"),
         F.min("doc.start").alias("start"),
@@ -165,7 +176,7 @@ def _alignments(matches: DataFrame, matching: Matching) -> DataFrame:
     merged_names = F.size(name_changes) - _count_distinct(name_changes["new"])
     agreeing = F.size("fills") - split_values - merged_names
     return aligned.withColumn("changes", changes).where(
-        agreeing >= matching.min_consistency * F.size("fills")
+        F.col("identifying") & (agreeing >= matching.min_consistency * F.size("fills"))
     )
 
 
@@ -194,6 +205,22 @@ def _is_leak(matching: Matching) -> Column:
     return (found >= matching.min_tokens) | (found / F.col("n_tokens") >= matching.min_coverage)
 
 
+def _is_wordy() -> Column:
+    """Whether slots take up at most half of the window ``item``."""
+    return 2 * F.size("item.slots") <= F.col("item.width")
+
+
+def _covered_tokens() -> Column:
+    return _union(F.sequence("item.first_token", "item.last_token"))
+
+
+def _identifies_item() -> Column:
+    """Whether a group of ``item`` windows has a wordy one, or is a whole template with any word."""
+    whole = F.size(_covered_tokens()) == F.max("item.n_tokens")
+    has_word = F.bool_or(F.size("item.slots") < F.col("item.width"))
+    return F.bool_or(_is_wordy()) | (whole & has_word)
+
+
 def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 

@@ -84,8 +84,8 @@ def windows(
     """Batches of :data:`WINDOWS`, each with the number of every window's text.
 
     Texts are read twice: word for word, which finds copies in any case, and as templates. A
-    ``templated`` window has at least one slot, and slots for at most half its width. ``slots`` are
-    the hashes of what fills them, odd for names. ``choose`` picks positions by their keys.
+    ``templated`` window has at least one slot. ``slots`` are the hashes of what fills them, odd for
+    names. ``choose`` picks positions by their keys.
     """
     tokens = tokenize(texts)
     literal = _View(tokens.hashes, np.zeros_like(tokens.hashes), np.arange(len(tokens.hashes) + 1))
@@ -98,7 +98,7 @@ def windows(
             slots = view.slots[chosen[:, None] + np.arange(width)]
             n_slots = np.count_nonzero(slots, axis=1)
             in_one_text = chosen + width <= offsets[text + 1]
-            usable = in_one_text & (templated <= n_slots) & (2 * n_slots <= width)
+            usable = in_one_text & (templated <= n_slots)
             chosen, text, slots = chosen[usable], text[usable], slots[usable]
             first, last = view.bounds[chosen], view.bounds[chosen + width] - 1
             columns = {
