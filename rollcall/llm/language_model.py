@@ -7,6 +7,9 @@ unigrams give up is the probability of an unknown word.
 
 Nothing that grows with the corpus is broadcast or collected. Each order is a sharded table; a block
 of documents asks the shards for its distinct n-grams and then evaluates its tokens.
+
+The longest n-grams are most of a model, and about as large as the corpus. To spare the disk they
+are counted apart and written once, and they weigh their contexts in turns, a share at a time.
 """
 
 import json
@@ -21,6 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollcall.llm.arrays import groups, lists, offsets_of, sums
@@ -59,10 +63,16 @@ _LEAST_DISCOUNT = 1 / 16
 # For corpora so small or regular that Good-Turing would raise a count or erase it.
 _FALLBACK_DISCOUNT = 1 / 2
 
+# Every turn shuffles the shorter n-grams anew, so more turns would save little disk.
+_MOST_TURNS = 6
+_SHARDS_PER_TURN = 8
+
 # An entry is the n-gram's ids, its count, and the float32 bits of its log10 backoff weight.
 _SHARDS = pa.schema({"order": pa.int32(), "shard": pa.int32(), "payload": pa.binary()})
 # The sum of a shard's counts, and then how many of its n-grams occur once, twice and so on.
 _HISTOGRAM = pa.field("histogram", pa.list_(pa.int64()))
+# The turn in which the contexts of a piece of a shard are weighed.
+_TURN = pa.field("turn", pa.int32())
 _SCORES = "doc_id long, n_tokens long, n_known long, add_one_score double, score double"
 
 
@@ -189,11 +199,16 @@ def train_and_score(
     The result is that of :func:`train_katz` and :func:`score_documents`, at half the cost: the
     corpus is read once, and the shards note at counting time which n-grams each block will need.
     """
+    longest = F.col("order") == order
     with working_tables() as keep:
         corpus = _encode(docs, learn_from, shard_tokens, block_bytes)
         with working_tables() as keep_for_scoring:
-            model, receipts = _train(corpus, order, min_count)
-            answers = keep_for_scoring(ask(model.ngrams, receipts, _redeem))
+            with working_tables() as keep_for_redeeming:
+                model, replies = _train(corpus, order, min_count)
+                answers = keep_for_scoring(replies.where(longest))
+                receipts = keep_for_redeeming(replies.where(~longest))
+                contexts = keep_for_redeeming(model.ngrams.where(~longest))
+            answers = answers.union(keep_for_scoring(ask(contexts, receipts, _redeem)))
         scores = keep(_scores(corpus.blocks, answers, model.shards, model.smoothing))
     return scores.withColumn("train_tokens", F.lit(model.smoothing.tokens).cast("long"))
 
@@ -214,16 +229,24 @@ def _encode(docs: DataFrame, learn_from: Column, shard_tokens: int, block_bytes:
 
 
 def _train(corpus: _Corpus, order: int, min_count: int) -> tuple[KatzModel, DataFrame]:
-    """The model, and the receipts that say where each block's n-grams lie in its shards."""
+    """The model, and its shards' replies to each block.
+
+    A reply about the longest n-grams holds their counts. The others get their backoff weights only
+    later, so their reply is a receipt that says where they lie in the shard.
+    """
     if order < 1:
         raise ValueError(f"order must be at least 1, not {order}")
+    shards, is_reply = corpus.shards, F.col("sender").isNotNull()
+    counted = store(_count(corpus, range(order, order + 1), order, min_count))
     with working_tables() as keep:
-        counted = store(_count(corpus.blocks, range(1, order + 1), corpus.shards, min_count))
-        smoothing = _good_turing(counted, order)
-        counts = counted.where("sender IS NULL").select(*_SHARDS.names)
-        ngrams = keep(_with_backoffs(counts, corpus.shards, smoothing))
-        receipts = keep(counted.where("sender IS NOT NULL").select(*MESSAGES.names))
-    return KatzModel(corpus.vocabulary, ngrams, corpus.shards, smoothing), receipts
+        shorter = store(_count(corpus, range(1, order), order, min_count))
+        smoothing = _good_turing(shorter.union(counted), order)
+        counts = shorter.where(~is_reply).select(*_SHARDS.names)
+        contexts = keep(_with_suffix_counts(counts, shards, smoothing))
+        receipts = keep(shorter.where(is_reply).select(*MESSAGES.names))
+    ngrams = _with_backoffs(contexts, counted.where(~is_reply), shards, smoothing)
+    replies = receipts.union(counted.where(is_reply).select(*MESSAGES.names))
+    return KatzModel(corpus.vocabulary, ngrams, shards, smoothing), replies
 
 
 class _Block:
@@ -265,14 +288,31 @@ def _floats(bits: np.ndarray) -> np.ndarray:
     return bits.astype(np.uint32).view(np.float32)
 
 
-def _count(blocks: DataFrame, orders: range, shards: int, min_count: int) -> DataFrame:
-    """The shards of all orders, each with its counts of counts, and a receipt for each sender."""
+def _turns(shards: int) -> int:
+    return min(ceil(shards / _SHARDS_PER_TURN), _MOST_TURNS)
+
+
+def _pieces(entries: np.ndarray, shards: int) -> list[bytes]:
+    """A payload for each turn, with the entries whose contexts lie in that turn's shards."""
+    contexts = entries[:-3]
+    if not len(contexts):
+        return pack(entries)
+    turns = Routing.of(contexts, shards).targets % _turns(shards)
+    by_turn = np.argsort(turns, kind="stable")
+    offsets = offsets_of(np.bincount(turns, minlength=_turns(shards)))
+    return pack((field[by_turn] for field in entries), offsets)
+
+
+def _count(corpus: _Corpus, orders: range, longest: int, min_count: int) -> DataFrame:
+    """The shards of some orders, each with its counts of counts, and a reply for each sender."""
+    shards = corpus.shards
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(_Block, _single_rows(batches)):
-            for keys, numbers in block.ngrams(orders):
-                counts = np.bincount(numbers[block.learnt], minlength=keys.shape[1] + 1)
-                yield send(block.number, keys, shards, counts[1:])
+            for keys, numbers in block.ngrams(range(1, orders.stop)):
+                if len(keys) in orders:
+                    counts = np.bincount(numbers[block.learnt], minlength=keys.shape[1] + 1)
+                    yield send(block.number, keys, shards, counts[1:])
 
     def add_up(messages: pa.Table) -> pa.Table:
         sent, offsets = unpack(messages["payload"])
@@ -280,16 +320,22 @@ def _count(blocks: DataFrame, orders: range, shards: int, min_count: int) -> Dat
         counts = np.zeros(keys.shape[1], np.int64)
         np.add.at(counts, ranks, sent[-1])
         stored = counts >= (min_count if len(keys) > 2 else 1)
-        (content,) = pack(field.compress(stored) for field in [*keys, counts, 0 * counts])
-        receipts = pack([np.cumsum(stored)[ranks], stored[ranks]], offsets)
+        entries = np.vstack([keys, counts, 0 * counts]).compress(stored, axis=1)
+        if len(keys) == longest:
+            pieces, replies = _pieces(entries, shards), [(counts * stored)[ranks], 0 * ranks]
+        else:
+            pieces, replies = pack(entries), [np.cumsum(stored)[ranks], stored[ranks]]
         greatest = _DISCOUNTED_UP_TO + 2
         histogram = np.bincount(np.minimum(counts, greatest), minlength=greatest + 1)
         histogram[0] = counts.sum()
-        histograms = pa.array([histogram] + [None] * len(messages), _HISTOGRAM.type)
-        return shard_and_replies(messages, content, receipts).append_column(_HISTOGRAM, histograms)
+        rows = shard_and_replies(messages, pieces, pack(replies, offsets))
+        histograms = pa.array([histogram] + [None] * (len(rows) - 1), _HISTOGRAM.type)
+        turns = pa.array([*range(len(pieces))] + [None] * len(messages), _TURN.type)
+        return rows.append_column(_HISTOGRAM, histograms).append_column(_TURN, turns)
 
-    by_shard = blocks.mapInArrow(count_blocks, MESSAGE_TYPE).groupBy("order", "shard")
-    return by_shard.applyInArrow(add_up, from_arrow_schema(MESSAGES.append(_HISTOGRAM)))
+    by_shard = corpus.blocks.mapInArrow(count_blocks, MESSAGE_TYPE).groupBy("order", "shard")
+    schema = from_arrow_schema(MESSAGES.append(_HISTOGRAM).append(_TURN))
+    return by_shard.applyInArrow(add_up, schema)
 
 
 def _good_turing(counts: DataFrame, order: int) -> Smoothing:
@@ -333,40 +379,69 @@ def _redeem(shard: pa.Table, receipts: pa.Table) -> list[bytes]:
     return pack((np.append(0, field)[places * stored] for field in values), offsets)
 
 
-def _with_suffix_counts(counts: DataFrame, shards: int, smoothing: Smoothing) -> DataFrame:
-    """The shards with, as each entry's last field, the count of the n-gram less its first word."""
+def _beside_suffixes(ngrams: DataFrame, shorter: DataFrame, shards: int) -> PandasCogroupedOps:
+    """Each shard of ``ngrams`` with what ``shorter`` answers about them less their first word."""
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _single_rows(batches):
             suffixes, _ = distinct_keys(unpack_all(shard["payload"])[1:-2])
             yield send(shard["shard"][0].as_py(), suffixes, shards)
 
+    order = F.col("order")
+    requests = ngrams.where(order > 1).mapInArrow(request, MESSAGE_TYPE)
+    answers = ask(shorter, requests, _look_up_counts)
+    asker = {"asking_order": order + 1, "asking_shard": F.col("sender").cast("int")}
+    return ngrams.groupBy("order", "shard").cogroup(answers.withColumns(asker).groupBy(*asker))
+
+
+def _look_up_counts(shard: pa.Table, requests: pa.Table) -> list[bytes]:
+    keys, offsets = unpack(requests["payload"])
+    return pack(values_for(keys, unpack_all(shard["payload"])[:-1]), offsets)
+
+
+def _filled(shard: pa.Table, answers: pa.Table, shards: int, smoothing: Smoothing) -> np.ndarray:
+    """A shard's entries with, as their last field, the count of the n-gram less its first word."""
+    entries = unpack_all(shard["payload"])
+    entries[-1] = smoothing.tokens
+    if len(answers):
+        suffixes, ranks = distinct_keys(entries[1:-2])
+        entries[-1] = Routing.of(suffixes, shards).gather(answers)[0][ranks]
+    return entries
+
+
+def _with_suffix_counts(counts: DataFrame, shards: int, smoothing: Smoothing) -> DataFrame:
+    """The shards of all but the longest n-grams, as :func:`_filled` gives them."""
+
     def fill(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        entries = unpack_all(shard["payload"])
-        entries[-1] = smoothing.tokens
-        if len(answers):
-            suffixes, ranks = distinct_keys(entries[1:-2])
-            entries[-1] = Routing.of(suffixes, shards).gather(answers)[0][ranks]
+        entries = _filled(shard, answers, shards, smoothing)
         return pa.table([shard["order"], shard["shard"], pack(entries)], schema=_SHARDS)
 
-    order = F.col("order")
-    requests = counts.where(order > 1).mapInArrow(request, MESSAGE_TYPE)
-    answers = ask(counts.where(order < smoothing.orders[-1]), requests, _look_up)
-    asker = {"asking_order": order + 1, "asking_shard": F.col("sender").cast("int")}
-    together = counts.groupBy("order", "shard").cogroup(answers.withColumns(asker).groupBy(*asker))
-    return together.applyInArrow(fill, from_arrow_schema(_SHARDS))
+    suffixes = counts.where(F.col("order") < smoothing.orders[-1] - 1)
+    return _beside_suffixes(counts, suffixes, shards).applyInArrow(fill, from_arrow_schema(_SHARDS))
 
 
-def _with_backoffs(counts: DataFrame, shards: int, smoothing: Smoothing) -> DataFrame:
-    """Weigh each context: the mass that it leaves, over what its suffix gives the same words."""
+def _with_backoffs(
+    contexts: DataFrame, longest: DataFrame, shards: int, smoothing: Smoothing
+) -> DataFrame:
+    """Weigh each context: the mass that it leaves, over what its suffix gives the same words.
 
-    def tell_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The ``longest`` n-grams are no contexts, and join the result as they are.
+    """
+
+    def tell_contexts(shard: pa.Table | pa.RecordBatch, entries: np.ndarray) -> pa.RecordBatch:
+        *context, _, count, suffix_count = entries
+        used = smoothing.discounted(len(context) + 1, count)
+        used_below = smoothing.discounted(len(context), suffix_count)
+        masses = sum_by_key(np.stack([*context, used, used_below]), len(context))
+        return send(shard["shard"][0].as_py(), masses[:-2], shards, *masses[-2:])
+
+    def from_shorter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _single_rows(batches):
-            *context, _, count, suffix_count = unpack_all(shard["payload"])
-            used = smoothing.discounted(len(context) + 1, count)
-            used_below = smoothing.discounted(len(context), suffix_count)
-            masses = sum_by_key(np.stack([*context, used, used_below]), len(context))
-            yield send(shard["shard"][0].as_py(), masses[:-2], shards, *masses[-2:])
+            yield tell_contexts(shard, unpack_all(shard["payload"]))
+
+    def from_longest(piece: pa.Table, answers: pa.Table) -> pa.Table:
+        entries = _filled(piece, answers, shards, smoothing)
+        return pa.Table.from_batches([tell_contexts(piece, entries)])
 
     def weigh(shard: pa.Table, messages: pa.Table) -> pa.Table:
         entries = unpack_all(shard["payload"])
@@ -378,10 +453,19 @@ def _with_backoffs(counts: DataFrame, shards: int, smoothing: Smoothing) -> Data
         entries[-1] = np.log10(left / left_below).astype(np.float32).view(np.uint32)
         return pa.table([shard["order"], shard["shard"], pack(entries)], schema=_SHARDS)
 
-    table = store(_with_suffix_counts(counts, shards, smoothing))
-    masses = table.where(F.col("order") > 1).mapInArrow(tell_contexts, MESSAGE_TYPE)
-    together = table.groupBy("order", "shard").cogroup(masses.groupBy("order", "shard"))
-    return together.applyInArrow(weigh, from_arrow_schema(_SHARDS))
+    def weighed(table: DataFrame, masses: DataFrame) -> DataFrame:
+        together = table.groupBy("order", "shard").cogroup(masses.groupBy("order", "shard"))
+        return store(together.applyInArrow(weigh, from_arrow_schema(_SHARDS)))
+
+    order, last, turns = F.col("order"), smoothing.orders[-1] - 1, _turns(shards)
+    masses = contexts.where(order > 1).mapInArrow(from_shorter, MESSAGE_TYPE)
+    tables = [longest.select(*_SHARDS.names), weighed(contexts.where(order < last), masses)]
+    widest = contexts.where(order == last)
+    for turn in range(turns if last else 0):
+        pieces = longest.where(F.col("turn") == turn).select(*_SHARDS.names)
+        masses = _beside_suffixes(pieces, widest, shards).applyInArrow(from_longest, MESSAGE_TYPE)
+        tables.append(weighed(widest.where(F.col("shard") % turns == turn), masses))
+    return reduce(DataFrame.union, tables)
 
 
 def _requests(blocks: DataFrame, order: int, shards: int) -> DataFrame:

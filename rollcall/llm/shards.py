@@ -120,7 +120,7 @@ class Routing:
 
     def __init__(self, hashes: np.ndarray, shards: int) -> None:
         targets = ((hashes >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
-        self.positions = np.argsort(targets, kind="stable")
+        self.targets, self.positions = targets, np.argsort(targets, kind="stable")
         self.offsets = run_offsets(targets[self.positions])
         self._shards = targets[self.positions[self.offsets[:-1]]]
 
@@ -160,9 +160,10 @@ def replies(messages: pa.Table, payloads: list[bytes]) -> pa.Table:
     )
 
 
-def shard_and_replies(messages: pa.Table, content: bytes, payloads: list[bytes]) -> pa.Table:
-    """The shard that was built from messages, as a row without a sender, and their replies."""
-    shard = [messages["order"][:1], messages["shard"][:1], [None], [content]]
+def shard_and_replies(messages: pa.Table, pieces: list[bytes], payloads: list[bytes]) -> pa.Table:
+    """The shard built from messages, as a row without a sender per piece, and their replies."""
+    place = (messages[name].take([0] * len(pieces)) for name in ("order", "shard"))
+    shard = [*place, [None] * len(pieces), pieces]
     return pa.concat_tables([pa.table(shard, schema=MESSAGES), replies(messages, payloads)])
 
 

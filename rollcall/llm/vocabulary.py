@@ -75,7 +75,7 @@ def number_words(blocks: DataFrame, shards: int) -> tuple[DataFrame, DataFrame]:
         by_count = np.argsort(-np.bincount(uses, unpack_all(messages["payload"])[0]))
         ids = _ids(np.argsort(by_count)[uses], messages, shards)
         listed = _joined(words.dictionary.take(by_count)).cast(pa.binary())[0].as_py()
-        return shard_and_replies(messages, listed, pack([ids], list_offsets(asked)))
+        return shard_and_replies(messages, [listed], pack([ids], list_offsets(asked)))
 
     by_shard = _word_messages(blocks, shards).groupBy("shard")
     numbered = store(by_shard.applyInArrow(number, MESSAGE_TYPE))

@@ -14,6 +14,7 @@ from rollcall.llm.language_model import KatzModel, score_documents, train_and_sc
 from rollcall.llm.vocabulary import UNKNOWN
 from tests.llm.support import documents, prose, stored_rows, words
 from tests.support.compare import in_order, rows_of
+from tests.support.events import recorded
 
 START, END = " start", " end"
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -122,6 +123,28 @@ def test_other_orders_in_many_blocks_shards_and_replicas(spark, tmp_path, order,
     )
 
 
+def test_contexts_are_weighed_in_turns_that_each_shuffle_a_share(spark, tmp_path):
+    rows = [(n, prose(n, 1000, vocabulary=3000)) for n in range(300)]
+    with recorded(spark, tmp_path) as events:
+        scores = train_and_score(documents(spark, rows), F.col("doc_id") < 280, shard_tokens=12_000)
+
+    # A query's shuffle files are freed when it ends, so the largest query sets the need for disk.
+    assert max(events.shuffled_bytes.values()) < 9 * 300 * 1000
+    textbook = Textbook([text for _, text in rows[:280]])
+    assert_close(
+        rows_of(scores, "doc_id", "score"), [(n, textbook.score(text)) for n, text in rows]
+    )
+
+
+def test_turns_without_any_entry_change_no_score(spark):
+    rows = [(n, prose(n, n, vocabulary=5)) for n in range(6)]
+    scores = train_and_score(documents(spark, rows), F.col("doc_id") != 4, 2, shard_tokens=1)
+    textbook = Textbook([text for n, text in rows if n != 4], 2)
+    assert_close(
+        rows_of(scores, "doc_id", "score"), [(n, textbook.score(text)) for n, text in rows]
+    )
+
+
 def test_trigrams_seen_once_are_stored_and_used(spark):
     # Only its trigrams tell the last text from the three training texts.
     texts = ["a b c", "d b e", "f b g", "a b e"]

@@ -2,15 +2,19 @@
 
 import json
 import uuid
+from collections import Counter
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 
 @dataclass
 class Events:
+    """``shuffled_bytes`` are counted by the number of queries that had begun, from 1."""
+
     shuffled_rows: int = 0
     written_rows: int = 0
     plans: list[str] = field(default_factory=list)
+    shuffled_bytes: Counter[int] = field(default_factory=Counter)
 
 
 @contextmanager
@@ -40,7 +44,9 @@ def recorded(spark, folder):
     with (folder / name).open(errors="replace") as lines:
         for event in map(json.loads, lines):
             if metrics := event.get("Task Metrics"):
-                events.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                shuffled = metrics["Shuffle Write Metrics"]
+                events.shuffled_rows += shuffled["Shuffle Records Written"]
+                events.shuffled_bytes[len(events.plans)] += shuffled["Shuffle Bytes Written"]
                 events.written_rows += metrics["Output Metrics"]["Records Written"]
             elif event["Event"].endswith("SQLExecutionStart"):
                 events.plans.append(event["physicalPlanDescription"])
