@@ -91,8 +91,8 @@ def upsert_batch(
         def merge() -> None:
             rows = ledger_build(_without_files(headers, faults), roster, "received_at")
             staged = materialize(latest_per_key(rows))
-            changes = changed_rows(release.read("ledger", BatchKeys(staged, LEDGER_KEY)), staged)
-            changes = changes.withColumn("merged_in", F.lit(release.number))
+            stored = release.read("ledger", BatchKeys(staged, LEDGER_KEY).at_least)
+            changes = changed_rows(stored, staged).withColumn("merged_in", F.lit(release.number))
             release.upsert("ledger", changes.sortWithinPartitions("game_date"), LEDGER_KEY)
 
         run_together(spark, merge, lambda: release.write_all(_quarantine(headers, roster, faults)))

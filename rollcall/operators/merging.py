@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollcall.operators.sieve import candidates
 from rollcall.operators.skew import join_lookup
 from rollcall.schemas import LEDGER_COLUMNS, LEDGER_KEY
 
@@ -46,12 +47,21 @@ class BatchKeys:
 
     def __call__(self, table: DataFrame) -> DataFrame:
         """The rows of a table that have one of the keys."""
+        keys = F.broadcast(self._keys) if self._few else self._keys.distinct()
+        return join_lookup(self._in_range(table), keys, self._key, "left_semi")
+
+    def at_least(self, table: DataFrame) -> DataFrame:
+        """Those rows and maybe others, without a shuffle; for a caller that joins by key anyway."""
+        if self._few:
+            return self(table)
+        return candidates(self._in_range(table), self._keys, self._key)
+
+    def _in_range(self, table: DataFrame) -> DataFrame:
         for field, bounds in zip(self._keys.schema, self._bounds):
             if bounds:
                 low, high = (F.lit(bound).cast(field.dataType) for bound in bounds)
                 table = table.where(F.col(field.name).between(low, high))
-        keys = F.broadcast(self._keys) if self._few else self._keys.distinct()
-        return join_lookup(table, keys, self._key, "left_semi")
+        return table
 
 
 def changed_rows(stored: DataFrame, staged: DataFrame) -> DataFrame:

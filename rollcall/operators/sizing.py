@@ -35,6 +35,12 @@ def fits_one_task(frame: DataFrame) -> bool:
     return size is not None and size <= _bytes_per_task(frame)
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a frame's whole input is known to be within the session's limit for broadcasts."""
+    size, settings = input_bytes(frame), frame._jdf.sparkSession().sessionState().conf()
+    return size is not None and size <= settings.autoBroadcastJoinThreshold()
+
+
 def reusable(frame: DataFrame) -> DataFrame:
     """Store a frame that is read repeatedly, unless its input is small enough to read again."""
     return frame if fits_one_task(frame) else materialize(frame)

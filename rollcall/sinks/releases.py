@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.concurrency import run_together
-from rollcall.operators.skew import join_lookup
+from rollcall.operators.sieve import without_keys
 from rollcall.sinks.formats import FORMATS
 from rollcall.storage import Location, OwnFolder
 
@@ -109,8 +109,8 @@ class Release:
             if len(later) > 1:
                 newest_first = Window.partitionBy(*dataset.key).orderBy(F.desc(_RELEASE_COLUMN))
                 rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-            # The oldest part is the largest, and is not shuffled while the others are small.
-            standing = join_lookup(scan([oldest]), replaced, dataset.key, "left_anti")
+            # The oldest part is the largest, and only its rows near replaced ones are shuffled.
+            standing = without_keys(scan([oldest]), replaced, dataset.key)
             rows = standing.unionByName(rows.drop("_age"))
         else:
             rows = scan([oldest, *later])
