@@ -13,6 +13,7 @@ class Events:
 
     shuffled_rows: int = 0
     written_rows: int = 0
+    peak_memory: int = 0
     plans: list[str] = field(default_factory=list)
     shuffled_bytes: Counter[int] = field(default_factory=Counter)
 
@@ -48,5 +49,6 @@ def recorded(spark, folder):
                 events.shuffled_rows += shuffled["Shuffle Records Written"]
                 events.shuffled_bytes[len(events.plans)] += shuffled["Shuffle Bytes Written"]
                 events.written_rows += metrics["Output Metrics"]["Records Written"]
+                events.peak_memory = max(events.peak_memory, metrics["Peak Execution Memory"])
             elif event["Event"].endswith("SQLExecutionStart"):
                 events.plans.append(event["physicalPlanDescription"])

@@ -22,6 +22,7 @@ from rollcall.sinks.xlsx import tab_name
 from rollcall.sources.tables import read_tables
 from tests.support.brute_force import loaded_tables, read_tabs
 from tests.support.compare import arrow_rows, assert_matches_sql, in_order, rows_of
+from tests.support.events import recorded
 from tests.support.stops import stopped
 from tests.support.tables import run_sql, write_tables
 
@@ -55,6 +56,16 @@ def test_export_is_plain_csv_and_replaces_the_earlier_one(spark, odd, output, tm
         ]
 
 
+def test_export_holds_no_rows_back_to_sort_them_in_any_session(spark, odd, tmp_path, configure):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    configure(setting, "0")
+    with recorded(spark, tmp_path) as events:
+        export = publishing.raw_export(spark, odd)
+    assert events.peak_memory == events.shuffled_rows == 0
+    assert spark.conf.get(setting) == "0"
+    assert_matches_sql(export, odd, EXPORT_SQL)
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_every_published_report_matches_its_sql(spark, odd, empty, output, file_format):
     publishing.report_set_write(spark, odd, output, file_format=file_format)
