@@ -14,6 +14,7 @@ class Events:
     shuffled_rows: int = 0
     written_rows: int = 0
     peak_memory: int = 0
+    most_rows_fetched: int = 0
     plans: list[str] = field(default_factory=list)
     shuffled_bytes: Counter[int] = field(default_factory=Counter)
 
@@ -50,5 +51,7 @@ def recorded(spark, folder):
                 events.shuffled_bytes[len(events.plans)] += shuffled["Shuffle Bytes Written"]
                 events.written_rows += metrics["Output Metrics"]["Records Written"]
                 events.peak_memory = max(events.peak_memory, metrics["Peak Execution Memory"])
+                fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
+                events.most_rows_fetched = max(events.most_rows_fetched, fetched)
             elif event["Event"].endswith("SQLExecutionStart"):
                 events.plans.append(event["physicalPlanDescription"])

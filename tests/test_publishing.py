@@ -156,6 +156,20 @@ def test_league_is_split_only_if_one_tab_is_too_long(spark, tmp_path, output):
     assert set(rows_of(contents, "file_name", "parts")) == {("001/league_1.xlsx", 1)}
 
 
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr("rollcall.sinks.spreadsheets.ROWS_PER_TASK", 600, raising=False)
+    days = [date(2016, 1, day) for day in range(1, 11)]
+    # Half of the rows are in one league, and the others in forty small ones.
+    seats = [(league, f"Player {n}") for n in range(400) for league in (1, 2 + n % 40)]
+    ledger = [(league, day, None, False, player) for league, player in seats for day in days]
+    tables = write_tables(tmp_path / "tables", game_ledger=ledger)
+    reports = report_set(*read_tables(spark, tables, *INPUTS))
+    with recorded(spark, tmp_path) as events:
+        contents = publish_workbooks(reports, output, rows_per_tab=100).read("workbooks")
+    assert rows_of(contents.where("sheet_no = 3"), "row_count") == [(100,)] * 80
+    assert events.most_rows_fetched < len(ledger) / 8
+
+
 def test_league_of_a_hundred_thousand_rows_gets_one_file(spark, stored):
     tables = str(Path(stored).with_name("sf0.1"))
     largest = "SELECT league_id, count(*) FROM game_ledger GROUP BY 1 ORDER BY 2 DESC LIMIT 1"
