standings_backfill: shuffle small seasons once

Symptom: A 0.06 GB ledger of 10 million rows caused 669 MB of shuffle.
Evidence: The 9.4 million table rows were shuffled by night for the place (190 MB) and by player for the previous place (237 MB); the calendar join moved the totals again (97 MB).
Fix: Seasons checked to be small are partitioned by league and season before their rows are repeated, which serves the join and all windows, in tasks that grow in number with the games. Large seasons, and ledgers of up to 32 MB, keep the spread-out plan.
Effect: at 1 GB of input CPU 1361 -> 1035 s, shuffle 7.75 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.41 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 504 -> 302 MB; at 6 GB of input CPU 5877 -> 4599 s, shuffle 48.19 -> 11.31 GB, spill 0.36 -> 0.00 GB, read 6.67 -> 8.50 GB, longest task 46 -> 21 s, peak JVM execution memory of a task 940 -> 470 MB; with hot keys, at 1 GB of input CPU 1088 -> 1039 s, shuffle 7.75 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.41 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 504 -> 302 MB.

@@ -1,8 +1,9 @@
 """Each league's season table as it stood after every game night."""
 
 from datetime import date
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollcall.analytics.seasons import SEASON_KEY
@@ -10,46 +11,95 @@ from rollcall.functions.dates import season_of
 from rollcall.functions.participation import held, played
 from rollcall.functions.ratios import percentage
 from rollcall.operators.ranking import with_place
-from rollcall.operators.sizing import reusable
+from rollcall.operators.sizing import fits_one_task, reusable, rows_per_task
 from rollcall.operators.skew import join_lookup
-from rollcall.schemas import NIGHT_KEY
+from rollcall.storage import COMPACT, materialize
 
 _ENTRANT = [*SEASON_KEY, "player"]
 _COUNTS = ["attendance_count", "win_count"]
 
+# A task that holds whole seasons sorts this often, so it gets that fraction of the usual rows.
+_SORTS = 4
+# Players stay in the table on the nights they miss; tasks are sized for so many rows per game.
+_ROWS_PER_PLAY = 4
+
 
 def standings_history(ledger: DataFrame, season_start: date) -> DataFrame:
     """After each held night, the win rate and place of all who have played in its season so far.
 
     Totals are worked out only for the nights on which they change, and then repeated over the
     league's nights up to the next change. Windows and lists hold at most one season's dates.
+
+    In a large ledger, each season that is checked to be small is shuffled once, before its rows are
+    repeated, and stays in that task. All others are spread by player and by night in turn.
     """
     rows = ledger.where(held()).withColumn("season", season_of(season_start))
-    wins = reusable(rows.select(*SEASON_KEY, "game_date", "winner").distinct())
+    wins = reusable(
+        rows.groupBy(*SEASON_KEY, "game_date", "winner").agg(F.count_if(played()).alias("plays"))
+    )
     calendar = wins.groupBy(*SEASON_KEY).agg(
-        F.sort_array(F.collect_set("game_date")).alias("nights")
+        F.sort_array(F.collect_set("game_date")).alias("nights"), F.sum("plays").alias("plays")
     )
-    by_date = Window.partitionBy(*_ENTRANT).orderBy("game_date")
 
     plays = rows.where(played()).select(*_ENTRANT, "game_date", F.lit(False).alias("won"))
     credits = plays.union(wins.dropna().select(*SEASON_KEY, "winner", "game_date", F.lit(True)))
-    totals = credits.select(
+    if fits_one_task(ledger):
+        return _spread_out(credits, calendar)
+
+    calendar = materialize(calendar, COMPACT)
+    # At worst, every game played brings a new player into all of a season's tables.
+    most_rows, limit = F.col("plays") * F.size("nights"), max(rows_per_task(ledger) // _SORTS, 1)
+    # Small seasons are joined on their plain keys, which a null would not match.
+    is_small = (most_rows <= limit) & F.col("league_id").isNotNull()
+    large = materialize(calendar.where(~is_small), COMPACT)
+    history = _in_whole_seasons(
+        join_lookup(credits, large, SEASON_KEY, "left_anti"), calendar.where(is_small), limit
+    )
+    if large.isEmpty():
+        return history
+    return history.union(_spread_out(join_lookup(credits, large, SEASON_KEY, "left_semi"), large))
+
+
+def _spread_out(credits: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The tables of seasons of any size."""
+    return _tables(join_lookup(_running_totals(credits), calendar, SEASON_KEY), small_groups=False)
+
+
+def _in_whole_seasons(credits: DataFrame, calendar: DataFrame, task_rows: int) -> DataFrame:
+    """The tables of small seasons, where one shuffle serves the join and every window."""
+    plays = calendar.agg(F.sum("plays")).first()[0] or 0
+    cores = credits.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(plays * _ROWS_PER_PLAY / task_rows), cores)
+    totals = _running_totals(credits.repartition(tasks, *SEASON_KEY))
+    dated = totals.join(calendar.repartition(tasks, *SEASON_KEY), SEASON_KEY)
+    return _tables(dated, small_groups=True)
+
+
+def _running_totals(credits: DataFrame) -> DataFrame:
+    """A player's counts after each game played or won, which hold ``until`` their next one."""
+    return credits.select(
         *_ENTRANT,
         "game_date",
-        F.count_if(~F.col("won")).over(by_date).alias("attendance_count"),
-        F.count_if("won").over(by_date).alias("win_count"),
-        F.lead("game_date").over(by_date).alias("until"),
+        F.count_if(~F.col("won")).over(_by_date()).alias("attendance_count"),
+        F.count_if("won").over(_by_date()).alias("win_count"),
+        F.lead("game_date").over(_by_date()).alias("until"),
     ).where(F.col("attendance_count") > 0)
 
+
+def _tables(totals: DataFrame, small_groups: bool) -> DataFrame:
+    """Repeat totals over those of their season's ``nights`` on which they hold, and place them."""
     first = F.array_position("nights", F.col("game_date"))
     end = F.coalesce(F.array_position("nights", F.col("until")), F.size("nights") + 1)
     night = F.explode(F.slice("nights", first.cast("int"), (end - first).cast("int")))
-    tables = (
-        join_lookup(totals, calendar, SEASON_KEY)
-        .select(*SEASON_KEY, night.alias("game_date"), "player", *_COUNTS)
-        .withColumn("win_pct", percentage("win_count", "attendance_count"))
-    )
+    tables = totals.select(*SEASON_KEY, night.alias("game_date"), "player", *_COUNTS)
     placed = with_place(
-        tables, NIGHT_KEY, [F.desc("win_pct"), F.desc("attendance_count"), "player"]
+        tables.withColumn("win_pct", percentage("win_count", "attendance_count")),
+        [*SEASON_KEY, "game_date"],
+        [F.desc("win_pct"), F.desc("attendance_count"), "player"],
+        small_groups=small_groups,
     )
-    return placed.withColumn("previous_place", F.lag("place").over(by_date))
+    return placed.withColumn("previous_place", F.lag("place").over(_by_date()))
+
+
+def _by_date() -> WindowSpec:
+    return Window.partitionBy(*_ENTRANT).orderBy("game_date")

@@ -12,16 +12,20 @@ from rollcall.storage import COMPACT, materialize
 
 
 def with_place(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str = "place"
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    name: str = "place",
+    small_groups: bool = False,
 ) -> DataFrame:
     """Add each row's position within its group, as a long. ``order`` must leave no ties.
 
-    A window sorts each group in a single task. Unless the whole input is known to be that small,
-    ``rows`` is computed right away and its groups are counted; only those too large for one task
-    are numbered in slices.
+    A window sorts each group in a single task. Unless the caller has checked that there are
+    ``small_groups``, or the whole input is known to be that small, ``rows`` is computed right away
+    and its groups are counted; only those too large for one task are numbered in slices.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("long")
-    if fits_one_task(rows):
+    if small_groups or fits_one_task(rows):
         return rows.withColumn(name, position)
     if not group:
         return place_in_slices(rows, group, order, name)
