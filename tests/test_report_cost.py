@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from rollcall.config import DEFAULTS
+from rollcall.config import DEFAULTS, Settings, Timeframe
 from rollcall.operators.sizing import SINGLE_TASK_BYTES_SETTING, fits_one_task
 from rollcall.operators.totals import game_summary
 from rollcall.plans import reports
@@ -15,7 +15,7 @@ from rollcall.sources.tables import read_table, read_tables
 from rollcall.storage import materialize
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.events import recorded
-from tests.support.tables import frame
+from tests.support.tables import frame, write_tables
 
 INPUTS = ["game_ledger", "leagues", "venue_lists", "member_profiles"]
 
@@ -26,6 +26,41 @@ def test_zones_are_looked_up_once_for_all_reports(spark, odd):
         assert not set(report.inputFiles()) & set(venue_lists.inputFiles())
 
 
+def test_players_and_winners_are_counted_once_for_all_reports(spark, odd, tmp_path):
+    with recorded(spark, tmp_path) as events:
+        made = report_set(*read_tables(spark, odd, *INPUTS))
+    assert sum("game_ledger" in plan for plan in events.plans) == 2
+    for name in ["win_count", "win_count_inside", "win_count_outside", "win_rate", "last_played"]:
+        assert not set(made.by_name[name].inputFiles()) & set(made.games.inputFiles())
+
+
+def test_shared_counts_treat_nulls_and_repeats_as_single_reports_do(spark, tmp_path):
+    old, day, later = date(2015, 1, 1), date(2018, 10, 4), date(2018, 10, 12)
+    games = [
+        (old, "Hall", True, "Ann", True, True, "Ann"),
+        (day, "Hall", True, "Ann", True, True, "Ann"),
+        (day, "Hall", True, "Ann", True, True, "Ann"),
+        (day, "Barn", True, "Bo", True, None, "Ann"),
+        (day, None, True, None, True, False, "Bo"),
+        (later, "Barn", True, "Bo", None, None, None),
+        (later, "Hall", None, "Cy", True, True, "Cy"),
+        (None, "Barn", True, "Bo", True, True, "Bo"),
+    ]
+    tables = write_tables(
+        tmp_path,
+        game_ledger=[(league, *game) for league in (1, None) for game in games],
+        leagues=[(1, "Club", "Ann", "Bo", "Hall")],
+        venue_lists=[(1, "outside", "Barn")],
+    )
+    settings = Settings(custom_timeframes=(Timeframe("Ever"), Timeframe("Early", None, later)))
+    together = report_set(*read_tables(spark, tables, *INPUTS), settings).by_name
+    players = ["attendance_count", "no_reply_count", "eat_count", "last_played", "co_attendance"]
+    for name in [*players, "win_count", "win_count_inside", "win_count_outside", "win_rate"]:
+        alone = rows_of(getattr(reports, name)(spark, tables, settings))
+        assert alone
+        assert rows_of(together[name]) == alone
+
+
 def test_turnout_of_small_nights_needs_no_join(spark, stored, tmp_path, configure):
     configure(SINGLE_TASK_BYTES_SETTING, "10000")
     games = materialize(game_summary(read_table(spark, stored, "game_ledger")))
